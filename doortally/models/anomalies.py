@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doortally.functions.dates import week_start
 from doortally.models.baseline import fit_baseline
-from doortally.operators.days import DOOR_DAY, hourly_array, hourly_sum
+from doortally.operators.days import DOOR_DAY, day_sum, hourly_array, hourly_sum
 from doortally.operators.doors import with_store
 from doortally.operators.joins import lookup
 from doortally.operators.readings import healthy_days
@@ -57,7 +57,10 @@ def day_traits(fitted: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame
     since one low hour is what a dysfunction looks like once it has been made whole.
     """
     residual = "sqrt(counts[{i}] + 0.375) - sqrt(usual[{i}] * try_divide(visits, usual_visits) + 0.375)"
-    step = "coalesce(abs(sqrt(counts[{i}]) - sqrt(get(counts, {i} + 1))), 0)"
+    step = "pow(sqrt(counts[{i}]) - sqrt(get(counts, {i} + 1)), 2)"
+    usual_step = "0.5 + pow(sqrt(usual[{i}]) - sqrt(get(usual, {i} + 1)), 2) * visits / usual_visits"
+    steps = hourly_sum(f"coalesce({step}, 0)", schedule)
+    usual_steps = hourly_sum(f"if({step} IS NULL, 0, {usual_step})", schedule)
     misfit = hourly_sum("coalesce(pow(residuals[{i}], 2), 0)", schedule) - F.array_min("residuals") ** 2
     return (
         fitted.withColumn("hours", hourly_sum("int(counts[{i}] IS NOT NULL)", schedule))
@@ -70,11 +73,11 @@ def day_traits(fitted: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame
             "store_format",
             "visits",
             "expected_visits",
-            F.floor(F.log(3.0, F.col("expected_visits") + 1)).alias("size_class"),
+            F.floor(F.log(3.0, day_sum(schedule, "usual") + 1)).alias("size_class"),
             (F.sqrt("visits") - F.sqrt("expected_visits")).alias("volume"),
             F.array_max("residuals").alias("top_hour"),
             F.sqrt(F.abs(misfit) / (F.col("hours") - 1)).alias("misfit"),
-            (hourly_sum(step, schedule) / (F.col("hours") - 1)).alias("variation"),
+            F.sqrt((steps + 0.5) / (usual_steps + 0.5)).alias("variation"),
         )
     )
 

@@ -30,9 +30,12 @@ class Output:
         """Read a table of this folder; one that was never written is empty."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.location(name).exists():
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self._no_rows(schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
     def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table in place of its earlier version, and return it as stored."""
         _writer(rows, partition_by, "static").parquet(self.path(name))
@@ -41,6 +44,9 @@ class Output:
     def lines(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write the ``value`` column as UTF-8 lines in place of earlier ones, and return them as stored."""
         _writer(rows, partition_by, "static").text(self.path(name))
+        # Without rows there is no folder from which the text source could take the partition column.
+        if partition_by and not any(entry.startswith(partition_by) for entry in self.location(name).names()):
+            return self._no_rows(rows.schema)
         return self.spark.read.schema(rows.schema).text(self.path(name))
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:

@@ -3,7 +3,6 @@
 They span a change to summer time, and one door, caller and door-day each hold a large share of the rows.
 """
 
-import json
 import math
 from datetime import date, timedelta
 from random import Random
