@@ -39,6 +39,11 @@ def floor_to(micros: ColumnLike, step: int) -> Column:
     return column(micros) - F.pmod(micros, F.lit(step))
 
 
+def date_of(micros: ColumnLike) -> Column:
+    """The date that holds the instant."""
+    return F.date_from_unix_date(F.call_function("div", floor_to(micros, DAY), F.lit(DAY)).cast("int"))
+
+
 def whole_seconds(micros: ColumnLike) -> Column:
     """A duration truncated to seconds."""
     return F.call_function("div", column(micros), F.lit(SECOND))

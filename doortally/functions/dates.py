@@ -1,5 +1,8 @@
 """Strict ISO 8601 date text, and calendar periods."""
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,32 +13,46 @@ from doortally.functions import ColumnLike, column
 _ISO_FORMS = r"\A(?!0000)[0-9]{4}(-?)(?:[0-9]{2}\1[0-9]{2}|W[0-9]{2}(?:\1[1-7])?)\z"
 _ORDINAL_OF_1970 = 719_163
 
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def iso_date(text: ColumnLike) -> Column:
     """The day that the text names, in years 1 to 9999; null for any other text. Nothing is trimmed."""
-    compact = F.replace(text, F.lit("-"))
-    year = F.substring(compact, 1, 4)
-    calendar_date = F.concat_ws("-", year, F.substring(compact, 5, 2), F.substring(compact, 7, 2))
-    week = F.substring(compact, 6, 2).try_cast("int")
-    day = F.substring(F.rpad(compact, 8, "1"), 8, 1).try_cast("int")
-    return F.when(
-        column(text).rlike(_ISO_FORMS),
-        F.when(compact.contains("W"), _week_date(year, week, day)).otherwise(calendar_date.try_cast("date")),
-    )
-
-
-def _week_date(year: Column, week: Column, day: Column) -> Column:
+    text = column(text)
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    calendar_date = F.when(text.contains("-"), text).otherwise(dashed).try_cast("date")
+    return F.when(text.rlike(_ISO_FORMS), F.when(text.contains("W"), _week_date(text)).otherwise(calendar_date))
+
+
+def _week_date(text: Column) -> Column:
     """Week 1 holds January 4th. A week that the year lacks lands in a week of another number."""
-    first_monday = week_start(F.concat(year, F.lit("-01-04")).try_cast("date"))
+    compact = F.rpad(F.replace(text, F.lit("-")), 8, "1")
+    week, day = compact.substr(6, 2).try_cast("int"), compact.substr(8, 1).try_cast("int")
+    first_monday = week_start(F.concat(text.substr(1, 4), F.lit("-01-04")).try_cast("date"))
     date = F.date_add(first_monday, (week - 1) * 7 + (day - 1))
     return F.when((F.weekofyear(date) == week) & (F.year(date) <= 9999), date)
 
 
+def date_value(day: datetime.date | Column | None) -> Column:
+    """A date as a column. Going through text also works for the early years that ``lit`` refuses."""
+    return day if isinstance(day, Column) else F.lit(day and day.isoformat()).cast("date")
+
+
+def in_span(first: datetime.date | None, last: datetime.date | None, date: ColumnLike = "open_date") -> Column:
+    """True from ``first`` to ``last``, both included."""
+    return column(date).between(date_value(first), date_value(last))
+
+
 def ordinal(date: ColumnLike) -> Column:
     """The day number, counting 0001-01-01 as 1."""
     return F.unix_date(date) + _ORDINAL_OF_1970
 
 
+def weekday_name(date: ColumnLike = "open_date", names: Iterable[str] = WEEKDAYS) -> Column:
+    """The date's entry in a list of names that starts with Monday's."""
+    return F.get(F.lit(list(names)), F.weekday(date))
+
+
 def week_start(date: ColumnLike = "open_date") -> Column:
     """The Monday of the date's week."""
     return F.trunc(date, "week")

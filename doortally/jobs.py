@@ -7,7 +7,7 @@ from doortally.models.profiles import robust_door_profiles
 from doortally.models.shapes import cluster_door_shapes
 from doortally.models.similarity import similar_stores
 from doortally.models.traffic_index import territory_traffic_index
-from doortally.plans.catalog import door_catalog, door_lookup, merge_door_changes
+from doortally.plans.catalog import door_catalog, door_catalog_history, door_lookup, merge_door_changes
 from doortally.plans.faults import (
     apply_breakdown,
     apply_dysfunction,
@@ -39,7 +39,7 @@ from doortally.plans.service import (
 )
 from doortally.quality.completeness import backfill_requests, reconcile_readings_passages, restated_store_days
 from doortally.quality.copies import mirrored_door_groups, replayed_days
-from doortally.quality.deliveries import delivery_delay_quantiles, passage_delivery_audit
+from doortally.quality.deliveries import delivery_delay_quantiles, fast_sensor_clocks, passage_delivery_audit
 from doortally.quality.drift import door_level_shifts, profile_deviation
 from doortally.quality.faults import (
     detect_reading_faults,
@@ -47,11 +47,12 @@ from doortally.quality.faults import (
     fault_rate_audit,
     shared_fault_slots,
 )
-from doortally.quality.feed import feed_contract_audit, feed_restatements
-from doortally.quality.inspections import inspection_sample
+from doortally.quality.feed import feed_availability, feed_contract_audit, feed_restatements
+from doortally.quality.inspections import inspection_agreement, inspection_sample
 from doortally.quality.repair import repair_readings
 from doortally.quality.runs import outage_runs, stuck_sensor_runs
 from doortally.reports.callers import (
+    answer_completeness,
     distinct_callers,
     most_requested_doors,
     request_retry_chains,
@@ -77,6 +78,7 @@ JOBS = {
         door_catalog,
         door_lookup,
         merge_door_changes,
+        door_catalog_history,
         hourly_counts,
         sensor_readings,
         measured_readings,
@@ -106,10 +108,12 @@ JOBS = {
         upsert_feed_readings,
         feed_contract_audit,
         feed_restatements,
+        feed_availability,
         backfill_requests,
         reconcile_readings_passages,
         restated_store_days,
         passage_delivery_audit,
+        fast_sensor_clocks,
         delivery_delay_quantiles,
         detect_reading_faults,
         fault_detection_scorecard,
@@ -123,6 +127,7 @@ JOBS = {
         door_level_shifts,
         repair_readings,
         inspection_sample,
+        inspection_agreement,
         visits_rollup,
         weekday_hour_profile,
         store_peak_hours,
@@ -139,6 +144,7 @@ JOBS = {
         most_requested_doors,
         request_retry_chains,
         distinct_callers,
+        answer_completeness,
         robust_door_profiles,
         territory_traffic_index,
         cluster_door_shapes,

@@ -1,12 +1,11 @@
 """Door-days that deserve a look although no known fault explains them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.dates import week_start
 from doortally.models.baseline import fit_baseline
-from doortally.operators.days import DOOR_DAY, day_sum, hourly_array, hourly_sum
-from doortally.operators.doors import with_store
+from doortally.operators.days import DOOR_DAY, day_sum, hourly_sum
 from doortally.operators.joins import lookup
 from doortally.operators.readings import healthy_days
 from doortally.schedule import STORE_HOURS, Schedule
@@ -16,6 +15,7 @@ from doortally.sources.tables import Tables
 MIN_HOURS = 4
 SMALLEST_SPREAD = 0.05
 NORMAL_QUARTILE_RANGE = 1.349
+STEP_VARIANCE = 0.5
 
 # What a trait is called when it lies far below, and far above, its normal range.
 REASONS = {
@@ -24,7 +24,6 @@ REASONS = {
     "misfit": (None, "odd_shape"),
     "variation": ("flat", None),
 }
-_PEERS = ["store_format", "size_class"]
 
 
 def unusual_door_days(
@@ -34,54 +33,71 @@ def unusual_door_days(
 
     A day is held against its door's baseline and its territory's season, so holidays and local
     weather are normal. ``score`` is how many robust standard deviations its oddest trait lies from
-    the days of similarly busy doors in stores of the same format.
+    the days of similarly busy doors in stores of the same format. Doors without a known store or
+    territory are ranked together, under a null territory.
     """
     tables = Tables(spark, data_dir)
-    stores = tables.stores.select("store_id", "territory", "store_format").fillna("")
-    days = with_store(healthy_days(tables.readings, schedule), tables.doors, stores)
-    fitted, _ = fit_baseline(days, schedule, region=["territory"])
+    doors = lookup(tables.doors, tables.stores, ["store_id"], "left")
+    # Inside a struct, a null territory or format is a join key like any other.
+    placed = doors.select("door_name", "store_id", "store_format", F.struct("territory").alias("region"))
+    fitted, _ = fit_baseline(healthy_days(tables.readings, schedule).join(placed, "door_name"), schedule, ["region"])
     scored = score_days(materialize(day_traits(fitted, schedule))).where(F.col("score") >= min_score)
-    ranking = Window.partitionBy("territory", "week_start").orderBy(F.desc("score"), *DOOR_DAY)
-    return (
-        scored.withColumns({"territory": F.nullif("territory", F.lit("")), "week_start": week_start()})
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .select("territory", "week_start", "place", "store_id", *DOOR_DAY, "visits", "expected_visits", "reason", "score")
-    )
+    ranking = Window.partitionBy("territory", week_start()).orderBy(F.desc("score"), *DOOR_DAY)
+    return scored.select(
+        "territory",
+        week_start().alias("week_start"),
+        F.row_number().over(ranking).alias("place"),
+        "store_id",
+        *DOOR_DAY,
+        "visits",
+        "expected_visits",
+        "reason",
+        "score",
+    ).where(F.col("place") <= places)
 
 
 def day_traits(fitted: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Describe each day by the traits in ``REASONS``, on square roots, where counting noise is even.
 
-    Null, scaled and negative readings are already left out. So is the hour that falls shortest,
-    since one low hour is what a dysfunction looks like once it has been made whole.
+    Null, scaled and negative readings are already left out. The misfit also leaves out the hour that
+    falls shortest, since one low hour is what a dysfunction looks like once it has been made whole.
     """
-    residual = "sqrt(counts[{i}] + 0.375) - sqrt(usual[{i}] * try_divide(visits, usual_visits) + 0.375)"
-    step = "pow(sqrt(counts[{i}]) - sqrt(get(counts, {i} + 1)), 2)"
-    usual_step = "0.5 + pow(sqrt(usual[{i}]) - sqrt(get(usual, {i} + 1)), 2) * visits / usual_visits"
-    steps = hourly_sum(f"coalesce({step}, 0)", schedule)
-    usual_steps = hourly_sum(f"if({step} IS NULL, 0, {usual_step})", schedule)
-    misfit = hourly_sum("coalesce(pow(residuals[{i}], 2), 0)", schedule) - F.array_min("residuals") ** 2
+    pairs = "zip_with(counts, usual, (n, u) -> struct(sqrt(n + 0.375D) AS seen, sqrt(u * scale + 0.375D) AS usual))"
+    residuals = F.zip_with("hours.seen", "hours.usual", lambda seen, usual: seen - usual)
+    steps = F.size("hours") - 1
+    misfit = _sum_of_squares(F.col("residuals")) - F.array_min("residuals") ** 2
+    variation = _movement("hours.seen") / (_movement("hours.usual") + STEP_VARIANCE * steps)
+    size_class = F.floor(F.log(3.0, day_sum(schedule, "usual") + 1)).alias("size_class")
     return (
-        fitted.withColumn("hours", hourly_sum("int(counts[{i}] IS NOT NULL)", schedule))
-        .where((F.col("hours") >= MIN_HOURS) & (F.col("usual_visits") > 0))
-        .withColumn("residuals", hourly_array(residual, schedule))
+        fitted.where(hourly_sum("int(counts[{i}] IS NOT NULL)", schedule) >= MIN_HOURS)
+        .where(F.col("usual_visits") > 0)
+        .withColumn("scale", F.col("visits") / F.col("usual_visits"))
+        .withColumn("hours", F.expr(f"filter({pairs}, hour -> hour.seen IS NOT NULL)"))
+        .withColumn("residuals", residuals)
         .select(
             *DOOR_DAY,
             "store_id",
-            "territory",
-            "store_format",
+            "region.territory",
             "visits",
             "expected_visits",
-            F.floor(F.log(3.0, day_sum(schedule, "usual") + 1)).alias("size_class"),
+            F.struct("store_format", size_class).alias("peers"),
             (F.sqrt("visits") - F.sqrt("expected_visits")).alias("volume"),
             F.array_max("residuals").alias("top_hour"),
-            F.sqrt(F.abs(misfit) / (F.col("hours") - 1)).alias("misfit"),
-            F.sqrt((steps + 0.5) / (usual_steps + 0.5)).alias("variation"),
+            F.sqrt(F.abs(misfit) / steps).alias("misfit"),
+            F.sqrt(variation).alias("variation"),
         )
     )
 
 
+def _sum_of_squares(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value * value, F.lit(0.0)))
+
+
+def _movement(values: str) -> Column:
+    """The summed squared steps from each entry of an array to the next."""
+    return _sum_of_squares(F.zip_with(values, F.slice(values, 2, F.size(values)), lambda early, late: late - early))
+
+
 def score_days(traits: DataFrame) -> DataFrame:
     """Learn each trait's quartiles among peers, and add every day's largest excess and its reason."""
     quartiles = [F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(f"{trait}_quartiles") for trait in REASONS]
@@ -94,5 +110,6 @@ def score_days(traits: DataFrame) -> DataFrame:
             for sign, reason in zip((-1, 1), reasons, strict=True)
             if reason
         ]
-    judged = lookup(traits, traits.groupBy(_PEERS).agg(*quartiles), _PEERS).withColumn("oddest", F.greatest(*excesses))
+    norms = materialize(traits.groupBy("peers").agg(*quartiles))
+    judged = lookup(traits, norms, ["peers"]).withColumn("oddest", F.greatest(*excesses))
     return judged.select(*traits.columns, "oddest.*")

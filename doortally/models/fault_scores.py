@@ -14,8 +14,8 @@ from doortally.models.baseline import shrunk_ratio
 from doortally.models.holdout import held_out_period
 from doortally.operators.days import DOOR_DAY, SLOT, hourly_array, hourly_sum, this_hour, unfold_days
 from doortally.operators.faults import DYSFUNCTION_FACTOR
-from doortally.operators.joins import lookup
 from doortally.operators.readings import current_days
+from doortally.quality.inspections import day_verdicts
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.scratch import materialize
 from doortally.sources.sinks import Output
@@ -42,10 +42,13 @@ def classify_sensor_faults(
     first, _ = held_out_period(tables.readings, TEST_DAYS, schedule)
     in_test = F.col("open_date") >= first
     days = with_context(current_days(tables.readings, schedule), schedule)
-    labelled = days.join(day_labels(tables.inspections, schedule), DOOR_DAY, "left")
-    slots = with_features(labelled.where(in_test | F.isnotnull("labels")), schedule)
-    slots = slots.select(*SLOT, *FEATURES, F.try_element_at("labels", "hour").alias("label"))
-    slots = materialize(slots.where(in_test | F.isnotnull("label")))
+    inspected = days.join(day_verdicts(tables.inspections, schedule), DOOR_DAY, "left")
+    verdict = F.try_element_at("verdicts", "hour")
+    slots = materialize(
+        with_features(inspected.where(in_test | F.isnotnull("verdicts")), schedule)
+        .select(*SLOT, *FEATURES, F.when(verdict.isin("ok", "dysfunction"), verdict).alias("label"))
+        .where(in_test | F.isnotnull("label"))
+    )
 
     scored = learn_and_score(slots.where(~in_test), slots.where(in_test), seed)
     stored = output.table("fault_scores", scored.select(*SLOT, "visits_nb", "label", "score"))
@@ -53,18 +56,6 @@ def classify_sensor_faults(
     return stored
 
 
-def day_labels(inspections: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
-    """Per door-day, a map from hour to its latest verdict, where that is 'ok' or 'dysfunction'."""
-    return (
-        inspections.where(schedule.in_hours())
-        .groupBy(SLOT)
-        .agg(F.max_by("verdict", "inspection_id").alias("label"))
-        .where(F.col("label").isin("ok", "dysfunction"))
-        .groupBy(DOOR_DAY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "label"))).alias("labels"))
-    )
-
-
 def with_context(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Add to folded days the door's usual counts, and how common fractions are at that door and each hour."""
     kinds = {
@@ -81,7 +72,8 @@ def with_context(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame
     }
     known = materialize(days.withColumns(kinds).withColumns(history).withColumns(sums))
     dates = known.groupBy("open_date").agg(hourly_array("avg(fractions[{i}])", schedule).alias("date_fractions"))
-    return lookup(known, dates, ["open_date"])
+    # One row per date, so the calendar bounds the broadcast.
+    return known.join(F.broadcast(dates), "open_date")
 
 
 def with_features(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:

@@ -8,16 +8,15 @@ from datetime import date, timedelta
 from statistics import NormalDist
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortally.functions.counts import as_count
-from doortally.functions.dates import week_start
+from doortally.functions.dates import in_span, week_start
 from doortally.models.baseline import fit_baseline, shrunk_ratio
 from doortally.models.holdout import held_out_period
 from doortally.operators.days import DOOR_DAY, SLOT, day_sum, this_hour, unfold_all_hours, unfold_days
 from doortally.operators.doors import known_doors, with_store
-from doortally.operators.joins import lookup
 from doortally.operators.readings import healthy_days
 from doortally.operators.series import open_days
 from doortally.schedule import STORE_HOURS, Schedule
@@ -156,7 +155,7 @@ def forecast_stores(
     """Add up the visits that each store's sensors are expected to measure, beside what they did measure."""
     expected = day_sum(schedule, "usual") * F.col("factor") * F.col("uptime")
     forecast = with_store(forecast_doors(days, first, last, schedule), doors)
-    actual = unfold_days(with_store(days.where(F.col("open_date").between(first, last)), doors), schedule)
+    actual = unfold_days(with_store(days.where(in_span(first, last)), doors), schedule)
     store_day = ["store_id", "open_date"]
     return (
         forecast.groupBy(store_day)
@@ -178,10 +177,12 @@ def _noise_multiple(rehearsal: DataFrame, coverage: float) -> float:
     fall into the rehearsal does not widen every range.
     """
     judged = rehearsal.where(F.isnotnull("actual_visits"))
-    swings = judged.groupBy("open_date").agg(shrunk_ratio(F.sum("actual_visits"), F.sum("forecast_visits")).alias("swing"))
+    swing = shrunk_ratio(F.sum("actual_visits"), F.sum("forecast_visits"))
+    # One row per rehearsal date.
+    swings = F.broadcast(judged.groupBy("open_date").agg(swing.alias("swing")))
     forecast = F.col("forecast_visits") * F.col("swing")
     error = F.abs(F.col("actual_visits") - forecast) / _noise(forecast)
-    multiple = lookup(judged, swings, ["open_date"]).agg(F.percentile_approx(error, coverage)).first()[0]
+    multiple = judged.join(swings, "open_date").agg(F.percentile_approx(error, coverage)).first()[0]
     return NormalDist().inv_cdf((1 + coverage) / 2) if multiple is None else multiple
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +34,12 @@ def cluster_door_shapes(
     with cached(shapes.groupBy(F.col("shape").alias("vector")).agg(F.count("*").alias("weight"))) as points:
         anchors, centres = kmeans.cluster(points, clusters, seed)
 
-    weights = [
-        (cluster_id, hour, float(weight))
-        for cluster_id, centre in enumerate(centres)
-        for hour, weight in zip(schedule.hours, centre, strict=True)
-    ]
-    table = spark.createDataFrame(weights, "cluster_id INT, hour INT, weight DOUBLE")
+    weights = {
+        "cluster_id": np.repeat(np.arange(len(centres)), schedule.slots_per_day),
+        "hour": np.tile(schedule.hours, len(centres)),
+        "weight": centres.ravel(),
+    }
+    table = spark.createDataFrame(pa.table(weights), "cluster_id INT, hour INT, weight DOUBLE")
     Output(spark, output_dir).table("shape_weights", table.hint("rebalance"))
 
     @F.pandas_udf("cluster_id INT, distance DOUBLE")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortally.operators.joins import lookup
+from doortally.operators.sequences import with_previous
 from doortally.sources.schemas import SCHEMAS
 
 # Daily fault rates of a sensor that declares none.
@@ -100,6 +101,21 @@ def apply_changes(doors: DataFrame, changes: DataFrame) -> DataFrame:
     return door_catalog(remaining.select("door_name", *PROFILE, "changed_at"))
 
 
+def catalog_history(doors: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every door, from ``valid_from`` up to, but excluding, ``valid_to``; null is open-ended."""
+    versions = (
+        doors.unionByName(changes.where(is_valid_change()), allowMissingColumns=True)
+        .groupBy("door_name", F.col("changed_at").alias("valid_from"))
+        .agg(F.max(F.struct("change_id", "change_kind", *PROFILE)).alias("version"))
+    )
+    # Going back in time, the previous row is the version that ends this one.
+    ended = with_previous(
+        versions, ["door_name"], [F.desc("valid_from")], F.struct("valid_from"), slicings=[[F.to_date("valid_from")]]
+    )
+    history = ended.select("door_name", "valid_from", F.col("previous.valid_from").alias("valid_to"), "version.*")
+    return door_catalog(history.where(~F.col("change_kind").eqNullSafe("drop")).drop("change_id", "change_kind"))
+
+
 def invalid_changes(changes: DataFrame) -> DataFrame:
     """The edits that :func:`apply_changes` ignores, once each, with the reason."""
     reason = F.when(F.col("change_kind") == "put", "incomplete_put").otherwise("unknown_kind")

@@ -5,85 +5,83 @@ from pyspark.sql import functions as F
 
 from doortally.functions.dates import iso_date
 from doortally.operators.days import DOOR_DAY
+from doortally.operators.doors import door_lookup
 from doortally.operators.layout import use_all_cores, with_columns_once
 from doortally.operators.requests import OK
 
-# One schema for successes and errors. Its leaves keep their JSON type, so that a quoted number or
-# a numeric door name is refused rather than converted.
-RESPONSE_SCHEMA = """STRUCT<
-    responseCode: VARIANT,
-    errorMessage: VARIANT,
-    sensor_visits: STRUCT<
-        door_name: VARIANT,
-        open_date: VARIANT,
-        datas: ARRAY<STRUCT<hour: VARIANT, visits_nb: VARIANT>>
-    >
+# One schema for successes and errors. Fields that are VARIANT keep their JSON type: read as STRING,
+# a numeric door name would pass for text.
+_STATUS_FIELDS = "responseCode VARIANT, errorMessage VARIANT"
+RESPONSE_SCHEMA = f"""{_STATUS_FIELDS}, sensor_visits STRUCT<
+    door_name: VARIANT, open_date: VARIANT, datas: ARRAY<STRUCT<hour: INT, visits_nb: DOUBLE>>
 >"""
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Parse each ``value`` once, adding its typed fields and the ``reason`` why it is unusable, if it is.
+
+def parse_payloads(payloads: DataFrame, doors: DataFrame | None = None) -> DataFrame:
+    """Parse each ``value``, adding its typed fields and the ``reason`` why it is unusable, if it is.
 
     The reason is the first that applies: ``malformed`` (not one strict JSON object),
-    ``error_response`` (a code other than 200), ``bad_shape`` (a missing or wrongly typed field)
-    and ``bad_date``.
+    ``error_response`` (a code other than 200), ``bad_shape`` (a missing or wrongly typed field),
+    ``bad_date`` and, if ``doors`` is given, ``unknown_door``. Only unusable payloads keep their raw text.
     """
-    documents = with_columns_once(use_all_cores(payloads, "payload_id"), document=_document(F.col("value")))
-    typed = with_columns_once(
+    parsed = _typed_payloads(payloads)
+    if doors is not None:
+        reason = F.coalesce("reason", F.when(~F.col("door_known"), "unknown_door"))
+        parsed = door_lookup(parsed, doors.select("door_name")).withColumn("reason", reason).drop("door_known")
+    return parsed.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
+
+
+def _typed_payloads(payloads: DataFrame) -> DataFrame:
+    documents = with_columns_once(use_all_cores(payloads, "payload_id"), document=_parse(RESPONSE_SCHEMA))
+    # Only a refused document is read again, without its typed part, to tell bad syntax from a bad type.
+    status = F.when(F.isnull("document.refused"), F.col("document").dropFields("sensor_visits"))
+    fields = with_columns_once(
         documents,
-        is_object=F.col("document").isNotNull(),
-        response_code=_integer(F.col("document.responseCode")),
-        error_message=_text(F.col("document.errorMessage")),
-        door_name=_text(F.col("document.sensor_visits.door_name")),
-        date_text=_text(F.col("document.sensor_visits.open_date")),
-        datas=F.transform("document.sensor_visits.datas", _entry),
+        status=status.otherwise(_parse(_STATUS_FIELDS)),
+        is_one_value=_is_one_value(),
+        door_name=_text("document.sensor_visits.door_name"),
+        date_text=_text("document.sensor_visits.open_date"),
+        datas=F.col("document.sensor_visits.datas"),
     )
+    typed = with_columns_once(fields, response_code=_integer("status.responseCode"), open_date=iso_date("date_text"))
     well_shaped = F.expr(
-        "response_code IS NOT NULL AND door_name IS NOT NULL AND date_text IS NOT NULL "
-        "AND datas IS NOT NULL AND forall(datas, entry -> entry.hour IS NOT NULL)"
+        "document.refused IS NULL AND response_code IS NOT NULL AND door_name IS NOT NULL "
+        "AND date_text IS NOT NULL AND datas IS NOT NULL AND forall(datas.hour, hour -> hour IS NOT NULL)"
     )
     reason = (
-        F.when(~F.col("is_object"), "malformed")
+        F.when(F.expr("status IS NULL OR status.refused IS NOT NULL OR NOT is_one_value"), "malformed")
         .when(F.col("response_code") != OK, "error_response")
         .when(~well_shaped, "bad_shape")
         .when(F.isnull("open_date"), "bad_date")
     )
-    return with_columns_once(typed, open_date=iso_date("date_text")).select(
+    return typed.withColumn("reason", reason).select(
         *payloads.drop("value").columns,
-        reason.alias("reason"),
-        "response_code",
-        F.when(F.col("response_code") != OK, F.col("error_message")).alias("error_message"),
+        "reason",
+        F.expr("if(reason <=> 'malformed', null, response_code) AS response_code"),
+        F.when(F.col("reason") == "error_response", _text("status.errorMessage")).alias("error_message"),
         "value",
         *DOOR_DAY,
         "datas",
     )
 
 
-def _document(value: Column) -> Column:
-    """The response in a text that is exactly one JSON object, else null.
-
-    Spark's parser stops at the end of the first value. Listing the text before its own checksum
-    shows whether anything trails it.
-    """
-    checksum = F.xxhash64(value)
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), checksum.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(listed, "$[1]", "bigint") == checksum
-    return F.when(is_whole, F.try_variant_get(listed, "$[0]", RESPONSE_SCHEMA))
+def _parse(schema: str) -> Column:
+    return F.from_json("value", f"{schema}, refused STRING", _STRICT)
 
 
-def _integer(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast("int"))
+def _is_one_value() -> Column:
+    """Spark's parser ignores whatever trails the first value. In a list, that would break or close it."""
+    return F.expr("json_array_length('[' || value || ']') <=> 1 AND json_array_length('[' || value || ',0]') <=> 2")
 
 
-def _text(field: Column) -> Column:
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
+def _integer(field: str) -> Column:
+    return F.expr(f"if(schema_of_variant({field}) = 'BIGINT', try_cast({field} AS INT), null)")
 
 
-def _entry(entry: Column) -> Column:
-    """The typed entry; it has no hour unless the hour is an integer and the count a number, null or absent."""
-    kind = F.coalesce(F.substring_index(F.schema_of_variant(entry["visits_nb"]), "(", 1), F.lit("VOID"))
-    hour = F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE", "VOID"), _integer(entry["hour"]))
-    return F.struct(hour.alias("hour"), entry["visits_nb"].try_cast("double").alias("visits_nb"))
+def _text(field: str) -> Column:
+    return F.expr(f"if(schema_of_variant({field}) = 'STRING', cast({field} AS STRING), null)")
 
 
 def usable_documents(parsed: DataFrame) -> DataFrame:

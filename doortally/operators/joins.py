@@ -13,10 +13,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -14,8 +14,9 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a plain column's expression into every filter that uses it. The output of a
     one-row generator stays where it is.
     """
-    named = [expression.alias(name) for name, expression in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+    computed = rows.withColumns(columns)
+    others = [name for name in rows.columns if name not in columns]
+    return computed.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:

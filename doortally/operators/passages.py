@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import at_hour, to_micros
+from doortally.functions.dates import date_value
 from doortally.operators.days import SLOT
 
 
@@ -21,7 +22,8 @@ def placed_passages(passages: DataFrame) -> DataFrame:
 
 def between_dates(passages: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """The passages from ``first`` to ``last``, as a range on ``ts`` that reaches the Parquet scan."""
-    return passages.where((F.col("ts") >= at_hour(F.lit(first), 0)) & (F.col("ts") < at_hour(F.lit(last), 24)))
+    start, end = at_hour(date_value(first), 0), at_hour(date_value(last), 24)
+    return passages.where((F.col("ts") >= start) & (F.col("ts") < end))
 
 
 def hourly_counts(passages: DataFrame, name: str = "visits_nb") -> DataFrame:

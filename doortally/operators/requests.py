@@ -1,14 +1,18 @@
 """Validating door and date requests, and answering them in bulk."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions import ColumnLike
-from doortally.functions.dates import iso_date, ordinal
-from doortally.operators.days import DOOR_DAY
+from doortally.functions.counts import total
+from doortally.functions.dates import in_span, iso_date, ordinal, weekday_name
+from doortally.operators.days import DOOR_DAY, list_days
 from doortally.operators.doors import door_lookup
-from doortally.operators.joins import salted_join
+from doortally.operators.joins import broadcast_limit, fits_broadcast, salted_join
 from doortally.operators.layout import with_columns_once
+from doortally.operators.readings import current_days
 from doortally.schedule import STORE_HOURS, Schedule
 
 # The service's message for each status, in order of precedence.
@@ -22,6 +26,8 @@ MESSAGES = {
 LOGGED_STATUSES = ["unknown_door", "bad_date"]
 OK, BAD_REQUEST, UNPROCESSABLE = 200, 400, 422
 
+_BYTES_PER_KEY = 64
+
 
 def parse_dates(rows: DataFrame, text: str = "date_text") -> DataFrame:
     """Add ``open_date``, ``weekday`` (0 is Monday) and ``ordinal``; all are null for invalid text."""
@@ -30,44 +36,80 @@ def parse_dates(rows: DataFrame, text: str = "date_text") -> DataFrame:
 
 
 def success_message(door_name: ColumnLike, date_text: ColumnLike) -> Column:
-    return F.format_string(MESSAGES["ok"], date_text, door_name)
+    return _message("ok", date_text, door_name)
 
 
-def validate_requests(requests: DataFrame, doors: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
-    """Add ``open_date``, ``status``, ``response_code`` and ``message``, which echoes the texts as sent."""
-    checked = with_columns_once(door_lookup(requests, doors.select("door_name")), open_date=iso_date("date_text"))
-    verdict = (
+def _message(status: str, *values: ColumnLike) -> Column:
+    """Concatenation is several times faster than ``format_string``, which parses its pattern per row."""
+    first, *texts = map(F.lit, MESSAGES[status].split("%s"))
+    return F.concat(first, *chain.from_iterable(zip(values, texts, strict=True)))
+
+
+def classify_requests(requests: DataFrame, doors: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Add each request's ``open_date`` and the first ``status`` that applies to it."""
+    known = door_lookup(requests, doors.select("door_name"))
+    status = (
         F.when(F.isnull("door_name") | F.isnull("date_text"), "missing_param")
         .when(~F.col("door_known"), "unknown_door")
         .when(F.isnull("open_date"), "bad_date")
         .when(~schedule.is_open(), "closed")
         .otherwise("ok")
     )
+    return with_columns_once(known, open_date=iso_date("date_text")).withColumn("status", status).drop("door_known")
+
+
+def with_messages(classified: DataFrame) -> DataFrame:
+    """Add the status's ``response_code`` and its ``message``, which echoes the texts as they were sent."""
     status = F.col("status")
     code = F.when(status == "ok", OK).when(status == "missing_param", UNPROCESSABLE).otherwise(BAD_REQUEST)
     message = (
         F.when(status == "ok", success_message("door_name", "date_text"))
-        .when(status == "closed", F.format_string(MESSAGES["closed"], F.date_format("open_date", "EEEE")))
-        .when(status == "bad_date", F.format_string(MESSAGES["bad_date"], "date_text"))
-        .when(status == "unknown_door", F.format_string(MESSAGES["unknown_door"], "door_name"))
+        .when(status == "closed", _message("closed", weekday_name()))
+        .when(status == "bad_date", _message("bad_date", "date_text"))
+        .when(status == "unknown_door", _message("unknown_door", "door_name"))
         .otherwise(MESSAGES["missing_param"])
     )
-    judged = checked.withColumn("status", verdict).drop("door_known")
-    return judged.withColumns({"response_code": code, "message": message})
+    return classified.withColumns({"response_code": code, "message": message})
+
+
+def validate_requests(requests: DataFrame, doors: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Add each request's ``open_date``, ``status``, ``response_code`` and ``message``."""
+    return with_messages(classify_requests(requests, doors, schedule))
 
 
-def reject_log(validated: DataFrame) -> DataFrame:
+def reject_log(classified: DataFrame) -> DataFrame:
     """The requests that named an unknown door or a bad date. Asking for a closed day is not logged."""
-    rejects = validated.where(F.col("status").isin(LOGGED_STATUSES))
+    rejects = with_messages(classified.where(F.col("status").isin(LOGGED_STATUSES)))
     return rejects.select("request_id", "requested_at", "door_name", "date_text", "status", "message")
 
 
-def get_visits(validated: DataFrame, day_records: DataFrame) -> DataFrame:
-    """Add each request's ``datas``: its day's series, empty for a day without data, null for an error.
+def get_visits(classified: DataFrame, readings: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Answer classified requests from the readings table. A single lookup is a one-row table."""
+    days = current_days(narrow_to_requests(readings, classified), schedule)
+    return answer_requests(classified, list_days(days, schedule))
+
+
+def answer_requests(classified: DataFrame, day_records: DataFrame) -> DataFrame:
+    """Add each request's message and ``datas``: its day's series, empty without data, null for an error.
 
-    The day records grow with the readings, so they are never broadcast; a door-day that everybody
+    The day records grow with the readings, so they are never broadcast. A door-day that everybody
     asks for is spread over many tasks.
     """
-    joined = salted_join(validated, day_records.select(*DOOR_DAY, "datas"), DOOR_DAY, "left")
+    joined = salted_join(classified, day_records.select(*DOOR_DAY, "datas"), DOOR_DAY, "left")
     datas = F.when(F.col("status") == "ok", F.coalesce("datas", F.array()))
-    return joined.select(*validated.columns, datas.alias("datas"))
+    return with_messages(joined.select(*classified.columns, datas.alias("datas")))
+
+
+def narrow_to_requests(history: DataFrame, classified: DataFrame) -> DataFrame:
+    """Keep a few lookups from shuffling a large history.
+
+    Only their span of dates is scanned. If their keys measure within the broadcast limit, these
+    also pick out the wanted door-days straight from the scan.
+    """
+    if fits_broadcast(history):
+        return history
+    asked = classified.where(F.col("status") == "ok").select(DOOR_DAY)
+    key_bytes = total(F.octet_length("door_name") + _BYTES_PER_KEY)
+    first, last, size = asked.agg(F.min("open_date"), F.max("open_date"), key_bytes).first()
+    dated = history.where(in_span(first, last))
+    return dated.join(F.broadcast(asked), DOOR_DAY, "semi") if size <= broadcast_limit(history) else dated

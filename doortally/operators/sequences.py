@@ -23,20 +23,35 @@ def sessions(
 ) -> DataFrame:
     """Fuse each key's rows into sessions, from ``start`` to ``end``, with no pause above ``max_pause``.
 
-    The input has one row per key and ``instant``; times are in microseconds. ``measures`` maps each
-    further column to the aggregate that merges it. They are applied to instants and again to pieces
-    of sessions, and may use ``pause``, the time since the end of the preceding one.
+    The input has one row per key and ``instant``; times are in microseconds. ``measures`` is as
+    for :func:`fuse_spans`.
     """
+    pieces = session_pieces(instants, keys, max_pause, measures, slice_width)
+    finished = pieces.where("NOT at_edge").drop("slice", "at_edge")
+    return finished.unionByName(fuse_spans(pieces.where("at_edge"), keys, max_pause, measures))
+
+
+def session_pieces(
+    instants: DataFrame,
+    keys: Sequence[str],
+    max_pause: int,
+    measures: Mapping[str, Column],
+    slice_width: int = HOUR,
+) -> DataFrame:
+    """The sessions within each ``slice``. Only those ``at_edge``, two per slice at most, may go on."""
     spans = instants.withColumns(
         {"start": F.col("instant"), "end": F.col("instant"), "slice": floor_to("instant", slice_width)}
     )
-    pieces = _fuse(spans, [*keys, "slice"], max_pause, measures)
     to_edge = F.least(F.col("start") - F.col("slice"), F.col("slice") + slice_width - F.col("end"))
-    finished = pieces.where(to_edge > max_pause).drop("slice")
-    return finished.unionByName(_fuse(pieces.where(to_edge <= max_pause), keys, max_pause, measures))
+    return fuse_spans(spans, ["slice", *keys], max_pause, measures).withColumn("at_edge", to_edge <= max_pause)
 
 
-def _fuse(spans: DataFrame, keys: Sequence[str], max_pause: int, measures: Mapping[str, Column]) -> DataFrame:
+def fuse_spans(spans: DataFrame, keys: Sequence[str], max_pause: int, measures: Mapping[str, Column]) -> DataFrame:
+    """Fuse each key's disjoint spans where one starts within ``max_pause`` of the ``end`` of the last.
+
+    ``measures`` maps each further column to the aggregate that merges it. An aggregate may use
+    ``pause``, the time since the span before.
+    """
     in_order = Window.partitionBy(*keys).orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     merged = [aggregate.alias(name) for name, aggregate in measures.items()]
@@ -52,7 +67,7 @@ def _fuse(spans: DataFrame, keys: Sequence[str], max_pause: int, measures: Mappi
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[ColumnLike],
     value: Column,
     slicings: Sequence[Sequence[ColumnLike]],
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.counts import as_count
+from doortally.functions.dates import date_value
 from doortally.operators.days import DOOR_DAY, SLOT, fold_days, unfold_all_hours
 from doortally.operators.doors import door_catalog
 from doortally.operators.faults import apply_faults, plan_faults
@@ -44,9 +45,9 @@ def open_days(
     rows: DataFrame, first: date | Column | None, last: date | Column | None, schedule: Schedule = STORE_HOURS
 ) -> DataFrame:
     """Repeat each row for every ``open_date`` from ``first`` to ``last`` on which stores are open."""
-    dates = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    in_order = F.lit(first) <= F.lit(last)
-    return rows.withColumn("open_date", F.explode(F.when(in_order, dates))).where(schedule.is_open())
+    start, end = date_value(first), date_value(last)
+    dates = F.when(start <= end, F.sequence(start, end))
+    return rows.withColumn("open_date", F.explode(dates)).where(schedule.is_open())
 
 
 def fill_slots(days: DataFrame, door_days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:

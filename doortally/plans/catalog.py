@@ -27,3 +27,12 @@ def merge_door_changes(spark: SparkSession, data_dir: str, output_dir: str | Non
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     output.table("invalid_door_changes", doors.invalid_changes(tables.door_changes))
     return output.table("merged_doors", doors.apply_changes(tables.doors, tables.door_changes))
+
+
+def door_catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every version of a door the period in which it held, to join past counts to the catalog of their time.
+
+    The versions that are still open make up the merged catalog. Writes ``door_history``.
+    """
+    tables = Tables(spark, data_dir)
+    return Output(spark, output_dir).table("door_history", doors.catalog_history(tables.doors, tables.door_changes))

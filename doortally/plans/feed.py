@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doortally.functions.counts import total
 from doortally.operators import feed
 from doortally.operators.days import DOOR_DAY, SLOT
-from doortally.operators.doors import door_lookup, door_stores, with_store
+from doortally.operators.doors import door_stores, with_store
 from doortally.operators.faults import DEFAULT_SEED
 from doortally.operators.responses import day_documents
 from doortally.operators.series import sensor_readings
@@ -67,10 +67,8 @@ def store_daily_report(
     ``report_quarantine``.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    with cached(feed.parse_payloads(tables.payloads)) as parsed:
-        unknown = F.when(~F.col("door_known"), "unknown_door")
-        judged = door_lookup(parsed, tables.doors).withColumn("reason", F.coalesce("reason", unknown))
-        output.table("report_quarantine", feed.quarantined(judged))
+    with cached(feed.parse_payloads(tables.payloads, tables.doors)) as parsed:
+        output.table("report_quarantine", feed.quarantined(parsed))
         report = report_store_days(feed.usable_documents(parsed), tables.doors, tables.stores, schedule)
         return output.table("store_daily_report", report)
 

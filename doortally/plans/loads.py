@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Sequence
-from datetime import date
-from itertools import batched
+from datetime import date, time
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import at_hour
 from doortally.functions.counts import finite
 from doortally.operators import feed
 from doortally.operators.days import SLOT
@@ -49,14 +48,15 @@ def incremental_passage_load(
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     counts = MergeTable(output, "passage_counts", PASSAGE_COUNTS, "open_date", _add_counts)
     passages = tables.passages.withColumn("delivery_date", F.to_date("received_at"))
-    loaded = counts.resume().get("deliveries", [])
-    backlog = [day for day in distinct_dates(passages, "delivery_date") if day <= through and str(day) not in loaded]
-    for deliveries in _split(backlog, batches):
+    loaded = [date.fromisoformat(day) for day in counts.resume().get("deliveries", [])]
+    backlog = distinct_dates(passages.where(~_on_dates("received_at", loaded)), "delivery_date")
+    for deliveries in _split([day for day in backlog if day <= through], batches):
         # Copies of a passage share its received_at, so they never span deliveries.
         delivered = passages.where(_on_dates("received_at", deliveries))
         output.replace_dates("passage_quarantine", _unplaceable(delivered, tables.doors), "delivery_date")
-        loaded = sorted([*loaded, *map(str, deliveries)])
-        counts.merge(known_doors(_count_delivered(delivered, schedule), tables.doors), {"deliveries": loaded})
+        loaded = sorted([*loaded, *deliveries])
+        changes = known_doors(_count_delivered(delivered, schedule), tables.doors)
+        counts.merge(changes, {"deliveries": [day.isoformat() for day in loaded]})
     return counts.read()
 
 
@@ -114,7 +114,7 @@ def upsert_feed_readings(
     progress = target.resume()
     if not progress:
         progress = {"payloads": {}}
-        target.merge(_stored_values(tables.readings), progress)
+        target.create(_stored_values(tables.readings), progress)
     merged = progress["payloads"]
 
     payloads = tables.payloads.withColumn("fetch_date", F.to_date("fetched_at"))
@@ -155,7 +155,9 @@ def _split(backlog: Sequence[date], batches: int) -> list[tuple[date, ...]]:
 
 
 def _on_dates(time_column: str, dates: Sequence[date]) -> Column:
-    """True on the given, sorted dates. The range lets the scan skip the files of other days."""
-    time = F.col(time_column)
-    in_range = (time >= at_hour(F.lit(dates[0]), 0)) & (time < at_hour(F.lit(dates[-1]), 24))
-    return in_range & F.to_date(time).isin(*dates)
+    """True on the given, sorted dates. Stating them as ranges lets the scan skip the files of other days."""
+    ranges = []
+    for _, run in groupby(enumerate(dates), key=lambda numbered: numbered[1].toordinal() - numbered[0]):
+        days = [day for _, day in run]
+        ranges.append(f"{time_column} BETWEEN TIMESTAMP_NTZ '{days[0]}' AND TIMESTAMP_NTZ '{days[-1]} {time.max}'")
+    return F.expr(" OR ".join(ranges) or "false")

@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortally.operators import requests, responses
-from doortally.operators.days import list_days
-from doortally.operators.readings import current_days
 from doortally.schedule import STORE_HOURS, Schedule
-from doortally.sources.scratch import cached
 from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
 
@@ -21,28 +18,30 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Give every request its status, response code and message."""
-    return _validated(Tables(spark, data_dir), schedule).select("request_id", "status", "response_code", "message")
+    tables = Tables(spark, data_dir)
+    judged = requests.validate_requests(tables.requests, tables.doors, schedule)
+    return judged.select("request_id", "status", "response_code", "message")
 
 
 def reject_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = STORE_HOURS
 ) -> DataFrame:
     """Log the requests that named an unknown door or a bad date. Writes ``rejects``."""
-    rejects = requests.reject_log(_validated(Tables(spark, data_dir), schedule))
+    rejects = requests.reject_log(_classified(Tables(spark, data_dir), schedule))
     return Output(spark, output_dir).table("rejects", rejects)
 
 
 def get_visits(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Answer every request with its status, its message and the day's hourly series as typed rows."""
     tables = Tables(spark, data_dir)
-    answers = _answers(_validated(tables, schedule), tables, schedule)
+    answers = requests.get_visits(_classified(tables, schedule), tables.readings, schedule)
     return answers.select("request_id", "door_name", "date_text", "status", "response_code", "message", "datas")
 
 
 def response_json(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Answer every request with its JSON document, as a column to send on to any sink."""
     tables = Tables(spark, data_dir)
-    answers = _answers(_validated(tables, schedule), tables, schedule)
+    answers = requests.get_visits(_classified(tables, schedule), tables.readings, schedule)
     return responses.response_json(answers).select("request_id", "caller_id", "status", "body")
 
 
@@ -55,11 +54,11 @@ def serve_visit_requests(
     ``request_id`` as an extra first field; the returned ``body`` is the response without it.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    with cached(_validated(tables, schedule)) as validated:
-        output.table("rejects", requests.reject_log(validated))
-        documents = responses.response_json(_answers(validated, tables, schedule))
-        line = F.expr("""concat('{"request_id":', cast(request_id AS STRING), ',', substr(body, 2)) AS value""")
-        lines = output.lines("responses", documents.select(line))
+    classified = _classified(tables, schedule)
+    output.table("rejects", requests.reject_log(classified))
+    documents = responses.response_json(requests.get_visits(classified, tables.readings, schedule))
+    line = F.expr("""concat('{"request_id":', string(request_id), ',', substr(body, 2)) AS value""")
+    lines = output.lines("responses", documents.select(line))
     return lines.select(
         F.regexp_extract("value", _LINE_START, 1).cast("long").alias("request_id"),
         F.regexp_extract("value", _LINE_START, 2).cast("int").alias("response_code"),
@@ -67,9 +66,5 @@ def serve_visit_requests(
     )
 
 
-def _validated(tables: Tables, schedule: Schedule) -> DataFrame:
-    return requests.validate_requests(tables.requests, tables.doors, schedule)
-
-
-def _answers(validated: DataFrame, tables: Tables, schedule: Schedule) -> DataFrame:
-    return requests.get_visits(validated, list_days(current_days(tables.readings, schedule), schedule))
+def _classified(tables: Tables, schedule: Schedule) -> DataFrame:
+    return requests.classify_requests(tables.requests, tables.doors, schedule)

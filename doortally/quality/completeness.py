@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import at_hour
 from doortally.functions.counts import finite, total
+from doortally.functions.dates import in_span
 from doortally.operators.days import DOOR_DAY, SLOT, fold_days, hourly_array, this_hour, unfold_days
 from doortally.operators.doors import known_doors, with_store
 from doortally.operators.passages import between_dates, hourly_counts
@@ -53,7 +54,7 @@ def reconcile_readings_passages(
 def reconcile(readings: DataFrame, passages: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Compare the measured hours of the days that the log covers. More than a tenth apart is a mismatch."""
     first, last = date_span(passages, "received_at")
-    reported = current_days(readings.where(F.col("open_date").between(first, last)), schedule)
+    reported = current_days(readings.where(in_span(first, last)), schedule)
     counted = fold_days(hourly_counts(between_dates(passages, first, last)), schedule)
     both = reported.join(counted.select(*DOOR_DAY, F.col("counts").alias("logged")).hint("merge"), DOOR_DAY, "left")
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DAY, HOUR, SECOND, micros_between
+from doortally.operators.doors import known_doors
 from doortally.sources.tables import Tables
 
 LATE_AFTER = HOUR
@@ -40,6 +41,34 @@ def audit_deliveries(passages: DataFrame, doors: DataFrame) -> DataFrame:
     return flagged.select("door_name", "delivery_date", F.isnotnull("listed").alias("door_known"), *counts)
 
 
+def fast_sensor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sensors whose clocks run fast, and by how much; they push passages into the wrong hour."""
+    tables = Tables(spark, data_dir)
+    return known_doors(estimate_clock_leads(tables.passages), tables.doors)
+
+
+def estimate_clock_leads(passages: DataFrame) -> DataFrame:
+    """Nothing arrives before it happens, so a day's greatest lead over the collector bounds the clock's error.
+
+    ``lead_seconds`` is the median of that bound over the days on which it is more than a second, the
+    collector's precision. Copies cannot change a maximum, so they need not be removed.
+    """
+    ahead = F.col("lead") > SECOND
+    return (
+        passages.where(F.isnotnull("ts"))
+        .groupBy("door_name", F.to_date("received_at").alias("day"))
+        .agg(F.max(micros_between("received_at", "ts")).alias("lead"))
+        .groupBy("door_name")
+        .agg(
+            F.count("*").alias("observed_days"),
+            F.count_if(ahead).alias("days_ahead"),
+            F.max(F.when(ahead, F.col("day"))).alias("last_ahead"),
+            (F.median(F.when(ahead, F.col("lead"))) / SECOND).alias("lead_seconds"),
+        )
+        .where(F.col("days_ahead") > 0)
+    )
+
+
 def delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many seconds passages take to arrive, to decide how long an hour should stay open."""
     return estimate_delays(Tables(spark, data_dir).passages)

@@ -61,3 +61,26 @@ def find_restatements(documents: DataFrame) -> DataFrame:
         (F.bool_or(is_old) & F.bool_or(~is_old)).alias("in_both"),
     )
     return hours.where("in_both AND old_nb IS DISTINCT FROM new_nb").drop("in_both")
+
+
+def feed_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per fetch date how many responses were usable, refused, failed or damaged, and how old their days were.
+
+    ``availability`` is the usable share of all but the refusals (codes 400 to 499), which are the
+    caller's fault rather than the provider's.
+    """
+    refused = F.coalesce(F.col("response_code").between(400, 499), F.lit(False))
+    is_error = F.col("reason") == "error_response"
+    return (
+        parse_payloads(Tables(spark, data_dir).payloads)
+        .withColumn("fetch_date", F.to_date("fetched_at"))
+        .groupBy("fetch_date")
+        .agg(
+            F.count_if(F.isnull("reason")).alias("usable_nb"),
+            F.count_if(refused).alias("refused_nb"),
+            F.count_if(is_error & ~refused).alias("failed_nb"),
+            F.count_if(~is_error).alias("damaged_nb"),
+            F.avg(F.when(F.isnull("reason"), F.date_diff("fetch_date", "open_date"))).alias("mean_age_days"),
+        )
+        .withColumn("availability", F.expr("try_divide(usable_nb, usable_nb + failed_nb + damaged_nb)"))
+    )

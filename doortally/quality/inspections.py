@@ -1,4 +1,4 @@
-"""Choosing readings for technicians to inspect."""
+"""Choosing readings for technicians to inspect, and holding the fault check against their verdicts."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from doortally.operators.days import DOOR_DAY, SLOT, unfold_days
 from doortally.operators.doors import with_store
 from doortally.operators.faults import DEFAULT_SEED
 from doortally.operators.readings import current_days
+from doortally.quality.faults import judge_readings
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.tables import Tables
 
@@ -46,3 +47,34 @@ def stratified_sample(slots: DataFrame, picks: int, seed: int) -> DataFrame:
     chosen = candidates.withColumn("pick_no", pick_no).where(F.col("pick_no") <= picks)
     weight = F.col("size") / F.least("size", F.lit(picks))
     return chosen.join(sizes, _STRATUM).select(*_STRATUM, "pick_no", *SLOT, weight.alias("sample_weight"))
+
+
+def day_verdicts(inspections: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Per door-day, ``verdicts`` maps each inspected opening hour to its latest verdict, even a null one."""
+    return (
+        inspections.where(schedule.in_hours())
+        .groupBy(SLOT)
+        .agg(F.max_by("verdict", "inspection_id").alias("verdict"))
+        .groupBy(DOOR_DAY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "verdict"))).alias("verdicts"))
+    )
+
+
+def inspection_agreement(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Cross technicians' verdicts with the fault check's findings, to measure it on real faults.
+
+    Where the two agree, ``verdict_share`` is the check's recall and ``finding_share`` its precision.
+    """
+    tables = Tables(spark, data_dir)
+    days = current_days(tables.readings, schedule).join(day_verdicts(tables.inspections, schedule), DOOR_DAY, "left")
+    outcomes = (
+        judge_readings(unfold_days(days.repartition("door_name"), schedule))
+        .where(F.expr("map_contains_key(verdicts, hour)"))
+        .groupBy(F.expr("verdicts[hour] AS verdict"), "finding")
+        .agg(F.count("*").alias("slots"))
+    )
+    shares = {
+        f"{side}_share": F.col("slots") / F.sum("slots").over(Window.partitionBy(side))
+        for side in ("verdict", "finding")
+    }
+    return outcomes.withColumns(shares)

@@ -1,6 +1,8 @@
 WITH shut AS (
     SELECT *, CASE
-        WHEN isodow(open_date) = 7 THEN 'sunday' WHEN hour < 8 THEN 'before_opening' WHEN hour >= 20 THEN 'after_closing'
+        WHEN isodow(open_date) = 7 THEN 'sunday'
+        WHEN hour < 8 THEN 'before_opening'
+        WHEN hour >= 20 THEN 'after_closing'
     END AS closure
     FROM {{ placed_passages }} JOIN doors USING (door_name)
     WHERE store_id IS NOT NULL AND closure IS NOT NULL

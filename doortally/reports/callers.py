@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import SECOND, from_micros, to_micros
-from doortally.operators.requests import validate_requests
+from doortally.operators.days import DOOR_DAY, fold_days
+from doortally.operators.joins import salted_join
+from doortally.operators.requests import classify_requests
 from doortally.operators.sequences import sessions
 from doortally.operators.spelling import closest_names
 from doortally.schedule import STORE_HOURS, Schedule
@@ -41,7 +43,7 @@ def requests_per_name(requests: DataFrame) -> DataFrame:
 def request_retry_chains(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Find callers that repeat a request within five minutes, and the answer that they keep getting."""
     tables = Tables(spark, data_dir)
-    return validate_requests(find_retries(tables.requests), tables.doors, schedule).select(
+    return classify_requests(find_retries(tables.requests), tables.doors, schedule).select(
         "first_request_id", "caller_id", "door_name", "date_text", "status", "attempts", "started_at", "ended_at"
     )
 
@@ -83,3 +85,27 @@ def estimate_audience(requests: DataFrame) -> DataFrame:
         .where(F.isnotnull("own"))
         .select("request_date", "own.requests_nb", "own.callers_day", "callers_week", "own.lookups_day")
     )
+
+
+def answer_completeness(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Count per day the valid requests that found a complete, partial or empty series when they were made.
+
+    All three are answered with code 200, so the statuses alone hide how often callers leave empty-handed.
+    """
+    tables = Tables(spark, data_dir)
+    loads = (
+        fold_days(tables.readings.withColumn("age", -to_micros("loaded_at")), schedule, "loaded_at", version="age")
+        .withColumn("begun_at", F.array_min("counts"))
+        .withColumn("complete_at", F.when(F.bit_count("hours_seen") == schedule.slots_per_day, F.array_max("counts")))
+    )
+    valid = classify_requests(tables.requests, tables.doors, schedule).where(F.col("status") == "ok")
+    begun, complete = (F.count_if(F.col(moment) <= F.col("requested_at")) for moment in ("begun_at", "complete_at"))
+    return (
+        salted_join(valid, loads, DOOR_DAY, "left")
+        .groupBy(F.to_date("requested_at").alias("request_date"))
+        .agg(
+            complete.alias("complete_nb"),
+            (begun - complete).alias("partial_nb"),
+            (F.count("*") - begun).alias("empty_nb"),
+        )
+    )

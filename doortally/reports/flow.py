@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DAY, MILLISECOND, MINUTE, SECOND, floor_to, from_micros
+from doortally.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND, date_of, floor_to, from_micros
+from doortally.functions.dates import WEEKDAYS, weekday_name
 from doortally.operators.doors import known_doors, with_store
 from doortally.operators.passages import passage_instants, placed_passages
-from doortally.operators.sequences import sessions
+from doortally.operators.sequences import fuse_spans, session_pieces
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.tables import Tables
 
@@ -23,38 +24,27 @@ def door_peak_flow(spark: SparkSession, data_dir: str, *, minutes: int = 15) ->
 def find_peak_flow(instants: DataFrame, width: int) -> DataFrame:
     """The fullest window of ``width`` microseconds that starts at a passage and stays within its day.
 
-    The day is cut into slices of that width. A window that starts at some offset into a slice holds
-    the whole slice, less its passages before that offset, plus those of the next slice before that
-    offset. So one running sum per slice counts every window, and a busy door's day is spread over
-    as many tasks as it has slices.
+    Each hour of a door is counted on its own, together with the start of the next, so a busy door
+    is spread over many tasks. A window's size is the difference of two running sums, which costs
+    the same however many passages it holds.
     """
-    if DAY % width:
-        raise ValueError("the window must divide a day evenly")
-    start, count = floor_to("instant", width), F.col("passages_nb")
+    instant = F.col("instant")
+    earliest = F.greatest(floor_to(instant - width, HOUR), floor_to(instant, DAY))
+    hours = instants.withColumn("slice", F.explode(F.sequence(earliest, instant, F.lit(HOUR))))
+    in_order = Window.partitionBy("slice", "door_name").orderBy("instant")
 
-    def move(slice_start: Column, change: Column) -> Column:
-        return F.struct(slice_start.alias("slice"), change.alias("change"))
+    def passages_up_to(offset: int) -> Column:
+        return F.sum("passages_nb").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
 
-    leaves, enters = move(start, -count), F.when(F.pmod(start, F.lit(DAY)) > 0, move(start - width, count))
-    moves = instants.select(
-        "door_name", F.pmod("instant", F.lit(width)).alias("offset"), F.inline(F.array(leaves, enters))
-    ).where(F.isnotnull("slice"))
-
-    in_order = Window.partitionBy("door_name", "slice").orderBy("offset", "change")
-    own = F.greatest(-F.col("change"), F.lit(0))
-    in_slice = F.sum(own).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    moved = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("change")
-    windows = moves.withColumn("size", in_slice + moved).where(F.col("change") < 0)
-
-    fullest_first = F.expr("struct(-size AS rank, slice + offset AS start, size)")
+    windows = hours.withColumn("size", passages_up_to(width - 1) - passages_up_to(0) + F.col("passages_nb"))
+    fullest_then_earliest = F.col("size").cast("decimal(19,0)") * DAY - instant
     return (
-        windows.groupBy("door_name", "slice")
-        .agg(F.sum(own).alias("passages_nb"), F.min(fullest_first).alias("peak"))
-        .groupBy("door_name", F.to_date(from_micros("slice")).alias("open_date"))
+        windows.where(instant < F.col("slice") + HOUR)
+        .groupBy("door_name", date_of(instant).alias("open_date"))
         .agg(
             F.sum("passages_nb").alias("day_passages"),
-            from_micros(F.min("peak")["start"]).alias("peak_start"),
-            F.min("peak")["size"].alias("peak_passages"),
+            from_micros(F.max_by(instant, fullest_then_earliest)).alias("peak_start"),
+            F.max("size").alias("peak_passages"),
         )
     )
 
@@ -68,22 +58,34 @@ def visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_groups(instants: DataFrame) -> DataFrame:
     """A pause above 3 seconds starts a group; a passage within 200 ms of the last is the sensor firing twice.
 
-    A group belongs to the date on which it starts, even across midnight.
+    A group belongs to the date on which it starts, even across midnight. The groups well inside an
+    hour are summed up where they are found, so at most three rows per door and hour are stitched.
     """
-    groups = sessions(
-        instants.withColumn("people_nb", F.lit(1)),
-        ["door_name"],
-        GROUP_PAUSE,
-        {
-            "passages_nb": F.sum("passages_nb"),
-            "people_nb": F.sum("people_nb") - F.count_if(F.col("pause") < DOUBLE_TRIGGER),
-        },
+    measures = {
+        "passages_nb": F.sum("passages_nb"),
+        "people_nb": F.sum("people_nb") - F.count_if(F.col("pause") < DOUBLE_TRIGGER),
+    }
+    spans = (
+        session_pieces(instants.withColumn("people_nb", F.lit(1)), ["door_name"], GROUP_PAUSE, measures)
+        .groupBy("slice", "door_name", F.when(F.col("at_edge"), F.col("start")).alias("edge"))
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.count("*").alias("groups_nb"),
+            F.max("people_nb").alias("largest_group"),
+            *(F.sum(name).alias(name) for name in measures),
+        )
+    )
+    # Only single groups at slice edges are close enough to fuse.
+    largest = F.when(F.count("*") > 1, measures["people_nb"]).otherwise(F.max("largest_group"))
+    stitched = fuse_spans(
+        spans, ["door_name"], GROUP_PAUSE, measures | {"groups_nb": F.max("groups_nb"), "largest_group": largest}
     )
-    return groups.groupBy("door_name", F.to_date(from_micros("start")).alias("open_date")).agg(
-        F.count("*").alias("groups_nb"),
+    return stitched.groupBy("door_name", date_of("start").alias("open_date")).agg(
+        F.sum("groups_nb").alias("groups_nb"),
         F.sum("people_nb").alias("people_nb"),
         F.sum(F.col("passages_nb") - F.col("people_nb")).alias("double_triggers"),
-        F.max("people_nb").alias("largest_group"),
+        F.max("largest_group").alias("largest_group"),
     )
 
 
@@ -96,7 +98,7 @@ def after_hours_activity(spark: SparkSession, data_dir: str, *, schedule: Schedu
 def summarise_closures(passages: DataFrame, doors: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """``closure`` is ``before_opening``, ``after_closing`` or the name of the closed weekday."""
     closure = (
-        F.when(~schedule.is_open(), F.lower(F.date_format("open_date", "EEEE")))
+        F.when(~schedule.is_open(), weekday_name(names=map(str.lower, WEEKDAYS)))
         .when(F.col("hour") < schedule.opens, "before_opening")
         .otherwise("after_closing")
     )

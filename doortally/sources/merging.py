@@ -36,6 +36,9 @@ class MergeTable:
     def read(self) -> DataFrame:
         return self.output.read(self.name, self.schema)
 
+    def read_dates(self, dates: list[date]) -> DataFrame:
+        return self.output.read_dates(self.name, self.schema, self.partition_by, dates)
+
     def resume(self) -> dict:
         """Finish an interrupted merge, if any, and return the progress that the last merge recorded."""
         staged, applied = self._read_note(self._staged_note), self._read_note(self._applied_note)
@@ -43,24 +46,32 @@ class MergeTable:
             self._apply(staged)
         return (staged or applied).get("progress", {})
 
-    def merge(self, changes: DataFrame, progress: dict) -> None:
-        """Merge rows and record the new ``progress``, as one step. Call :meth:`resume` first."""
-        with cached(changes):
-            dates = distinct_dates(changes, self.partition_by)
-            stored = self.output.stored_dates(self.name, self.partition_by, dates)
-            rows = self._read_dates(stored).unionByName(changes) if stored else changes
-            self.combine(rows).write.mode("overwrite").parquet(self.output.path(self._staged))
+    def create(self, rows: DataFrame, progress: dict) -> None:
+        """Start the table from rows that have one per key already. It exists once ``progress`` is recorded."""
+        self.output.table(self.name, rows, self.partition_by)
+        self.output.location(self._applied_note).write_text(json.dumps({"progress": progress}))
+
+    def merge(self, changes: DataFrame, progress: dict, dates: list[date] | None = None) -> None:
+        """Merge rows and record the new ``progress``, as one step. Call :meth:`resume` first.
+
+        A caller that knows the rows' ``dates`` saves a pass over them.
+        """
+        if dates is None:
+            with cached(changes):
+                return self.merge(changes, progress, distinct_dates(changes, self.partition_by))
+        merged = self.combine(self.read_dates(dates).unionByName(changes))
+        merged.write.mode("overwrite").parquet(self.output.path(self._staged))
         note = {"dates": [day.isoformat() for day in dates], "progress": progress}
         self.output.location(self._staged_note).write_text(json.dumps(note))
         self._apply(note)
 
-    def merge_batch(self, changes: DataFrame, batch_id: int) -> None:
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id <= self.resume().get("batch_id", -1)
+
+    def merge_batch(self, changes: DataFrame, batch_id: int, dates: list[date] | None = None) -> None:
         """Merge one batch of a stream, unless it was merged before a restart."""
-        if batch_id > self.resume().get("batch_id", -1):
-            self.merge(changes, {"batch_id": batch_id})
-        else:
-            # The stream's own state only advances when its batch is computed.
-            changes.write.format("noop").mode("overwrite").save()
+        if not self.has_batch(batch_id):
+            self.merge(changes, {"batch_id": batch_id}, dates)
 
     @property
     def _staged(self) -> str:
@@ -74,11 +85,6 @@ class MergeTable:
     def _applied_note(self) -> str:
         return f"merges/{self.name}/applied.json"
 
-    def _read_dates(self, dates: list[date]) -> DataFrame:
-        path = self.output.path(self.name)
-        reader = self.output.spark.read.schema(self.schema).option("basePath", path)
-        return reader.parquet(*(f"{path}/{self.partition_by}={day}" for day in dates))
-
     def _read_note(self, name: str) -> dict:
         """A note that a stop cut short counts as not written."""
         try:

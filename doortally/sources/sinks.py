@@ -33,8 +33,12 @@ class Output:
             return self._no_rows(schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema).limit(0)
+    def read_dates(self, name: str, schema: str, partition_by: str, dates: Collection[date]) -> DataFrame:
+        """Read some dates of a table, without listing the files of the others."""
+        folders = [self.path(f"{name}/{partition_by}={day}") for day in self._stored_dates(name, partition_by, dates)]
+        if not folders:
+            return self._no_rows(schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
 
     def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table in place of its earlier version, and return it as stored."""
@@ -53,18 +57,13 @@ class Output:
         """Add a batch to a table exactly once: a retried batch lands on its own earlier attempt."""
         rows.write.mode("overwrite").parquet(self.path(f"{name}/batch_id={batch_id}"))
 
-    def stored_dates(self, name: str, partition_by: str, dates: Collection[date]) -> list[date]:
-        """Those of the dates that have a partition in the table."""
-        folders = self.location(name).names()
-        return [day for day in dates if f"{partition_by}={day}" in folders]
-
     def replace_dates(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the date partitions in which ``rows`` has any row, and leave the others alone."""
         _writer(rows, partition_by, "dynamic").parquet(self.path(name))
 
     def restate_dates(self, name: str, rows: DataFrame, partition_by: str, dates: Collection[date]) -> None:
         """Replace the partitions of all the given dates, emptying those that no longer have a row."""
-        stored = self.stored_dates(name, partition_by, dates)
+        stored = self._stored_dates(name, partition_by, dates)
         if not stored:
             self.replace_dates(name, rows, partition_by)
             return
@@ -75,6 +74,13 @@ class Output:
             nothing = rows.drop(partition_by).limit(0)
             nothing.write.mode("overwrite").parquet(self.path(f"{name}/{partition_by}={day}"))
 
+    def _stored_dates(self, name: str, partition_by: str, dates: Collection[date]) -> list[date]:
+        folders = self.location(name).names()
+        return [day for day in dates if f"{partition_by}={day}" in folders]
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
 
 def distinct_dates(rows: DataFrame, date_column: str) -> list[date]:
     """The dates that occur, in order. The calendar bounds their number, whatever the table's size."""

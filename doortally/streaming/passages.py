@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import (
-    DAY,
     HOUR,
     MINUTE,
     at_hour,
+    date_of,
     floor_to,
     from_micros,
     micros_between,
@@ -22,9 +22,9 @@ from doortally.operators.passages import placed_passages
 from doortally.operators.series import daypart_weight
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.merging import MergeTable
-from doortally.sources.scratch import cached
 from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
+from doortally.streaming.copies import run_without_copies
 from doortally.streaming.runner import CATCH_UP, Pace, StreamJob
 
 SHORTEST_SILENCE = 2 * HOUR
@@ -41,18 +41,6 @@ DOOR_QUARTERS = "store_id BIGINT, door_name STRING, quarter BIGINT, passages_nb
 STORE_FLOW = "store_id BIGINT, window_start TIMESTAMP_NTZ, passages_nb BIGINT, doors_active BIGINT"
 
 
-def first_copies(passages: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Let each passage of a stream through once, whichever batches its copies arrive in.
-
-    By default every id is remembered, so no passage is ever too late. A ``horizon`` such as
-    "30 days" bounds that state, for sources known never to deliver rows received longer ago.
-    """
-    if horizon is None:
-        return passages.dropDuplicates(["passage_id"])
-    stamped = passages.withColumn("arrival", F.timestamp_micros(to_micros("received_at")))
-    return stamped.withWatermark("arrival", horizon).dropDuplicates(["passage_id", "arrival"]).drop("arrival")
-
-
 def stream_hourly_readings(
     spark: SparkSession,
     data_dir: str,
@@ -75,7 +63,7 @@ def stream_hourly_readings(
         readings.merge_batch(known_doors(add_up(single), job.tables.doors), batch_id)
 
     trading = placed_passages(job.source("passages")).where(schedule.is_trading())
-    job.run(first_copies(trading.drop("ts"), horizon), handle_batch)
+    run_without_copies(job, trading.drop("ts"), handle_batch, horizon)
     return readings.read()
 
 
@@ -150,11 +138,10 @@ def stream_store_flow(
     timely = F.coalesce(F.abs(micros_between("ts", "received_at")) <= TIMELY_WITHIN, F.lit(False))
 
     def handle_batch(passages: DataFrame, batch_id: int) -> None:
-        with cached(passages):
-            job.output.append("untimely_passages", passages.where(~timely), batch_id)
-            quarters.merge_batch(with_store(count_quarters(passages.where(timely)), job.tables.doors), batch_id)
+        job.output.append("untimely_passages", passages.where(~timely), batch_id)
+        quarters.merge_batch(with_store(count_quarters(passages.where(timely)), job.tables.doors), batch_id)
 
-    job.run(first_copies(job.source("passages"), horizon), handle_batch)
+    run_without_copies(job, job.source("passages"), handle_batch, horizon)
     return job.output.read("store_flow", STORE_FLOW)
 
 
@@ -163,9 +150,8 @@ def count_quarters(passages: DataFrame) -> DataFrame:
     quarter = floor_to(to_micros("ts"), FLOW_STEP).alias("quarter")
     counts = passages.groupBy("door_name", quarter).agg(F.count("*").alias("passages_nb"))
     first_window = F.col("quarter") - (FLOW_WINDOW - FLOW_STEP)
-    midnights = F.sequence(floor_to(first_window, DAY), floor_to("quarter", DAY), F.lit(DAY))
-    filed = counts.withColumn("midnight", F.explode(midnights))
-    return filed.withColumn("window_date", F.to_date(from_micros("midnight"))).drop("midnight")
+    dates = F.array_distinct(F.array(date_of(first_window), date_of("quarter")))
+    return counts.withColumn("window_date", F.explode(dates))
 
 
 def _add_quarters(quarters: DataFrame) -> DataFrame:
@@ -178,8 +164,9 @@ def sum_windows(quarters: DataFrame) -> DataFrame:
     starts = F.sequence(F.col("quarter") - (FLOW_WINDOW - FLOW_STEP), "quarter", F.lit(FLOW_STEP).cast("long"))
     return (
         quarters.withColumn("start", F.explode(starts))
-        .withColumn("window_start", from_micros("start"))
-        .where(F.to_date("window_start") == F.col("window_date"))
-        .groupBy("store_id", "window_start", "window_date")
+        .where(date_of("start") == F.col("window_date"))
+        .groupBy("store_id", "start", "window_date")
         .agg(F.sum("passages_nb").alias("passages_nb"), F.count_distinct("door_name").alias("doors_active"))
+        .withColumn("start", from_micros("start"))
+        .withColumnRenamed("start", "window_start")
     )

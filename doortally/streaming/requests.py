@@ -7,7 +7,7 @@ from doortally.functions.clock import DAY, at_hour, micros_between, whole_second
 from doortally.operators.days import DOOR_DAY, list_days
 from doortally.operators.joins import lookup
 from doortally.operators.readings import current_days
-from doortally.operators.requests import MESSAGES, get_visits, reject_log, validate_requests
+from doortally.operators.requests import MESSAGES, answer_requests, classify_requests, narrow_to_requests, reject_log
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.merging import MergeTable
 from doortally.sources.scratch import cached, materialize
@@ -50,9 +50,10 @@ def stream_get_visits(
     day_records = materialize(list_days(current_days(job.tables.readings, schedule), schedule))
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
-        with cached(validate_requests(requests, job.tables.doors, schedule)) as validated:
-            job.output.append("stream_rejects", reject_log(validated), batch_id)
-            job.output.append("answers", get_visits(validated.drop("message"), day_records), batch_id)
+        with cached(classify_requests(requests, job.tables.doors, schedule)) as classified:
+            job.output.append("stream_rejects", reject_log(classified), batch_id)
+            answers = answer_requests(classified, narrow_to_requests(day_records, classified))
+            job.output.append("answers", answers, batch_id)
 
     job.run(job.source("requests"), handle_batch)
     return job.output.read("answers", ANSWERS)
@@ -76,11 +77,10 @@ def stream_pending_requests(
     events = MergeTable(job.output, "day_events", DAY_EVENTS, "open_date", _earliest, {"notices": find_notices})
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            asked = batch.where(F.isnotnull("request_id")).drop("open_date")
-            valid = validate_requests(asked, job.tables.doors, schedule).where(F.col("status") == "ok")
-            loads = batch.where(F.isnull("request_id") & schedule.is_open())
-            events.merge_batch(_earliest(valid.select(batch.columns).unionByName(loads)), batch_id)
+        asked = batch.where(F.isnotnull("request_id"))
+        valid = classify_requests(asked, job.tables.doors, schedule).where(F.col("status") == "ok")
+        loads = batch.where(F.isnull("request_id") & schedule.is_open())
+        events.merge_batch(_earliest(valid.select(batch.columns).unionByName(loads)), batch_id)
 
     requests = job.source("requests").withColumnRenamed("requested_at", "happened_at")
     readings = job.source("readings").select(*DOOR_DAY, F.col("loaded_at").alias("happened_at"))
@@ -122,7 +122,7 @@ def stream_request_health(
     counts = [F.count_if(F.col("status") == status).alias(f"{status}_nb") for status in MESSAGES]
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
-        hours = validate_requests(requests, job.tables.doors, schedule).groupBy(hour_start).agg(*counts)
+        hours = classify_requests(requests, job.tables.doors, schedule).groupBy(hour_start).agg(*counts)
         health.merge_batch(_with_alarm(hours), batch_id)
 
     job.run(job.source("requests"), handle_batch)

@@ -1,17 +1,19 @@
 """Reading input tables as streams, and running a stream into its output folder."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from doortally.operators.joins import estimated_bytes
 from doortally.sources.files import Location
 from doortally.sources.schemas import SCHEMAS
 from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
 
+type BatchHandler = Callable[[DataFrame, int], None]
+
 ARRIVAL_COLUMNS = {
     "passages": "received_at",
     "payloads": "fetched_at",
@@ -19,15 +21,7 @@ ARRIVAL_COLUMNS = {
     "requests": "requested_at",
 }
 MAX_FILES_PER_BATCH = 10_000
-
-# State lives on the executors' disks, and only its changes are written to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+REPLAY_FILE_BYTES = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -62,7 +56,9 @@ class StreamJob:
         if not self.pace.every:
             present = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
             files = min(files, max(1, math.ceil(present / self.pace.batches)))
-        return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files).parquet(folder)
+        # By default Spark would skip a file that lands with a time stamp more than a week old.
+        reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge="36500d")
+        return reader.schema(SCHEMAS[table]).parquet(folder)
 
     def _folder_of_files(self, table: str) -> str:
         """A folder is streamed in place. A single file is replayed from a copy cut up by arrival time."""
@@ -70,34 +66,18 @@ class StreamJob:
             return self.tables.path(table)
         replay = f"streams/{self.name}/replay/{table}"
         if not self.output.location(f"{replay}/_SUCCESS").exists():
-            parts = self.tables.read(table).repartitionByRange(self.pace.batches, ARRIVAL_COLUMNS[table])
+            rows, cores = self.tables.read(table), self.tables.spark.sparkContext.defaultParallelism
+            files_per_batch = min(cores, math.ceil(estimated_bytes(rows) / self.pace.batches / REPLAY_FILE_BYTES))
+            parts = rows.repartitionByRange(self.pace.batches * files_per_batch, ARRIVAL_COLUMNS[table])
             parts.write.mode("overwrite").parquet(self.output.path(replay))
         return self.output.path(replay)
 
-    def run(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]) -> None:
+    def run(self, stream: DataFrame, handle_batch: BatchHandler) -> None:
         """Run to the end. After a failure Spark hands the last batch over again, with the same id."""
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
-        writer = (
-            stream.writeStream.foreachBatch(handle_batch)
-            .option("checkpointLocation", self.output.path(f"streams/{self.name}/checkpoint"))
-            .trigger(**trigger)
-        )
-        with _state_defaults(self.tables.spark):
-            query = writer.start()
+        checkpoint = self.output.path(f"streams/{self.name}/checkpoint")
+        query = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, for as long as a query takes to start."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

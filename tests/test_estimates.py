@@ -58,7 +58,7 @@ def test_distinct_counts(spark, folder):
 
 def test_the_sample_has_three_uninspected_readings_per_store_and_kind(spark, folder):
     sql = """SELECT store_id,
-            CASE WHEN visits_nb IS NULL THEN 'empty' WHEN visits_nb = floor(visits_nb) THEN 'whole' ELSE 'fractional' END,
+            CASE WHEN visits_nb IS NULL THEN 'empty' WHEN visits_nb % 1 = 0 THEN 'whole' ELSE 'fractional' END,
             list((door_name, open_date, hour))
         FROM {{ store_readings }} ANTI JOIN inspections USING (door_name, open_date, hour) GROUP BY ALL"""
     strata = {row[:2]: set(row[2]) for row in query(folder, sql)}

@@ -13,7 +13,7 @@ from doortally.functions.json_text import json_count, json_string
 from doortally.operators import feed
 from doortally.operators.days import nest_day
 from doortally.operators.doors import default_doors
-from doortally.operators.requests import get_visits, parse_dates, reject_log, validate_requests
+from doortally.operators.requests import answer_requests, parse_dates, reject_log, validate_requests
 from doortally.operators.responses import response_json
 from tests.support import MONDAY, at, frame, readings_of, rows_of, success_text
 
@@ -64,7 +64,8 @@ def test_requests_are_answered_in_order_of_precedence(spark):
     requests = frame(spark, "requests", [(i, *pair, None, at(MONDAY)) for i, pair in enumerate(asked)])
     validated = validate_requests(requests, default_doors(spark))
     days = nest_day(frame(spark, "readings", readings_of([("north", MONDAY, [50, None, 19.1])])))
-    assert [row[1] for row in rows_of(response_json(get_visits(validated, days)).select("request_id", "body"))] == [
+    responses = response_json(answer_requests(validated, days))
+    assert [row[1] for row in rows_of(responses.select("request_id", "body"))] == [
         '{"responseCode":200,"responseMessage":"Successfully fetched visits for the day 2024W011 and the north door",'
         '"sensor_visits":{"door_name":"north","open_date":"2024W011","datas":'
         '[{"hour":8,"visits_nb":50},{"hour":9,"visits_nb":null},{"hour":10,"visits_nb":19.1}]}}',
@@ -98,7 +99,8 @@ REASONS = {
 @pytest.mark.parametrize("reason", REASONS)
 def test_payloads_get_the_first_reason_that_applies(spark, reason):
     payloads = frame(spark, "payloads", [(i, at(MONDAY), text) for i, text in enumerate(REASONS[reason])])
-    assert dict(feed.parse_payloads(payloads).select("value", "reason").collect()) == dict.fromkeys(REASONS[reason], reason)
+    parsed = feed.parse_payloads(payloads).select("payload_id", "reason", "value")
+    assert rows_of(parsed) == [(i, reason, text if reason else None) for i, text in enumerate(REASONS[reason])]
 
 
 def test_entries_keep_their_order_fractions_and_gaps(spark):

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -46,7 +47,8 @@ def assert_index_reproduces_the_sums(spark, folder):
         FROM {KNOWN_HEALTHY} JOIN stores USING (store_id) WHERE territory IS NOT NULL"""
     slots = pd.DataFrame(query(folder, sql), columns=["territory", "date", "door", "hour", "count"])
     result = rows_of(territory_traffic_index(spark, folder))
-    index = pd.DataFrame(result, columns=["territory", "date", "slots", "visits", "level"]).set_index(["territory", "date"])
+    index = pd.DataFrame(result, columns=["territory", "date", "slots", "visits", "level"])
+    index = index.set_index(["territory", "date"])
     slots = slots.join(index["level"], on=["territory", "date"])
     sums = slots.groupby(["door", "hour"])[["count", "level"]].transform("sum")
     slots["modelled"] = (slots["level"] * sums["count"] / sums["level"]).fillna(0)
@@ -111,10 +113,11 @@ def test_clusters_are_refined_over_rows_that_the_sample_missed(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(2000, 3)) + 4 * np.eye(3)[random.integers(3, size=2000)]
     weights = np.where(np.arange(2000) == 0, 1000, 1)
-    points = spark.createDataFrame(zip(vectors.tolist(), weights.tolist(), strict=True), "vector ARRAY<DOUBLE>, weight LONG")
+    rows = zip(vectors.tolist(), weights.tolist(), strict=True)
+    points = spark.createDataFrame(rows, "vector ARRAY<DOUBLE>, weight LONG")
     anchors, means = kmeans.cluster(points.coalesce(2), 3, seed=0, sample_size=30)
     labels = kmeans.nearest(vectors, anchors)
-    assert np.allclose(means, [np.average(vectors[labels == c], axis=0, weights=weights[labels == c]) for c in range(3)])
+    assert np.allclose(means, [np.average(vectors, axis=0, weights=weights * (labels == c)) for c in range(3)])
     assert (distances(vectors, means).argmin(axis=1) == labels).mean() >= 0.99
 
 
@@ -153,11 +156,12 @@ def test_neighbours_in_pure_noise_where_a_third_of_the_rows_are_equal(spark, cou
 
 
 def test_the_hourly_forecast_beats_repeating_the_week_before(spark, medium, tmp_path):
-    counts = {row[:3]: row[3] for row in query(medium, f"SELECT door_name, open_date, hour, visits_nb FROM {KNOWN_HEALTHY}")}
+    sql = f"SELECT door_name, open_date, hour, visits_nb FROM {KNOWN_HEALTHY}"
+    counts = {row[:3]: row[3] for row in query(medium, sql)}
     first = last_date(medium) - timedelta(6)
     doors = {name for name, day, _ in counts if day < first}
     result = rows_of(forecast_hourly_visits(spark, medium, tmp_path))
-    assert [row[:3] for row in result] == sorted((n, d, h) for n in doors for d in open_dates(6, first) for h in range(8, 20))
+    assert [row[:3] for row in result] == sorted(product(doors, open_dates(6, first), range(8, 20)))
     errors = []
     for name, day, hour, actual, forecast in result:
         assert actual == counts.get((name, day, hour)) and 0 <= forecast < np.inf
@@ -175,7 +179,7 @@ def test_store_ranges_hold_about_four_days_in_five(spark, medium, tmp_path):
     first = last_date(medium) - timedelta(13)
     stores = sorted({store for store, day in totals if day < first})
     result = rows_of(forecast_store_days(spark, medium, tmp_path))
-    assert [row[:3] for row in result] == [(s, day, totals.get((s, day))) for s in stores for day in open_dates(12, first)]
+    assert [row[:3] for row in result] == [(*key, totals.get(key)) for key in product(stores, open_dates(12, first))]
     assert all(0 <= low <= forecast <= high < np.inf for *_, forecast, low, high in result)
     actual, _, low, high = np.array([row[2:] for row in result if row[2] is not None]).T
     coverage = ((low <= actual) & (actual <= high)).mean()
@@ -187,8 +191,8 @@ def test_store_ranges_hold_about_four_days_in_five(spark, medium, tmp_path):
 @pytest.mark.parametrize(("job", "days"), [(forecast_hourly_visits, 7), (forecast_store_days, 14)])
 def test_forecasts_do_not_see_the_test_period(spark, awkward, tmp_path, job, days):
     cutoff = last_date(awkward) - timedelta(days)
-    changed = query(awkward, f"SELECT * REPLACE (if(open_date > '{cutoff}', 999, visits_nb) AS visits_nb) FROM readings")
-    altered = write_tables(tmp_path, readings=changed, doors=query(awkward, "FROM doors"))
+    changed = f"SELECT * REPLACE (if(open_date > '{cutoff}', 999, visits_nb) AS visits_nb) FROM readings"
+    altered = write_tables(tmp_path, readings=query(awkward, changed), doors=query(awkward, "FROM doors"))
     before, after = (rows_of(job(spark, tables).drop("actual_nb", "actual_visits")) for tables in (awkward, altered))
     assert before and all(0 <= row[-1] < np.inf for row in before)
     assert_same_rows(before, after)

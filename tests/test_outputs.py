@@ -72,7 +72,8 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
 
 def test_the_command_line_passes_its_options_on(spark, tmp_path):
     passages = [(number, "north", at(MONDAY, 6), at(MONDAY, 6)) for number in range(5)]
-    folders = ["--input", write_tables(tmp_path, doors=[door("north")], passages=passages), "--output", f"{tmp_path}/out"]
+    tables = write_tables(tmp_path, doors=[door("north")], passages=passages)
+    folders = ["--input", tables, "--output", f"{tmp_path}/out"]
     main(["sensor_readings", *folders, "--opens", "6", "--closes", "7", "--day-parts", "6-7:2.5"])
     main(["door_lookup", *folders, "--how", "semi"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/sensor_readings")) == [("north", 6, 5, 12, MONDAY)]

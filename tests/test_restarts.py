@@ -1,5 +1,8 @@
 """Streams and incremental loads that are stopped at the worst moments, resumed and replayed."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import count
 
@@ -14,7 +17,7 @@ from doortally.sources.merging import MergeTable
 from doortally.sources.sinks import Output
 from doortally.streaming.passages import stream_door_silences, stream_hourly_readings
 from doortally.streaming.requests import stream_pending_requests
-from doortally.streaming.runner import StreamJob
+from doortally.streaming.runner import Pace, StreamJob
 from tests.support import (
     MONDAY,
     assert_matches_sql,
@@ -37,7 +40,8 @@ SET_ASIDE = {
     ),
     "incremental_passage_load": (
         "passage_quarantine",
-        "SELECT passage_id FROM passages EXCEPT SELECT passage_id FROM {{ placed_passages }} JOIN doors USING (door_name)",
+        "SELECT passage_id FROM passages EXCEPT "
+        "SELECT passage_id FROM {{ placed_passages }} JOIN doors USING (door_name)",
     ),
 }
 
@@ -168,3 +172,20 @@ def test_only_a_horizon_makes_passages_too_late(spark, tmp_path, land, horizon,
     stream_hourly_readings(spark, tmp_path, tmp_path / "out", horizon=horizon)
     land("passages", [passage(1, 30), passage(2, 29), passage(3, 0)])
     assert stream_hourly_readings(spark, tmp_path, tmp_path / "out", horizon=horizon).first().passages_nb == counted
+
+
+def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tmp_path, land):
+    land("passages", [(1, "north", at(MONDAY, 9), at(MONDAY, 9))])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_hourly_readings, spark, tmp_path, tmp_path / "out", pace=Pace(every="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        stream = spark.streams.active[0]
+        stream.processAllAvailable()
+        arriving = tmp_path / "arriving.parquet"
+        write_file(arriving, "passages", [(number, "north", at(MONDAY, 9), at(MONDAY, 9)) for number in (1, 2)])
+        os.utime(arriving, (1, 1))
+        (tmp_path / "passages.parquet" / "old.parquet").hardlink_to(arriving)
+        stream.processAllAvailable()
+        stream.stop()
+        assert running.result().first().passages_nb == 2

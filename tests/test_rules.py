@@ -14,8 +14,8 @@ from tests.support import MONDAY, at, door, frame, rows_of
 COUNTS = "door_name STRING, open_date DATE, hour INT, visits_nb BIGINT"
 
 
-def steady_passages(spark, first, days, per_hour=20):
-    moments = [at(first, hour, days=day, minutes=m) for day in range(days) for hour in range(24) for m in range(per_hour)]
+def steady_passages(spark, first, days):
+    moments = [at(first, hours=hour, minutes=minute) for hour in range(24 * days) for minute in range(20)]
     return frame(spark, "passages", [(number, "north", ts, ts) for number, ts in enumerate(moments)])
 
 
@@ -84,7 +84,8 @@ def test_the_grid_keeps_gaps_breakdowns_and_closed_days_apart(spark):
     sunday = MONDAY - timedelta(1)
     counts = [("north", MONDAY, 8, 5), ("north", MONDAY, 9, None), ("north", sunday, 8, 9), ("roof", MONDAY, 8, 1)]
     grid = series.slot_grid(spark.createDataFrame(counts, COUNTS), frame(spark, "doors", [door("north")]))
-    assert [row[2:] for row in rows_of(grid)] == [(8, 5, True), (9, None, True), *((h, 0, False) for h in range(10, 20))]
+    gaps = [(hour, 0, False) for hour in range(10, 20)]
+    assert [row[2:] for row in rows_of(grid)] == [(8, 5, True), (9, None, True), *gaps]
 
 
 def test_a_backward_date_span_is_empty(spark):
