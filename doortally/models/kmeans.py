@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_SIZE = 10_000
+CHUNK_ROWS = 1024
 STARTS = 24
 MAX_PASSES = 100
 SETTLED_SHIFT = 1e-4
@@ -50,8 +51,13 @@ def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.maximum(lengths - 2 * vectors @ others.T, 0)
 
 
+def in_chunks(vectors: np.ndarray) -> list[np.ndarray]:
+    """Pieces whose distances to thousands of centres still fit in little memory."""
+    return np.array_split(vectors, len(vectors) // CHUNK_ROWS + 1)
+
+
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return squared_distances(vectors, centres).argmin(axis=1)
+    return np.concatenate([squared_distances(chunk, centres).argmin(axis=1) for chunk in in_chunks(vectors)])
 
 
 def refine(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, passes: int = MAX_PASSES) -> np.ndarray:
@@ -95,5 +101,6 @@ def _means(sums: np.ndarray, centres: np.ndarray, sample: np.ndarray) -> np.ndar
     empty = sums[:, 0] == 0
     means = sums[:, 1:] / np.where(empty, 1, sums[:, 0])[:, None]
     if empty.any():
-        means[empty] = sample[squared_distances(sample, centres).min(axis=1).argsort()[-empty.sum() :]]
+        gaps = np.linalg.norm(sample - centres[nearest(sample, centres)], axis=1)
+        means[empty] = sample[gaps.argsort()[-empty.sum() :]]
     return means

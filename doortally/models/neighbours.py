@@ -17,9 +17,9 @@ from doortally.models import kmeans
 from doortally.sources.scratch import materialize
 
 MAX_CELLS = 4096
-SAMPLED_PER_CELL = 16
+SAMPLED_PER_CELL = 32
 TRIAL_ROWS = 500
-TILE_ROWS = 4096
+TILE_ROWS = 2048
 
 
 def nearest_neighbours(points: DataFrame, k: int, recall: float, seed: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -60,7 +60,8 @@ def _cell_order(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _nearest_cells(centres: np.ndarray, depth: int) -> Column:
     @F.pandas_udf("ARRAY<INT>")
     def nearest_cells(vector: pd.Series) -> pd.Series:
-        return pd.Series(list(_cell_order(np.stack(vector), centres)[:, :depth]))
+        chunks = kmeans.in_chunks(np.stack(vector))
+        return pd.Series([cells for chunk in chunks for cells in _cell_order(chunk, centres)[:, :depth].copy()])
 
     return nearest_cells("vector")
 
