@@ -5,21 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_SHARE = 0.005
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which for a stored table is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
+from doortally.sources.sizes import fits_broadcast
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= broadcast_limit(rows)
+HOT_KEY_SHARE = 0.005
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,10 +24,11 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     (null too) with more than that share. Only their dimension rows are replicated. The salt is a
     hash of the fact row, so a retried task sends each row where its first attempt did.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes)) or 'null'})")
+    shards = F.when(is_hot, partitions).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), shards))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
     return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortally.operators.joins import estimated_bytes
+from doortally.sources.sizes import estimated_bytes
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -22,6 +22,6 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread an input with too few row groups to occupy the cluster. Larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _ROW_GROUP_BYTES:
+    if estimated_bytes(rows) >= cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores, key)

@@ -10,10 +10,11 @@ from doortally.functions.counts import total
 from doortally.functions.dates import in_span, iso_date, ordinal, weekday_name
 from doortally.operators.days import DOOR_DAY, list_days
 from doortally.operators.doors import door_lookup
-from doortally.operators.joins import broadcast_limit, fits_broadcast, salted_join
+from doortally.operators.joins import salted_join
 from doortally.operators.layout import with_columns_once
 from doortally.operators.readings import current_days
 from doortally.schedule import STORE_HOURS, Schedule
+from doortally.sources.sizes import broadcast_limit, fits_broadcast
 
 # The service's message for each status, in order of precedence.
 MESSAGES = {

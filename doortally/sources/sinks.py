@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from doortally.sources.files import Location
 from doortally.sources.scratch import cached, scratch_folder
+from doortally.sources.sizes import estimated_bytes
+
+_ONE_FILE_BYTES = 16 * 2**20
 
 
 class Output:
@@ -90,6 +93,10 @@ def distinct_dates(rows: DataFrame, date_column: str) -> list[date]:
 def _writer(rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> DataFrameWriter:
     if partition_by is None:
         return rows.write.mode("overwrite")
-    # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    if estimated_bytes(rows) <= _ONE_FILE_BYTES:
+        # Opening the files is most of the work, and adaptive execution would leave it all to one task.
+        clustered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
+    else:
+        # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
+        clustered = rows.hint("rebalance", partition_by)
+    return clustered.write.partitionBy(partition_by).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

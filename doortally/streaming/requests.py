@@ -11,7 +11,7 @@ from doortally.operators.requests import MESSAGES, answer_requests, classify_req
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.merging import MergeTable
 from doortally.sources.scratch import cached, materialize
-from doortally.sources.sinks import Output
+from doortally.sources.sinks import Output, distinct_dates
 from doortally.sources.tables import Tables
 from doortally.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -69,9 +69,10 @@ def stream_pending_requests(
 ) -> DataFrame:
     """Notify callers who asked too early, once the first readings of their door-day arrive.
 
-    Requests and readings are two streams, and either may run ahead. ``day_events`` holds the valid
-    requests and each door-day's earliest load; ``notices`` is restated for the dates that a batch
-    touches, so a load that turns out to have been earlier corrects or withdraws a notice.
+    Requests and readings are two streams, and either may run ahead. ``day_events`` holds each
+    door-day's earliest load and the requests that may have come before it. ``notices`` is restated
+    for the dates that change, so a load that turns out to have been earlier corrects or withdraws
+    a notice.
     """
     job = StreamJob("notices", Tables(spark, data_dir), Output(spark, output_dir), pace)
     events = MergeTable(job.output, "day_events", DAY_EVENTS, "open_date", _earliest, {"notices": find_notices})
@@ -80,7 +81,11 @@ def stream_pending_requests(
         asked = batch.where(F.isnotnull("request_id"))
         valid = classify_requests(asked, job.tables.doors, schedule).where(F.col("status") == "ok")
         loads = batch.where(F.isnull("request_id") & schedule.is_open())
-        events.merge_batch(_earliest(valid.select(batch.columns).unionByName(loads)), batch_id)
+        with cached(_earliest(valid.select(batch.columns).unionByName(loads))) as arrived:
+            known = _first_loads(events.read_dates(distinct_dates(arrived, "open_date")))
+            # Whatever follows a known load can never matter, which keeps settled dates from being rewritten.
+            news = lookup(arrived, known, DOOR_DAY, "left").where("available_at IS NULL OR happened_at < available_at")
+            events.merge_batch(news.drop("available_at"), batch_id)
 
     requests = job.source("requests").withColumnRenamed("requested_at", "happened_at")
     readings = job.source("readings").select(*DOOR_DAY, F.col("loaded_at").alias("happened_at"))
@@ -93,12 +98,15 @@ def _earliest(events: DataFrame) -> DataFrame:
     return events.groupBy(*DOOR_DAY, "request_id", "caller_id").agg(F.min("happened_at").alias("happened_at"))
 
 
+def _first_loads(events: DataFrame) -> DataFrame:
+    return events.where(F.isnull("request_id")).select(*DOOR_DAY, F.col("happened_at").alias("available_at"))
+
+
 def find_notices(events: DataFrame) -> DataFrame:
     """The requests whose door-day was first loaded after they were made, by at most seven days."""
-    loads = events.where(F.isnull("request_id")).select(*DOOR_DAY, F.col("happened_at").alias("available_at"))
     wait = micros_between("happened_at", "available_at")
     return (
-        lookup(events.where(F.isnotnull("request_id")), loads, DOOR_DAY)
+        lookup(events.where(F.isnotnull("request_id")), _first_loads(events), DOOR_DAY)
         .where(wait.between(1, LONGEST_WAIT))
         .select("request_id", "caller_id", *DOOR_DAY, "available_at", whole_seconds(wait).alias("wait_seconds"))
     )

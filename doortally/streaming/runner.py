@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from doortally.operators.joins import estimated_bytes
 from doortally.sources.files import Location
 from doortally.sources.schemas import SCHEMAS
 from doortally.sources.sinks import Output
+from doortally.sources.sizes import estimated_bytes
 from doortally.sources.tables import Tables
 
 type BatchHandler = Callable[[DataFrame, int], None]
@@ -65,11 +65,13 @@ class StreamJob:
         if not Location(self.tables.spark, self.tables.path(table)).is_file():
             return self.tables.path(table)
         replay = f"streams/{self.name}/replay/{table}"
-        if not self.output.location(f"{replay}/_SUCCESS").exists():
+        copied_from = self.output.location(f"{replay}/_copied_from")
+        if not copied_from.exists():
             rows, cores = self.tables.read(table), self.tables.spark.sparkContext.defaultParallelism
             files_per_batch = min(cores, math.ceil(estimated_bytes(rows) / self.pace.batches / REPLAY_FILE_BYTES))
             parts = rows.repartitionByRange(self.pace.batches * files_per_batch, ARRIVAL_COLUMNS[table])
             parts.write.mode("overwrite").parquet(self.output.path(replay))
+            copied_from.write_text(self.tables.path(table))
         return self.output.path(replay)
 
     def run(self, stream: DataFrame, handle_batch: BatchHandler) -> None:

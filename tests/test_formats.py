@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import date
 from itertools import product
 from random import Random
@@ -106,3 +107,46 @@ def test_payloads_get_the_first_reason_that_applies(spark, reason):
 def test_entries_keep_their_order_fractions_and_gaps(spark):
     entries = feed.read_feed(frame(spark, "payloads", [(7, at(MONDAY), GOOD)])).drop("fetched_at")
     assert rows_of(entries) == [(7, "north", MONDAY, 1, 8, 1.5), (7, "north", MONDAY, 2, 9, None)]
+
+
+def judge_in_python(text):
+    """The reason and the entries of a payload, by Python's own parser."""
+
+    def is_integer(value):
+        return type(value) is int and -(2**31) <= value < 2**31
+
+    def is_entry(entry):
+        is_count = isinstance(entry, dict) and type(entry.get("visits_nb")) in (int, float, type(None))
+        return is_count and is_integer(entry.get("hour"))
+
+    try:
+        document = json.loads(text, parse_constant=int)
+    except ValueError:
+        return "malformed", None
+    match document:
+        case {"responseCode": code} if is_integer(code) and code != 200:
+            return "error_response", None
+        case {"responseCode": int(200), "sensor_visits": {"door_name": str(), "open_date": str(on), "datas": [*datas]}}:
+            if not all(map(is_entry, datas)):
+                return "bad_shape", None
+            entries = [{"hour": entry["hour"], "visits_nb": entry.get("visits_nb")} for entry in datas]
+            return (None, entries) if python_date(on)[0] else ("bad_date", None)
+    return "bad_shape" if isinstance(document, dict) else "malformed", None
+
+
+def test_randomly_damaged_documents_are_judged_as_python_judges_them(spark):
+    # Deliberately damaged documents, made up for the test.
+    random, tokens = Random(0), re.findall(r'"[^"]*"|[\d.]+|\S', GOOD)
+    pieces = [*"{}[],:", "", " ", "null", "true", "-1", "400", "1e2", "2.", "NaN", '""', '"7"', '"Infinity"', "[]"]
+    pieces += ["{}", '[{"hour":1}]', '{"hour":1}', "[[1]]", '"\\x"', '"\t"', "/**/", "\0", "\f", "9" * 12, '"refused"']
+    texts = []
+    for _ in range(20_000):
+        damaged = list(tokens)
+        for _ in range(random.choice([1, 1, 2])):
+            start = random.randrange(len(damaged) + 1)
+            damaged[start : start + random.choice([0, 1, 1, 1, 4, 5, 9, 17, 29])] = [random.choice(pieces)]
+        texts.append("".join(damaged))
+    parsed = feed.parse_payloads(frame(spark, "payloads", [(i, at(MONDAY), text) for i, text in enumerate(texts)]))
+    judged = rows_of(parsed.selectExpr("payload_id", "reason", "if(reason IS NULL, datas, null)"))
+    assert {row[1] for row in judged} == set(REASONS)
+    assert [(texts[i], *verdict) for i, *verdict in judged if tuple(verdict) != judge_in_python(texts[i])] == []
