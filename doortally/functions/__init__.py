@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnLike = Column | str
+ColumnLike = Column | str
 
 
 def column(value: ColumnLike) -> Column:

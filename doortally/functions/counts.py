@@ -36,3 +36,12 @@ def as_count(value: ColumnLike) -> Column:
 def total(value: ColumnLike) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def binned_quantile(value: ColumnLike, shares: float | list[float]) -> Column:
+    """Aggregate: quantiles of the values cut to three significant digits.
+
+    That bounds the number of distinct values, and unlike a sketch it does not depend on row order.
+    """
+    unit = F.pow(10.0, F.floor(F.log10(F.abs(value))) - 2)
+    return F.percentile(F.coalesce(F.rint(column(value) / unit) * unit, column(value)), shares)

@@ -14,7 +14,8 @@ def json_object(**members: Column) -> Column:
     """An object, in argument order, of members that are JSON text already."""
     parts = []
     for name, text in members.items():
-        parts += [F.lit(f'{"," if parts else "{"}"{name}":'), text]
+        separator = "," if parts else "{"
+        parts += [F.lit(f'{separator}"{name}":'), text]
     return F.concat(*parts, F.lit("}"))
 
 

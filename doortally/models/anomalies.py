@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doortally.functions.counts import binned_quantile
 from doortally.functions.dates import week_start
 from doortally.models.baseline import fit_baseline
 from doortally.operators.days import DOOR_DAY, day_sum, hourly_sum
@@ -100,7 +101,7 @@ def _movement(values: str) -> Column:
 
 def score_days(traits: DataFrame) -> DataFrame:
     """Learn each trait's quartiles among peers, and add every day's largest excess and its reason."""
-    quartiles = [F.percentile_approx(trait, [0.25, 0.5, 0.75]).alias(f"{trait}_quartiles") for trait in REASONS]
+    quartiles = [binned_quantile(trait, [0.25, 0.5, 0.75]).alias(f"{trait}_quartiles") for trait in REASONS]
     excesses = []
     for trait, reasons in REASONS.items():
         low, median, high = (F.col(f"{trait}_quartiles")[i] for i in range(3))

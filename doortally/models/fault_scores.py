@@ -4,6 +4,8 @@ A fraction gives a dysfunction away, but some loaders store whole numbers. Those
 told from quiet hours by how far the count falls short, and by what other sensors did in that hour.
 """
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +24,7 @@ from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
 
 TEST_DAYS = 14
+EXAMPLES_PER_TASK = 100_000
 SCORE_DIGITS = 4
 FEATURES = ("fractional", "visits_nb", "expected_nb", "fill", "evidence", "hour_fractions", "door_fractions")
 
@@ -101,9 +104,13 @@ def with_features(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFram
 
 def learn_and_score(training: DataFrame, slots: DataFrame, seed: int) -> DataFrame:
     """Add a random forest's ``score``. Without examples of both labels, the evidence is used as it is."""
-    if training.select("label").distinct().count() < 2:
+    examples = dict(training.groupBy("label").count().collect())
+    if len(examples) < 2:
         return slots.withColumn("score", F.greatest("fractional", 1 / (1 + F.exp(-F.col("evidence")))))
     features = array_to_vector(F.array(*FEATURES)).alias("features")
+    # The forest draws its samples by position, so a fixed layout makes the scores repeatable.
+    partitions = math.ceil(sum(examples.values()) / EXAMPLES_PER_TASK)
+    training = training.repartition(partitions, *SLOT).sortWithinPartitions(SLOT)
     forest = RandomForestClassifier(numTrees=40, maxDepth=5, minInstancesPerNode=5, seed=seed)
     model = forest.fit(training.select(features, (F.col("label") == "dysfunction").cast("double").alias("label")))
     scored = model.setRawPredictionCol("").setPredictionCol("").transform(slots.select("*", features))

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doortally.functions.counts import as_count
+from doortally.functions.counts import as_count, binned_quantile
 from doortally.functions.dates import in_span, week_start
 from doortally.models.baseline import fit_baseline, shrunk_ratio
 from doortally.models.holdout import held_out_period
@@ -182,7 +182,7 @@ def _noise_multiple(rehearsal: DataFrame, coverage: float) -> float:
     swings = F.broadcast(judged.groupBy("open_date").agg(swing.alias("swing")))
     forecast = F.col("forecast_visits") * F.col("swing")
     error = F.abs(F.col("actual_visits") - forecast) / _noise(forecast)
-    multiple = judged.join(swings, "open_date").agg(F.percentile_approx(error, coverage)).first()[0]
+    multiple = judged.join(swings, "open_date").agg(binned_quantile(error, coverage)).first()[0]
     return NormalDist().inv_cdf((1 + coverage) / 2) if multiple is None else multiple
 
 

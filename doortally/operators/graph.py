@@ -50,14 +50,53 @@ def overlap_graph(calendars: DataFrame, min_overlap: int, block_size: int = BLOC
     Each ``node`` has a ``weight`` and ``marks``, a list of (day, mark) with one mark per day at most.
     Returns per node the ``linked_weight`` of its neighbours, itself included, and its ``component``.
 
-    Consecutive nodes form blocks. Two blocks meet in one task, and only with their nodes that share
-    a mark across them. The task compares these as arrays and returns a sum and a spanning edge per
+    Consecutive nodes form blocks. Two blocks whose nodes all carry enough of the same marks are
+    linked as wholes, which settles most of a large group of near copies. Other blocks with marks in
+    common meet in one task, which compares them as arrays and returns a sum and a spanning edge per
     node. So a mark that a third of all nodes carry yields neither pair rows nor an oversized task.
     """
     nodes = calendars.withColumn("block", F.expr(f"node DIV {block_size}"))
     marks = nodes.select("node", "block", F.inline("marks"))
-    holders = marks.select("day", "mark", F.col("block").alias("other")).distinct()
-    meetings = lookup(marks, holders, ["day", "mark"]).select("node", "other").distinct()
+    pairs = materialize(_block_pairs(nodes, marks, min_overlap))
+    whole = F.col("held_by_all") >= min_overlap
+    found = materialize(
+        _link_whole_blocks(nodes, pairs.where(whole)).unionByName(
+            _compare_blocks(nodes, marks, pairs.where(~whole), min_overlap)
+        )
+    )
+    weights = found.groupBy("node").agg(F.sum("linked_weight").alias("linked_weight"))
+    rooted = weights.join(connected_components(found.select("node", "joined_to")), "node", "left")
+    return rooted.select("node", "linked_weight", F.coalesce("root", "node").alias("component"))
+
+
+def _block_pairs(nodes: DataFrame, marks: DataFrame, min_overlap: int) -> DataFrame:
+    """Each block with every ``other`` (itself too) that has enough of its marks to hold a neighbour."""
+    blocks = nodes.groupBy("block").agg(
+        F.count("*").alias("size"), F.min("node").alias("first"), F.sum("weight").alias("weight")
+    )
+    holders = materialize(marks.groupBy("block", "day", "mark").count().join(blocks, "block"))
+    others = holders.select("day", "mark", F.struct(*blocks.columns).alias("other"), F.col("count").alias("theirs"))
+    return (
+        lookup(holders, others, ["day", "mark"])
+        .groupBy("block", "first", "other")
+        .agg(
+            F.expr("count_if(count = size AND theirs = other.size) AS held_by_all"),
+            F.collect_list(F.struct("day", "mark")).alias("shared"),
+        )
+        .where(F.size("shared") >= min_overlap)
+    )
+
+
+def _link_whole_blocks(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    blocks = pairs.groupBy("block", "first").agg(F.sum("other.weight").alias("linked_weight"))
+    members = nodes.join(blocks, "block").selectExpr("node", "linked_weight", "first AS joined_to")
+    return members.unionByName(pairs.selectExpr("first AS node", "0 AS linked_weight", "other.first AS joined_to"))
+
+
+def _compare_blocks(nodes: DataFrame, marks: DataFrame, pairs: DataFrame, min_overlap: int) -> DataFrame:
+    """A node goes only to the meetings at which one of its marks is shared."""
+    shared = pairs.select("block", F.col("other.block").alias("other"), F.inline("shared"))
+    meetings = shared.hint("merge").join(marks, ["block", "day", "mark"]).select("node", "other").distinct()
     tiles = meetings.join(nodes, "node").selectExpr(
         "least(block, other) AS low",
         "greatest(block, other) AS high",
@@ -67,14 +106,9 @@ def overlap_graph(calendars: DataFrame, min_overlap: int, block_size: int = BLOC
         "marks.day AS days",
         "marks.mark AS marks",
     )
-    compared = materialize(
-        tiles.groupBy("low", "high").applyInPandas(
-            lambda tile: _compare_tile(tile, min_overlap), "node BIGINT, linked_weight BIGINT, joined_to BIGINT"
-        )
+    return tiles.groupBy("low", "high").applyInPandas(
+        lambda tile: _compare_tile(tile, min_overlap), "node BIGINT, linked_weight BIGINT, joined_to BIGINT"
     )
-    weights = compared.groupBy("node").agg(F.sum("linked_weight").alias("linked_weight"))
-    rooted = weights.join(connected_components(compared.select("node", "joined_to")), "node", "left")
-    return rooted.select("node", "linked_weight", F.coalesce("root", "node").alias("component"))
 
 
 def _compare_tile(tile: pd.DataFrame, min_overlap: int) -> pd.DataFrame:

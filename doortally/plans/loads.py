@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from datetime import date, time
-from itertools import batched, groupby
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,8 +150,9 @@ def _latest_values(values: DataFrame) -> DataFrame:
     return values.groupBy(SLOT).agg(latest.alias("latest")).select(*SLOT, "latest.*")
 
 
-def _split(backlog: Sequence[date], batches: int) -> list[tuple[date, ...]]:
-    return list(batched(backlog, max(1, math.ceil(len(backlog) / batches))))
+def _split(backlog: Sequence[date], batches: int) -> list[Sequence[date]]:
+    size = max(1, math.ceil(len(backlog) / batches))
+    return [backlog[start : start + size] for start in range(0, len(backlog), size)]
 
 
 def _on_dates(time_column: str, dates: Sequence[date]) -> Column:

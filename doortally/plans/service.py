@@ -66,5 +66,13 @@ def serve_visit_requests(
     )
 
 
+def ask(spark: SparkSession, data_dir: str, door_name: str, date_text: str, schedule: Schedule = STORE_HOURS) -> str:
+    """The JSON response to a single request."""
+    tables = Tables(spark, data_dir)
+    request = spark.range(1).select(F.lit(door_name).alias("door_name"), F.lit(date_text).alias("date_text"))
+    answer = requests.get_visits(requests.classify_requests(request, tables.doors, schedule), tables.readings, schedule)
+    return responses.response_json(answer).first().body
+
+
 def _classified(tables: Tables, schedule: Schedule) -> DataFrame:
     return requests.classify_requests(tables.requests, tables.doors, schedule)

@@ -59,26 +59,22 @@ def door_level_shifts(spark: SparkSession, data_dir: str, *, schedule: Schedule
 def find_level_shifts(totals: DataFrame) -> DataFrame:
     """Split each door's daily ``visits`` in two where that leaves the least squared deviation.
 
-    Running sums give every split's gain in one pass: with k of n days and a sum s of S before it,
-    the gain is proportional to (n s - k S)^2 / (k (n - k)). Ties go to the earliest split.
+    Running sums from both ends give every split's gain: with a sum s over k days before it and a
+    sum t over m days from it on, the gain is proportional to (m s - k t)^2 / (k m). Ties go to the
+    earliest split.
     """
-    in_order = Window.partitionBy("door_name").orderBy("open_date")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    door = Window.partitionBy("door_name")
+    before = door.orderBy("open_date").rowsBetween(Window.unboundedPreceding, -1)
+    after = door.orderBy(F.desc("open_date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     splits = totals.select(
         "door_name",
         F.col("open_date").alias("shift_date"),
         F.count("*").over(before).alias("k"),
-        F.count("*").over(whole).alias("n"),
-        F.sum("visits").over(before).alias("sum_before"),
-        F.sum("visits").over(whole).alias("sum_all"),
-    ).where(F.least("k", F.col("n") - F.col("k")) >= MIN_DAYS_PER_LEVEL)
-    split = F.struct(
-        F.expr("-pow(n * sum_before - k * sum_all, 2) / (k * (n - k)) AS loss"),
-        "shift_date",
-        F.expr("sum_before / k AS mean_before"),
-        F.expr("(sum_all - sum_before) / (n - k) AS mean_after"),
-    )
+        F.sum("visits").over(before).alias("s"),
+        F.count("*").over(after).alias("m"),
+        F.sum("visits").over(after).alias("t"),
+    ).where(F.least("k", "m") >= MIN_DAYS_PER_LEVEL)
+    split = F.expr("struct(-pow(m * s - k * t, 2) / (k * m) loss, shift_date, s / k mean_before, t / m mean_after)")
     best = splits.groupBy("door_name").agg(F.min(split).alias("best")).select("door_name", "best.*").drop("loss")
     excess = F.greatest("mean_before", "mean_after") - SHIFT_RATIO * F.least("mean_before", "mean_after")
     return best.withColumn("is_shift", excess > 1e-9)

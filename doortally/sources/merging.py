@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from doortally.sources.scratch import cached
 from doortally.sources.sinks import Output, distinct_dates
 
-type Transform = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from doortally.sources.sinks import Output
 from doortally.sources.sizes import estimated_bytes
 from doortally.sources.tables import Tables
 
-type BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], None]
 
 ARRIVAL_COLUMNS = {
     "passages": "received_at",

@@ -1,25 +1,41 @@
 """Every job whose result can be stated exactly, against that statement on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from doortally.jobs import JOBS
 from doortally.sql_checks import sql_files
 from tests.support import assert_matches_sql
 
-EXACT_JOBS = [name for name in JOBS if name in sql_files()]
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_ordinary_tables(spark, small, name):
-    assert_matches_sql(JOBS[name](spark, small), name, small)
-
-
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables_with_shuffle_joins(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), name, awkward)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+CASES = [(tables, name) for tables in ("small", "awkward") for name in JOBS if name in sql_files()]
+CASES += [("empty", name) for name in JOBS]
+
+
+def check(spark, tables, folder, name):
+    session = spark.newSession()
+    if tables == "awkward":
+        # Every table counts as too large to broadcast, as on a full-size cluster.
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = JOBS[name](session, folder)
+    if tables == "empty":
+        assert result.collect() == []
+    else:
+        assert_matches_sql(result, name, folder)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Run the selected cases a few at a time, since one small job leaves most cores idle."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, name): pool.submit(check, spark, tables, request.getfixturevalue(tables), name)
+        for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job(checks, case):
+    checks[case].result()

@@ -78,11 +78,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert dict(found.collect()) == {node: root for node, root in least_reachable(edges).items() if node != root}
 
 
-@pytest.mark.parametrize("block_size", [7, 1000])
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_overlaps_do_not_depend_on_the_blocks(spark, block_size):
     random = Random(1)
     days = [random.sample(range(9), random.randint(3, 6)) for _ in range(60)]
     marks = {node: {(day, random.randint(-2, 2) if node % 3 else 0) for day in days[node]} for node in range(60)}
+    marks |= {near_copy: {(day, 0) for day in random.sample(range(9), 8)} for near_copy in range(60, 100)}
     links = [(a, b) for a in marks for b in marks if len(marks[a] & marks[b]) >= 3]
     roots = least_reachable(links)
     expected = [(node, sum(b + 1 for a, b in links if a == node), roots[node]) for node in marks]

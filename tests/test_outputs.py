@@ -10,7 +10,7 @@ from doortally.cli import build_parser, main
 from doortally.jobs import JOBS
 from doortally.plans.feed import publish_day_feed, read_feed
 from doortally.plans.series import sensor_readings
-from doortally.plans.service import serve_visit_requests
+from doortally.plans.service import ask, serve_visit_requests
 from doortally.sources.scratch import materialize
 from tests.support import MONDAY, assert_matches_sql, assert_same_rows, at, door, query, rows_of, write_tables
 
@@ -36,6 +36,13 @@ def test_every_request_has_one_response_line_after_a_rerun(spark, awkward, tmp_p
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/rejects"), "reject_log", awkward)
 
 
+def test_a_single_request_gets_the_same_response_as_in_bulk(spark, awkward):
+    sql = """SELECT door_name, date_text, body FROM {{ response_json }} JOIN requests USING (request_id)
+        WHERE status != 'missing_param' QUALIFY row_number() OVER (PARTITION BY status ORDER BY -length(body)) = 1"""
+    for door_name, date_text, body in query(awkward, sql):
+        assert ask(spark, awkward, door_name, date_text) == body
+
+
 def test_a_published_feed_reads_back_to_the_same_readings(spark, awkward, tmp_path):
     publish_day_feed(spark, awkward, tmp_path, seed=1)
     publish_day_feed(spark, awkward, tmp_path)
