@@ -50,17 +50,17 @@ def _chance(rate: str) -> Column:
     return F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.nanvl(rate, F.lit(0.0))))
 
 
-def door_lookup(rows: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+def door_lookup(rows: DataFrame, catalog: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
     """Join raw rows, of which one door may hold any share, to the catalog.
 
     ``left`` adds the catalog's columns and ``door_known``; ``semi`` keeps the rows of known doors
-    and ``anti`` all others.
+    and ``anti`` all others. ``like`` is as for :func:`~doortally.operators.joins.salted_join`.
     """
     if how in ("semi", "anti"):
-        return lookup(rows, catalog.select("door_name"), ["door_name"], how).select(rows.columns)
+        return lookup(rows, catalog.select("door_name"), ["door_name"], how, like).select(rows.columns)
     if how != "left":
         raise ValueError(f"how must be 'left', 'semi' or 'anti', not {how!r}")
-    joined = lookup(rows, catalog.withColumn("door_known", F.lit(True)), ["door_name"], how)
+    joined = lookup(rows, catalog.withColumn("door_known", F.lit(True)), ["door_name"], how, like)
     known = F.col("door_known").isNotNull().alias("door_known")
     return joined.select(*rows.columns, known, *catalog.drop("door_name").columns)
 

@@ -29,7 +29,9 @@ def parse_payloads(payloads: DataFrame, doors: DataFrame | None = None) -> DataF
     parsed = _typed_payloads(payloads)
     if doors is not None:
         reason = F.coalesce("reason", F.when(~F.col("door_known"), "unknown_door"))
-        parsed = door_lookup(parsed, doors.select("door_name")).withColumn("reason", reason).drop("door_known")
+        names = payloads.select(F.get_json_object("value", "$.sensor_visits.door_name").alias("door_name"))
+        known = door_lookup(parsed, doors.select("door_name"), like=names)
+        parsed = known.withColumn("reason", reason).drop("door_known")
     return parsed.withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
 
 

@@ -10,22 +10,29 @@ from doortally.sources.sizes import fits_broadcast
 HOT_KEY_SHARE = 0.005
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join facts to a dimension: by broadcast if it is small enough, else by :func:`salted_join`."""
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, like)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti shuffle join that spreads the facts of hot keys over all partitions.
 
-    One pass over the facts finds at most ``1 / HOT_KEY_SHARE`` hashes, among them those of every key
-    (null too) with more than that share. Only their dimension rows are replicated. The salt is a
-    hash of the fact row, so a retried task sends each row where its first attempt did.
+    One pass finds at most ``1 / HOT_KEY_SHARE`` hashes, among them those of every key (null too)
+    with more than that share. Only their dimension rows are replicated. If the facts are costly to
+    compute, pass ``like``, cheaper rows with the same mix of keys, for that pass to read instead.
+
+    The salt is a hash of the fact row, so a retried task sends each row where its first attempt did.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    hashes = (facts if like is None else like).selectExpr(f"{key_hash} AS key")
+    hot_hashes = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes)) or 'null'})")
     shards = F.when(is_hot, partitions).otherwise(1)

@@ -1,9 +1,10 @@
 """From raw door passages to counts.
 
-Rows that share a ``passage_id`` are copies. They are removed by a shuffle on whole rows, id
-included, which is even however busy one door is; everything after it works on partial counts.
+Rows that share a ``passage_id`` are copies. They are removed by a shuffle whose key includes the id,
+so it is even however busy one door is; everything after it works on partial counts.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,10 +27,22 @@ def between_dates(passages: DataFrame, first: date | None, last: date | None) ->
     return passages.where((F.col("ts") >= start) & (F.col("ts") < end))
 
 
-def hourly_counts(passages: DataFrame, name: str = "visits_nb") -> DataFrame:
-    """Count the distinct passages of every door, date and hour that has any."""
-    distinct = placed_passages(passages).select("passage_id", *SLOT).distinct()
-    return distinct.groupBy(SLOT).agg(F.count("*").alias(name))
+def with_id_bits(passages: DataFrame) -> DataFrame:
+    """Write each id as one of the ``bits`` of a ``word`` that stands for 64 consecutive ids."""
+    return passages.selectExpr("*", "shiftright(passage_id, 6) AS word", "shiftleft(1L, int(passage_id & 63)) AS bits")
+
+
+def partial_counts(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``passages_nb`` add up to each key's number of distinct passages.
+
+    Ids are united as bits before the shuffle, so the busier a door, the fewer rows it sends.
+    """
+    return with_id_bits(passages).groupBy(*keys, "word").agg(F.bit_count(F.bit_or("bits")).alias("passages_nb"))
+
+
+def hourly_counts(passages: DataFrame) -> DataFrame:
+    """Count, as ``visits_nb``, the distinct passages of every door, date and hour that has any."""
+    return partial_counts(placed_passages(passages), SLOT).groupBy(SLOT).agg(F.sum("passages_nb").alias("visits_nb"))
 
 
 def passage_instants(passages: DataFrame) -> DataFrame:

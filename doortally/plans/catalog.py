@@ -16,7 +16,7 @@ def door_lookup(spark: SparkSession, data_dir: str, *, how: str = "left") -> Dat
     """Each passage with its door's profile, or only those of known (``semi``) or unknown (``anti``) doors."""
     tables = Tables(spark, data_dir)
     passages = tables.passages.select("passage_id", "door_name", "ts").distinct()
-    return doors.door_lookup(passages, doors.door_catalog(tables.doors), how)
+    return doors.door_lookup(passages, doors.door_catalog(tables.doors), how, like=tables.passages)
 
 
 def merge_door_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from doortally.functions.counts import finite
 from doortally.operators import feed
 from doortally.operators.days import SLOT
 from doortally.operators.doors import door_lookup, known_doors
-from doortally.operators.passages import placed_passages
+from doortally.operators.passages import partial_counts, placed_passages
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.merging import MergeTable
 from doortally.sources.scratch import cached
@@ -41,23 +41,41 @@ def incremental_passage_load(
     """Bring a table of hourly counts up to date with the daily deliveries that it does not hold yet.
 
     A delivery is all passages received on one date; pass ``through`` to leave out one that is still
-    arriving. The backlog is loaded in ``batches`` runs. Each run rewrites only the dates that its
-    passages fall on, however old, and records its deliveries in the same step. Writes
+    arriving. The backlog is loaded in ``batches`` runs of :func:`load_deliveries`. Writes
     ``passage_counts`` and ``passage_quarantine``.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    counts = MergeTable(output, "passage_counts", PASSAGE_COUNTS, "open_date", _add_counts)
-    passages = tables.passages.withColumn("delivery_date", F.to_date("received_at"))
-    loaded = [date.fromisoformat(day) for day in counts.resume().get("deliveries", [])]
-    backlog = distinct_dates(passages.where(~_on_dates("received_at", loaded)), "delivery_date")
+    waiting = tables.passages.where(~_on_dates("received_at", loaded_deliveries(output)))
+    backlog = distinct_dates(waiting.withColumn("delivery_date", F.to_date("received_at")), "delivery_date")
     for deliveries in _split([day for day in backlog if day <= through], batches):
+        load_deliveries(tables, output, deliveries, schedule)
+    return _passage_counts(output).read()
+
+
+def load_deliveries(
+    tables: Tables, output: Output, deliveries: Sequence[date], schedule: Schedule = STORE_HOURS
+) -> None:
+    """Load those of the deliveries that are not loaded yet, and record them in the same step.
+
+    Only the dates that their passages fall on are rewritten, however long ago these are.
+    """
+    loaded = loaded_deliveries(output)
+    if new := sorted(set(deliveries) - set(loaded)):
         # Copies of a passage share its received_at, so they never span deliveries.
-        delivered = passages.where(_on_dates("received_at", deliveries))
-        output.replace_dates("passage_quarantine", _unplaceable(delivered, tables.doors), "delivery_date")
-        loaded = sorted([*loaded, *deliveries])
-        changes = known_doors(_count_delivered(delivered, schedule), tables.doors)
-        counts.merge(changes, {"deliveries": [day.isoformat() for day in loaded]})
-    return counts.read()
+        passages = tables.passages.where(_on_dates("received_at", new))
+        passages = passages.withColumn("delivery_date", F.to_date("received_at"))
+        output.replace_dates("passage_quarantine", _unplaceable(passages, tables.doors), "delivery_date")
+        counts = known_doors(_count_delivered(passages, schedule), tables.doors)
+        _passage_counts(output).merge(counts, {"deliveries": [day.isoformat() for day in sorted(loaded + new)]})
+
+
+def loaded_deliveries(output: Output) -> list[date]:
+    """The dates of the deliveries that ``passage_counts`` holds, in order."""
+    return [date.fromisoformat(day) for day in _passage_counts(output).resume().get("deliveries", [])]
+
+
+def _passage_counts(output: Output) -> MergeTable:
+    return MergeTable(output, "passage_counts", PASSAGE_COUNTS, "open_date", _add_counts)
 
 
 def _unplaceable(passages: DataFrame, doors: DataFrame) -> DataFrame:
@@ -72,15 +90,13 @@ def _unplaceable(passages: DataFrame, doors: DataFrame) -> DataFrame:
 
 def _count_delivered(passages: DataFrame, schedule: Schedule) -> DataFrame:
     trading = placed_passages(passages).where(schedule.is_trading())
-    return (
-        trading.select("passage_id", *SLOT, "delivery_date")
-        .distinct()
-        .groupBy(SLOT)
-        .agg(
-            F.count("*").alias("passages_nb"),
-            F.count_if(F.col("delivery_date") > F.col("open_date")).alias("late_nb"),
-            F.min("delivery_date").alias("first_delivery"),
-            F.max("delivery_date").alias("last_delivery"),
+    return _add_counts(
+        partial_counts(trading, [*SLOT, "delivery_date"]).selectExpr(
+            *SLOT,
+            "passages_nb",
+            "if(delivery_date > open_date, passages_nb, 0) AS late_nb",
+            "delivery_date AS first_delivery",
+            "delivery_date AS last_delivery",
         )
     )
 
@@ -104,30 +120,40 @@ def upsert_feed_readings(
 ) -> DataFrame:
     """Merge newly fetched and corrected feed documents into the stored readings.
 
-    The first run creates ``merged_readings`` from the readings table. Every run then merges, in
-    ``batches`` steps, the fetch dates that have gained payloads. A slot keeps its latest value
-    together with what ranks it, so neither order nor replays matter. Unusable payloads go to
-    ``upsert_quarantine``.
+    The first run creates ``merged_readings`` from the readings table. Every run then merges the
+    fetch dates that have gained payloads, in ``batches`` runs of :func:`merge_fetches`. Unusable
+    payloads go to ``upsert_quarantine``.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    target = MergeTable(output, "merged_readings", MERGED_READINGS, "open_date", _latest_values)
-    progress = target.resume()
-    if not progress:
-        progress = {"payloads": {}}
-        target.create(_stored_values(tables.readings), progress)
-    merged = progress["payloads"]
-
-    payloads = tables.payloads.withColumn("fetch_date", F.to_date("fetched_at"))
-    stored = dict(payloads.groupBy("fetch_date").count().collect())
-    for dates in _split([day for day in sorted(stored) if merged.get(str(day)) != stored[day]], batches):
-        with cached(feed.parse_payloads(payloads.where(_on_dates("fetched_at", dates)))) as parsed:
-            output.replace_dates("upsert_quarantine", feed.quarantined(parsed, "fetch_date"), "fetch_date")
-            entries = feed.feed_entries(door_lookup(feed.usable_documents(parsed), tables.doors, "semi"))
-            merged = merged | {str(day): stored[day] for day in dates}
-            target.merge(_fetched_values(entries.where(schedule.is_trading())), {"payloads": merged})
+    target = _merged_readings(output)
+    if not target.resume():
+        target.create(_stored_values(tables.readings), {"payloads": {}})
+    merged = target.resume()["payloads"]
+    stored = dict(tables.payloads.groupBy(F.to_date("fetched_at")).count().collect())
+    for dates in _split([day for day in sorted(stored) if merged.get(day.isoformat()) != stored[day]], batches):
+        merge_fetches(tables, output, dates, schedule)
     return target.read().drop("payload_id", "entry_no")
 
 
+def merge_fetches(tables: Tables, output: Output, dates: Sequence[date], schedule: Schedule = STORE_HOURS) -> None:
+    """Merge the payloads fetched on some dates into ``merged_readings``, and record how many each had.
+
+    A slot keeps its latest value together with what ranks it, so neither order nor replays matter.
+    """
+    target = _merged_readings(output)
+    merged = target.resume()["payloads"]
+    payloads = tables.payloads.where(_on_dates("fetched_at", dates)).withColumn("fetch_date", F.to_date("fetched_at"))
+    with cached(feed.parse_payloads(payloads)) as parsed:
+        sizes = {day.isoformat(): size for day, size in parsed.groupBy("fetch_date").count().collect()}
+        output.replace_dates("upsert_quarantine", feed.quarantined(parsed, "fetch_date"), "fetch_date")
+        entries = feed.feed_entries(door_lookup(feed.usable_documents(parsed), tables.doors, "semi"))
+        target.merge(_fetched_values(entries.where(schedule.is_trading())), {"payloads": merged | sizes})
+
+
+def _merged_readings(output: Output) -> MergeTable:
+    return MergeTable(output, "merged_readings", MERGED_READINGS, "open_date", _latest_values)
+
+
 def _stored_values(readings: DataFrame) -> DataFrame:
     return readings.groupBy(SLOT).agg(
         F.max_by(finite(), "reading_id").alias("visits_nb"),
@@ -156,9 +182,9 @@ def _split(backlog: Sequence[date], batches: int) -> list[Sequence[date]]:
 
 
 def _on_dates(time_column: str, dates: Sequence[date]) -> Column:
-    """True on the given, sorted dates. Stating them as ranges lets the scan skip the files of other days."""
+    """True on the given dates. Stating them as ranges lets the scan skip the files of other days."""
     ranges = []
-    for _, run in groupby(enumerate(dates), key=lambda numbered: numbered[1].toordinal() - numbered[0]):
+    for _, run in groupby(enumerate(sorted(dates)), key=lambda numbered: numbered[1].toordinal() - numbered[0]):
         days = [day for _, day in run]
         ranges.append(f"{time_column} BETWEEN TIMESTAMP_NTZ '{days[0]}' AND TIMESTAMP_NTZ '{days[-1]} {time.max}'")
     return F.expr(" OR ".join(ranges) or "false")

@@ -7,7 +7,7 @@ could match by chance.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doortally.operators.days import DOOR_DAY, day_sum
+from doortally.operators.days import DOOR_DAY, day_sum, hourly_array
 from doortally.operators.doors import known_doors
 from doortally.operators.graph import BLOCK_SIZE, overlap_graph
 from doortally.operators.joins import lookup
@@ -24,7 +24,7 @@ def full_days(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """The folded days that are distinctive enough to compare, with their total ``visits``."""
     measured = days.withColumn("visits", day_sum(schedule)).where(F.isnotnull("visits"))
     # Adding 0 turns -0.0 into 0.0, which would otherwise count as a value of its own.
-    different = F.array_distinct(F.transform("counts", lambda count: count + 0.0))
+    different = F.array_distinct(hourly_array("counts[{i}] + 0", schedule))
     return measured.where(F.size(different) >= MIN_DIFFERENT_VALUES)
 
 

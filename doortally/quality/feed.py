@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import HOUR, floor_to, to_micros
 from doortally.functions.counts import is_fraction
 from doortally.operators.days import DOOR_DAY
-from doortally.operators.doors import door_lookup
 from doortally.operators.feed import parse_payloads, usable_documents
 from doortally.operators.sequences import with_previous
 from doortally.schedule import STORE_HOURS, Schedule
@@ -16,21 +15,20 @@ from doortally.sources.tables import Tables
 def feed_contract_audit(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Find success documents with an unknown door, a closed day, wrong hours or more than one fault."""
     tables = Tables(spark, data_dir)
-    return find_violations(usable_documents(parse_payloads(tables.payloads)), tables.doors, schedule)
+    return find_violations(parse_payloads(tables.payloads, tables.doors), schedule)
 
 
-def find_violations(documents: DataFrame, doors: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
-    """One row per document and rule that it breaks."""
+def find_violations(parsed: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """One row per readable document and rule that it breaks, from payloads parsed against the catalog."""
     faults = F.filter("datas.visits_nb", lambda count: count.isNull() | is_fraction(count))
     violations = F.array(
-        F.when(~F.col("door_known"), "unknown_door"),
+        F.col("reason"),
         F.when(~schedule.is_open(), "closed_day"),
         F.when(F.col("datas.hour") != F.lit(list(schedule.hours)), "wrong_hours"),
         F.when(F.size(faults) > 1, "several_faults"),
     )
-    return door_lookup(documents, doors.select("door_name")).select(
-        "payload_id", F.explode(F.array_compact(violations)).alias("violation"), *DOOR_DAY
-    )
+    readable = parsed.where("reason IS NULL OR reason = 'unknown_door'")
+    return readable.select("payload_id", F.explode(F.array_compact(violations)).alias("violation"), *DOOR_DAY)
 
 
 def feed_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from doortally.operators.requests import classify_requests
 from doortally.operators.sequences import sessions
 from doortally.operators.spelling import closest_names
 from doortally.schedule import STORE_HOURS, Schedule
+from doortally.sources.scratch import materialize
 from doortally.sources.tables import Tables
 
 RETRY_PAUSE = 300 * SECOND
@@ -43,7 +44,7 @@ def requests_per_name(requests: DataFrame) -> DataFrame:
 def request_retry_chains(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Find callers that repeat a request within five minutes, and the answer that they keep getting."""
     tables = Tables(spark, data_dir)
-    return classify_requests(find_retries(tables.requests), tables.doors, schedule).select(
+    return classify_requests(materialize(find_retries(tables.requests)), tables.doors, schedule).select(
         "first_request_id", "caller_id", "door_name", "date_text", "status", "attempts", "started_at", "ended_at"
     )
 

@@ -1,6 +1,7 @@
 """Upserts into a plain, date-partitioned Parquet table that are safe to stop and to replay."""
 
 import json
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -61,7 +62,7 @@ class MergeTable:
                 return self.merge(changes, progress, distinct_dates(changes, self.partition_by))
         merged = self.combine(self.read_dates(dates).unionByName(changes))
         merged.write.mode("overwrite").parquet(self.output.path(self._staged))
-        note = {"dates": [day.isoformat() for day in dates], "progress": progress}
+        note = {"merge": uuid.uuid4().hex, "dates": [day.isoformat() for day in dates], "progress": progress}
         self.output.location(self._staged_note).write_text(json.dumps(note))
         self._apply(note)
 

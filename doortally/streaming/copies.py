@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import to_micros
+from doortally.operators.passages import with_id_bits
 from doortally.sources.merging import MergeTable
 from doortally.sources.scratch import cached
 from doortally.sources.sinks import distinct_dates
@@ -44,12 +45,7 @@ def _against_seen_ids(job: StreamJob, handle_batch: BatchHandler) -> BatchHandle
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         if seen.has_batch(batch_id):
             return
-        marked = batch.selectExpr(
-            "*",
-            "to_date(received_at) AS delivery_date",
-            "shiftright(passage_id, 6) AS word",
-            "shiftleft(1L, int(passage_id & 63)) AS bits",
-        )
+        marked = with_id_bits(batch).withColumn("delivery_date", F.to_date("received_at"))
         with cached(_unite_bits(marked)) as words:
             dates = distinct_dates(words, "delivery_date")
             earlier = seen.read_dates(dates).withColumnRenamed("bits", "seen")

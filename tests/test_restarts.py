@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from doortally.jobs import JOBS
-from doortally.plans.loads import incremental_passage_load, upsert_feed_readings
+from doortally.plans.loads import incremental_passage_load, load_deliveries, merge_fetches, upsert_feed_readings
 from doortally.sources.files import Location
 from doortally.sources.merging import MergeTable
 from doortally.sources.sinks import Output
+from doortally.sources.tables import Tables
 from doortally.streaming.passages import stream_door_silences, stream_hourly_readings
 from doortally.streaming.requests import stream_pending_requests
 from doortally.streaming.runner import Pace, StreamJob
@@ -92,6 +93,19 @@ def test_a_load_that_stops_while_writing_resumes_with_other_batches(spark, awkwa
     assert data_files(tmp_path) == written
 
 
+@pytest.mark.parametrize(
+    ("name", "load", "sql"),
+    [
+        ("incremental_passage_load", load_deliveries, "SELECT DISTINCT received_at::DATE FROM passages ORDER BY 1"),
+        ("upsert_feed_readings", merge_fetches, "SELECT DISTINCT fetched_at::DATE FROM payloads ORDER BY 1"),
+    ],
+)
+def test_replaying_an_old_batch_changes_nothing(spark, awkward, tmp_path, name, load, sql):
+    JOBS[name](spark, awkward, tmp_path, batches=1)
+    load(Tables(spark, awkward), Output(spark, tmp_path), [day for (day,) in query(awkward, sql)[:3]])
+    assert_complete(spark, JOBS[name](spark, awkward, tmp_path), name, awkward, tmp_path)
+
+
 @pytest.mark.parametrize("step", ["staged note cut short", "staged", "table written", "applied note cut short"])
 def test_a_merge_counts_once_wherever_it_stops(spark, tmp_path, monkeypatch, step):
     def add_up(rows):
