@@ -26,10 +26,10 @@ def json_array(items: ColumnLike) -> Column:
 
 def json_string(text: ColumnLike) -> Column:
     """Quoted text, escaping only quotes, backslashes and control characters, in lower-case hex."""
-    quoted = lowered = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
     for digit in "ABCDEF":
-        lowered = F.regexp_replace(lowered, rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}", f"$1{digit.lower()}")
-    return F.when(column(text).rlike(r"[\x0B-\x1F]"), lowered).otherwise(quoted)
+        escaped = F.regexp_replace(escaped, rf"(?<!\\)((?:\\\\)*+\\u00[01]){digit}", f"$1{digit.lower()}")
+    return F.when(column(text).rlike(r'[\x00-\x1F"\\]'), escaped).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
 
 
 def json_count(value: ColumnLike, as_decimal: Column | None = None) -> Column:

@@ -25,6 +25,7 @@ from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
 
 HALF_LIFE_DAYS = 5
+DAILY_DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
 HOURLY_HORIZON_DAYS, DAILY_HORIZON_DAYS = 7, 14
 RELATIVE_NOISE = 0.1
 
@@ -37,7 +38,7 @@ def forecast_doors(days: DataFrame, first: date, last: date, schedule: Schedule
     """
     fitted, seasons = fit_baseline(days.where(F.col("open_date") < first), schedule)
     age = F.date_diff(F.lit(first), "open_date")
-    recency = F.pow(0.5, age / HALF_LIFE_DAYS)
+    recency = F.pow(DAILY_DECAY, age)
     habits = [F.expr(f"coalesce(max(if(weekday(open_date) = {day}, habit, null)), 1)") for day in range(7)]
     doors = (
         fitted.where(F.array_max("counts").isNotNull())
@@ -49,18 +50,24 @@ def forecast_doors(days: DataFrame, first: date, last: date, schedule: Schedule
             F.max(age).alias("age"),
         )
     )
-    possible = F.aggregate(
-        F.filter(F.sequence(F.lit(1), "age"), lambda ago: schedule.is_open(F.date_sub(F.lit(first), ago))),
-        F.lit(0.0),
-        lambda total, ago: total + F.pow(0.5, ago / HALF_LIFE_DAYS),
-    )
-    uptime = F.coalesce(F.try_divide("measured", possible * day_sum(schedule, "usual")), F.lit(1.0))
+    possible = _recency_of_open_days(first, schedule) * day_sum(schedule, "usual")
+    uptime = F.coalesce(F.try_divide("measured", possible), F.lit(1.0))
     weekday = F.weekday("open_date")
     factor = F.col("level") * F.get("habits", weekday) * F.get(F.lit(_coming_seasons(seasons)), weekday)
     future = open_days(doors.withColumn("uptime", uptime), first, last, schedule)
     return future.select(*DOOR_DAY, "usual", factor.alias("factor"), "uptime")
 
 
+def _recency_of_open_days(first: date, schedule: Schedule) -> Column:
+    """The summed recency of the open days up to ``age`` days before ``first``: a geometric series per weekday."""
+    series = [
+        DAILY_DECAY**ago * (1 - F.pow(DAILY_DECAY**7, F.floor((F.col("age") - ago) / 7) + 1))
+        for ago in range(1, 8)
+        if (first - timedelta(ago)).weekday() in schedule.open_weekdays
+    ]
+    return sum(series) / (1 - DAILY_DECAY**7)
+
+
 def _coming_seasons(seasons: DataFrame) -> list[float]:
     """The season of each weekday: its place in a typical week, at the level of the last few days.
 

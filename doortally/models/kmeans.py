@@ -23,7 +23,8 @@ def cluster(points: DataFrame, k: int, seed: int, sample_size: int = SAMPLE_SIZE
 
     Vectors must be distinct. There are ``k`` clusters, none empty, unless there are fewer vectors.
     """
-    vectors, weights = weighted_sample(points, sample_size, seed)
+    sample = weighted_sample(points, sample_size, seed, points.count())
+    vectors, weights = np.array(sample["vector"].to_list()), sample["weight"].to_numpy()
     if len(vectors) <= k:
         return vectors, vectors
     random = np.random.default_rng(seed)
@@ -37,13 +38,17 @@ def cluster(points: DataFrame, k: int, seed: int, sample_size: int = SAMPLE_SIZE
     return anchors, means
 
 
-def weighted_sample(points: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A repeatable priority sample (Duffield, Lund and Thorup, 2007) with weights that stand for all rows."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "vector"), F.lit(2**52)) + 1) / 2**52
-    ranked = points.select("vector", "weight", (F.col("weight") / uniform).alias("priority"))
-    rows = ranked.orderBy(F.desc("priority")).take(size + 1)
-    threshold = rows.pop().priority if len(rows) > size else 0.0
-    return np.array([row.vector for row in rows]), np.array([max(row.weight, threshold) for row in rows])
+def weighted_sample(points: DataFrame, size: int, seed: int, row_count: int) -> pd.DataFrame:
+    """A repeatable priority sample (Duffield, Lund and Thorup, 2007) with weights that stand for all rows.
+
+    Weights are 1 or more, so priorities below a known floor stand no chance and stay on the executors.
+    """
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), *points.columns), F.lit(2**52)) + 1) / 2**52
+    floor = row_count / (2 * size)
+    likely = points.withColumn("priority", F.col("weight") / uniform).where(F.col("priority") >= floor)
+    sample = pd.DataFrame(likely.orderBy(F.desc("priority")).take(size + 1), columns=likely.columns)
+    threshold = sample["priority"].get(size, floor)
+    return sample.assign(weight=sample["weight"].astype(float).clip(lower=threshold))[:size]
 
 
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -30,9 +30,10 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float, seed: int, tile
     # Among equal vectors only the first k + 1 can ever be chosen.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     candidates = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no"))
-    centres, least_members = _cells(candidates, seed)
-    if not len(centres):
+    row_count = candidates.count()
+    if not row_count:
         return points.sparkSession.createDataFrame([], "id BIGINT, place INT, neighbour BIGINT, distance DOUBLE")
+    centres, least_members = _cells(candidates, row_count, seed)
     # However the cells are ordered, this many of them hold k others.
     enough_rows = np.searchsorted(np.sort(least_members).cumsum(), k + 1) + 1
     depth = max(enough_rows, _depth_for_recall(points, candidates, centres, k, recall, seed))
@@ -43,13 +44,15 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float, seed: int, tile
     return _best(found, k).select("id", "place", "neighbour", "distance")
 
 
-def _cells(candidates: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _sample(points: DataFrame, size: int, seed: int, row_count: int) -> pd.DataFrame:
+    return kmeans.weighted_sample(points.withColumn("weight", F.lit(1)), size, seed, row_count)
+
+
+def _cells(candidates: DataFrame, row_count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Centres, and a lower bound on each cell's size. Starting from random rows gives crowds more cells."""
-    cells = min(MAX_CELLS, math.ceil(math.sqrt(candidates.count())))
-    sample, weights = kmeans.weighted_sample(candidates.withColumn("weight", F.lit(1)), cells * SAMPLED_PER_CELL, seed)
-    if not cells:
-        return sample, weights
-    centres = kmeans.refine(sample, weights, np.unique(sample[:cells], axis=0), passes=5)
+    cells = min(MAX_CELLS, math.ceil(math.sqrt(row_count)))
+    sample = np.stack(_sample(candidates, cells * SAMPLED_PER_CELL, seed, row_count)["vector"])
+    centres = kmeans.refine(sample, np.ones(len(sample)), sample[:cells], passes=5)
     return centres, np.bincount(kmeans.nearest(sample, centres), minlength=len(centres))
 
 
@@ -70,8 +73,8 @@ def _depth_for_recall(
     points: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int
 ) -> int:
     """Search a few rows exactly, in one scan, and see how deep their true neighbours' cells lie."""
-    sampled = points.select("id", "vector").orderBy(F.xxhash64(F.lit(seed), "id")).take(TRIAL_ROWS)
-    trials = pd.DataFrame(sampled, columns=["id", "vector"])
+    # Another seed than the centres', whose own rows would flatter the recall.
+    trials = _sample(points, TRIAL_ROWS, seed + 1, points.count())
     depth_of_cell = _cell_order(np.stack(trials["vector"]), centres).argsort(axis=1) + 1
 
     def search_exactly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

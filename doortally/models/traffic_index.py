@@ -7,6 +7,8 @@ where doors overlap so little in time that alternating between the two would tak
 """
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,7 @@ def territory_traffic_index(spark: SparkSession, data_dir: str, *, schedule: Sch
 def fit_traffic_index(slots: DataFrame) -> DataFrame:
     """Fit the index to non-negative readings that carry their ``territory``.
 
-    Door-hours measured on the same dates act as one, so they are merged before the passes. A pass
+    Door-hours measured on the same dates act as one, so they are first merged into a panel. A pass
     sums its terms over all tasks; only a territory's dates, never its doors, meet in one place.
     """
     slots = slots.withColumn("day", F.unix_date("open_date"))
@@ -47,6 +49,7 @@ def fit_traffic_index(slots: DataFrame) -> DataFrame:
         .where(F.col("total") > 0)
         .groupBy("territory", "measured_days")
         .agg(F.sum("total").alias("total"))
+        .sortWithinPartitions("territory")
     )
     estimate = materialize(
         slots.groupBy("territory", "day")
@@ -84,22 +87,26 @@ def _improve(estimate: DataFrame, panels: DataFrame) -> DataFrame:
 
 
 def _newton_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per territory in a batch, the date-by-date matrix of sum(total * share * share), flattened.
+    """Add up the terms of a task's panels, which are stored in order of territory."""
+    pieces = (piece for batch in batches for piece in batch.groupby("territory", sort=False))
+    for territory, run in groupby(pieces, key=itemgetter(0)):
+        terms = sum(_share_products(panels) for _, panels in run)
+        yield pd.DataFrame({"territory": [territory], "terms": [terms.ravel()]})
+
+
+def _share_products(panels: pd.DataFrame) -> np.ndarray:
+    """The date-by-date matrix of sum(total * share * share) over panels of one territory.
 
     A panel's shares are the parts of its total that the index puts on each date. They sum to 1, so
     the matrix's row sums are the modelled visits per date.
     """
-    for batch in batches:
-        terms = []
-        for territory, panels in batch.groupby("territory"):
-            days, index = panels["day"].iloc[0], panels["index"].iloc[0]
-            panel = np.repeat(np.arange(len(panels)), panels["measured_days"].map(len))
-            day = np.searchsorted(days, np.concatenate(panels["measured_days"].to_list()))
-            shares = np.zeros((len(panels), len(days)))
-            shares[panel, day] = index[day]
-            shares /= shares.sum(axis=1, keepdims=True)
-            terms.append((territory, ((shares.T * panels["total"].to_numpy()) @ shares).ravel()))
-        yield pd.DataFrame(terms, columns=["territory", "terms"])
+    days, index = panels["day"].iloc[0], panels["index"].iloc[0]
+    panel = np.repeat(np.arange(len(panels)), panels["measured_days"].map(len))
+    day = np.searchsorted(days, np.concatenate(panels["measured_days"].to_list()))
+    shares = np.zeros((len(panels), len(days)))
+    shares[panel, day] = index[day]
+    shares /= shares.sum(axis=1, keepdims=True)
+    return (shares.T * panels["total"].to_numpy()) @ shares
 
 
 def _newton_steps(visits: pd.Series, index: pd.Series, terms: pd.Series) -> pd.DataFrame:

@@ -78,6 +78,13 @@ def test_the_traffic_index_copes_with_doors_that_barely_overlap(spark, tmp_path)
     assert_index_reproduces_the_sums(spark, folder)
 
 
+def test_the_traffic_index_approaches_a_solution_that_exists_only_in_the_limit(spark, tmp_path):
+    first, second = open_dates(2)
+    readings = readings_of([("a", first, [5]), ("a", second, [0]), ("b", second, [3])])
+    tables = {"doors": [door("a"), door("b")], "stores": [(1, "store", "north", None, None)]}
+    assert_index_reproduces_the_sums(spark, write_tables(tmp_path, readings=readings, **tables))
+
+
 def distances(vectors, others):
     return np.linalg.norm(vectors[:, None] - others, axis=2)
 
