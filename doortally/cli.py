@@ -14,6 +14,23 @@ from doortally.sources.sinks import Output
 from doortally.streaming.runner import CATCH_UP, Pace
 
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
+_OPTION_HELP = {
+    "batches": "runs into which the backlog is split",
+    "clusters": "number of door types",
+    "coverage": "share of days that a range should hold",
+    "horizon": "drop passages received longer ago than this, such as '2 days', for faster short batches",
+    "how": "'left' for all passages, 'semi' for those of known doors, 'anti' for the others",
+    "json_lines": "the input folder holds JSON-lines files instead of tables",
+    "min_score": "least score worth listing",
+    "min_share": "least share of the requests worth listing",
+    "min_slots": "shortest run worth listing",
+    "minutes": "length of the window",
+    "picks": "readings per store and kind",
+    "places": "length of each ranking",
+    "recall": "share of the true nearest stores to aim for",
+    "seed": "makes the random choices repeatable",
+    "through": "last delivery date to load",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -68,10 +85,11 @@ def _add_flags(command: argparse.ArgumentParser, option: inspect.Parameter) -> N
         command.add_argument("--batches", type=int, default=CATCH_UP.batches, help="batches for the backlog")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     elif option.annotation is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=_OPTION_HELP[option.name])
     else:
         converter = _CONVERTERS.get(option.annotation, str)
-        command.add_argument(flag, type=converter, default=option.default, help="default: %(default)s")
+        text = f"{_OPTION_HELP[option.name]} (default: %(default)s)"
+        command.add_argument(flag, type=converter, default=option.default, help=text)
 
 
 def _value(name: str, arguments: argparse.Namespace) -> object:

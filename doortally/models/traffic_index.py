@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortally.functions.counts import as_count
-from doortally.operators.days import unfold_days
+from doortally.operators.days import hourly_array, hourly_sum, unfold_days
 from doortally.operators.doors import with_store
 from doortally.operators.joins import lookup
 from doortally.operators.readings import healthy_days
@@ -33,26 +33,21 @@ def territory_traffic_index(spark: SparkSession, data_dir: str, *, schedule: Sch
     tables = Tables(spark, data_dir)
     territories = tables.stores.where(F.isnotnull("territory")).select("store_id", "territory")
     with cached(with_store(healthy_days(tables.readings, schedule), tables.doors, territories)) as days:
-        return fit_traffic_index(unfold_days(days.repartition("door_name"), schedule).where(F.isnotnull("visits_nb")))
+        return fit_traffic_index(days, schedule)
 
 
-def fit_traffic_index(slots: DataFrame) -> DataFrame:
-    """Fit the index to non-negative readings that carry their ``territory``.
+def fit_traffic_index(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Fit the index to folded days of non-negative readings that carry their ``territory``.
 
     Door-hours measured on the same dates act as one, so they are first merged into a panel. A pass
     sums its terms over all tasks; only a territory's dates, never its doors, meet in one place.
     """
-    slots = slots.withColumn("day", F.unix_date("open_date"))
-    panels = materialize(
-        slots.groupBy("territory", "door_name", "hour")
-        .agg(F.sort_array(F.collect_list("day")).alias("measured_days"), F.sum("visits_nb").alias("total"))
-        .where(F.col("total") > 0)
-        .groupBy("territory", "measured_days")
-        .agg(F.sum("total").alias("total"))
-        .sortWithinPartitions("territory")
-    )
+    days = days.withColumn("day", F.unix_date("open_date"))
+    panels = materialize(_panels(days, schedule).sortWithinPartitions("territory"))
     estimate = materialize(
-        slots.groupBy("territory", "day")
+        unfold_days(days, schedule)
+        .where(F.isnotnull("visits_nb"))
+        .groupBy("territory", "day")
         .agg(F.count("*").alias("slots"), F.sum("visits_nb").alias("visits"), F.avg("visits_nb").alias("index"))
         .groupBy("territory")
         .agg(F.sort_array(F.collect_list(F.struct("day", "slots", "visits", "index"))).alias("dates"))
@@ -71,6 +66,20 @@ def fit_traffic_index(slots: DataFrame) -> DataFrame:
     raise RuntimeError(f"the traffic index did not settle in {MAX_PASSES} passes")
 
 
+def _panels(days: DataFrame, schedule: Schedule) -> DataFrame:
+    measured = hourly_sum("if(counts[{i}] IS NULL, 0, shiftleft(1, {i}))", schedule).alias("measured")
+    doors = days.groupBy("door_name", "territory").agg(
+        F.sort_array(F.collect_list(F.struct("day", measured))).alias("days"),
+        hourly_array("sum(counts[{i}])", schedule).alias("totals"),
+    )
+    return (
+        doors.select("territory", "days", F.posexplode("totals").alias("i", "total"))
+        .where(F.col("total") > 0)
+        .groupBy("territory", F.expr("filter(days, d -> getbit(d.measured, i) = 1).day AS measured_days"))
+        .agg(F.sum("total").alias("total"))
+    )
+
+
 def _improve(estimate: DataFrame, panels: DataFrame) -> DataFrame:
     terms = (
         lookup(panels, estimate.select("territory", "day", "index"), ["territory"])

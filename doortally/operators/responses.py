@@ -1,5 +1,8 @@
 """Writing the feed's JSON documents: one per answered request, or one per door and day."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +13,7 @@ from doortally.operators.requests import OK, success_message
 
 def response_json(answers: DataFrame) -> DataFrame:
     """Add ``body``, the success or error document, to the rows of ``get_visits``."""
-    entries = F.transform("datas", lambda entry: _entry(entry["hour"], entry["visits_nb"]))
-    success = _success(F.col("message"), F.col("date_text"), entries)
+    success = _success(F.col("message"), F.col("date_text"), _series("datas"))
     error = json_object(responseCode=F.col("response_code").cast("string"), errorMessage=json_string("message"))
     return answers.withColumn("body", F.when(F.col("status") == "ok", success).otherwise(error))
 
@@ -24,16 +26,22 @@ def day_documents(series: DataFrame) -> DataFrame:
     entry = _entry(F.col("hour"), F.col("visits_nb"), as_decimal=F.col("fault") == "dysfunction")
     days = series.groupBy(DOOR_DAY).agg(F.collect_list(F.struct("hour", entry.alias("text"))).alias("entries"))
     date_text = F.col("open_date").cast("string")
-    body = _success(success_message("door_name", date_text), date_text, F.sort_array("entries")["text"])
+    body = _success(success_message("door_name", date_text), date_text, json_array(F.sort_array("entries")["text"]))
     return days.select(*DOOR_DAY, body.alias("body"))
 
 
+def _series(datas: str) -> Column:
+    """``to_json`` is faster, and right once 50.0 is cut to 50, unless it meets an exponent, NaN or -0.0."""
+    text = F.to_json(datas, {"ignoreNullFields": "false"})
+    careful = json_array(F.transform(datas, lambda entry: _entry(entry["hour"], entry["visits_nb"])))
+    unusual = reduce(or_, map(text.contains, ["E", ':"', "-0.0}"]))
+    return F.when(unusual, careful).otherwise(F.replace(text, F.lit(".0}"), F.lit("}")))
+
+
 def _entry(hour: Column, visits: Column, as_decimal: Column | None = None) -> Column:
     return json_object(hour=hour.cast("string"), visits_nb=json_count(visits, as_decimal))
 
 
-def _success(message: Column, date_text: Column, entries: Column) -> Column:
-    visits = json_object(
-        door_name=json_string("door_name"), open_date=json_string(date_text), datas=json_array(entries)
-    )
+def _success(message: Column, date_text: Column, datas: Column) -> Column:
+    visits = json_object(door_name=json_string("door_name"), open_date=json_string(date_text), datas=datas)
     return json_object(responseCode=F.lit(str(OK)), responseMessage=json_string(message), sensor_visits=visits)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.counts import healthy, is_fraction, is_healthy
-from doortally.operators.days import SLOT, unfold_days
+from doortally.operators.days import SLOT, hourly_array, this_hour, unfold_days
 from doortally.operators.doors import door_catalog, known_doors, with_fault_chances, with_store
 from doortally.operators.faults import DEFAULT_SEED, inject_faults
 from doortally.operators.readings import current_days, day_totals
@@ -87,21 +87,25 @@ def audit_rates(totals: DataFrame, doors: DataFrame) -> DataFrame:
 def shared_fault_slots(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Find the hours in which several doors of a store failed together, which points to a common cause."""
     tables = Tables(spark, data_dir)
-    days = with_store(current_days(tables.readings, schedule), tables.doors)
-    return find_shared_faults(unfold_days(days, schedule))
+    return find_shared_faults(with_store(current_days(tables.readings, schedule), tables.doors), schedule)
 
 
-def find_shared_faults(slots: DataFrame) -> DataFrame:
-    """Working doors are only counted; the list of a store-hour holds just the names to be reported."""
-    faulty_name = F.when(F.isnull("visits_nb") | is_fraction(), F.col("door_name"))
+def find_shared_faults(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Working doors are only counted, a day at a time; a store-hour gathers just the names it has to list."""
+    store_day = ["store_id", "open_date"]
+    reporting = hourly_array("count_if(getbit(hours_seen, {hour}) = 1)", schedule).alias("reporting")
     return (
-        slots.groupBy("store_id", "open_date", "hour")
+        unfold_days(days, schedule)
+        .where(F.isnull("visits_nb") | is_fraction())
+        .groupBy(*store_day, "hour")
         .agg(
-            F.count("*").alias("doors_reporting"),
             F.count_if(F.isnull("visits_nb")).alias("null_doors"),
-            F.count_if(is_fraction()).alias("scaled_doors"),
-            F.sort_array(F.collect_list(faulty_name)).alias("door_names"),
+            F.count("visits_nb").alias("scaled_doors"),
+            F.sort_array(F.collect_list("door_name")).alias("door_names"),
         )
         .where("null_doors + scaled_doors >= 2")
+        .join(days.groupBy(store_day).agg(reporting), store_day)
+        .withColumn("doors_reporting", this_hour("reporting", schedule))
+        .select(*store_day, "hour", "doors_reporting", "null_doors", "scaled_doors", "door_names")
         .withColumn("whole_store", F.expr("null_doors + scaled_doors = doors_reporting"))
     )

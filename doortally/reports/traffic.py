@@ -172,5 +172,7 @@ def fit_day_parts(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFram
             mean = F.expr(f"({' + '.join(sums)}) / (observed_days * {len(sums)}) AS mean_visits")
             weight = F.lit(float(part.weight)).alias("default_weight")
             parts.append(F.struct(F.lit(part.start).alias("start_hour"), "observed_days", mean, weight))
+    if not parts:
+        raise ValueError("the schedule has no day part within its opening hours")
     fitted = doors.select("door_name", F.inline(F.array(*parts)), "door_mean")
     return fitted.withColumn("fitted_weight", F.try_divide("mean_visits", "door_mean")).drop("door_mean")

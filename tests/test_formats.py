@@ -82,6 +82,16 @@ def test_requests_are_answered_in_order_of_precedence(spark):
     assert [row[0] for row in rows_of(reject_log(validated))] == [3, 4, 5]
 
 
+@pytest.mark.parametrize(
+    ("count", "text"), [(100.0, "100"), (-0.0, "0"), (1e7, "10000000"), (2.5e-5, "2.5e-05"), (math.nan, "null")]
+)
+def test_a_response_prints_any_count(spark, count, text):
+    request = frame(spark, "requests", [(1, "east", "20240101", 1, at(MONDAY))])
+    days = nest_day(frame(spark, "readings", readings_of([("east", MONDAY, [count, 10])])))
+    body = response_json(answer_requests(validate_requests(request, default_doors(spark)), days)).first().body
+    assert body.endswith('[{"hour":8,"visits_nb":' + text + '},{"hour":9,"visits_nb":10}]}}')
+
+
 GOOD = success_text("north", "2024-W01", [{"hour": 8, "visits_nb": 1.5}, {"hour": 9}])
 
 # Deliberately damaged documents, made up for the test.
