@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doortally.functions.counts import is_fraction
+from doortally.functions.counts import healthy, is_fraction
 from doortally.models.baseline import shrunk_ratio
 from doortally.models.holdout import held_out_period
 from doortally.operators.days import DOOR_DAY, SLOT, hourly_array, hourly_sum, this_hour, unfold_days
@@ -62,8 +62,8 @@ def classify_sensor_faults(
 def with_context(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Add to folded days the door's usual counts, and how common fractions are at that door and each hour."""
     kinds = {
-        "sound": hourly_array("if(abs(rint(counts[{i}])) = counts[{i}], counts[{i}], null)", schedule),
-        "fractions": hourly_array("int(rint(counts[{i}]) != counts[{i}])", schedule),
+        "sound": F.transform("counts", healthy),
+        "fractions": F.transform("counts", lambda count: is_fraction(count).cast("int")),
     }
     history = {
         "usual": hourly_array("coalesce(avg(sound[{i}]) OVER (PARTITION BY door_name), 0)", schedule),

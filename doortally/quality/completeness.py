@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import at_hour
 from doortally.functions.counts import finite, total
 from doortally.functions.dates import in_span
-from doortally.operators.days import DOOR_DAY, SLOT, fold_days, hourly_array, this_hour, unfold_days
+from doortally.operators.days import DOOR_DAY, fold_days, hourly_array, this_hour, unfold_days
 from doortally.operators.doors import known_doors, with_store
 from doortally.operators.passages import between_dates, hourly_counts
 from doortally.operators.readings import current_days
@@ -80,24 +80,27 @@ def restated_store_days(spark: SparkSession, data_dir: str, *, schedule: Schedul
 def find_restated_days(readings: DataFrame, doors: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """The store-days with a slot that the morning report lacked (late) or had another value for (revised)."""
     in_time = F.col("loaded_at") < at_hour("open_date", 24 + MORNING_REPORT_HOUR)
-    slots = (
+    days = (
         readings.where(schedule.is_trading())
-        .withColumn("in_time", in_time)
-        .groupBy(SLOT)
+        .withColumns({"visits_nb": finite(), "morning_id": F.when(in_time, F.col("reading_id"))})
+        .groupBy(DOOR_DAY)
         .agg(
-            F.max_by(finite(), F.when(F.col("in_time"), F.col("reading_id"))).alias("morning_nb"),
-            F.max_by(finite(), "reading_id").alias("final_nb"),
-            F.bool_or("in_time").alias("reported"),
+            hourly_array("max_by(visits_nb, if(hour = {hour}, reading_id, null))", schedule).alias("counts"),
+            hourly_array("max_by(visits_nb, if(hour = {hour}, morning_id, null))", schedule).alias("morning"),
+            F.expr("bit_or(shiftleft(1, hour)) AS hours_seen"),
+            F.expr("bit_or(shiftleft(int(morning_id IS NOT NULL), hour)) AS hours_reported"),
         )
     )
     return (
-        with_store(slots, doors)
+        unfold_days(with_store(days, doors), schedule)
+        .withColumn("morning_nb", this_hour("morning", schedule))
+        .withColumn("reported", F.getbit("hours_reported", F.col("hour")) == 1)
         .groupBy("store_id", "open_date")
         .agg(
             total("morning_nb").alias("morning_visits"),
-            total("final_nb").alias("final_visits"),
+            total("visits_nb").alias("final_visits"),
             F.expr("count_if(NOT reported) AS late_slots"),
-            F.expr("count_if(reported AND morning_nb IS DISTINCT FROM final_nb) AS revised_slots"),
+            F.expr("count_if(reported AND morning_nb IS DISTINCT FROM visits_nb) AS revised_slots"),
         )
         .where("late_slots > 0 OR revised_slots > 0")
     )

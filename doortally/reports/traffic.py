@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doortally.functions.counts import as_count, healthy
+from doortally.functions.counts import as_count
 from doortally.functions.dates import month_start, week_start
 from doortally.operators.days import day_sum, hourly_array, unfold_days
 from doortally.operators.doors import known_doors, with_store
@@ -52,16 +52,19 @@ def roll_up(totals: DataFrame, doors: DataFrame, stores: DataFrame) -> DataFrame
 def weekday_hour_profile(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Give each store's usual visits by weekday and hour, for staffing plans."""
     tables = Tables(spark, data_dir)
-    return profile_stores(unfold_days(with_store(current_days(tables.readings, schedule), tables.doors), schedule))
+    return profile_stores(with_store(healthy_days(tables.readings, schedule), tables.doors), schedule)
 
 
-def profile_stores(slots: DataFrame) -> DataFrame:
+def profile_stores(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Describe a store's hourly totals over dates. An hour with a faulty door is skipped, not taken as low."""
+    sound_total = "if(count(counts[{i}]) = sum(getbit(hours_seen, {hour})), sum(counts[{i}]), null)"
     return (
-        slots.groupBy("store_id", "open_date", "hour")
-        .agg(F.sum("visits_nb").alias("visits"), F.bool_and(healthy().isNotNull()).alias("all_healthy"))
-        .where("all_healthy")
-        .groupBy("store_id", F.weekday("open_date").alias("weekday"), "hour")
+        days.groupBy("store_id", "open_date")
+        .agg(hourly_array(sound_total, schedule).alias("totals"))
+        .repartition("store_id")
+        .select("store_id", F.weekday("open_date").alias("weekday"), F.posexplode("totals").alias("i", "visits"))
+        .where(F.isnotnull("visits"))
+        .groupBy("store_id", "weekday", (F.col("i") + schedule.opens).alias("hour"))
         .agg(
             F.count("*").alias("observed_days"),
             F.avg("visits").alias("mean_visits"),

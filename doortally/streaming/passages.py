@@ -53,6 +53,7 @@ def stream_hourly_readings(
     """Keep each door's weighted hourly count current as passages stream in. Writes ``hourly_readings``.
 
     The weight is applied to the whole count each time, so truncation never adds up over batches.
+    No passage is too late to count, unless a ``horizon`` is set (see :func:`run_without_copies`).
     """
     job = StreamJob("hourly_readings", Tables(spark, data_dir), Output(spark, output_dir), pace)
     add_up = partial(_add_hourly, schedule=schedule)
