@@ -2,18 +2,23 @@
 
 import string
 from collections import Counter
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from doortally.functions.clock import DAY, HOUR, MINUTE, SECOND
 from doortally.operators.graph import connected_components, overlap_graph
 from doortally.operators.joins import lookup, salted_join
 from doortally.operators.sequences import sessions, with_previous
 from doortally.operators.spelling import closest_names
 from doortally.reports.callers import unknown_door_suggestions
+from doortally.reports.flow import count_groups, find_peak_flow
 from tests.support import assert_same_rows, plan_of, query, rows_of
 
+INSTANTS = "door_name STRING, instant BIGINT, passages_nb BIGINT"
+
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
@@ -54,6 +59,27 @@ def test_sessions_do_not_depend_on_the_slices(spark, slice_width):
     assert_same_rows(rows_of(sessions(instants, ["key"], 3, {"n": F.sum("n")}, slice_width)), expected)
 
 
+def test_a_crowd_that_never_pauses_is_one_group_across_hours_and_midnight(spark):
+    crowd = [("north", instant, 2) for instant in range(21 * HOUR, 26 * HOUR, 3 * SECOND)]
+    echo, loner = ("north", 24 * HOUR - SECOND // 10, 1), ("north", 27 * HOUR, 1)
+    groups = count_groups(spark.createDataFrame([*crowd, echo, loner], INSTANTS))
+    assert [row[2:] for row in rows_of(groups)] == [(1, len(crowd), len(crowd) + 1, len(crowd)), (1, 1, 0, 1)]
+
+
+@pytest.mark.parametrize("minutes", [1, 15, 100])
+def test_peak_flow_equals_trying_every_start(spark, minutes):
+    random, width = Random(minutes), minutes * MINUTE
+    counts = Counter(random.randrange(20 * HOUR, 28 * HOUR, 20 * SECOND) for _ in range(900))
+    expected = []
+    for day in (0, 1):
+        own = sorted(instant for instant in counts.elements() if instant // DAY == day)
+        sizes = [sum(start <= instant < start + width for instant in own) for start in own]
+        start = datetime(1970, 1, 1) + timedelta(microseconds=own[sizes.index(max(sizes))])
+        expected.append(("north", start.date(), len(own), start, max(sizes)))
+    instants = spark.createDataFrame([("north", *pair) for pair in counts.items()], INSTANTS)
+    assert rows_of(find_peak_flow(instants, width)) == expected
+
+
 def test_previous_rows_are_found_across_slices(spark):
     random = Random(0)
     rows = sorted({(random.choice("aab"), random.randrange(1000)) for _ in range(400)})

@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,7 +12,7 @@ from doortally.jobs import JOBS
 from doortally.plans.feed import publish_day_feed, read_feed
 from doortally.plans.series import sensor_readings
 from doortally.plans.service import ask, serve_visit_requests
-from doortally.sources.scratch import materialize
+from doortally.sources.scratch import materialize, scratch_folder
 from tests.support import MONDAY, assert_matches_sql, assert_same_rows, at, door, query, rows_of, write_tables
 
 
@@ -77,6 +78,12 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(f"{configured}/doortally-" in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_the_command_line_passes_its_options_on(spark, tmp_path):
     passages = [(number, "north", at(MONDAY, 6), at(MONDAY, 6)) for number in range(5)]
     tables = write_tables(tmp_path, doors=[door("north")], passages=passages)
