@@ -31,14 +31,15 @@ class LanguageModel:
     """``logits`` holds each bucket's embedding times the softmax weights, which commutes with averaging.
 
     The mean logits of a text of ``n`` places are multiplied by ``sharpness * n ** growth``, since a
-    long text is better evidence than a short one. A best probability below ``threshold`` is rejected.
+    long text is better evidence than a short one. A softmax must choose even for a script that it has
+    never seen, so its probabilities count only for the share of a text's byte pairs that are ``familiar``.
     """
 
     languages: tuple[str, ...]
     logits: np.ndarray
+    familiar: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
-    threshold: float = 0.5
 
     def probabilities(self, means: np.ndarray, places: np.ndarray) -> np.ndarray:
         return _softmax(means * (self.sharpness * places[:, None] ** self.growth))
@@ -47,55 +48,52 @@ class LanguageModel:
         """The probability of every language for every text."""
         eights, places, offsets = _places(texts)
         sums, owners = np.zeros((len(texts), len(self.languages))), rows_of(offsets)
+        familiar = np.zeros(len(texts))
         for first in range(0, len(places), _PLACES_AT_ONCE):
             some = slice(first, first + _PLACES_AT_ONCE)
-            logits = sum(self.logits.take(buckets, axis=0) for buckets in _buckets(eights[places[some]]))
-            starts = run_offsets(owners[some])[:-1]
+            found, starts = eights[places[some]], run_offsets(owners[some])[:-1]
+            logits = sum(self.logits.take(buckets, axis=0) for buckets in _buckets(found))
             sums[owners[some][starts]] += np.add.reduceat(logits, starts, dtype=np.float64)
+            familiar[owners[some][starts]] += np.add.reduceat(self.familiar[found.astype(np.uint16)], starts, dtype=int)
         counts = np.maximum(np.diff(offsets), 1)
-        return self.probabilities(sums / (len(ORDERS) * counts[:, None]), counts)
+        return self.probabilities(sums / (len(ORDERS) * counts[:, None]), counts) * (familiar / counts)[:, None]
 
 
 def fit_language_model(
-    docs: DataFrame,
-    max_passages: int = 20_000,
-    dimensions: int = 16,
-    steps: int = 40_000,
-    accuracy: float = 0.99,
-    seed: int = 0,
+    docs: DataFrame, max_passages: int = 20_000, dimensions: int = 16, steps: int = 30_000, seed: int = 0
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in ``text``.
 
     The sample is at most ``max_passages`` passages of ``PASSAGE_CHARS`` characters, chosen by hash from
     anywhere in the texts, with an equal quota per language. A tenth of the texts is held back to
-    calibrate the probabilities, and to find the lowest threshold (0.5 at least) above which the share
-    ``accuracy`` of answers is right. With nothing to learn from, the model knows only ``und``.
+    calibrate the probabilities. With nothing to learn from, the model knows only ``und``.
     """
-    sample = _sample_passages(docs, max_passages)
+    sample, familiar = _sample_passages(docs, max_passages), np.zeros(2**16, bool)
     if not len(sample):
-        return LanguageModel((UNDETERMINED,), np.zeros((2**BUCKET_BITS, 1), np.float32))
+        return LanguageModel((UNDETERMINED,), np.zeros((2**BUCKET_BITS, 1), np.float32), familiar)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     eights, places, offsets = _places(sample["passage"].combine_chunks())
     passages = np.split(eights[places], offsets[1:-1])
+    familiar[eights[places].astype(np.uint16)] = True
     held_back = sample["held_back"].to_numpy()
     held_back = held_back & np.isin(labels, labels[~held_back])
 
     random = np.random.default_rng(seed)
     draws = random.choice(np.flatnonzero(~held_back), min(steps, 2000 + 20 * len(passages)))
     logits = _descend(passages, labels, draws, (dimensions, len(languages)), random)
-    model = LanguageModel(tuple(languages), logits)
+    model = LanguageModel(tuple(languages), logits, familiar)
     if not held_back.any():
         return model
     draws = random.choice(np.flatnonzero(held_back), _CALIBRATION_EXAMPLES)
-    return _calibrated(model, [_excerpt(passages[draw], random) for draw in draws], labels[draws], accuracy)
+    return _calibrated(model, [_excerpt(passages[draw], random) for draw in draws], labels[draws])
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Set ``lang_pred``, its calibrated probability ``score``, and ``rejected``, from ``text`` alone.
 
-    A text that is null or has no letter is ``und`` with score 0, and ``und`` is always rejected. A tie
-    goes to the first language in alphabetical order. Every row is kept, repeated or without an id,
-    and other columns pass through.
+    A text is rejected if its best language is right with a chance below ``min_score``. One that is null
+    or has no letter is ``und`` with score 0. A tie goes to the first language in alphabetical order.
+    Every row is kept, repeated or without an id, and other columns pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -105,10 +103,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         chances = np.concatenate([local.predict(chunk) for chunk in text_chunks(texts)])
         return pa.StructArray.from_arrays([chances.argmax(1).astype(np.int32), chances.max(1)], ["best", "score"])
 
-    readable = F.coalesce(F.col("text").rlike(_LETTER), F.lit(False)) & F.lit(model.languages != (UNDETERMINED,))
+    readable = F.coalesce(F.col("text").rlike(_LETTER), F.lit(False))
     language = F.when(readable, F.get(F.lit(list(model.languages)), F.col("score.best"))).otherwise(UNDETERMINED)
     score = F.when(readable, F.col("score.score")).otherwise(0.0)
-    rejected = (language == UNDETERMINED) | (score < model.threshold)
+    rejected = (language == UNDETERMINED) | (score < min_score)
     guessed = docs.withColumn("score", guess("text"))
     return guessed.withColumns({"lang_pred": language, "score": score, "rejected": rejected})
 
@@ -187,7 +185,7 @@ def _descend(
     return embeddings @ weights
 
 
-def _calibrated(model: LanguageModel, excerpts: list[np.ndarray], labels: np.ndarray, accuracy: float) -> LanguageModel:
+def _calibrated(model: LanguageModel, excerpts: list[np.ndarray], labels: np.ndarray) -> LanguageModel:
     means = np.array([model.logits[buckets].mean(axis=0) for buckets in excerpts], np.float64)
     places = np.array([len(buckets) // len(ORDERS) for buckets in excerpts])
 
@@ -195,11 +193,4 @@ def _calibrated(model: LanguageModel, excerpts: list[np.ndarray], labels: np.nda
         return -np.log(candidate.probabilities(means, places)[np.arange(len(labels)), labels] + 1e-6).mean()
 
     scalings = product(np.geomspace(0.02, 4, 24).tolist(), (0.0, 0.25, 0.5, 0.75, 1.0))
-    model = min((replace(model, sharpness=sharpness, growth=growth) for sharpness, growth in scalings), key=log_loss)
-    chances = model.probabilities(means, places)
-    scores, right = chances.max(axis=1), chances.argmax(axis=1) == labels
-    for threshold in np.arange(50, 100) / 100:
-        accepted = scores >= threshold
-        if right[accepted].sum() >= accuracy * accepted.sum():
-            break
-    return replace(model, threshold=float(threshold))
+    return min((replace(model, sharpness=sharpness, growth=growth) for sharpness, growth in scalings), key=log_loss)
