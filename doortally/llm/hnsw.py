@@ -58,7 +58,8 @@ class Graph:
         return self.offsets[1] // self.degree - 1
 
     def _slots(self, nodes: np.ndarray, layer: int) -> np.ndarray:
-        return self.offsets[nodes, None] + np.arange((layer + 1) * self.degree if layer else 0, (layer + 2) * self.degree)
+        first = (layer + 1) * self.degree if layer else 0
+        return self.offsets[nodes, None] + np.arange(first, (layer + 2) * self.degree)
 
     def _squared_distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """From each point to its row of nodes. ``NOBODY`` is infinitely far, and beyond any node."""
@@ -86,7 +87,8 @@ class Graph:
             visited[active[:, None], reached] = True
 
             merged = np.hstack([squares[active], self._squared_distances(points[active], reached)])
-            best = merged.argsort(axis=1, kind="stable")[:, :breadth] + merged.shape[1] * np.arange(len(active))[:, None]
+            best = merged.argsort(axis=1, kind="stable")[:, :breadth]
+            best += merged.shape[1] * np.arange(len(active))[:, None]
             squares[active] = merged.take(best)
             found[active] = np.hstack([found[active], reached]).take(best)
             pending[active] = np.hstack([pending[active], reached != NOBODY]).take(best)

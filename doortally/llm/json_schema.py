@@ -37,7 +37,8 @@ def _members(value: Column, path: str = "$") -> Column:
 def _children(node: Column) -> Column:
     """The members or elements of a value that have a schema of their own."""
     properties = _members(node.schema, "$.properties")
-    additional, items = (F.try_variant_get(node.schema, key, "variant") for key in ("$.additionalProperties", "$.items"))
+    additional = F.try_variant_get(node.schema, "$.additionalProperties", "variant")
+    items = F.try_variant_get(node.schema, "$.items", "variant")
     members = F.transform(
         F.map_entries(_members(node.value)),
         lambda member: _node(

@@ -75,8 +75,14 @@ def _row_cells(matrix: np.ndarray) -> pa.Array:
 def _sketch(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batch_chunks(batches):
         shingles, offsets = shingle_hashes(chunk["text"], width)
-        content, sketch = _row_cells(content_digests(shingles, offsets)), _row_cells(sketches(shingles, offsets))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "content": content, "size": np.diff(offsets), "sketch": sketch})
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "content": _row_cells(content_digests(shingles, offsets)),
+                "size": np.diff(offsets),
+                "sketch": _row_cells(sketches(shingles, offsets)),
+            }
+        )
 
 
 def _shingle_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,10 +55,11 @@ def nearest_neighbours(
     asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(index.shards - 1))))
     nodes = index.nodes.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
 
+    degree, keys = index.degree, ("shard", "dimensions", "block")
+
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_shard(shard, block, index_degree, count, breadth), _MATCH)
+        return pa.Table.from_batches(_search_shard(shard, block, degree, count, breadth), _MATCH)
 
-    index_degree, keys = index.degree, ("shard", "dimensions", "block")
     sides = [side.repartition(2 * index.shards * blocks, *keys).groupBy(*keys) for side in (nodes, asking)]
     found = sides[0].cogroup(sides[1]).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -103,7 +104,9 @@ def _build_shard(shard: pa.Table, degree: int, breadth: int) -> pa.Table:
     )
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, degree: int, count: int, breadth: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    shard: pa.Table, queries: pa.Table, degree: int, count: int, breadth: int
+) -> Iterator[pa.RecordBatch]:
     """At most ``count`` rows per query. One more node and id are looked at, since one may be the query's own."""
     if not len(shard) or not len(queries):
         return

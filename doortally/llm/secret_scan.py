@@ -36,7 +36,7 @@ class Rule:
 BASE_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
-    Rule("hex", r"[0-9a-f][0-9a-f]{23,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
 )
 
 # Credentials with a published, recognisable format.

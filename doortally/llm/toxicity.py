@@ -225,7 +225,7 @@ def _kneser_ney(units: np.ndarray, counts: DataFrame, discount: float, max_bigra
 
 
 def _platt_scaling(ratios: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on a histogram, with Platt's softened targets, by Newton steps that are halved until they help."""
+    """Logistic regression on a histogram, with Platt's softened targets, by damped Newton steps."""
     positives, negatives = toxic.sum(), (total - toxic).sum()
     if not positives or not negatives:
         return 0.0, 20.0 if positives else -20.0
