@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.sources.sizes import fits_broadcast
 
-HOT_KEY_SHARE = 0.005
+SLOTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -22,20 +22,34 @@ def lookup(
 def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti shuffle join that spreads the facts of hot keys over all partitions.
+    """An inner, left, semi or anti shuffle join that spreads the facts of hot keys over enough partitions.
 
-    One pass finds at most ``1 / HOT_KEY_SHARE`` hashes, among them those of every key (null too)
-    with more than that share. Only their dimension rows are replicated. If the facts are costly to
-    compute, pass ``like``, cheaper rows with the same mix of keys, for that pass to read instead.
+    One pass measures the keys (see :func:`shards_needed`), and only the dimension rows of hot ones are
+    replicated. If the facts are costly to compute, pass ``like``, cheaper rows with the same mix of
+    keys, for that pass to read instead.
 
     The salt is a hash of the fact row, so a retried task sends each row where its first attempt did.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = (facts if like is None else like).selectExpr(f"{key_hash} AS key")
-    hot_hashes = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes)) or 'null'})")
-    shards = F.when(is_hot, partitions).otherwise(1)
+    shards = shards_needed(facts if like is None else like, keys)
+    if shards is None:
+        return facts.join(dimension.hint("merge"), list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), shards))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
     return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def shards_needed(rows: DataFrame, keys: Sequence[str], min_rows: int = 100) -> Column | None:
+    """Into how many shards a row's key must be cut so that none exceeds half a partition's fair share.
+
+    Keys are counted by hash slot, so the pass and its result depend on the number of shuffle partitions
+    alone. A slot within ``min_rows`` is never cut. Returns None if no key is hot.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = SLOTS_PER_PARTITION * partitions
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(slots))
+    counts = dict(rows.groupBy(slot).count().collect())
+    shard_rows = max(sum(counts.values()) // (2 * partitions), min_rows)
+    if max(counts.values(), default=0) <= shard_rows:
+        return None
+    shards = ",".join(str(-(-counts.get(number, 1) // shard_rows)) for number in range(slots))
+    return F.get(F.split(F.lit(shards), ",").cast("array<int>"), slot.cast("int"))
