@@ -14,18 +14,19 @@ from doortally.operators.days import SLOT
 from doortally.operators.doors import door_lookup, known_doors
 from doortally.operators.passages import partial_counts, placed_passages
 from doortally.schedule import STORE_HOURS, Schedule
-from doortally.sources.merging import MergeTable
+from doortally.sources.merging import MergeTable, door_bucket
 from doortally.sources.scratch import cached
-from doortally.sources.sinks import Output, distinct_dates
+from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
 
+DELIVERY_COUNTS = "door_name STRING, open_date DATE, hour INT, delivery_date DATE, passages_nb BIGINT"
 PASSAGE_COUNTS = (
     "door_name STRING, open_date DATE, hour INT, passages_nb BIGINT, late_nb BIGINT, "
     "first_delivery DATE, last_delivery DATE"
 )
 MERGED_READINGS = (
     "door_name STRING, open_date DATE, hour INT, visits_nb DOUBLE, origin STRING, updated_at TIMESTAMP_NTZ, "
-    "payload_id BIGINT, entry_no INT"
+    "payload_id BIGINT, entry_no INT, bucket INT"
 )
 
 
@@ -40,42 +41,42 @@ def incremental_passage_load(
 ) -> DataFrame:
     """Bring a table of hourly counts up to date with the daily deliveries that it does not hold yet.
 
-    A delivery is all passages received on one date; pass ``through`` to leave out one that is still
-    arriving. The backlog is loaded in ``batches`` runs of :func:`load_deliveries`. Writes
-    ``passage_counts`` and ``passage_quarantine``.
+    A delivery is all passages received on one date, up to ``through``. One that has grown since it was
+    loaded is loaded again. The backlog is taken in ``batches`` runs of :func:`load_deliveries`. Writes
+    ``passage_counts``, each delivery's share of them in ``delivery_counts``, and ``passage_quarantine``.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    waiting = tables.passages.where(~_on_dates("received_at", loaded_deliveries(output)))
-    backlog = distinct_dates(waiting.withColumn("delivery_date", F.to_date("received_at")), "delivery_date")
+    backlog = _changed(_rows_per_date(tables.passages, "received_at"), loaded_deliveries(output))
     for deliveries in _split([day for day in backlog if day <= through], batches):
         load_deliveries(tables, output, deliveries, schedule)
-    return _passage_counts(output).read()
+    return output.read("passage_counts", PASSAGE_COUNTS)
 
 
 def load_deliveries(
     tables: Tables, output: Output, deliveries: Sequence[date], schedule: Schedule = STORE_HOURS
 ) -> None:
-    """Load those of the deliveries that are not loaded yet, and record them in the same step.
+    """Load those of the deliveries that are new or have grown, and record their sizes in the same step.
 
     Only the dates that their passages fall on are rewritten, however long ago these are.
     """
-    loaded = loaded_deliveries(output)
-    if new := sorted(set(deliveries) - set(loaded)):
+    loaded, delivered = loaded_deliveries(output), tables.passages
+    sizes = _rows_per_date(delivered.where(_on_dates("received_at", deliveries)), "received_at")
+    if new := _changed(sizes, loaded):
         # Copies of a passage share its received_at, so they never span deliveries.
-        passages = tables.passages.where(_on_dates("received_at", new))
-        passages = passages.withColumn("delivery_date", F.to_date("received_at"))
-        output.replace_dates("passage_quarantine", _unplaceable(passages, tables.doors), "delivery_date")
+        passages = delivered.where(_on_dates("received_at", new)).withColumn("delivery_date", F.to_date("received_at"))
+        output.replace_partitions("passage_quarantine", _unplaceable(passages, tables.doors), "delivery_date")
         counts = known_doors(_count_delivered(passages, schedule), tables.doors)
-        _passage_counts(output).merge(counts, {"deliveries": [day.isoformat() for day in sorted(loaded + new)]})
+        _delivery_counts(output).merge(counts, {"deliveries": loaded | sizes})
 
 
-def loaded_deliveries(output: Output) -> list[date]:
-    """The dates of the deliveries that ``passage_counts`` holds, in order."""
-    return [date.fromisoformat(day) for day in _passage_counts(output).resume().get("deliveries", [])]
+def loaded_deliveries(output: Output) -> dict[str, int]:
+    """How many rows each delivery had when it was last loaded, by its ISO date."""
+    return _delivery_counts(output).resume().get("deliveries", {})
 
 
-def _passage_counts(output: Output) -> MergeTable:
-    return MergeTable(output, "passage_counts", PASSAGE_COUNTS, "open_date", _add_counts)
+def _delivery_counts(output: Output) -> MergeTable:
+    derived = {"passage_counts": _add_deliveries}
+    return MergeTable(output, "delivery_counts", DELIVERY_COUNTS, ["open_date"], _fullest_counts, derived)
 
 
 def _unplaceable(passages: DataFrame, doors: DataFrame) -> DataFrame:
@@ -90,23 +91,21 @@ def _unplaceable(passages: DataFrame, doors: DataFrame) -> DataFrame:
 
 def _count_delivered(passages: DataFrame, schedule: Schedule) -> DataFrame:
     trading = placed_passages(passages).where(schedule.is_trading())
-    return _add_counts(
-        partial_counts(trading, [*SLOT, "delivery_date"]).selectExpr(
-            *SLOT,
-            "passages_nb",
-            "if(delivery_date > open_date, passages_nb, 0) AS late_nb",
-            "delivery_date AS first_delivery",
-            "delivery_date AS last_delivery",
-        )
-    )
+    shares = partial_counts(trading, [*SLOT, "delivery_date"]).groupBy(*SLOT, "delivery_date")
+    return shares.agg(F.sum("passages_nb").alias("passages_nb"))
+
 
+def _fullest_counts(shares: DataFrame) -> DataFrame:
+    """A delivery is always counted whole and only grows, so its greatest count is its current one."""
+    return shares.groupBy(*SLOT, "delivery_date").agg(F.max("passages_nb").alias("passages_nb"))
 
-def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(SLOT).agg(
+
+def _add_deliveries(shares: DataFrame) -> DataFrame:
+    return shares.groupBy(SLOT).agg(
         F.sum("passages_nb").alias("passages_nb"),
-        F.sum("late_nb").alias("late_nb"),
-        F.min("first_delivery").alias("first_delivery"),
-        F.max("last_delivery").alias("last_delivery"),
+        F.expr("sum(if(delivery_date > open_date, passages_nb, 0)) AS late_nb"),
+        F.min("delivery_date").alias("first_delivery"),
+        F.max("delivery_date").alias("last_delivery"),
     )
 
 
@@ -116,6 +115,7 @@ def upsert_feed_readings(
     output_dir: str | None = None,
     *,
     batches: int = 2,
+    buckets: int = 0,
     schedule: Schedule = STORE_HOURS,
 ) -> DataFrame:
     """Merge newly fetched and corrected feed documents into the stored readings.
@@ -127,12 +127,12 @@ def upsert_feed_readings(
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     target = _merged_readings(output)
     if not target.resume():
-        target.create(_stored_values(tables.readings), {"payloads": {}})
-    merged = target.resume()["payloads"]
-    stored = dict(tables.payloads.groupBy(F.to_date("fetched_at")).count().collect())
-    for dates in _split([day for day in sorted(stored) if merged.get(day.isoformat()) != stored[day]], batches):
+        bucket = door_bucket(output, target.name, buckets, tables.readings)
+        target.create(_stored_values(tables.readings).withColumn("bucket", bucket), {"payloads": {}})
+    backlog = _changed(_rows_per_date(tables.payloads, "fetched_at"), target.resume()["payloads"])
+    for dates in _split(backlog, batches):
         merge_fetches(tables, output, dates, schedule)
-    return target.read().drop("payload_id", "entry_no")
+    return target.read().drop("payload_id", "entry_no", "bucket")
 
 
 def merge_fetches(tables: Tables, output: Output, dates: Sequence[date], schedule: Schedule = STORE_HOURS) -> None:
@@ -141,17 +141,18 @@ def merge_fetches(tables: Tables, output: Output, dates: Sequence[date], schedul
     A slot keeps its latest value together with what ranks it, so neither order nor replays matter.
     """
     target = _merged_readings(output)
-    merged = target.resume()["payloads"]
+    merged, bucket = target.resume()["payloads"], door_bucket(output, target.name, 0, tables.payloads)
     payloads = tables.payloads.where(_on_dates("fetched_at", dates)).withColumn("fetch_date", F.to_date("fetched_at"))
     with cached(feed.parse_payloads(payloads)) as parsed:
-        sizes = {day.isoformat(): size for day, size in parsed.groupBy("fetch_date").count().collect()}
-        output.replace_dates("upsert_quarantine", feed.quarantined(parsed, "fetch_date"), "fetch_date")
+        sizes = _rows_per_date(parsed, "fetched_at")
+        output.replace_partitions("upsert_quarantine", feed.quarantined(parsed, "fetch_date"), "fetch_date")
         entries = feed.feed_entries(door_lookup(feed.usable_documents(parsed), tables.doors, "semi"))
-        target.merge(_fetched_values(entries.where(schedule.is_trading())), {"payloads": merged | sizes})
+        values = _fetched_values(entries.where(schedule.is_trading()))
+        target.merge(values.withColumn("bucket", bucket), {"payloads": merged | sizes})
 
 
 def _merged_readings(output: Output) -> MergeTable:
-    return MergeTable(output, "merged_readings", MERGED_READINGS, "open_date", _latest_values)
+    return MergeTable(output, "merged_readings", MERGED_READINGS, ["open_date", "bucket"], _latest_values)
 
 
 def _stored_values(readings: DataFrame) -> DataFrame:
@@ -173,7 +174,15 @@ def _fetched_values(entries: DataFrame) -> DataFrame:
 def _latest_values(values: DataFrame) -> DataFrame:
     """At equal times the stored value stays, as 'stored' sorts after 'feed'."""
     latest = F.max(F.struct("updated_at", "origin", "payload_id", "entry_no", "visits_nb"))
-    return values.groupBy(SLOT).agg(latest.alias("latest")).select(*SLOT, "latest.*")
+    return values.groupBy(*SLOT, "bucket").agg(latest.alias("latest")).select(*SLOT, "latest.*", "bucket")
+
+
+def _rows_per_date(rows: DataFrame, time_column: str) -> dict[str, int]:
+    return {day.isoformat(): size for day, size in rows.groupBy(F.to_date(time_column)).count().collect()}
+
+
+def _changed(sizes: dict[str, int], recorded: dict[str, int]) -> list[date]:
+    return sorted(date.fromisoformat(day) for day, size in sizes.items() if recorded.get(day) != size)
 
 
 def _split(backlog: Sequence[date], batches: int) -> list[Sequence[date]]:

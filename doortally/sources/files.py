@@ -16,6 +16,11 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def version(self) -> str:
+        """A file's path, size and time of writing, which change when it is replaced."""
+        status = self._system.getFileStatus(self._path)
+        return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+
     def names(self) -> set[str]:
         """The names of a folder's entries; none if the folder is missing."""
         if not self.exists():

@@ -1,44 +1,51 @@
-"""Upserts into a plain, date-partitioned Parquet table that are safe to stop and to replay."""
+"""Upserts into a plain, partitioned Parquet table that are safe to stop and to replay."""
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from doortally.sources.scratch import cached
-from doortally.sources.sinks import Output, distinct_dates
+from doortally.sources.sinks import Output, partitions_of
+from doortally.sources.sizes import estimated_bytes, fits_broadcast
 
 Transform = Callable[[DataFrame], DataFrame]
 
+INPUT_BYTES_PER_BUCKET = 4 * 2**30
+
 
 @dataclass(frozen=True)
 class MergeTable:
     """A table with one current row per key, changed by one writer at a time.
 
-    ``combine`` reduces stored and incoming rows to one row per key. A merge reads and rewrites only
-    the dates that its rows touch. It first stages the merged rows with a note of the caller's
-    progress, then copies them into place. A run that stops before the note is written has changed
-    nothing; one that stops later is finished from the staged rows by the next run. So even counts
-    that are added up enter the table exactly once.
+    ``combine`` reduces stored and incoming rows to one row per key; only rows that agree in ``owner``
+    can share a key. A merge reads and rewrites only the partitions that its rows touch. It first
+    stages the merged rows with a note of the caller's progress, then copies them into place. A run
+    that stops before the note is written has changed nothing; one that stops later is finished from
+    the staged rows by the next run. So even counts that are added up enter the table exactly once.
 
-    ``derived`` names further tables that are computed date by date from this one and kept in step.
+    ``derived`` names further tables that are computed partition by partition from this one and kept in step.
     """
 
     output: Output
     name: str
     schema: str
-    partition_by: str
+    partition_by: Sequence[str]
     combine: Transform
     derived: Mapping[str, Transform] = field(default_factory=dict)
+    owner: str = "door_name"
 
     def read(self) -> DataFrame:
         return self.output.read(self.name, self.schema)
 
-    def read_dates(self, dates: list[date]) -> DataFrame:
-        return self.output.read_dates(self.name, self.schema, self.partition_by, dates)
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        return partitions_of(rows, self.partition_by)
+
+    def read_partitions(self, partitions: list[str]) -> DataFrame:
+        return self.output.read_partitions(self.name, self.schema, partitions)
 
     def resume(self) -> dict:
         """Finish an interrupted merge, if any, and return the progress that the last merge recorded."""
@@ -52,27 +59,27 @@ class MergeTable:
         self.output.table(self.name, rows, self.partition_by)
         self.output.location(self._applied_note).write_text(json.dumps({"progress": progress}))
 
-    def merge(self, changes: DataFrame, progress: dict, dates: list[date] | None = None) -> None:
+    def merge(self, changes: DataFrame, progress: dict, partitions: list[str] | None = None) -> None:
         """Merge rows and record the new ``progress``, as one step. Call :meth:`resume` first.
 
-        A caller that knows the rows' ``dates`` saves a pass over them.
+        A caller that knows the rows' ``partitions`` saves a pass over them.
         """
-        if dates is None:
+        if partitions is None:
             with cached(changes):
-                return self.merge(changes, progress, distinct_dates(changes, self.partition_by))
-        merged = self.combine(self.read_dates(dates).unionByName(changes))
+                return self.merge(changes, progress, self.touched_by(changes))
+        merged = self._combined(self.read_partitions(partitions), changes)
         merged.write.mode("overwrite").parquet(self.output.path(self._staged))
-        note = {"merge": uuid.uuid4().hex, "dates": [day.isoformat() for day in dates], "progress": progress}
+        note = {"merge": uuid.uuid4().hex, "partitions": partitions, "progress": progress}
         self.output.location(self._staged_note).write_text(json.dumps(note))
         self._apply(note)
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self.resume().get("batch_id", -1)
 
-    def merge_batch(self, changes: DataFrame, batch_id: int, dates: list[date] | None = None) -> None:
+    def merge_batch(self, changes: DataFrame, batch_id: int, partitions: list[str] | None = None) -> None:
         """Merge one batch of a stream, unless it was merged before a restart."""
         if not self.has_batch(batch_id):
-            self.merge(changes, {"batch_id": batch_id}, dates)
+            self.merge(changes, {"batch_id": batch_id}, partitions)
 
     @property
     def _staged(self) -> str:
@@ -93,10 +100,28 @@ class MergeTable:
         except json.JSONDecodeError:
             return {}
 
+    def _combined(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """A few changes to many stored rows are combined with their owners' rows only; the rest is copied."""
+        owners = changes.select(self.owner)
+        if fits_broadcast(stored) or not fits_broadcast(owners):
+            return self.combine(stored.unionByName(changes))
+        touched, others = (stored.join(F.broadcast(owners), self.owner, how) for how in ("semi", "anti"))
+        return self.combine(touched.unionByName(changes)).unionByName(others)
+
     def _apply(self, note: dict) -> None:
         staged = self.output.read(self._staged, self.schema)
-        dates = [date.fromisoformat(day) for day in note["dates"]]
-        self.output.replace_dates(self.name, staged, self.partition_by)
+        self.output.replace_partitions(self.name, staged, self.partition_by)
         for name, derive in self.derived.items():
-            self.output.restate_dates(name, derive(staged), self.partition_by, dates)
+            self.output.restate_partitions(name, derive(staged), self.partition_by, note["partitions"])
         self.output.location(self._applied_note).write_text(json.dumps(note))
+
+
+def door_bucket(output: Output, table: str, buckets: int, source: DataFrame) -> Column:
+    """A hash of ``door_name`` to partition a table by, so that a change to one door rewrites few others.
+
+    The first run fixes the number of ``buckets`` for good. With 0 it follows the size of the ``source``.
+    """
+    note = output.location(f"merges/{table}/buckets")
+    if not (note.read_text() or "").endswith("\n"):
+        note.write_text(f"{buckets or estimated_bytes(source) // INPUT_BYTES_PER_BUCKET + 1}\n")
+    return F.pmod(F.xxhash64("door_name"), F.lit(int(note.read_text()))).cast("int")

@@ -1,16 +1,29 @@
 """Writing results so that a rerun or a retry never repeats a row."""
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Sequence
 from datetime import date
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doortally.sources.files import Location
 from doortally.sources.scratch import cached, scratch_folder
 from doortally.sources.sizes import estimated_bytes
 
+Columns = str | Sequence[str]
+
 _ONE_FILE_BYTES = 16 * 2**20
+_CSV_FILE_ROWS = 2_000_000
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 class Output:
@@ -36,14 +49,14 @@ class Output:
             return self._no_rows(schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
-    def read_dates(self, name: str, schema: str, partition_by: str, dates: Collection[date]) -> DataFrame:
-        """Read some dates of a table, without listing the files of the others."""
-        folders = [self.path(f"{name}/{partition_by}={day}") for day in self._stored_dates(name, partition_by, dates)]
+    def read_partitions(self, name: str, schema: str, partitions: Collection[str]) -> DataFrame:
+        """Read some partitions of a table, without listing the files of the others."""
+        folders = [self.path(f"{name}/{partition}") for partition in self._stored(name, partitions)]
         if not folders:
             return self._no_rows(schema)
         return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
 
-    def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, partition_by: Columns | None = None) -> DataFrame:
         """Write a Parquet table in place of its earlier version, and return it as stored."""
         _writer(rows, partition_by, "static").parquet(self.path(name))
         return self.read(name, rows.schema)
@@ -56,30 +69,42 @@ class Output:
             return self._no_rows(rows.schema)
         return self.spark.read.schema(rows.schema).text(self.path(name))
 
+    def csv(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write CSV files with headers in place of earlier ones, and return their rows as read back.
+
+        Fields are quoted as in RFC 4180. Null is an empty field, and empty text a pair of quotes.
+        """
+        writer = _writer(rows, partition_by, "static").options(**_CSV, maxRecordsPerFile=_CSV_FILE_ROWS)
+        writer.csv(self.path(name), nullValue="", emptyValue='""')
+        # An unquoted empty field is read as the null value, so no text may equal that.
+        reader = self.spark.read.schema(rows.schema).options(**_CSV, multiLine=True, mode="FAILFAST")
+        return reader.csv(self.path(name), nullValue=uuid.uuid4().hex)
+
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a batch to a table exactly once: a retried batch lands on its own earlier attempt."""
         rows.write.mode("overwrite").parquet(self.path(f"{name}/batch_id={batch_id}"))
 
-    def replace_dates(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the date partitions in which ``rows`` has any row, and leave the others alone."""
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Columns) -> None:
+        """Replace the partitions in which ``rows`` has any row, and leave the others alone."""
         _writer(rows, partition_by, "dynamic").parquet(self.path(name))
 
-    def restate_dates(self, name: str, rows: DataFrame, partition_by: str, dates: Collection[date]) -> None:
-        """Replace the partitions of all the given dates, emptying those that no longer have a row."""
-        stored = self._stored_dates(name, partition_by, dates)
+    def restate_partitions(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], partitions: Collection[str]
+    ) -> None:
+        """Replace all the given partitions, emptying those that no longer have a row."""
+        stored = self._stored(name, partitions)
         if not stored:
-            self.replace_dates(name, rows, partition_by)
+            self.replace_partitions(name, rows, partition_by)
             return
         with cached(rows):
-            self.replace_dates(name, rows, partition_by)
-            emptied = set(stored) - set(distinct_dates(rows, partition_by))
-        for day in emptied:
-            nothing = rows.drop(partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(self.path(f"{name}/{partition_by}={day}"))
+            self.replace_partitions(name, rows, partition_by)
+            emptied = set(stored) - set(partitions_of(rows, partition_by))
+        for partition in emptied:
+            rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(self.path(f"{name}/{partition}"))
 
-    def _stored_dates(self, name: str, partition_by: str, dates: Collection[date]) -> list[date]:
-        folders = self.location(name).names()
-        return [day for day in dates if f"{partition_by}={day}" in folders]
+    def _stored(self, name: str, partitions: Collection[str]) -> list[str]:
+        listings = {parent: self.location(f"{name}/{parent}").names() for parent in set(map(dirname, partitions))}
+        return [partition for partition in partitions if basename(partition) in listings[dirname(partition)]]
 
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
@@ -90,13 +115,20 @@ def distinct_dates(rows: DataFrame, date_column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(date_column).distinct().collect())
 
 
-def _writer(rows: DataFrame, partition_by: str | None, overwrite_mode: str) -> DataFrameWriter:
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    """The folders that rows fall into by date and number columns, such as ``open_date=2024-01-05/hour=9``."""
+    values = rows.select(*partition_by).distinct().collect()
+    return sorted("/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in values)
+
+
+def _writer(rows: DataFrame, partition_by: Columns | None, overwrite_mode: str) -> DataFrameWriter:
     if partition_by is None:
         return rows.write.mode("overwrite")
+    columns = [partition_by] if isinstance(partition_by, str) else partition_by
     if estimated_bytes(rows) <= _ONE_FILE_BYTES:
         # Opening the files is most of the work, and adaptive execution would leave it all to one task.
-        clustered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
+        clustered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     else:
         # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
-        clustered = rows.hint("rebalance", partition_by)
-    return clustered.write.partitionBy(partition_by).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        clustered = rows.hint("rebalance", *columns)
+    return clustered.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

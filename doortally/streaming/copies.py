@@ -3,58 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import to_micros
 from doortally.operators.passages import with_id_bits
 from doortally.sources.merging import MergeTable
 from doortally.sources.scratch import cached
-from doortally.sources.sinks import distinct_dates
 from doortally.streaming.runner import BatchHandler, StreamJob
 
 SEEN_IDS = "delivery_date DATE, word BIGINT, bits BIGINT"
 _WORD = ["delivery_date", "word"]
 
 
-def run_without_copies(
-    job: StreamJob, passages: DataFrame, handle_batch: BatchHandler, horizon: str | None = None
-) -> None:
+def run_without_copies(job: StreamJob, passages: DataFrame, handle_batch: BatchHandler) -> None:
     """Run a stream of passages, handing on only those that no batch has held before.
 
-    By default no passage is ever too late: the ids seen are kept on disk, one bit each, by delivery
-    date. Copies share that date, so a batch reads only the dates that it brings. A ``horizon`` such
-    as "2 days" keeps them in Spark's state store under a watermark instead. That suits short
-    batches, but drops passages received longer ago.
+    No passage is ever too late: the ids seen are kept on disk, one bit each, by delivery date.
+    Copies share that date, so a batch reads only the dates that it brings.
     """
-    if horizon is None:
-        job.run(passages, _against_seen_ids(job, handle_batch))
-        return
-
-    def handle_once(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The state store only advances when the whole batch is computed, even on a replay.
-            batch.count()
-            handle_batch(batch, batch_id)
-
-    stamped = passages.withColumn("arrival", F.timestamp_micros(to_micros("received_at")))
-    first_copies = stamped.withWatermark("arrival", horizon).dropDuplicates(["passage_id", "arrival"])
-    job.run(first_copies.drop("arrival"), handle_once)
-
-
-def _against_seen_ids(job: StreamJob, handle_batch: BatchHandler) -> BatchHandler:
-    seen = MergeTable(job.output, f"streams/{job.name}/seen_ids", SEEN_IDS, "delivery_date", _unite_bits)
+    name = f"streams/{job.name}/seen_ids"
+    seen = MergeTable(job.output, name, SEEN_IDS, ["delivery_date"], _unite_bits, owner="word")
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         if seen.has_batch(batch_id):
             return
         marked = with_id_bits(batch).withColumn("delivery_date", F.to_date("received_at"))
         with cached(_unite_bits(marked)) as words:
-            dates = distinct_dates(words, "delivery_date")
-            earlier = seen.read_dates(dates).withColumnRenamed("bits", "seen")
+            dates = seen.touched_by(words)
+            earlier = seen.read_partitions(dates).withColumnRenamed("bits", "seen")
             new = marked.distinct().join(earlier, _WORD, "left").where("bits & coalesce(seen, 0) = 0")
             # The ids are recorded last, so a replay finds the same passages new.
             handle_batch(new.select(batch.columns), batch_id)
             seen.merge_batch(words, batch_id, dates)
 
-    return handle_new
+    job.run(passages, handle_new)
 
 
 def _unite_bits(words: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doortally.operators.days import DOOR_DAY
 from doortally.operators.feed import parse_payloads, quarantined, usable_documents
-from doortally.sources.merging import MergeTable
+from doortally.sources.merging import MergeTable, door_bucket
 from doortally.sources.scratch import cached
 from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
@@ -13,31 +13,32 @@ from doortally.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LATEST_DAYS = (
     "door_name STRING, open_date DATE, payload_id BIGINT, fetched_at TIMESTAMP_NTZ, versions BIGINT, "
-    "datas ARRAY<STRUCT<hour: INT, visits_nb: DOUBLE>>"
+    "datas ARRAY<STRUCT<hour: INT, visits_nb: DOUBLE>>, bucket INT"
 )
 
 
 def stream_feed_latest_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int = 0, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Ingest feed documents as they land, keeping the newest series of every door-day.
 
     Writes ``latest_days``; unusable payloads go to ``stream_quarantine`` and replace nothing.
     """
     job = StreamJob("latest_days", Tables(spark, data_dir), Output(spark, output_dir), pace)
-    days = MergeTable(job.output, "latest_days", LATEST_DAYS, "open_date", keep_newest)
+    days = MergeTable(job.output, "latest_days", LATEST_DAYS, ["open_date", "bucket"], keep_newest)
+    bucket = door_bucket(job.output, days.name, buckets, job.tables.payloads)
 
     def handle_batch(payloads: DataFrame, batch_id: int) -> None:
         with cached(parse_payloads(payloads)) as parsed:
             job.output.append("stream_quarantine", quarantined(parsed), batch_id)
-            days.merge_batch(usable_documents(parsed).withColumn("versions", F.lit(1)), batch_id)
+            days.merge_batch(usable_documents(parsed).withColumns({"versions": F.lit(1), "bucket": bucket}), batch_id)
 
     job.run(job.source("payloads"), handle_batch)
-    return days.read()
+    return days.read().drop("bucket")
 
 
 def keep_newest(documents: DataFrame) -> DataFrame:
     """Keep the last fetched document of each door-day, and add up how many ``versions`` it has had."""
     newest = F.max(F.struct("fetched_at", "payload_id", "datas")).alias("newest")
-    days = documents.groupBy(DOOR_DAY).agg(newest, F.sum("versions").alias("versions"))
-    return days.select(*DOOR_DAY, "newest.*", "versions")
+    days = documents.groupBy(*DOOR_DAY, "bucket").agg(newest, F.sum("versions").alias("versions"))
+    return days.select(*DOOR_DAY, "newest.*", "versions", "bucket")

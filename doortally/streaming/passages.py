@@ -21,7 +21,8 @@ from doortally.operators.doors import known_doors, with_store
 from doortally.operators.passages import placed_passages
 from doortally.operators.series import daypart_weight
 from doortally.schedule import STORE_HOURS, Schedule
-from doortally.sources.merging import MergeTable
+from doortally.sources.merging import MergeTable, door_bucket
+from doortally.sources.scratch import cached
 from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
 from doortally.streaming.copies import run_without_copies
@@ -35,10 +36,13 @@ HOURLY_READINGS = (
     "door_name STRING, open_date DATE, hour INT, passages_nb BIGINT, visits_nb BIGINT, "
     "last_received_at TIMESTAMP_NTZ"
 )
-DOOR_ACTIVITY = "door_name STRING, open_date DATE, hour INT, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ"
+DOOR_ACTIVITY = "door_name STRING, open_date DATE, hour INT, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, bucket INT"
 DOOR_SILENCES = "door_name STRING, silent_from TIMESTAMP_NTZ, silent_to TIMESTAMP_NTZ, silent_seconds BIGINT"
-DOOR_QUARTERS = "store_id BIGINT, door_name STRING, quarter BIGINT, passages_nb BIGINT, window_date DATE"
+DOOR_QUARTERS = (
+    "store_id BIGINT, door_name STRING, quarter BIGINT, passages_nb BIGINT, window_date DATE, window_hour INT"
+)
 STORE_FLOW = "store_id BIGINT, window_start TIMESTAMP_NTZ, passages_nb BIGINT, doors_active BIGINT"
+WINDOW_HOUR = ["window_date", "window_hour"]
 
 
 def stream_hourly_readings(
@@ -46,25 +50,24 @@ def stream_hourly_readings(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    horizon: str | None = None,
     pace: Pace = CATCH_UP,
     schedule: Schedule = STORE_HOURS,
 ) -> DataFrame:
     """Keep each door's weighted hourly count current as passages stream in. Writes ``hourly_readings``.
 
     The weight is applied to the whole count each time, so truncation never adds up over batches.
-    No passage is too late to count, unless a ``horizon`` is set (see :func:`run_without_copies`).
+    No passage is too late to count, and a batch rewrites only the hours that it has passages for.
     """
     job = StreamJob("hourly_readings", Tables(spark, data_dir), Output(spark, output_dir), pace)
     add_up = partial(_add_hourly, schedule=schedule)
-    readings = MergeTable(job.output, "hourly_readings", HOURLY_READINGS, "open_date", add_up)
+    readings = MergeTable(job.output, "hourly_readings", HOURLY_READINGS, ["open_date", "hour"], add_up)
 
     def handle_batch(passages: DataFrame, batch_id: int) -> None:
         single = passages.withColumns({"passages_nb": F.lit(1), "last_received_at": F.col("received_at")})
         readings.merge_batch(known_doors(add_up(single), job.tables.doors), batch_id)
 
     trading = placed_passages(job.source("passages")).where(schedule.is_trading())
-    run_without_copies(job, trading.drop("ts"), handle_batch, horizon)
+    run_without_copies(job, trading.drop("ts"), handle_batch)
     return readings.read()
 
 
@@ -80,6 +83,7 @@ def stream_door_silences(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    buckets: int = 0,
     pace: Pace = CATCH_UP,
     schedule: Schedule = STORE_HOURS,
 ) -> DataFrame:
@@ -91,10 +95,11 @@ def stream_door_silences(
     """
     job = StreamJob("door_silences", Tables(spark, data_dir), Output(spark, output_dir), pace)
     derived = {"door_silences": partial(find_silences, schedule=schedule)}
-    activity = MergeTable(job.output, "door_activity", DOOR_ACTIVITY, "open_date", _first_and_last, derived)
+    activity = MergeTable(job.output, "door_activity", DOOR_ACTIVITY, ["open_date", "bucket"], _first_and_last, derived)
+    bucket = door_bucket(job.output, activity.name, buckets, job.tables.passages)
 
     def handle_batch(passages: DataFrame, batch_id: int) -> None:
-        single = passages.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
+        single = passages.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts"), "bucket": bucket})
         activity.merge_batch(known_doors(_first_and_last(single), job.tables.doors), batch_id)
 
     job.run(placed_passages(job.source("passages")).where(schedule.is_trading()).select(*SLOT, "ts"), handle_batch)
@@ -102,7 +107,7 @@ def stream_door_silences(
 
 
 def _first_and_last(activity: DataFrame) -> DataFrame:
-    return activity.groupBy(SLOT).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    return activity.groupBy(*SLOT, "bucket").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
 
 
 def find_silences(activity: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
@@ -114,18 +119,14 @@ def find_silences(activity: DataFrame, schedule: Schedule = STORE_HOURS) -> Data
             "closing": F.when(F.lead("hour").over(in_order).isNull(), at_hour("open_date", schedule.closes)),
         }
     )
-    gaps = hours.selectExpr(*DOOR_DAY, "stack(2, quiet_since, first_ts, last_ts, closing) AS (silent_from, silent_to)")
+    ends = "stack(2, quiet_since, first_ts, last_ts, closing) AS (silent_from, silent_to)"
+    gaps = hours.selectExpr(*DOOR_DAY, "bucket", ends)
     length = micros_between("silent_from", "silent_to")
     return gaps.where(length >= SHORTEST_SILENCE).withColumn("silent_seconds", whole_seconds(length))
 
 
 def stream_store_flow(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    horizon: str | None = None,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Show each store's traffic over sliding one-hour windows, a quarter of an hour apart.
 
@@ -135,38 +136,40 @@ def stream_store_flow(
     """
     job = StreamJob("store_flow", Tables(spark, data_dir), Output(spark, output_dir), pace)
     derived = {"store_flow": sum_windows}
-    quarters = MergeTable(job.output, "door_quarters", DOOR_QUARTERS, "window_date", _add_quarters, derived)
+    quarters = MergeTable(job.output, "door_quarters", DOOR_QUARTERS, WINDOW_HOUR, _add_quarters, derived)
     timely = F.coalesce(F.abs(micros_between("ts", "received_at")) <= TIMELY_WITHIN, F.lit(False))
 
     def handle_batch(passages: DataFrame, batch_id: int) -> None:
-        job.output.append("untimely_passages", passages.where(~timely), batch_id)
-        quarters.merge_batch(with_store(count_quarters(passages.where(timely)), job.tables.doors), batch_id)
+        with cached(passages):
+            job.output.append("untimely_passages", passages.where(~timely), batch_id)
+            quarters.merge_batch(with_store(count_quarters(passages.where(timely)), job.tables.doors), batch_id)
 
-    run_without_copies(job, job.source("passages"), handle_batch, horizon)
+    run_without_copies(job, job.source("passages"), handle_batch)
     return job.output.read("store_flow", STORE_FLOW)
 
 
 def count_quarters(passages: DataFrame) -> DataFrame:
-    """Count per door and quarter. A quarter just after midnight is filed under both dates it serves."""
+    """Count per door and quarter. A quarter is filed under each hour in which one of its windows starts."""
     quarter = floor_to(to_micros("ts"), FLOW_STEP).alias("quarter")
     counts = passages.groupBy("door_name", quarter).agg(F.count("*").alias("passages_nb"))
     first_window = F.col("quarter") - (FLOW_WINDOW - FLOW_STEP)
-    dates = F.array_distinct(F.array(date_of(first_window), date_of("quarter")))
-    return counts.withColumn("window_date", F.explode(dates))
+    hours = F.array_distinct(F.array(floor_to(first_window, HOUR), floor_to("quarter", HOUR)))
+    filed = counts.withColumn("hour", F.explode(hours))
+    return filed.withColumns({"window_date": date_of("hour"), "window_hour": F.hour(from_micros("hour"))}).drop("hour")
 
 
 def _add_quarters(quarters: DataFrame) -> DataFrame:
-    same_quarter = quarters.groupBy("store_id", "door_name", "quarter", "window_date")
+    same_quarter = quarters.groupBy("store_id", "door_name", "quarter", *WINDOW_HOUR)
     return same_quarter.agg(F.sum("passages_nb").alias("passages_nb"))
 
 
 def sum_windows(quarters: DataFrame) -> DataFrame:
-    """Add each quarter to the windows that hold it and start on its ``window_date``."""
+    """Add each quarter to the windows that hold it and start in the hour that it is filed under."""
     starts = F.sequence(F.col("quarter") - (FLOW_WINDOW - FLOW_STEP), "quarter", F.lit(FLOW_STEP).cast("long"))
     return (
         quarters.withColumn("start", F.explode(starts))
-        .where(date_of("start") == F.col("window_date"))
-        .groupBy("store_id", "start", "window_date")
+        .where(F.hour(from_micros("start")) == F.col("window_hour"))
+        .groupBy("store_id", "start", *WINDOW_HOUR)
         .agg(F.sum("passages_nb").alias("passages_nb"), F.count_distinct("door_name").alias("doors_active"))
         .withColumn("start", from_micros("start"))
         .withColumnRenamed("start", "window_start")

@@ -9,13 +9,14 @@ from doortally.operators.joins import lookup
 from doortally.operators.readings import current_days
 from doortally.operators.requests import MESSAGES, answer_requests, classify_requests, narrow_to_requests, reject_log
 from doortally.schedule import STORE_HOURS, Schedule
-from doortally.sources.merging import MergeTable
-from doortally.sources.scratch import cached, materialize
-from doortally.sources.sinks import Output, distinct_dates
+from doortally.sources.merging import MergeTable, door_bucket
+from doortally.sources.scratch import cached
+from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
 from doortally.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LONGEST_WAIT = 7 * DAY
+CYCLE_DAYS = 64
 ALARM_MIN_REQUESTS = 10
 ALARM_ONE_IN = 5
 
@@ -23,7 +24,11 @@ ANSWERS = (
     "request_id BIGINT, door_name STRING, date_text STRING, status STRING, response_code INT, "
     "datas ARRAY<STRUCT<hour: INT, visits_nb: DOUBLE>>"
 )
-DAY_EVENTS = "door_name STRING, open_date DATE, request_id BIGINT, caller_id BIGINT, happened_at TIMESTAMP_NTZ"
+DAY_EVENTS = (
+    "door_name STRING, open_date DATE, request_id BIGINT, caller_id BIGINT, happened_at TIMESTAMP_NTZ, "
+    "cycle_day INT, bucket INT"
+)
+EVENT_FOLDERS = ["cycle_day", "bucket"]
 NOTICES = (
     "request_id BIGINT, caller_id BIGINT, door_name STRING, open_date DATE, available_at TIMESTAMP_NTZ, "
     "wait_seconds BIGINT"
@@ -47,7 +52,8 @@ def stream_get_visits(
     Appends each answer exactly once to ``answers``, and unknown doors and bad dates to ``stream_rejects``.
     """
     job = StreamJob("answers", Tables(spark, data_dir), Output(spark, output_dir), pace)
-    day_records = materialize(list_days(current_days(job.tables.readings, schedule), schedule))
+    days = list_days(current_days(job.tables.readings, schedule), schedule)
+    day_records = Output(spark).table("day_records", days, partition_by="open_date")
 
     def handle_batch(requests: DataFrame, batch_id: int) -> None:
         with cached(classify_requests(requests, job.tables.doors, schedule)) as classified:
@@ -64,6 +70,7 @@ def stream_pending_requests(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    buckets: int = 0,
     pace: Pace = CATCH_UP,
     schedule: Schedule = STORE_HOURS,
 ) -> DataFrame:
@@ -71,18 +78,22 @@ def stream_pending_requests(
 
     Requests and readings are two streams, and either may run ahead. ``day_events`` holds each
     door-day's earliest load and the requests that may have come before it. ``notices`` is restated
-    for the dates that change, so a load that turns out to have been earlier corrects or withdraws
-    a notice.
+    where those change, so a load that turns out to have been earlier corrects or withdraws a notice.
+    Callers can type any date, so both tables are partitioned by its place in a cycle of ``CYCLE_DAYS``.
     """
     job = StreamJob("notices", Tables(spark, data_dir), Output(spark, output_dir), pace)
-    events = MergeTable(job.output, "day_events", DAY_EVENTS, "open_date", _earliest, {"notices": find_notices})
+    events = MergeTable(job.output, "day_events", DAY_EVENTS, EVENT_FOLDERS, _earliest, {"notices": find_notices})
+    folders = {
+        "cycle_day": F.pmod(F.unix_date("open_date"), F.lit(CYCLE_DAYS)),
+        "bucket": door_bucket(job.output, events.name, buckets, job.tables.readings),
+    }
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         asked = batch.where(F.isnotnull("request_id"))
         valid = classify_requests(asked, job.tables.doors, schedule).where(F.col("status") == "ok")
         loads = batch.where(F.isnull("request_id") & schedule.is_open())
-        with cached(_earliest(valid.select(batch.columns).unionByName(loads))) as arrived:
-            known = _first_loads(events.read_dates(distinct_dates(arrived, "open_date")))
+        with cached(_earliest(valid.select(batch.columns).unionByName(loads).withColumns(folders))) as arrived:
+            known = _first_loads(events.read_partitions(events.touched_by(arrived)))
             # Whatever follows a known load can never matter, which keeps settled dates from being rewritten.
             news = lookup(arrived, known, DOOR_DAY, "left").where("available_at IS NULL OR happened_at < available_at")
             events.merge_batch(news.drop("available_at"), batch_id)
@@ -95,7 +106,8 @@ def stream_pending_requests(
 
 def _earliest(events: DataFrame) -> DataFrame:
     """Loads have no request id, so those of a door-day fall together; each request stays apart."""
-    return events.groupBy(*DOOR_DAY, "request_id", "caller_id").agg(F.min("happened_at").alias("happened_at"))
+    same_event = events.groupBy(*DOOR_DAY, "request_id", "caller_id", *EVENT_FOLDERS)
+    return same_event.agg(F.min("happened_at").alias("happened_at"))
 
 
 def _first_loads(events: DataFrame) -> DataFrame:
@@ -108,7 +120,9 @@ def find_notices(events: DataFrame) -> DataFrame:
     return (
         lookup(events.where(F.isnotnull("request_id")), _first_loads(events), DOOR_DAY)
         .where(wait.between(1, LONGEST_WAIT))
-        .select("request_id", "caller_id", *DOOR_DAY, "available_at", whole_seconds(wait).alias("wait_seconds"))
+        .select("request_id", "caller_id", *DOOR_DAY, "available_at", "happened_at", *EVENT_FOLDERS)
+        .withColumn("wait_seconds", whole_seconds(wait))
+        .drop("happened_at")
     )
 
 
@@ -125,7 +139,7 @@ def stream_request_health(
     A request that arrives out of order still counts in its own hour. Writes ``request_health``.
     """
     job = StreamJob("request_health", Tables(spark, data_dir), Output(spark, output_dir), pace)
-    health = MergeTable(job.output, "request_health", REQUEST_HEALTH, "request_date", _add_statuses)
+    health = MergeTable(job.output, "request_health", REQUEST_HEALTH, ["request_date"], _add_hours, owner="hour_start")
     hour_start = at_hour(F.to_date("requested_at"), F.hour("requested_at")).alias("hour_start")
     counts = [F.count_if(F.col("status") == status).alias(f"{status}_nb") for status in MESSAGES]
 
@@ -137,7 +151,7 @@ def stream_request_health(
     return health.read().drop("request_date")
 
 
-def _add_statuses(hours: DataFrame) -> DataFrame:
+def _add_hours(hours: DataFrame) -> DataFrame:
     sums = [F.sum(f"{status}_nb").alias(f"{status}_nb") for status in MESSAGES]
     return _with_alarm(hours.groupBy("hour_start").agg(*sums))
 

@@ -61,17 +61,23 @@ class StreamJob:
         return reader.schema(SCHEMAS[table]).parquet(folder)
 
     def _folder_of_files(self, table: str) -> str:
-        """A folder is streamed in place. A single file is replayed from a copy cut up by arrival time."""
-        if not Location(self.tables.spark, self.tables.path(table)).is_file():
+        """A folder is streamed in place. A single file is replayed from a copy cut up by arrival time.
+
+        A run that finds the file changed first adds to the copy the rows that it lacks.
+        """
+        source = Location(self.tables.spark, self.tables.path(table))
+        if not source.is_file():
             return self.tables.path(table)
-        replay = f"streams/{self.name}/replay/{table}"
+        replay, version = f"streams/{self.name}/replay/{table}", source.version()
         copied_from = self.output.location(f"{replay}/_copied_from")
-        if not copied_from.exists():
+        if copied_from.read_text() != version:
             rows, cores = self.tables.read(table), self.tables.spark.sparkContext.defaultParallelism
             files_per_batch = min(cores, math.ceil(estimated_bytes(rows) / self.pace.batches / REPLAY_FILE_BYTES))
+            if self.output.location(replay).exists():
+                rows = rows.exceptAll(self.output.read(replay, rows.schema))
             parts = rows.repartitionByRange(self.pace.batches * files_per_batch, ARRIVAL_COLUMNS[table])
-            parts.write.mode("overwrite").parquet(self.output.path(replay))
-            copied_from.write_text(self.tables.path(table))
+            parts.write.mode("append").parquet(self.output.path(replay))
+            copied_from.write_text(version)
         return self.output.path(replay)
 
     def run(self, stream: DataFrame, handle_batch: BatchHandler) -> None:

@@ -14,10 +14,11 @@ from doortally.jobs import JOBS
 from doortally.plans.loads import incremental_passage_load, load_deliveries, merge_fetches, upsert_feed_readings
 from doortally.sources.files import Location
 from doortally.sources.merging import MergeTable
+from doortally.sources.schemas import SCHEMAS
 from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
-from doortally.streaming.passages import stream_door_silences, stream_hourly_readings
-from doortally.streaming.requests import stream_pending_requests
+from doortally.streaming.passages import stream_door_silences, stream_hourly_readings, stream_store_flow
+from doortally.streaming.requests import CYCLE_DAYS, stream_pending_requests
 from doortally.streaming.runner import Pace, StreamJob
 from tests.support import (
     MONDAY,
@@ -26,7 +27,9 @@ from tests.support import (
     at,
     door,
     query,
+    readings_of,
     rows_of,
+    success_text,
     write_file,
     write_tables,
 )
@@ -118,12 +121,12 @@ def test_a_merge_counts_once_wherever_it_stops(spark, tmp_path, monkeypatch, ste
         write_text(location, text)
 
     notes, write_text = count(1), Location.write_text
-    table = MergeTable(Output(spark, tmp_path), "counts", "day DATE, n BIGINT", "day", add_up)
+    table = MergeTable(Output(spark, tmp_path), "counts", "day DATE, n BIGINT", ["day"], add_up, owner="day")
     one = spark.createDataFrame([(MONDAY, 1)], table.schema)
     table.merge_batch(one, 0)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         if step == "table written":
-            patch.setattr(Output, "replace_dates", stop_after(Output.replace_dates, 1))
+            patch.setattr(Output, "replace_partitions", stop_after(Output.replace_partitions, 1))
         else:
             patch.setattr(Location, "write_text", stop_after(write_text, 1) if step == "staged" else cut_short)
         table.merge_batch(one, 1)
@@ -142,6 +145,37 @@ def test_a_late_delivery_rewrites_only_the_dates_it_touches(spark, tmp_path):
     assert untouched and untouched <= data_files(output)
 
 
+def test_a_delivery_that_grows_after_it_was_loaded_is_counted_whole(spark, tmp_path):
+    later = MONDAY + timedelta(1)
+    passages = [(1, "north", at(MONDAY, 9), at(MONDAY, 10)), (2, "north", at(MONDAY, 9), at(later, 10))]
+    arriving = [passages[1], (3, "north", at(MONDAY, 9), at(later, 11)), (4, None, None, at(later, 11))]
+    for rows in (passages, passages + arriving):
+        folder = write_tables(tmp_path, doors=[door("north")], passages=rows)
+        result = incremental_passage_load(spark, folder, tmp_path / "out", batches=1)
+    assert rows_of(result) == [("north", MONDAY, 9, 3, 2, MONDAY, later)]
+    assert_complete(spark, result, "incremental_passage_load", folder, tmp_path / "out")
+
+
+def test_rows_added_to_a_table_that_is_one_file_are_streamed_once(spark, tmp_path):
+    for size in (1, 3, 3):
+        requests = [(number, "north", str(MONDAY), None, at(MONDAY, 9)) for number in range(size)]
+        folder = write_tables(tmp_path, doors=[door("north")], requests=requests)
+        assert JOBS["stream_request_health"](spark, folder, tmp_path / "out").first().requests_nb == size
+
+
+def test_a_corrected_document_rewrites_only_the_bucket_of_its_door(spark, tmp_path):
+    session, names, output = spark.newSession(), [f"d{number}" for number in range(12)], tmp_path / "out"
+    # The change fits a broadcast and the stored rows do not.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
+    tables = {"doors": list(map(door, names)), "readings": readings_of((name, MONDAY, [5, 6]) for name in names)}
+    upsert_feed_readings(session, write_tables(tmp_path, **tables), output, buckets=3)
+    before = data_files(output / "merged_readings")
+    payload = (1, at(MONDAY, days=9), success_text("d0", str(MONDAY), [{"hour": 8, "visits_nb": 7}]))
+    folder = write_tables(tmp_path, payloads=[payload], **tables)
+    assert_matches_sql(upsert_feed_readings(session, folder, output), "upsert_feed_readings", folder)
+    assert (len(before), len(before - data_files(output))) == (3, 1)
+
+
 def test_payloads_stored_later_for_a_merged_date_are_picked_up(spark, awkward, tmp_path):
     tables = {name: query(awkward, f"FROM {name}") for name in ("readings", "doors")}
     half = write_tables(tmp_path, payloads=query(awkward, "FROM payloads WHERE payload_id < 250"), **tables)
@@ -177,15 +211,35 @@ def test_an_earlier_load_corrects_and_then_withdraws_a_notice(spark, tmp_path, l
     assert [waits_after(hour) for hour in (12, 11, 10)] == [[7200], [3600], []]
 
 
-@pytest.mark.parametrize(("horizon", "counted"), [(None, 3), ("2 days", 2)])
-def test_only_a_horizon_makes_passages_too_late(spark, tmp_path, land, horizon, counted):
+def test_no_passage_is_too_late(spark, tmp_path, land):
     def passage(number, days_later):
         return number, "north", at(MONDAY, 9), at(MONDAY, 9, days=days_later)
 
     land("passages", [passage(1, 30)])
-    stream_hourly_readings(spark, tmp_path, tmp_path / "out", horizon=horizon)
+    stream_hourly_readings(spark, tmp_path, tmp_path / "out")
     land("passages", [passage(1, 30), passage(2, 29), passage(3, 0)])
-    assert stream_hourly_readings(spark, tmp_path, tmp_path / "out", horizon=horizon).first().passages_nb == counted
+    assert stream_hourly_readings(spark, tmp_path, tmp_path / "out").first().passages_nb == 3
+
+
+@pytest.mark.parametrize("job", [stream_hourly_readings, stream_store_flow])
+def test_a_late_passage_leaves_the_other_hours_of_its_date_untouched(spark, tmp_path, land, job):
+    def files_after(*moments):
+        land("passages", [(ts.hour * 60 + ts.minute, "north", ts, ts) for ts in moments])
+        assert_matches_sql(job(spark, tmp_path, tmp_path / "out"), job.__name__, tmp_path)
+        return data_files(tmp_path / "out" / job.__name__.removeprefix("stream_"))
+
+    for name in SCHEMAS.keys() - {"doors", "passages"}:
+        land(name, [])
+    before = files_after(*(at(MONDAY, hour, minutes=50) for hour in (9, 12, 15)))
+    rewritten = before - files_after(at(MONDAY, 12, minutes=55))
+    assert len(before) == 3 and [path.parent.name[-7:] for path in rewritten] == ["hour=12"]
+
+
+def test_callers_cannot_inflate_the_number_of_folders(spark, tmp_path, land):
+    land("requests", [(number, "north", str(MONDAY + timedelta(number)), 1, at(MONDAY)) for number in range(1500)])
+    land("readings", [(1, "north", MONDAY + timedelta(1400), 8, 1.0, at(MONDAY, 1))])
+    assert [row[0] for row in rows_of(stream_pending_requests(spark, tmp_path, tmp_path / "out"))] == [1400]
+    assert len({path.parent for path in data_files(tmp_path / "out" / "day_events")}) <= CYCLE_DAYS
 
 
 def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, tmp_path, land):
