@@ -43,6 +43,12 @@ def in_span(first: datetime.date | None, last: datetime.date | None, date: Colum
     return column(date).between(date_value(first), date_value(last))
 
 
+def on_dates(days: Iterable[datetime.date], date: str = "open_date") -> Column:
+    """True on the given dates, as a filter that reaches the scan."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{date} IN ({listed})" if listed else "false")
+
+
 def ordinal(date: ColumnLike) -> Column:
     """The day number, counting 0001-01-01 as 1."""
     return F.unix_date(date) + _ORDINAL_OF_1970

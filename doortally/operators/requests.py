@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from doortally.functions import ColumnLike
 from doortally.functions.counts import total
-from doortally.functions.dates import in_span, iso_date, ordinal, weekday_name
+from doortally.functions.dates import iso_date, on_dates, ordinal, weekday_name
 from doortally.operators.days import DOOR_DAY, list_days
 from doortally.operators.doors import door_lookup
 from doortally.operators.joins import salted_join
 from doortally.operators.layout import with_columns_once
 from doortally.operators.readings import current_days
 from doortally.schedule import STORE_HOURS, Schedule
+from doortally.sources.sinks import distinct_dates
 from doortally.sources.sizes import broadcast_limit, fits_broadcast
 
 # The service's message for each status, in order of precedence.
@@ -28,6 +29,7 @@ LOGGED_STATUSES = ["unknown_door", "bad_date"]
 OK, BAD_REQUEST, UNPROCESSABLE = 200, 400, 422
 
 _BYTES_PER_KEY = 64
+_FEW_DATES = 1000
 
 
 def parse_dates(rows: DataFrame, text: str = "date_text") -> DataFrame:
@@ -85,7 +87,10 @@ def reject_log(classified: DataFrame) -> DataFrame:
 
 
 def get_visits(classified: DataFrame, readings: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
-    """Answer classified requests from the readings table. A single lookup is a one-row table."""
+    """Answer classified requests from the readings table. A single lookup is a one-row table.
+
+    The requests are read more than once, so pass them cached or stored.
+    """
     days = current_days(narrow_to_requests(readings, classified), schedule)
     return answer_requests(classified, list_days(days, schedule))
 
@@ -104,13 +109,17 @@ def answer_requests(classified: DataFrame, day_records: DataFrame) -> DataFrame:
 def narrow_to_requests(history: DataFrame, classified: DataFrame) -> DataFrame:
     """Keep a few lookups from shuffling a large history.
 
-    Only their span of dates is scanned. If their keys measure within the broadcast limit, these
-    also pick out the wanted door-days straight from the scan.
+    Only the dates asked for are scanned. If the distinct door-days measure within the broadcast
+    limit, these also pick out their rows straight from the scan.
     """
     if fits_broadcast(history):
         return history
-    asked = classified.where(F.col("status") == "ok").select(DOOR_DAY)
-    key_bytes = total(F.octet_length("door_name") + _BYTES_PER_KEY)
-    first, last, size = asked.agg(F.min("open_date"), F.max("open_date"), key_bytes).first()
-    dated = history.where(in_span(first, last))
-    return dated.join(F.broadcast(asked), DOOR_DAY, "semi") if size <= broadcast_limit(history) else dated
+    asked = classified.where(F.col("status") == "ok").select(DOOR_DAY).distinct()
+    key_bytes = asked.groupBy("open_date").agg(total(F.octet_length("door_name") + _BYTES_PER_KEY))
+    sizes = dict(key_bytes.take(_FEW_DATES + 1))
+    if len(sizes) > _FEW_DATES:
+        # Callers can type millions of dates, so only those that the history holds are listed.
+        sizes = dict(key_bytes.where(on_dates(distinct_dates(history, "open_date"))).collect())
+    dated, wanted = history.where(on_dates(sizes)), asked.where(on_dates(sizes))
+    fits = sum(sizes.values()) <= broadcast_limit(history)
+    return dated.join(F.broadcast(wanted), DOOR_DAY, "semi") if fits else dated

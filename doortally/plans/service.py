@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doortally.operators import requests, responses
 from doortally.schedule import STORE_HOURS, Schedule
+from doortally.sources.scratch import cached, materialize
 from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
 
@@ -34,14 +35,14 @@ def reject_log(
 def get_visits(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Answer every request with its status, its message and the day's hourly series as typed rows."""
     tables = Tables(spark, data_dir)
-    answers = requests.get_visits(_classified(tables, schedule), tables.readings, schedule)
+    answers = requests.get_visits(materialize(_classified(tables, schedule)), tables.readings, schedule)
     return answers.select("request_id", "door_name", "date_text", "status", "response_code", "message", "datas")
 
 
 def response_json(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Answer every request with its JSON document, as a column to send on to any sink."""
     tables = Tables(spark, data_dir)
-    answers = requests.get_visits(_classified(tables, schedule), tables.readings, schedule)
+    answers = requests.get_visits(materialize(_classified(tables, schedule)), tables.readings, schedule)
     return responses.response_json(answers).select("request_id", "caller_id", "status", "body")
 
 
@@ -54,11 +55,11 @@ def serve_visit_requests(
     ``request_id`` as an extra first field; the returned ``body`` is the response without it.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    classified = _classified(tables, schedule)
-    output.table("rejects", requests.reject_log(classified))
-    documents = responses.response_json(requests.get_visits(classified, tables.readings, schedule))
     line = F.expr("""concat('{"request_id":', string(request_id), ',', substr(body, 2)) AS value""")
-    lines = output.lines("responses", documents.select(line))
+    with cached(_classified(tables, schedule)) as classified:
+        output.table("rejects", requests.reject_log(classified))
+        documents = responses.response_json(requests.get_visits(classified, tables.readings, schedule))
+        lines = output.lines("responses", documents.select(line))
     return lines.select(
         F.regexp_extract("value", _LINE_START, 1).cast("long").alias("request_id"),
         F.regexp_extract("value", _LINE_START, 2).cast("int").alias("response_code"),
@@ -66,7 +67,7 @@ def serve_visit_requests(
     )
 
 
-def ask(spark: SparkSession, data_dir: str, door_name: str, date_text: str, schedule: Schedule = STORE_HOURS) -> str:
+def ask(spark: SparkSession, data_dir: str, door_name: str, date_text: str, *, schedule: Schedule = STORE_HOURS) -> str:
     """The JSON response to a single request."""
     tables = Tables(spark, data_dir)
     request = spark.range(1).select(F.lit(door_name).alias("door_name"), F.lit(date_text).alias("date_text"))
