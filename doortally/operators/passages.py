@@ -7,12 +7,15 @@ so it is even however busy one door is; everything after it works on partial cou
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import at_hour, to_micros
+from doortally.functions.clock import DAY, at_hour, floor_to, to_micros
 from doortally.functions.dates import date_value
 from doortally.operators.days import SLOT
+from doortally.operators.joins import shards_needed
+
+BUSY_DAY_ROWS = 200_000
 
 
 def placed_passages(passages: DataFrame) -> DataFrame:
@@ -45,11 +48,21 @@ def hourly_counts(passages: DataFrame) -> DataFrame:
     return partial_counts(placed_passages(passages), SLOT).groupBy(SLOT).agg(F.sum("passages_nb").alias("visits_nb"))
 
 
-def passage_instants(passages: DataFrame) -> DataFrame:
-    """Count the distinct passages of every door and ``instant`` (in microseconds).
+def sliced_passages(passages: DataFrame, fine_slice: Column, busy_rows: int = BUSY_DAY_ROWS) -> DataFrame:
+    """Rows of ``passages_nb`` distinct passages at an ``instant``, partitioned by ``slice`` and door.
 
-    Afterwards a stretch of time has no more rows per door than the sensor's clock has ticks, even
-    if that clock is stuck.
+    Times are in microseconds, and a door's slice is normally the start of its ``day``. Copies are
+    removed after the one shuffle, so that windows over a slice need no other. A door-day with more
+    than ``busy_rows`` that would also overfill a partition is ``busy``. It is cut by ``fine_slice``
+    and counted per instant beforehand, so even a stuck clock makes no large slice.
     """
-    instants = placed_passages(passages).groupBy("door_name", to_micros("ts").alias("instant"))
-    return instants.agg(F.count_distinct("passage_id").alias("passages_nb"))
+    timed = placed_passages(passages).select("door_name", "passage_id", to_micros("ts").alias("instant"))
+    timed = timed.withColumn("day", floor_to("instant", DAY))
+    rows = timed.withColumns({"slice": F.col("day"), "busy": F.lit(False), "passages_nb": F.lit(1)})
+    shards = shards_needed(timed, ["door_name", "day"], busy_rows)
+    if shards is not None:
+        instants = partial_counts(timed.where(shards > 1), ["door_name", "day", "instant"])
+        counted = instants.groupBy("door_name", "day", "instant").agg(F.sum("passages_nb").alias("passages_nb"))
+        busy = counted.withColumns({"slice": fine_slice, "busy": F.lit(True)})
+        rows = rows.where(shards == 1).unionByName(busy, allowMissingColumns=True)
+    return rows.repartition("slice", "door_name").distinct().drop("passage_id")

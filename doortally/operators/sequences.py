@@ -26,7 +26,8 @@ def sessions(
     The input has one row per key and ``instant``; times are in microseconds. ``measures`` is as
     for :func:`fuse_spans`.
     """
-    pieces = session_pieces(instants, keys, max_pause, measures, slice_width)
+    sliced = instants.withColumn("slice", floor_to("instant", slice_width))
+    pieces = session_pieces(sliced, keys, max_pause, measures, slice_width)
     finished = pieces.where("NOT at_edge").drop("slice", "at_edge")
     return finished.unionByName(fuse_spans(pieces.where("at_edge"), keys, max_pause, measures))
 
@@ -36,12 +37,10 @@ def session_pieces(
     keys: Sequence[str],
     max_pause: int,
     measures: Mapping[str, Column],
-    slice_width: int = HOUR,
+    slice_width: Column | int,
 ) -> DataFrame:
     """The sessions within each ``slice``. Only those ``at_edge``, two per slice at most, may go on."""
-    spans = instants.withColumns(
-        {"start": F.col("instant"), "end": F.col("instant"), "slice": floor_to("instant", slice_width)}
-    )
+    spans = instants.withColumns({"start": F.col("instant"), "end": F.col("instant")})
     to_edge = F.least(F.col("start") - F.col("slice"), F.col("slice") + slice_width - F.col("end"))
     return fuse_spans(spans, ["slice", *keys], max_pause, measures).withColumn("at_edge", to_edge <= max_pause)
 
@@ -53,7 +52,7 @@ def fuse_spans(spans: DataFrame, keys: Sequence[str], max_pause: int, measures:
     ``pause``, the time since the span before.
     """
     in_order = Window.partitionBy(*keys).orderBy("start")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     merged = [aggregate.alias(name) for name, aggregate in measures.items()]
     return (
         spans.withColumn("pause", F.col("start") - F.lag("end").over(in_order))

@@ -1,72 +1,85 @@
 """What single passages tell: peaks, shopping groups and activity while stores are shut."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND, date_of, floor_to, from_micros
+from doortally.functions.clock import DAY, MILLISECOND, MINUTE, SECOND, date_of, floor_to, from_micros
 from doortally.functions.dates import WEEKDAYS, weekday_name
 from doortally.operators.doors import known_doors, with_store
-from doortally.operators.passages import passage_instants, placed_passages
+from doortally.operators.passages import BUSY_DAY_ROWS, placed_passages, sliced_passages
 from doortally.operators.sequences import fuse_spans, session_pieces
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.tables import Tables
 
 GROUP_PAUSE = 3 * SECOND
 DOUBLE_TRIGGER = 200 * MILLISECOND
+BUSY_SLICE = 15 * SECOND
+CELLS_PER_WINDOW = 240
 
 
 def door_peak_flow(spark: SparkSession, data_dir: str, *, minutes: int = 15) -> DataFrame:
     """Find each door's busiest fifteen minutes of every day, to check entrance capacity."""
     tables = Tables(spark, data_dir)
-    return known_doors(find_peak_flow(passage_instants(tables.passages), minutes * MINUTE), tables.doors)
+    return known_doors(find_peak_flow(tables.passages, minutes * MINUTE), tables.doors)
 
 
-def find_peak_flow(instants: DataFrame, width: int) -> DataFrame:
-    """The fullest window of ``width`` microseconds that starts at a passage and stays within its day.
+def find_peak_flow(passages: DataFrame, width: int, busy_rows: int = BUSY_DAY_ROWS) -> DataFrame:
+    """The fullest window of ``width``, whole minutes in microseconds, that starts at a passage within its day.
 
-    Each hour of a door is counted on its own, together with the start of the next, so a busy door
-    is spread over many tasks. A window's size is the difference of two running sums, which costs
-    the same however many passages it holds.
+    A window's size is the difference of two running sums. A busy day is cut into short cells, and
+    cells one window apart share a slice. A window then starts and ends in the same slice, and the
+    cells in between count whole, so they are added once each cell is down to its best start.
     """
-    instant = F.col("instant")
-    earliest = F.greatest(floor_to(instant - width, HOUR), floor_to(instant, DAY))
-    hours = instants.withColumn("slice", F.explode(F.sequence(earliest, instant, F.lit(HOUR))))
-    in_order = Window.partitionBy("slice", "door_name").orderBy("instant")
+    instant, step = F.col("instant"), width // CELLS_PER_WINDOW
+    sliced = sliced_passages(passages, F.col("day") + floor_to((instant - F.col("day")) % width, step), busy_rows)
+    in_slice = _passages_within(Window.partitionBy("slice", "door_name").orderBy("instant"), 0, width - 1)
+    cell = F.when(F.col("busy"), floor_to(instant - F.col("day"), step)).otherwise(0).alias("cell")
+    cells = _fullest_then_earliest(sliced.withColumn("size", in_slice).groupBy("slice", "door_name", "day", cell))
+    between = _passages_within(Window.partitionBy("door_name", "day").orderBy("cell"), 1, width - 1)
+    days = _fullest_then_earliest(cells.withColumn("size", F.col("size") + between).groupBy("door_name", "day"))
+    return days.select(
+        "door_name",
+        date_of("day").alias("open_date"),
+        F.col("passages_nb").alias("day_passages"),
+        from_micros("instant").alias("peak_start"),
+        F.col("size").alias("peak_passages"),
+    )
 
-    def passages_up_to(offset: int) -> Column:
-        return F.sum("passages_nb").over(in_order.rangeBetween(Window.unboundedPreceding, offset))
 
-    windows = hours.withColumn("size", passages_up_to(width - 1) - passages_up_to(0) + F.col("passages_nb"))
-    fullest_then_earliest = F.col("size").cast("decimal(19,0)") * DAY - instant
-    return (
-        windows.where(instant < F.col("slice") + HOUR)
-        .groupBy("door_name", date_of(instant).alias("open_date"))
-        .agg(
-            F.sum("passages_nb").alias("day_passages"),
-            from_micros(F.max_by(instant, fullest_then_earliest)).alias("peak_start"),
-            F.max("size").alias("peak_passages"),
-        )
-    )
+def _passages_within(order: WindowSpec, first: int, last: int) -> Column:
+    """The passages from ``first`` to ``last`` after each row, at a cost that does not depend on their number."""
+
+    def up_to(offset: int) -> Column:
+        return F.sum("passages_nb").over(order.rangeBetween(Window.unboundedPreceding, offset))
+
+    return up_to(last) - F.coalesce(up_to(first - 1), F.lit(0))
+
+
+def _fullest_then_earliest(windows: GroupedData) -> DataFrame:
+    start = F.max_by("instant", F.col("size").cast("decimal(19,0)") * DAY - F.col("instant"))
+    return windows.agg(F.sum("passages_nb").alias("passages_nb"), start.alias("instant"), F.max("size").alias("size"))
 
 
 def visitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discount double triggers, and count people who enter together as one shopping group."""
     tables = Tables(spark, data_dir)
-    return known_doors(count_groups(passage_instants(tables.passages)), tables.doors)
+    return known_doors(count_groups(tables.passages), tables.doors)
 
 
-def count_groups(instants: DataFrame) -> DataFrame:
+def count_groups(passages: DataFrame, busy_rows: int = BUSY_DAY_ROWS) -> DataFrame:
     """A pause above 3 seconds starts a group; a passage within 200 ms of the last is the sensor firing twice.
 
-    A group belongs to the date on which it starts, even across midnight. The groups well inside an
-    hour are summed up where they are found, so at most three rows per door and hour are stitched.
+    A group belongs to the date on which it starts, even across midnight. The groups well inside a
+    slice of time are summed up where they are found, so at most three rows per slice are stitched.
     """
     measures = {
         "passages_nb": F.sum("passages_nb"),
         "people_nb": F.sum("people_nb") - F.count_if(F.col("pause") < DOUBLE_TRIGGER),
     }
+    sliced = sliced_passages(passages, floor_to("instant", BUSY_SLICE), busy_rows).withColumn("people_nb", F.lit(1))
+    slice_width = F.when(F.col("busy"), BUSY_SLICE).otherwise(DAY)
     spans = (
-        session_pieces(instants.withColumn("people_nb", F.lit(1)), ["door_name"], GROUP_PAUSE, measures)
+        session_pieces(sliced, ["door_name", "busy"], GROUP_PAUSE, measures, slice_width)
         .groupBy("slice", "door_name", F.when(F.col("at_edge"), F.col("start")).alias("edge"))
         .agg(
             F.min("start").alias("start"),
