@@ -35,7 +35,15 @@ def fold_days(
     slots: DataFrame, schedule: Schedule = STORE_HOURS, value: str = "visits_nb", version: str | None = None
 ) -> DataFrame:
     """Fold the trading hours of hourly rows. Where a slot repeats, its greatest ``version`` is kept."""
-    pick = f"max_by({value}, if(hour = {{hour}}, {version or 0}, null))"
+    return _fold(slots, schedule, f"max_by({value}, if(hour = {{hour}}, {version or 0}, null))")
+
+
+def fold_sums(slots: DataFrame, schedule: Schedule, value: str) -> DataFrame:
+    """Fold the trading hours of hourly rows, adding up those of one slot."""
+    return _fold(slots, schedule, f"sum(if(hour = {{hour}}, {value}, null))")
+
+
+def _fold(slots: DataFrame, schedule: Schedule, pick: str) -> DataFrame:
     return (
         slots.where(schedule.is_trading())
         .groupBy(DOOR_DAY)

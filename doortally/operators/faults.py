@@ -22,10 +22,17 @@ def fault_days(door_days: DataFrame, seed: int) -> DataFrame:
 
     Rates are not validated: 1 or more always fires; 0 or less, NaN and null never do.
     """
-    drawn = with_columns_once(door_days, u=daily_fraction(seed))
-    return drawn.withColumns(
-        {"is_dysfunction": _fires("pct_dysfunction"), "is_breakdown": _fires("pct_breakdown")}
-    )
+    return decide_faults(with_columns_once(door_days, u=daily_fraction(seed)))
+
+
+def daily_draws(dates: DataFrame, seed: int, schedule: Schedule = STORE_HOURS) -> DataFrame:
+    """Add ``u`` and ``fault_hour``, which depend on the date alone."""
+    return fault_hour(dates.withColumn("u", daily_fraction(seed)), seed, schedule)
+
+
+def decide_faults(drawn: DataFrame) -> DataFrame:
+    """Add ``is_dysfunction`` and ``is_breakdown`` to rows that carry fault rates and their draw ``u``."""
+    return drawn.withColumns({"is_dysfunction": _fires("pct_dysfunction"), "is_breakdown": _fires("pct_breakdown")})
 
 
 def _fires(rate: str) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from doortally.functions.counts import as_count
 from doortally.functions.dates import date_value
-from doortally.operators.days import DOOR_DAY, SLOT, fold_days, unfold_all_hours
+from doortally.operators.days import DOOR_DAY, SLOT, fold_days, fold_sums, unfold_all_hours
 from doortally.operators.doors import door_catalog
-from doortally.operators.faults import apply_faults, plan_faults
-from doortally.operators.passages import between_dates, hourly_counts
+from doortally.operators.faults import apply_faults, daily_draws, decide_faults
+from doortally.operators.layout import use_all_cores
+from doortally.operators.passages import between_dates, partial_counts, placed_passages
 from doortally.schedule import STORE_HOURS, Schedule
 
 LARGEST_COUNT = 1e15
@@ -50,6 +51,22 @@ def open_days(
     return rows.withColumn("open_date", F.explode(dates)).where(schedule.is_open())
 
 
+def door_calendar(
+    doors: DataFrame, first: date | None, last: date | None, schedule: Schedule = STORE_HOURS, seed: int | None = None
+) -> DataFrame:
+    """Every door on every open date from ``first`` to ``last``; with a seed, also its fault plan.
+
+    The dates and their draws are worked out once. A catalog is small beside its grid, so the doors
+    are dealt to all cores before they are repeated.
+    """
+    dates = open_days(doors.sparkSession.range(1, numPartitions=1), first, last, schedule).drop("id")
+    dates = dates if seed is None else daily_draws(dates, seed, schedule)
+    calendar = dates.agg(F.collect_list(F.struct(*dates.columns))).scalar()
+    spread = use_all_cores(doors, "door_name").withColumn("calendar", calendar)
+    grid = spread.select(*doors.columns, F.inline_outer("calendar")).where(F.isnotnull("open_date"))
+    return grid if seed is None else decide_faults(grid)
+
+
 def fill_slots(days: DataFrame, door_days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """Give each of ``door_days`` all its slots from folded days: 0 for a gap, null for a breakdown."""
     slots = unfold_all_hours(door_days.join(days.hint("merge"), DOOR_DAY, "left"), schedule)
@@ -67,7 +84,7 @@ def slot_grid(
     if first is None or last is None:
         earliest, latest = date_span(counts)
         first, last = first or earliest, last or latest
-    door_days = open_days(doors.select("door_name"), first, last, schedule)
+    door_days = door_calendar(doors.select("door_name"), first, last, schedule)
     return fill_slots(fold_days(counts, schedule), door_days, schedule)
 
 
@@ -80,10 +97,10 @@ def sensor_readings(
     sensor faults, labelled in ``fault``.
     """
     first, last = date_span(passages, "received_at")
-    days = fold_days(hourly_counts(between_dates(passages, first, last)), schedule)
-    door_days = open_days(door_catalog(doors), first, last, schedule)
+    trading = placed_passages(between_dates(passages, first, last)).where(schedule.is_trading())
+    days = fold_sums(partial_counts(trading, SLOT), schedule, "passages_nb")
+    slots = fill_slots(days, door_calendar(door_catalog(doors), first, last, schedule, seed), schedule)
+    weighted = daypart_weight(slots.withColumn("passages_nb", F.col("visits_nb")), schedule)
     if seed is None:
-        slots = fill_slots(days, door_days, schedule).withColumn("passages_nb", F.col("visits_nb"))
-        return daypart_weight(slots, schedule).select(*SLOT, "passages_nb", "visits_nb")
-    slots = fill_slots(days, plan_faults(door_days, seed, schedule), schedule)
-    return apply_faults(daypart_weight(slots, schedule)).select(*SLOT, "visits_nb", "fault")
+        return weighted.select(*SLOT, "passages_nb", "visits_nb")
+    return apply_faults(weighted).select(*SLOT, "visits_nb", "fault")

@@ -33,8 +33,8 @@ def fault_days(
 ) -> DataFrame:
     """The door-days, over the dates of the stored readings, that a fault test will hit, and at which hour."""
     tables = Tables(spark, data_dir)
-    door_days = series.open_days(door_catalog(tables.doors), *series.date_span(tables.readings), schedule)
-    hit = faults.plan_faults(door_days, seed, schedule).where("is_dysfunction OR is_breakdown")
+    planned = series.door_calendar(door_catalog(tables.doors), *series.date_span(tables.readings), schedule, seed)
+    hit = planned.where("is_dysfunction OR is_breakdown")
     return hit.select(*DOOR_DAY, "u", "fault_hour", "is_dysfunction", "is_breakdown")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doortally.operators import passages, series
 from doortally.operators.days import SLOT, list_days
-from doortally.operators.doors import known_doors
+from doortally.operators.doors import default_doors, known_doors
 from doortally.operators.readings import current_days
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.sinks import Output
@@ -19,14 +19,21 @@ def hourly_counts(spark: SparkSession, data_dir: str, *, schedule: Schedule = ST
 
 
 def sensor_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, schedule: Schedule = STORE_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    built_in_doors: bool = False,
+    schedule: Schedule = STORE_HOURS,
 ) -> DataFrame:
     """Turn raw passages into the complete, weighted hourly series of every door and open day.
 
-    An hour without passages is 0, so that every door-day has all its slots. Writes ``sensor_readings``.
+    An hour without passages is 0, so that every door-day has all its slots. A single store without
+    a catalog can ask for the four ``built_in_doors``. Writes ``sensor_readings``.
     """
     tables = Tables(spark, data_dir)
-    readings = series.sensor_readings(tables.passages, tables.doors, schedule=schedule)
+    doors = default_doors(spark) if built_in_doors else tables.doors
+    readings = series.sensor_readings(tables.passages, doors, schedule=schedule)
     return Output(spark, output_dir).table("sensor_readings", readings, partition_by="open_date")
 
 
@@ -74,7 +81,7 @@ def slot_grid(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_
     An empty hour is 0 and not ``present``, a breakdown stays null, and a closed day has no rows.
     """
     tables = Tables(spark, data_dir)
-    door_days = series.open_days(tables.doors.select("door_name"), *series.date_span(tables.readings), schedule)
+    door_days = series.door_calendar(tables.doors.select("door_name"), *series.date_span(tables.readings), schedule)
     return series.fill_slots(current_days(tables.readings, schedule), door_days, schedule)
 
 

@@ -10,7 +10,7 @@ from doortally.operators.days import DOOR_DAY, fold_days, hourly_array, this_hou
 from doortally.operators.doors import known_doors, with_store
 from doortally.operators.passages import between_dates, hourly_counts
 from doortally.operators.readings import current_days
-from doortally.operators.series import date_span, open_days
+from doortally.operators.series import date_span, door_calendar
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.sinks import Output
 from doortally.sources.tables import Tables
@@ -28,7 +28,7 @@ def backfill_requests(
 
 def find_gaps(readings: DataFrame, doors: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
     """The open door-days with hours that have no row. A breakdown is no gap: it would be sent again."""
-    expected = open_days(doors.select("door_name"), *date_span(readings), schedule)
+    expected = door_calendar(doors.select("door_name"), *date_span(readings), schedule)
     seen = fold_days(readings, schedule).select(*DOOR_DAY, "hours_seen")
     missing = F.array_compact(hourly_array("if(getbit(hours_seen, {hour}) <=> 1, null, {hour})", schedule))
     return (

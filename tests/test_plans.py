@@ -1,32 +1,35 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from doortally.jobs import JOBS
 from doortally.operators.readings import current_days, day_totals
 from doortally.operators.requests import classify_requests, get_visits
-from doortally.operators.series import sensor_readings
+from doortally.operators.series import door_calendar, sensor_readings
 from doortally.sources.tables import Tables
 from tests.support import MONDAY, at, frame, plan_of
 
+# With small dimensions broadcast, and with none, as on a full-size cluster.
 MOST_SHUFFLES = {
-    "validate_requests": 0,
-    "fault_days": 0,
-    "door_lookup": 1,
-    "inject_faults": 1,
-    "hourly_counts": 2,
-    "slot_grid": 2,
-    "detect_reading_faults": 2,
-    "stuck_sensor_runs": 2,
-    "door_level_shifts": 2,
-    "store_peak_hours": 2,
-    "same_weekday_alerts": 2,
-    "like_for_like_growth": 3,
-    "profile_deviation": 3,
-    "door_peak_flow": 4,
-    "visitor_groups": 4,
+    "validate_requests": (0, 2),
+    "fault_days": (1, 1),
+    "door_lookup": (1, 3),
+    "inject_faults": (1, 3),
+    "hourly_counts": (2, 2),
+    "slot_grid": (3, 3),
+    "detect_reading_faults": (2, 2),
+    "stuck_sensor_runs": (2, 2),
+    "door_level_shifts": (2, 2),
+    "store_peak_hours": (2, 4),
+    "same_weekday_alerts": (2, 3),
+    "like_for_like_growth": (3, 5),
+    "profile_deviation": (3, 4),
+    "door_peak_flow": (2, 4),
+    "visitor_groups": (2, 3),
 }
 
 
@@ -34,13 +37,29 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
 @pytest.mark.parametrize("name", MOST_SHUFFLES)
-def test_jobs_stay_in_the_jvm_and_shuffle_sparingly(spark, small, name):
-    plan = plan_of(JOBS[name](spark, small))
-    assert shuffles(plan) <= MOST_SHUFFLES[name]
+def test_jobs_stay_in_the_jvm_and_shuffle_sparingly(spark, small, name, broadcasts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m" if broadcasts else -1)
+    plan = plan_of(JOBS[name](session, small))
+    assert shuffles(plan) <= MOST_SHUFFLES[name][not broadcasts]
+    assert broadcasts or "Broadcast" not in plan
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_catalog_in_one_file_fills_several_tasks_and_dates_are_drawn_once(spark, medium):
+    grid = door_calendar(Tables(spark, medium).doors, MONDAY, MONDAY + timedelta(30), seed=14)
+    assert grid.select(F.spark_partition_id()).distinct().count() > 1 or spark.sparkContext.defaultParallelism == 1
+    optimized = grid._jdf.queryExecution().optimizedPlan().toString()
+    assert all(line.lstrip().startswith(":") for line in optimized.splitlines() if "md5" in line)
+
+
+@pytest.mark.parametrize("name", ["get_visits", "response_json"])
+def test_requests_are_not_classified_again_for_the_join(spark, small, name):
+    assert not any(path.endswith("requests.parquet") for path in JOBS[name](spark, small).inputFiles())
+
+
 def test_passages_are_filtered_in_the_scan_and_read_once(spark, small):
     tables = Tables(spark, small)
     scans = re.findall(r"FileScan parquet \[passage_id.*", plan_of(sensor_readings(tables.passages, tables.doors)))
@@ -63,14 +82,17 @@ def test_rankings_are_cut_before_the_shuffle(spark, small, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, small)))
 
 
-def test_a_single_lookup_in_a_large_history_scans_one_date(spark, medium):
+@pytest.mark.parametrize("absurd_dates", [2, 1500])
+def test_lookups_in_a_large_history_scan_only_the_dates_asked(spark, medium, absurd_dates):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
     tables = Tables(session, medium)
     name = tables.readings.join(tables.doors, "door_name").where(f"open_date = '{MONDAY}'").first().door_name
-    request = classify_requests(frame(session, "requests", [(1, name, str(MONDAY), None, at(MONDAY))]), tables.doors)
-    answer = get_visits(request, tables.readings)
-    optimized = answer._jdf.queryExecution().optimizedPlan().toString()
-    below_aggregate = optimized[optimized.rindex("Aggregate") :]
-    assert f">= {MONDAY}" in below_aggregate and "LeftSemi" in below_aggregate
-    assert answer.first().datas
+    dates = [MONDAY] * 3000 + [date.max, *(date.min + timedelta(offset) for offset in range(absurd_dates - 1))]
+    requests = frame(session, "requests", [(i, name, str(day), None, at(MONDAY)) for i, day in enumerate(dates)])
+    answers = get_visits(classify_requests(requests, tables.doors), tables.readings)
+    optimized = answers._jdf.queryExecution().optimizedPlan().toString()
+    scan_filter = optimized[: optimized.index("Relation [reading_id")].splitlines()[-2]
+    assert "LeftSemi" in optimized
+    assert set(re.findall(r"\d{4}-\d\d-\d\d", scan_filter)) - {str(date.min), str(date.max)} == {str(MONDAY)}
+    assert answers.where("size(datas) > 0").count() == 3000
