@@ -1,9 +1,12 @@
 """Matching names within two edits, by equi-joins instead of comparing every pair.
 
-Two texts within two edits of each other become equal when at most two characters are deleted from
-each (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Names are
-joined on those shortened forms, so the work is linear in the number of names and quadratic only in
-the length of one.
+Two edits spoil at most two of a name's three-character chunks, so one of its three rarest chunks
+occurs in any match, at nearly the same place. That takes work linear in the length of a name.
+
+Where even the rarest chunks are common, as among many short names of one pattern, names are joined
+on their shortened forms instead: two texts within two edits become equal when at most two characters
+are deleted from each (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007).
+Both ways are exact, and each length of name takes the one that makes fewer rows.
 """
 
 import string
@@ -11,10 +14,11 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.operators.joins import lookup
+from doortally.operators.joins import lookup, salted_join
 from doortally.sources.scratch import materialize
 
 MAX_EDITS = 2
+CHUNK = 3
 
 
 def closest_names(typed: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
@@ -24,15 +28,14 @@ def closest_names(typed: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
     code point order. Both columns are null if no name lies within two edits.
     """
     queries, targets = _numbered(typed, name), _numbered(catalog.select(name).orderBy(name), name)
-    # Names that give one form by deletions at the same places are equally near to whatever matches
-    # through it. Only the first can win, so a form's partners do not grow with the catalog.
-    index = _forms(targets, queries).groupBy("form", "check", "i", "j").agg(F.min("id").alias("target"))
-    candidates = _forms(queries, targets).join(index.hint("merge"), ["form", "check"]).select("id", "target")
+    planned = materialize(_plan_searches(queries, targets))
+    distinctive, crowded = planned.where("by_chunks"), planned.where("NOT by_chunks")
+    candidates = _by_chunks(distinctive, targets).union(_by_forms(crowded, targets))
     spelt = targets.selectExpr("id AS target", f"{name} AS suggestion", "text AS target_text")
-    pairs = lookup(candidates.distinct(), spelt, ["target"]).join(queries.select("id", "text"), "id")
+    pairs = lookup(materialize(candidates.distinct()), spelt, ["target"]).join(queries.select("id", "text"), "id")
     best = (
-        pairs.withColumn("distance", F.levenshtein("text", "target_text"))
-        .where(F.col("distance") <= MAX_EDITS)
+        pairs.withColumn("distance", F.levenshtein("text", "target_text", MAX_EDITS))
+        .where(F.col("distance") >= 0)
         .groupBy("id")
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     )
@@ -40,24 +43,62 @@ def closest_names(typed: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
 
 
 def _numbered(names: DataFrame, name: str) -> DataFrame:
-    """Store the names with the ``text`` to compare and an ``id`` that rises with their order."""
+    """Store the names with the ``text`` to compare, its ``length``, and an ``id`` that rises with their order."""
     text = F.translate(F.btrim(name, F.lit(" \t")), string.ascii_uppercase, string.ascii_lowercase)
-    return materialize(names.withColumns({"text": text, "id": F.monotonically_increasing_id()}))
+    columns = {"text": text, "length": F.length(text), "id": F.monotonically_increasing_id()}
+    return materialize(names.withColumns(columns))
 
 
-def _forms(names: DataFrame, others: DataFrame) -> DataFrame:
-    """Hash each text without its characters ``i`` and ``j``, where position 0 deletes nothing.
+def _nearby(rows: DataFrame, column: str) -> DataFrame:
+    """Repeat each row for every value that two edits can turn a length or a place into."""
+    return rows.withColumn(column, F.explode(F.sequence(F.col(column) - MAX_EDITS, F.col(column) + MAX_EDITS)))
 
-    Names whose length is out of reach of all ``others`` are skipped. A long name's forms are made
-    by many tasks.
-    """
-    length = F.length("text")
-    within_reach = others.select(F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)).alias("length"))
+
+def _chunks(names: DataFrame, step: int) -> DataFrame:
+    """A hash of the ``CHUNK`` characters at every ``step``-th place."""
+    spelt = names.where(F.col("length") >= CHUNK).select("id", "length", F.split("text", "").alias("letters"))
+    placed = spelt.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("length") - CHUNK, F.lit(step))))
+    chunk = F.xxhash64(*(F.get("letters", F.col("place") + offset) for offset in range(CHUNK)))
+    return placed.select("id", "length", "place", chunk.alias("chunk"))
+
+
+def _plan_searches(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """The names whose length is within reach of a target, with their ``rarest`` chunks and whether to use them."""
+    holders = _nearby(_chunks(targets, 1).groupBy("chunk", "place").count(), "place")
+    holders = materialize(holders.groupBy("chunk", "place").agg(F.sum("count").alias("holders")))
+    counted = lookup(_chunks(queries, CHUNK), holders, ["chunk", "place"], "left").fillna(0, ["holders"])
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("holders", "chunk", "place"))), 1, MAX_EDITS + 1)
+    probes = counted.groupBy("id").agg(rarest.alias("rarest"))
+    probed = queries.select("id", "text", "length").join(probes, "id", "left")
+
+    # Null for names with too few chunks.
+    chunk_rows = sum(F.get("rarest.holders", rank) for rank in range(MAX_EDITS + 1))
+    in_reach = _nearby(targets.select("length"), "length").groupBy("length").agg(F.count("*").alias("targets"))
+    lengths = probed.groupBy("length").agg(F.sum(chunk_rows).alias("chunk_rows"), F.count("*").alias("names"))
+    cheaper = "coalesce(chunk_rows <= (names + targets) * pow(length, 2) / 2, false) AS by_chunks"
+    return lookup(probed, materialize(lengths.join(in_reach, "length").selectExpr("length", cheaper)), ["length"])
+
+
+def _by_chunks(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    probes = _nearby(queries.select("id", "length", F.inline("rarest")).where("holders > 0"), "place")
+    postings = _chunks(targets, 1).toDF("target", "target_length", "place", "chunk")
+    met = salted_join(postings, probes, ["chunk", "place"])
+    return met.where(F.abs(F.col("length") - F.col("target_length")) <= MAX_EDITS).select("id", "target")
+
+
+def _by_forms(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    in_reach = targets.join(_nearby(queries.select("length").distinct(), "length"), "length", "semi")
+    # Names that give one form by deletions at the same places are equally near to whatever matches
+    # through it. Only the first can win, so a form's partners do not grow with the catalog.
+    index = _forms(in_reach).groupBy("form", "check", "i", "j").agg(F.min("id").alias("target"))
+    return _forms(queries).join(index.hint("merge"), ["form", "check"]).select("id", "target")
+
+
+def _forms(names: DataFrame) -> DataFrame:
+    """Hash each text without its characters ``i`` and ``j``, where position 0 deletes nothing."""
     form = F.expr("concat(substr(text, 1, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))")
     return (
-        names.select("id", "text", length.alias("length"))
-        .join(within_reach.distinct(), "length", "semi")
-        .withColumn("j", F.expr("explode(sequence(0, length))"))
+        names.select("id", "text", F.expr("explode(sequence(0, length)) AS j"))
         .repartition(names.sparkSession.sparkContext.defaultParallelism, "id", "j")
         .withColumn("i", F.expr("explode(sequence(0, greatest(j - 1, 0)))"))
         .select("id", "i", "j", F.xxhash64(form).alias("form"), F.hash(form).alias("check"))

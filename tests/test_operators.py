@@ -8,16 +8,23 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DAY, HOUR, MINUTE, SECOND
+from doortally.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to
 from doortally.operators.graph import connected_components, overlap_graph
 from doortally.operators.joins import lookup, salted_join
+from doortally.operators.passages import sliced_passages
 from doortally.operators.sequences import sessions, with_previous
 from doortally.operators.spelling import closest_names
 from doortally.reports.callers import unknown_door_suggestions
-from doortally.reports.flow import count_groups, find_peak_flow
-from tests.support import assert_same_rows, plan_of, query, rows_of
+from doortally.reports.flow import BUSY_SLICE, count_groups, find_peak_flow
+from tests.support import assert_same_rows, frame, plan_of, query, rows_of
 
-INSTANTS = "door_name STRING, instant BIGINT, passages_nb BIGINT"
+BUSY_OR_NOT = pytest.mark.parametrize("busy_rows", [1, 10**6])
+
+
+def passages_at(spark, instants):
+    """Passages of one door at instants in microseconds, each delivered twice."""
+    moments = [datetime(1970, 1, 1) + timedelta(microseconds=instant) for instant in instants]
+    return frame(spark, "passages", [(number, "north", ts, ts) for number, ts in enumerate(moments)] * 2)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -59,15 +66,26 @@ def test_sessions_do_not_depend_on_the_slices(spark, slice_width):
     assert_same_rows(rows_of(sessions(instants, ["key"], 3, {"n": F.sum("n")}, slice_width)), expected)
 
 
-def test_a_crowd_that_never_pauses_is_one_group_across_hours_and_midnight(spark):
-    crowd = [("north", instant, 2) for instant in range(21 * HOUR, 26 * HOUR, 3 * SECOND)]
-    echo, loner = ("north", 24 * HOUR - SECOND // 10, 1), ("north", 27 * HOUR, 1)
-    groups = count_groups(spark.createDataFrame([*crowd, echo, loner], INSTANTS))
+@BUSY_OR_NOT
+def test_a_crowd_that_never_pauses_is_one_group_across_hours_and_midnight(spark, busy_rows):
+    crowd = range(21 * HOUR, 26 * HOUR, 3 * SECOND)
+    echo, loner = 24 * HOUR - SECOND // 10, 27 * HOUR
+    groups = count_groups(passages_at(spark, [*crowd, *crowd, echo, loner]), busy_rows)
     assert [row[2:] for row in rows_of(groups)] == [(1, len(crowd), len(crowd) + 1, len(crowd)), (1, 1, 0, 1)]
 
 
+def test_a_hot_hour_is_spread_over_the_partitions_and_a_stuck_clock_is_one_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    passages = passages_at(session, [*range(0, HOUR, SECOND), *[HOUR] * 3000])
+    sliced = sliced_passages(passages, floor_to("instant", BUSY_SLICE), busy_rows=1000)
+    sizes = [size for _, size in sliced.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3601 and max(sizes) < 1400
+
+
+@BUSY_OR_NOT
 @pytest.mark.parametrize("minutes", [1, 15, 100])
-def test_peak_flow_equals_trying_every_start(spark, minutes):
+def test_peak_flow_equals_trying_every_start(spark, minutes, busy_rows):
     random, width = Random(minutes), minutes * MINUTE
     counts = Counter(random.randrange(20 * HOUR, 28 * HOUR, 20 * SECOND) for _ in range(900))
     expected = []
@@ -76,8 +94,7 @@ def test_peak_flow_equals_trying_every_start(spark, minutes):
         sizes = [sum(start <= instant < start + width for instant in own) for start in own]
         start = datetime(1970, 1, 1) + timedelta(microseconds=own[sizes.index(max(sizes))])
         expected.append(("north", start.date(), len(own), start, max(sizes)))
-    instants = spark.createDataFrame([("north", *pair) for pair in counts.items()], INSTANTS)
-    assert rows_of(find_peak_flow(instants, width)) == expected
+    assert rows_of(find_peak_flow(passages_at(spark, counts.elements()), width, busy_rows)) == expected
 
 
 def test_previous_rows_are_found_across_slices(spark):
@@ -146,6 +163,17 @@ def test_closest_names_among_many_near_ties(spark):
     assert_same_rows(rows_of(closest_names(*frames, "name")), [(name, *closest(name, catalog)) for name in typed])
 
 
+def test_very_long_names_and_many_names_of_one_pattern(spark):
+    long = "".join(Random(0).choices("abcé🚪", k=4000))
+    patterned = [f"door {number:04}" for number in range(2000)]
+    expected = [(f"{long[:7]}X{long[7:3000]}{long[3001:]}", long, 2), (f"XY{long}Z", None, None)]
+    expected += [(f"DOR {number:04}", f"door {number:04}", 1) for number in range(0, 2000, 2)]
+    expected += [(f"dooor {number:04}", f"door {number:04}", 1) for number in range(1, 2000, 2)]
+    sides = [[row[0] for row in expected], [long, long[::-1], *patterned]]
+    frames = [spark.createDataFrame([(name,) for name in side], "name STRING") for side in sides]
+    assert_same_rows(rows_of(closest_names(*frames, "name")), expected)
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_suggestions_for_unknown_doors(spark, request, tables):
     folder = request.getfixturevalue(tables)
