@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from doortally.functions.counts import binned_quantile
 from doortally.functions.dates import week_start
 from doortally.models.baseline import fit_baseline
-from doortally.operators.days import DOOR_DAY, day_sum, hourly_sum
+from doortally.operators.days import DOOR_DAY, day_sum
 from doortally.operators.joins import lookup
 from doortally.operators.readings import healthy_days
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.scratch import materialize
 from doortally.sources.tables import Tables
 
-MIN_HOURS = 4
+HOURS_FOR_SHAPE = 4
 SMALLEST_SPREAD = 0.05
 NORMAL_QUARTILE_RANGE = 1.349
 STEP_VARIANCE = 0.5
@@ -28,9 +28,9 @@ REASONS = {
 
 
 def unusual_door_days(
-    spark: SparkSession, data_dir: str, *, places: int = 10, min_score: float = 3.0, schedule: Schedule = STORE_HOURS
+    spark: SparkSession, data_dir: str, *, min_score: float = 3.0, schedule: Schedule = STORE_HOURS
 ) -> DataFrame:
-    """List each territory's most unusual door-days of every week, with the ``reason`` for each.
+    """List every door-day that reaches ``min_score``, with its ``reason`` and its ``place`` in its territory's week.
 
     A day is held against its door's baseline and its territory's season, so holidays and local
     weather are normal. ``score`` is how many robust standard deviations its oddest trait lies from
@@ -54,7 +54,7 @@ def unusual_door_days(
         "expected_visits",
         "reason",
         "score",
-    ).where(F.col("place") <= places)
+    )
 
 
 def day_traits(fitted: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:
@@ -62,16 +62,16 @@ def day_traits(fitted: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame
 
     Null, scaled and negative readings are already left out. The misfit also leaves out the hour that
     falls shortest, since one low hour is what a dysfunction looks like once it has been made whole.
+    A day too short to have a shape has only its volume and its top hour.
     """
     pairs = "zip_with(counts, usual, (n, u) -> struct(sqrt(n + 0.375D) AS seen, sqrt(u * scale + 0.375D) AS usual))"
     residuals = F.zip_with("hours.seen", "hours.usual", lambda seen, usual: seen - usual)
-    steps = F.size("hours") - 1
+    steps, has_shape = F.size("hours") - 1, F.size("hours") >= HOURS_FOR_SHAPE
     misfit = _sum_of_squares(F.col("residuals")) - F.array_min("residuals") ** 2
     variation = _movement("hours.seen") / (_movement("hours.usual") + STEP_VARIANCE * steps)
     size_class = F.floor(F.log(3.0, day_sum(schedule, "usual") + 1)).alias("size_class")
     return (
-        fitted.where(hourly_sum("int(counts[{i}] IS NOT NULL)", schedule) >= MIN_HOURS)
-        .where(F.col("usual_visits") > 0)
+        fitted.where(F.col("usual_visits") > 0)
         .withColumn("scale", F.col("visits") / F.col("usual_visits"))
         .withColumn("hours", F.expr(f"filter({pairs}, hour -> hour.seen IS NOT NULL)"))
         .withColumn("residuals", residuals)
@@ -84,8 +84,8 @@ def day_traits(fitted: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame
             F.struct("store_format", size_class).alias("peers"),
             (F.sqrt("visits") - F.sqrt("expected_visits")).alias("volume"),
             F.array_max("residuals").alias("top_hour"),
-            F.sqrt(F.abs(misfit) / steps).alias("misfit"),
-            F.sqrt(variation).alias("variation"),
+            F.when(has_shape, F.sqrt(F.abs(misfit) / steps)).alias("misfit"),
+            F.when(has_shape, F.sqrt(variation)).alias("variation"),
         )
     )
 

@@ -1,111 +1,62 @@
-"""Weighted k-means on a DataFrame with ``vector`` and ``weight`` columns.
+"""Weighted k-means over all rows of a DataFrame with ``vector`` and ``weight`` columns, by Spark's own algorithm."""
 
-Many starts are tried on a sample of fixed size, so that a bad one costs no pass over the data. The
-best is then refined by Lloyd's algorithm over all rows, one Spark aggregation per pass.
-"""
-
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_SIZE = 10_000
-CHUNK_ROWS = 1024
-STARTS = 24
-MAX_PASSES = 100
-SETTLED_SHIFT = 1e-4
+STARTS = 12
+PASSES_PER_START = 8
+SETTLED_SHARE = 0.999
 
 
-def cluster(points: DataFrame, k: int, seed: int, sample_size: int = SAMPLE_SIZE) -> tuple[np.ndarray, np.ndarray]:
+def cluster(
+    points: DataFrame, k: int, seed: int, passes_per_start: int = PASSES_PER_START
+) -> tuple[np.ndarray, np.ndarray]:
     """Return the anchors, the nearest of which is a point's cluster, and the exact means of those clusters.
 
-    Vectors must be distinct. There are ``k`` clusters, none empty, unless there are fewer vectors.
-    """
-    sample = weighted_sample(points, sample_size, seed, points.count())
-    vectors, weights = np.array(sample["vector"].to_list()), sample["weight"].to_numpy()
-    if len(vectors) <= k:
-        return vectors, vectors
-    random = np.random.default_rng(seed)
-    starts = [refine(vectors, weights, _spread_out(vectors, weights, k, random)) for _ in range(STARTS)]
-    means = min(starts, key=lambda centres: weights @ squared_distances(vectors, centres).min(axis=1))
-    for _ in range(MAX_PASSES):
-        anchors = means
-        means = _means(_sums_over_all(points, anchors), anchors, vectors)
-        if np.abs(means - anchors).max() < SETTLED_SHIFT:
-            break
-    return anchors, means
-
-
-def weighted_sample(points: DataFrame, size: int, seed: int, row_count: int) -> pd.DataFrame:
-    """A repeatable priority sample (Duffield, Lund and Thorup, 2007) with weights that stand for all rows.
-
-    Weights are 1 or more, so priorities below a known floor stand no chance and stay on the executors.
+    The best of several starts goes on until ``SETTLED_SHARE`` of the weight has no nearer mean than
+    its own. Vectors must be distinct; if there are no more than ``k``, each is its own cluster.
     """
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *points.columns), F.lit(2**52)) + 1) / 2**52
-    floor = row_count / (2 * size)
-    likely = points.withColumn("priority", F.col("weight") / uniform).where(F.col("priority") >= floor)
-    sample = pd.DataFrame(likely.orderBy(F.desc("priority")).take(size + 1), columns=likely.columns)
-    threshold = sample["priority"].get(size, floor)
-    return sample.assign(weight=sample["weight"].astype(float).clip(lower=threshold))[:size]
-
-
-def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    lengths = (vectors**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
-    return np.maximum(lengths - 2 * vectors @ others.T, 0)
-
-
-def in_chunks(vectors: np.ndarray) -> list[np.ndarray]:
-    """Pieces whose distances to thousands of centres still fit in little memory."""
-    return np.array_split(vectors, len(vectors) // CHUNK_ROWS + 1)
-
-
-def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([squared_distances(chunk, centres).argmin(axis=1) for chunk in in_chunks(vectors)])
-
-
-def refine(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, passes: int = MAX_PASSES) -> np.ndarray:
-    """Lloyd's algorithm on a sample."""
-    for _ in range(passes):
-        previous, centres = centres, _means(_sums(vectors, weights, centres), centres, vectors)
-        if np.array_equal(previous, centres):
-            break
-    return centres
-
-
-def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: draw each centre with a chance that grows with its distance from the earlier ones."""
-    picks, chances, gaps = [], weights, np.inf
-    for _ in range(k):
-        picks.append(random.choice(len(vectors), p=chances / chances.sum()))
-        gaps = np.minimum(gaps, ((vectors - vectors[picks[-1]]) ** 2).sum(axis=1))
-        chances = weights * gaps
-    return vectors[picks]
-
-
-def _sums(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the weight of the vectors nearest to it, followed by their weighted sum."""
-    labels = nearest(vectors, centres)
-    columns = [weights, *(vectors.T * weights)]
-    return np.column_stack([np.bincount(labels, values, len(centres)) for values in columns])
-
-
-def _sums_over_all(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sums = _sums(np.stack(batch["vector"]), batch["weight"].to_numpy(), centres).ravel()
-            yield pd.DataFrame({"position": np.arange(len(sums)), "value": sums})
-
-    totals = points.mapInPandas(partial_sums, "position INT, value DOUBLE").groupBy("position").sum("value")
-    return np.array([value for _, value in sorted(totals.collect())]).reshape(len(centres), -1)
-
-
-def _means(sums: np.ndarray, centres: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """A centre that lost all its points starts again from the sampled vector that is served worst."""
-    empty = sums[:, 0] == 0
-    means = sums[:, 1:] / np.where(empty, 1, sums[:, 0])[:, None]
-    if empty.any():
-        gaps = np.linalg.norm(sample - centres[nearest(sample, centres)], axis=1)
-        means[empty] = sample[gaps.argsort()[-empty.sum() :]]
-    return means
+    if len(few := sorted(row.vector for row in points.take(k + 1))) <= k:
+        return np.array(few), np.array(few)
+
+    def start(number: int) -> KMeansModel:
+        settings = {"k": k, "seed": seed * STARTS + number, "maxIter": passes_per_start, "initSteps": k - 1}
+        return KMeans(weightCol="weight", **settings).fit(points.withColumn("features", array_to_vector("vector")))
+
+    means = np.array(few[:1])
+    if k > 1:
+        with ThreadPoolExecutor(STARTS) as pool:
+            best = min(pool.map(start, range(STARTS)), key=lambda model: model.summary.trainingCost)
+        means = np.array(best.clusterCenters())
+    while True:
+        anchors, means = means, _means(points, means)
+        stays = nearest("vector", anchors) == nearest("vector", means)
+        if points.agg(F.sum(F.col("weight") * stays.cast("int")) / F.sum("weight")).first()[0] >= SETTLED_SHARE:
+            return anchors, means
+
+
+def squared_distances(vector: str, centres: np.ndarray) -> Column:
+    """An array with the squared distance to each centre."""
+    sums = (" + ".join(f"pow({vector}[{i}] - ({x!r}D), 2)" for i, x in enumerate(each)) for each in centres.tolist())
+    return F.expr(f"array({', '.join(sums)})").cast("array<double>")
+
+
+def nearest(vector: str, centres: np.ndarray) -> Column:
+    """The number of the nearest centre, from 0."""
+    squares = squared_distances(vector, centres)
+    return (F.array_position(squares, F.array_min(squares)) - 1).cast("int")
+
+
+def _means(points: DataFrame, anchors: np.ndarray) -> np.ndarray:
+    """An anchor that has lost all its points starts again from the point that is served worst."""
+    sums = [F.sum(F.col("vector")[i] * F.col("weight")) / F.sum("weight") for i in range(anchors.shape[1])]
+    means = dict(points.groupBy(nearest("vector", anchors).alias("cluster")).agg(F.array(*sums)).collect())
+    if empty := [number for number in range(len(anchors)) if number not in means]:
+        worst = points.orderBy(F.array_min(squared_distances("vector", anchors)).desc()).take(len(empty))
+        means |= {number: row.vector for number, row in zip(empty, worst, strict=True)}
+    return np.array([means[number] for number in range(len(anchors))])

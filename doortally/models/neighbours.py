@@ -1,135 +1,85 @@
 """Approximate nearest neighbours for every row of a DataFrame with ``id`` and ``vector`` columns.
 
-Vectors are filed in the cell of their nearest centre, and each row searches only its nearest
-cells. How many is measured, not guessed: a fixed number of rows is searched exactly, and the cells
-that hold their true neighbours set the depth for all.
+Rows first meet in random groups. From then on each row introduces its neighbours to one another, as a
+neighbour's neighbour is likely to be a neighbour (Dong, Charikar and Li, "Efficient k-nearest neighbor
+graph construction for generic similarity measures", 2011). Nothing is fitted, every group is small,
+and a pass compares a fixed number of pairs per row.
 """
 
-import math
-from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doortally.models import kmeans
+from doortally.operators.joins import lookup
 from doortally.sources.scratch import materialize
 
-MAX_CELLS = 4096
-SAMPLED_PER_CELL = 32
-TRIAL_ROWS = 500
-TILE_ROWS = 2048
+SPARE_NEIGHBOURS = 15
+TILE_ROWS = 256
+
+_EDGES = "id BIGINT, neighbour BIGINT, distance DOUBLE"
 
 
 def nearest_neighbours(points: DataFrame, k: int, recall: float, seed: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For each ``id``, ``k`` other rows as ``place``, ``neighbour`` and their true Euclidean ``distance``.
 
-    About a share ``recall`` of them is among the true ``k`` nearest. Ties go to the smaller id.
+    The search goes on until a pass leaves the share ``recall`` of them in place. Ties go to the smaller id.
     """
-    # Among equal vectors only the first k + 1 can ever be chosen.
+    # Among equal vectors only the first k + 1 can ever be chosen, and they are all that the others need.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     candidates = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no"))
-    row_count = candidates.count()
-    if not row_count:
-        return points.sparkSession.createDataFrame([], "id BIGINT, place INT, neighbour BIGINT, distance DOUBLE")
-    centres, least_members = _cells(candidates, row_count, seed)
-    # However the cells are ordered, this many of them hold k others.
-    enough_rows = np.searchsorted(np.sort(least_members).cumsum(), k + 1) + 1
-    depth = max(enough_rows, _depth_for_recall(points, candidates, centres, k, recall, seed))
-
-    seekers = materialize(points.withColumn("cells", _nearest_cells(centres, depth)))
-    members = seekers.join(candidates, "id", "semi").withColumn("cell", F.col("cells")[0])
-    found = _search_cells(seekers.withColumn("cell", F.explode("cells")), members, k, tile_rows)
-    return _best(found, k).select("id", "place", "neighbour", "distance")
-
-
-def _sample(points: DataFrame, size: int, seed: int, row_count: int) -> pd.DataFrame:
-    return kmeans.weighted_sample(points.withColumn("weight", F.lit(1)), size, seed, row_count)
-
-
-def _cells(candidates: DataFrame, row_count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centres, and a lower bound on each cell's size. Starting from random rows gives crowds more cells."""
-    cells = min(MAX_CELLS, math.ceil(math.sqrt(row_count)))
-    sample = np.stack(_sample(candidates, cells * SAMPLED_PER_CELL, seed, row_count)["vector"])
-    centres = kmeans.refine(sample, np.ones(len(sample)), sample[:cells], passes=5)
-    return centres, np.bincount(kmeans.nearest(sample, centres), minlength=len(centres))
-
-
-def _cell_order(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return kmeans.squared_distances(vectors, centres).argsort(axis=1, kind="stable")
-
-
-def _nearest_cells(centres: np.ndarray, depth: int) -> Column:
-    @F.pandas_udf("ARRAY<INT>")
-    def nearest_cells(vector: pd.Series) -> pd.Series:
-        chunks = kmeans.in_chunks(np.stack(vector))
-        return pd.Series([cells for chunk in chunks for cells in _cell_order(chunk, centres)[:, :depth].copy()])
-
-    return nearest_cells("vector")
-
-
-def _depth_for_recall(
-    points: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int
-) -> int:
-    """Search a few rows exactly, in one scan, and see how deep their true neighbours' cells lie."""
-    # Another seed than the centres', whose own rows would flatter the recall.
-    trials = _sample(points, TRIAL_ROWS, seed + 1, points.count())
-    depth_of_cell = _cell_order(np.stack(trials["vector"]), centres).argsort(axis=1) + 1
-
-    def search_exactly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = _search(trials, batch, k)
-            home = kmeans.nearest(np.stack(batch["vector"]), centres)
-            trial = pd.Index(trials["id"]).get_indexer(found["id"])
-            neighbour = pd.Index(batch["id"]).get_indexer(found["neighbour"])
-            yield found.assign(depth=depth_of_cell[trial, home[neighbour]])
-
-    found = candidates.mapInPandas(search_exactly, "id BIGINT, neighbour BIGINT, distance DOUBLE, depth INT")
-    return math.ceil(_best(found, k).agg(F.percentile("depth", recall)).first()[0] or 1)
-
-
-def _search_cells(seekers: DataFrame, members: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Search each cell in tiles of bounded size, so that a crowded cell is shared among many tasks."""
-
-    def shards(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    # One row per cell, so at most MAX_CELLS.
-    layout = F.broadcast(shards(seekers, "seeker_shards").join(shards(members, "member_shards"), "cell"))
-
-    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.join(layout, "cell").select(
-            "id",
-            "vector",
-            "cell",
-            F.pmod(F.xxhash64("id"), f"{own}_shards"),
-            F.expr(f"explode(sequence(0, {other}_shards - 1))"),
-        )
-        return placed.toDF("id", "vector", "cell", own, other).groupBy("cell", "seeker", "member")
-
-    pairing = tiles(seekers, "seeker", "member").cogroup(tiles(members, "member", "seeker"))
-    return pairing.applyInPandas(
-        lambda left, right: _search(left, right, k), "id BIGINT, neighbour BIGINT, distance DOUBLE"
-    )
-
-
-def _search(seekers: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each seeker's k + 1 nearest members, less itself."""
-    if seekers.empty or members.empty:
-        return pd.DataFrame({"id": [], "neighbour": [], "distance": []})
-    ours, theirs = np.stack(seekers["vector"]), np.stack(members["vector"])
-    wanted = min(k + 1, len(members))
-    member = kmeans.squared_distances(ours, theirs).argpartition(wanted - 1, axis=1)[:, :wanted].ravel()
-    seeker = np.repeat(np.arange(len(seekers)), wanted)
-    found = pd.DataFrame(
-        {
-            "id": seekers["id"].to_numpy()[seeker],
-            "neighbour": members["id"].to_numpy()[member],
-            "distance": np.linalg.norm(ours[seeker] - theirs[member], axis=1),
-        }
-    )
-    return found[found["id"] != found["neighbour"]]
+    crowds = candidates.groupBy("vector").agg(F.collect_list("id").alias("ids")).where(F.size("ids") > k)
+    copies = lookup(points, materialize(crowds), ["vector"]).where(~F.array_contains("ids", F.col("id")))
+    twins = copies.select("id", F.explode("ids").alias("neighbour"), F.lit(0.0).alias("distance"))
+    found = _descend(candidates, k, recall, seed, tile_rows).select(twins.columns)
+    return _best(found.union(twins), k).select("id", "place", "neighbour", "distance")
+
+
+def _descend(points: DataFrame, k: int, recall: float, seed: int, tile_rows: int) -> DataFrame:
+    kept, tiles = k + SPARE_NEIGHBOURS, points.count() // tile_rows + 1
+    # Two deals, so that the groups of one connect those of the other.
+    deals = [F.pmod(F.xxhash64("id", F.lit(seed), F.lit(deal)), F.lit(tiles)) + deal * tiles for deal in (0, 1)]
+    groups = points.withColumn("reach", F.lit(np.inf)).withColumn("group", F.explode(F.array(*deals)))
+    graph = materialize(_best(compare_groups(groups, kept).distinct(), kept))
+    if tiles == 1:
+        return graph
+    for number in count():
+        reach = F.when(F.count("*") == kept, F.max("distance")).otherwise(np.inf)
+        reaching = materialize(points.join(graph.groupBy("id").agg(reach.alias("reach")), "id"))
+        found = compare_groups(lookup(_introductions(graph, kept, seed + number), reaching, ["id"]), kept)
+        edges = graph.unionByName(found, allowMissingColumns=True).groupBy("id", "neighbour")
+        graph = materialize(_best(edges.agg(F.min("distance").alias("distance"), F.count("place").alias("old")), kept))
+        if graph.where(F.col("place") <= k).agg(F.avg("old")).first()[0] >= recall:
+            return graph
+        graph = graph.drop("old")
+
+
+def _introductions(graph: DataFrame, kept: int, seed: int) -> DataFrame:
+    """A row's ``group``: itself, its neighbours, and as many of those that list it, drawn anew each pass."""
+    lot = F.row_number().over(Window.partitionBy("neighbour").orderBy(F.xxhash64("id", "neighbour", F.lit(seed))))
+    admirers = graph.withColumn("lot", lot).where(F.col("lot") <= kept).selectExpr("neighbour AS group", "id")
+    return admirers.union(graph.select("id", F.explode(F.array("id", "neighbour")))).distinct()
+
+
+def compare_groups(members: DataFrame, kept: int) -> DataFrame:
+    """Each member's ``kept`` nearest within its ``group``, as far as they are nearer than its ``reach``."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        ids, reach = group["id"].to_numpy(), group["reach"].to_numpy()
+        vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
+        np.fill_diagonal(distances, np.inf)
+        places = distances.argsort(axis=1, kind="stable").argsort(axis=1)
+        own, other = np.nonzero((places < kept) & (distances < reach[:, None]))
+        return pa.table({"id": ids[own], "neighbour": ids[other], "distance": distances[own, other]})
+
+    # The groups are small in bytes but not in work, so adaptive execution must not fold them into one task.
+    spark = members.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return members.repartition(tasks, "group").groupBy("group").applyInArrow(compare, _EDGES)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -1,7 +1,6 @@
 """Types of doors, by the shape of their day."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +41,8 @@ def cluster_door_shapes(
     table = spark.createDataFrame(pa.table(weights), "cluster_id INT, hour INT, weight DOUBLE")
     Output(spark, output_dir).table("shape_weights", table.hint("rebalance"))
 
-    @F.pandas_udf("cluster_id INT, distance DOUBLE")
-    def place(shape: pd.Series) -> pd.DataFrame:
-        vectors = np.stack(shape)
-        labels = kmeans.nearest(vectors, anchors)
-        return pd.DataFrame({"cluster_id": labels, "distance": np.linalg.norm(vectors - centres[labels], axis=1)})
-
-    return shapes.withColumn("place", place("shape")).select("door_name", "shape", "place.*")
+    placed = shapes.withColumn("cluster_id", kmeans.nearest("shape", anchors))
+    return placed.withColumn("distance", F.sqrt(F.get(kmeans.squared_distances("shape", centres), "cluster_id")))
 
 
 def door_shapes(days: DataFrame, schedule: Schedule = STORE_HOURS) -> DataFrame:

@@ -23,7 +23,7 @@ def similar_stores(
 ) -> DataFrame:
     """Find for each store the others with the most similar weekly traffic pattern.
 
-    Distances are exact. The choice is approximate: about a share ``recall`` of it is truly nearest.
+    Distances are exact. The choice is approximate, and is improved until the share ``recall`` of it holds.
     """
     tables = Tables(spark, data_dir)
     patterns = weekly_patterns(with_store(healthy_days(tables.readings, schedule), tables.doors), schedule)

@@ -4,11 +4,15 @@ Each reading is modelled as a factor for its door and hour times the index of it
 date, such that modelled and observed sums agree on both. Given the index, the factors follow in
 closed form, so only the index is solved for, by Newton's method. That takes a handful of passes even
 where doors overlap so little in time that alternating between the two would take thousands.
+
+The curvature is never formed. A pass multiplies it with a fixed number of directions, a coarse grid
+over the dates plus the latest residuals and steps, and takes the best step within their span. So a
+territory's state is linear in its dates.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -24,7 +28,10 @@ from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.scratch import cached, materialize
 from doortally.sources.tables import Tables
 
-MAX_PASSES = 200
+MAX_PASSES = 1000
+GRID_POINTS = 96
+REMEMBERED_DIRECTIONS = 32
+PANELS_PER_BUNDLE = 256
 TOLERANCE = 1e-10
 
 
@@ -43,7 +50,7 @@ def fit_traffic_index(days: DataFrame, schedule: Schedule = STORE_HOURS) -> Data
     sums its terms over all tasks; only a territory's dates, never its doors, meet in one place.
     """
     days = days.withColumn("day", F.unix_date("open_date"))
-    panels = materialize(_panels(days, schedule).sortWithinPartitions("territory"))
+    bundles = materialize(_bundles(materialize(_panels(days, schedule))))
     estimate = materialize(
         unfold_days(days, schedule)
         .where(F.isnotnull("visits_nb"))
@@ -52,9 +59,10 @@ def fit_traffic_index(days: DataFrame, schedule: Schedule = STORE_HOURS) -> Data
         .groupBy("territory")
         .agg(F.sort_array(F.collect_list(F.struct("day", "slots", "visits", "index"))).alias("dates"))
         .select("territory", "dates.day", "dates.slots", "dates.visits", "dates.index")
+        .withColumn("directions", F.array().cast("array<double>"))
     )
     for _ in range(MAX_PASSES):
-        estimate = materialize(_improve(estimate, panels))
+        estimate = materialize(_improve(estimate, bundles))
         if estimate.where("NOT settled").isEmpty():
             return estimate.select("territory", F.inline(F.arrays_zip("day", "slots", "visits", "index"))).select(
                 "territory",
@@ -80,9 +88,21 @@ def _panels(days: DataFrame, schedule: Schedule) -> DataFrame:
     )
 
 
-def _improve(estimate: DataFrame, panels: DataFrame) -> DataFrame:
+def _bundles(panels: DataFrame) -> DataFrame:
+    """Gather panels into rows of bounded size, each of which needs only one copy of its territory's state."""
+    sizes = panels.groupBy("territory").agg(F.ceil(F.count("*") / PANELS_PER_BUNDLE).alias("bundles"))
+    return (
+        lookup(panels, materialize(sizes), ["territory"])
+        .groupBy("territory", F.pmod(F.xxhash64("measured_days"), "bundles"))
+        .agg(F.collect_list(F.struct("measured_days", "total")).alias("panels"))
+        .select("territory", "panels.measured_days", "panels.total")
+        .sortWithinPartitions("territory")
+    )
+
+
+def _improve(estimate: DataFrame, bundles: DataFrame) -> DataFrame:
     terms = (
-        lookup(panels, estimate.select("territory", "day", "index"), ["territory"])
+        lookup(bundles, estimate.selectExpr("territory", "day", "index AS level", "directions"), ["territory"])
         .mapInPandas(_newton_terms, "territory STRING, terms ARRAY<DOUBLE>")
         .select("territory", F.posexplode("terms").alias("position", "term"))
         .groupBy("territory", "position")
@@ -90,52 +110,79 @@ def _improve(estimate: DataFrame, panels: DataFrame) -> DataFrame:
         .groupBy("territory")
         .agg(F.sort_array(F.collect_list(F.struct("position", "term")))["term"].alias("terms"))
     )
-    step = F.pandas_udf(_newton_steps, "index ARRAY<DOUBLE>, settled BOOLEAN")("visits", "index", "terms")
+    newton_steps = F.pandas_udf(_newton_steps, "index ARRAY<DOUBLE>, directions ARRAY<DOUBLE>, settled BOOLEAN")
+    step = newton_steps("visits", "index", "directions", "terms")
     stepped = estimate.join(terms, "territory", "left").withColumn("step", step)
     return stepped.select("territory", "day", "slots", "visits", "step.*")
 
 
 def _newton_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add up the terms of a task's panels, which are stored in order of territory."""
-    pieces = (piece for batch in batches for piece in batch.groupby("territory", sort=False))
-    for territory, run in groupby(pieces, key=itemgetter(0)):
-        terms = sum(_share_products(panels) for _, panels in run)
-        yield pd.DataFrame({"territory": [territory], "terms": [terms.ravel()]})
+    """Add up the terms of a task's bundles, which are stored in order of territory."""
+    bundles = (bundle for batch in batches for bundle in batch.itertuples())
+    for territory, run in groupby(bundles, key=attrgetter("territory")):
+        yield pd.DataFrame({"territory": [territory], "terms": [sum(map(_share_products, run)).ravel()]})
 
 
-def _share_products(panels: pd.DataFrame) -> np.ndarray:
-    """The date-by-date matrix of sum(total * share * share) over panels of one territory.
+def _basis(dates: int, directions: np.ndarray) -> np.ndarray:
+    """A column per direction: first the grid's hat functions, which sum to 1, then the remembered ones."""
+    points = min(dates, GRID_POINTS)
+    hats = 1 - np.abs(np.linspace(0, points - 1, dates)[:, None] - np.arange(points))
+    return np.hstack([hats.clip(0), directions.reshape(-1, dates).T])
+
+
+def _share_products(bundle: tuple) -> np.ndarray:
+    """The sum over panels of total * shares * (shares . direction), for each direction of the basis.
 
     A panel's shares are the parts of its total that the index puts on each date. They sum to 1, so
-    the matrix's row sums are the modelled visits per date.
+    the grid's columns add up to the modelled visits per date.
     """
-    days, index = panels["day"].iloc[0], panels["index"].iloc[0]
-    panel = np.repeat(np.arange(len(panels)), panels["measured_days"].map(len))
-    day = np.searchsorted(days, np.concatenate(panels["measured_days"].to_list()))
-    shares = np.zeros((len(panels), len(days)))
-    shares[panel, day] = index[day]
+    panel = np.repeat(np.arange(len(bundle.total)), list(map(len, bundle.measured_days)))
+    day = np.searchsorted(bundle.day, np.concatenate(bundle.measured_days))
+    shares = np.zeros((len(bundle.total), len(bundle.day)))
+    shares[panel, day] = bundle.level[day]
     shares /= shares.sum(axis=1, keepdims=True)
-    return (shares.T * panels["total"].to_numpy()) @ shares
+    return (shares.T * bundle.total) @ (shares @ _basis(len(bundle.day), bundle.directions))
 
 
-def _newton_steps(visits: pd.Series, index: pd.Series, terms: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_newton_step, visits, index, terms), columns=["index", "settled"])
+def _newton_steps(visits: pd.Series, index: pd.Series, directions: pd.Series, terms: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_newton_step, visits, index, directions, terms), columns=["index", "directions", "settled"])
 
 
-def _newton_step(visits: np.ndarray, index: np.ndarray, terms: np.ndarray | None) -> tuple[np.ndarray, bool]:
+def _newton_step(
+    visits: np.ndarray, index: np.ndarray, directions: np.ndarray, terms: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, bool]:
     """One damped step on the logarithm of the index. Dates without visits stay at 0."""
     if terms is None:
-        return index, True
-    busy = visits > 0
-    products = terms.reshape(len(index), -1)[np.ix_(busy, busy)]
-    modelled = products.sum(axis=1)
-    gap, scale = visits[busy] - modelled, np.sqrt(modelled)
-    # Each set of dates that no door connects to the rest can be rescaled freely, and is left as it is.
-    curvature, axes = np.linalg.eigh(np.eye(len(scale)) - products / np.outer(scale, scale))
-    fixed = curvature > 1e-13
-    step = axes[:, fixed] @ (axes[:, fixed].T @ (gap / scale) / curvature[fixed]) / scale
+        return index, directions, True
+    dates, busy = len(index), visits > 0
+    basis, products = _basis(dates, directions)[busy], terms.reshape(dates, -1)[busy]
+    modelled = products[:, :GRID_POINTS].sum(axis=1)
+    gap = visits[busy] - modelled
+    weights = _best_combination(basis, products, modelled, gap)
+    step = basis @ weights
     length = np.ptp(step)
     index = index.copy()
     index[busy] *= np.exp(step * np.log1p(length) / length if length > 1 else step)
-    # Near the solution, the error left after a step is about the square of its length.
-    return index / index.mean(), bool(length**2 < TOLERANCE or np.abs(gap / visits[busy]).max() < TOLERANCE)
+
+    settled = np.abs(gap / visits[busy]).max() < TOLERANCE
+    if dates <= GRID_POINTS:
+        # The grid spans every direction, so the error left after a step is about the square of its length.
+        return index / index.mean(), directions, bool(settled or length**2 < TOLERANCE)
+    latest = np.zeros((2, dates))
+    latest[:, busy] = (gap + products @ weights) / modelled - step, step
+    return index / index.mean(), np.append(latest, directions)[: REMEMBERED_DIRECTIONS * dates], bool(settled)
+
+
+def _best_combination(basis: np.ndarray, products: np.ndarray, modelled: np.ndarray, gap: np.ndarray) -> np.ndarray:
+    """Solve Newton's equations within the span of the basis, which is first made orthonormal."""
+    scaled = basis * np.sqrt(modelled)[:, None]
+    norms = np.linalg.norm(scaled, axis=0)
+    norms[norms == 0] = 1
+    _, sizes, turns = np.linalg.svd(scaled / norms, full_matrices=False)
+    independent = sizes > 1e-5
+    mixing = turns[independent].T / sizes[independent] / norms[:, None]
+    curvature, axes = np.linalg.eigh(np.eye(mixing.shape[1]) - (basis @ mixing).T @ (products @ mixing))
+    # Each set of dates that no door connects to the rest can be rescaled freely, and is left as it is.
+    fixed = curvature > 1e-13 / sizes[independent][-1]
+    mixing = mixing @ axes[:, fixed]
+    return mixing @ ((basis @ mixing).T @ gap / curvature[fixed])

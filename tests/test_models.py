@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from doortally.models import kmeans
+from doortally.models import kmeans, neighbours
 from doortally.models.anomalies import unusual_door_days
 from doortally.models.fault_scores import classify_sensor_faults
 from doortally.models.forecasts import forecast_hourly_visits, forecast_store_days
@@ -17,6 +17,7 @@ from doortally.models.profiles import robust_door_profiles
 from doortally.models.shapes import cluster_door_shapes
 from doortally.models.similarity import similar_stores
 from doortally.models.traffic_index import territory_traffic_index
+from doortally.sources.scratch import materialize
 from tests.support import assert_same_rows, door, open_dates, query, readings_of, rows_of, write_tables
 
 KNOWN_HEALTHY = "(SELECT * FROM {{ current_readings }} JOIN doors USING (door_name) WHERE healthy)"
@@ -78,6 +79,14 @@ def test_the_traffic_index_copes_with_doors_that_barely_overlap(spark, tmp_path)
     assert_index_reproduces_the_sums(spark, folder)
 
 
+def test_the_traffic_index_of_a_long_history(spark, tmp_path):
+    random, dates = np.random.default_rng(0), open_dates(1000)
+    lives = {"early": dates[:600], "late": dates[400:], "weekly": dates[::6]}
+    days = [(name, day, random.poisson(20 + 30 * day.weekday(), 2)) for name, life in lives.items() for day in life]
+    tables = {"doors": list(map(door, lives)), "stores": [(1, "store", "north", None, None)]}
+    assert_index_reproduces_the_sums(spark, write_tables(tmp_path, readings=readings_of(days), **tables))
+
+
 def test_the_traffic_index_approaches_a_solution_that_exists_only_in_the_limit(spark, tmp_path):
     first, second = open_dates(2)
     readings = readings_of([("a", first, [5]), ("a", second, [0]), ("b", second, [3])])
@@ -116,14 +125,14 @@ def test_door_types_are_a_good_and_settled_division(spark, folder, tmp_path):
     assert np.allclose([row[2] for row in rows_of(spark.read.parquet(f"{tmp_path}/shape_weights"))], centres.ravel())
 
 
-def test_clusters_are_refined_over_rows_that_the_sample_missed(spark):
+def test_clusters_are_refined_until_they_settle(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(2000, 3)) + 4 * np.eye(3)[random.integers(3, size=2000)]
     weights = np.where(np.arange(2000) == 0, 1000, 1)
     rows = zip(vectors.tolist(), weights.tolist(), strict=True)
     points = spark.createDataFrame(rows, "vector ARRAY<DOUBLE>, weight LONG")
-    anchors, means = kmeans.cluster(points.coalesce(2), 3, seed=0, sample_size=30)
-    labels = kmeans.nearest(vectors, anchors)
+    anchors, means = kmeans.cluster(materialize(points.coalesce(2)), 3, seed=0, passes_per_start=1)
+    labels = distances(vectors, anchors).argmin(axis=1)
     assert np.allclose(means, [np.average(vectors, axis=0, weights=weights * (labels == c)) for c in range(3)])
     assert (distances(vectors, means).argmin(axis=1) == labels).mean() >= 0.99
 
@@ -162,6 +171,21 @@ def test_neighbours_in_pure_noise_where_a_third_of_the_rows_are_equal(spark, cou
     assert_mostly_nearest(nearest_neighbours(points, 5, 0.97, seed=0, tile_rows=100), dict(enumerate(matrix)))
 
 
+def test_ten_times_the_rows_cost_far_less_than_a_hundred_times_the_pairs(spark, monkeypatch):
+    def counting(members, kept):
+        pairs[-1] += members.groupBy("group").count().selectExpr("sum(count * count)").first()[0]
+        return compare_groups(members, kept)
+
+    pairs, compare_groups = [], neighbours.compare_groups
+    monkeypatch.setattr(neighbours, "compare_groups", counting)
+    for count in (200, 2000):
+        pairs.append(0)
+        matrix = np.random.default_rng(0).random((count, 8))
+        points = spark.createDataFrame(list(enumerate(matrix.tolist())), "id BIGINT, vector ARRAY<DOUBLE>")
+        nearest_neighbours(points, 5, 0.97, seed=0, tile_rows=100)
+    assert pairs[1] < 30 * pairs[0]
+
+
 def test_the_hourly_forecast_beats_repeating_the_week_before(spark, medium, tmp_path):
     sql = f"SELECT door_name, open_date, hour, visits_nb FROM {KNOWN_HEALTHY}"
     counts = {row[:3]: row[3] for row in query(medium, sql)}
@@ -262,3 +286,14 @@ def test_planted_oddities_are_ranked_and_known_faults_and_holidays_are_not(spark
     assert leaders == {key: reason for key, (reason, _) in planted.items()}
     assert not known.keys() & {(row.door_name, row.open_date) for row in ranked}
     assert sum(row.open_date == holiday for row in ranked) <= 2
+
+
+def test_every_qualifying_day_is_listed_even_if_it_is_short(spark, tmp_path):
+    random, dates = np.random.default_rng(0), open_dates(24)
+    days = {(f"d{i}", day): random.poisson(50, 12) for i in range(60) for day in dates}
+    surges = {(f"d{i}", dates[i % 6]): [400] * (1 + i % 3) for i in range(18)}
+    readings = readings_of((*key, values) for key, values in (days | surges).items())
+    folder = write_tables(tmp_path, readings=readings, doors=[door(f"d{i}") for i in range(60)])
+    listed = unusual_door_days(spark, folder).where(f"week_start = '{dates[0]}'").collect()
+    assert surges.keys() <= {(row.door_name, row.open_date) for row in listed if row.reason == "surge"}
+    assert sorted(row.place for row in listed) == list(range(1, len(listed) + 1))
