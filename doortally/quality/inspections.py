@@ -12,6 +12,9 @@ from doortally.quality.faults import judge_readings
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.tables import Tables
 
+# The findings of the fault check that stand for each of the technicians' faults.
+FINDINGS = {"breakdown": ("breakdown",), "dysfunction": ("dysfunction", "low")}
+
 _STRATUM = ["store_id", "stratum"]
 
 
@@ -61,20 +64,28 @@ def day_verdicts(inspections: DataFrame, schedule: Schedule = STORE_HOURS) -> Da
 
 
 def inspection_agreement(spark: SparkSession, data_dir: str, *, schedule: Schedule = STORE_HOURS) -> DataFrame:
-    """Cross technicians' verdicts with the fault check's findings, to measure it on real faults.
+    """Measure the fault check's precision and recall for each fault, against technicians' verdicts.
 
-    Where the two agree, ``verdict_share`` is the check's recall and ``finding_share`` its precision.
+    Slots whose latest verdict is missing or unclear are left out. A fault that neither side saw has no row.
     """
     tables = Tables(spark, data_dir)
     days = current_days(tables.readings, schedule).join(day_verdicts(tables.inspections, schedule), DOOR_DAY, "left")
-    outcomes = (
+    verdict, finding = F.expr("verdicts[hour]"), F.col("finding")
+    outcomes = [
+        F.struct(F.lit(fault).alias("fault"), (verdict == fault).alias("real"), finding.isin(*signs).alias("found"))
+        for fault, signs in FINDINGS.items()
+    ]
+    return (
         judge_readings(unfold_days(days.repartition("door_name"), schedule))
-        .where(F.expr("map_contains_key(verdicts, hour)"))
-        .groupBy(F.expr("verdicts[hour] AS verdict"), "finding")
-        .agg(F.count("*").alias("slots"))
+        .where(verdict.isin("ok", *FINDINGS))
+        .select(F.inline(F.array(*outcomes)))
+        .where("real OR found")
+        .groupBy("fault")
+        .agg(
+            F.expr("count_if(real AND found) AS true_positives"),
+            F.expr("count_if(NOT real) AS false_positives"),
+            F.expr("count_if(NOT found) AS false_negatives"),
+            F.expr("try_divide(count_if(real AND found), count_if(found)) AS precision"),
+            F.expr("try_divide(count_if(real AND found), count_if(real)) AS recall"),
+        )
     )
-    shares = {
-        f"{side}_share": F.col("slots") / F.sum("slots").over(Window.partitionBy(side))
-        for side in ("verdict", "finding")
-    }
-    return outcomes.withColumns(shares)
