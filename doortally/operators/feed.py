@@ -11,8 +11,7 @@ from doortally.operators.requests import OK
 
 # One schema for successes and errors. Fields that are VARIANT keep their JSON type: read as STRING,
 # a numeric door name would pass for text.
-_STATUS_FIELDS = "responseCode VARIANT, errorMessage VARIANT"
-RESPONSE_SCHEMA = f"""{_STATUS_FIELDS}, sensor_visits STRUCT<
+RESPONSE_SCHEMA = """responseCode VARIANT, errorMessage STRING, sensor_visits STRUCT<
     door_name: VARIANT, open_date: VARIANT, datas: ARRAY<STRUCT<hour: INT, visits_nb: DOUBLE>>
 >"""
 
@@ -37,23 +36,28 @@ def parse_payloads(payloads: DataFrame, doors: DataFrame | None = None) -> DataF
 
 def _typed_payloads(payloads: DataFrame) -> DataFrame:
     documents = with_columns_once(use_all_cores(payloads, "payload_id"), document=_parse(RESPONSE_SCHEMA))
-    # Only a refused document is read again, without its typed part, to tell bad syntax from a bad type.
-    status = F.when(F.isnull("document.refused"), F.col("document").dropFields("sensor_visits"))
+    # Only a refused document is read again: untyped, to tell bad syntax from a bad type, and for its code alone.
+    accepted = F.isnotnull("document") & F.isnull("document.refused")
+    untyped, code_only = _parse("responseCode STRING"), _parse("responseCode VARIANT")
     fields = with_columns_once(
         documents,
-        status=status.otherwise(_parse(_STATUS_FIELDS)),
+        syntax=F.when(~accepted, untyped),
+        accepted=accepted,
+        code=F.when(accepted, F.col("document.responseCode")).otherwise(code_only["responseCode"]),
+        message=F.when(~accepted | F.isnotnull("document.errorMessage"), _parse("errorMessage VARIANT")),
         is_one_value=_is_one_value(),
         door_name=_text("document.sensor_visits.door_name"),
         date_text=_text("document.sensor_visits.open_date"),
         datas=F.col("document.sensor_visits.datas"),
     )
-    typed = with_columns_once(fields, response_code=_integer("status.responseCode"), open_date=iso_date("date_text"))
+    typed = with_columns_once(fields, response_code=_integer("code"), open_date=iso_date("date_text"))
     well_shaped = F.expr(
         "document.refused IS NULL AND response_code IS NOT NULL AND door_name IS NOT NULL "
         "AND date_text IS NOT NULL AND datas IS NOT NULL AND forall(datas.hour, hour -> hour IS NOT NULL)"
     )
+    well_formed = F.expr("is_one_value AND (accepted OR syntax IS NOT NULL AND syntax.refused IS NULL)")
     reason = (
-        F.when(F.expr("status IS NULL OR status.refused IS NOT NULL OR NOT is_one_value"), "malformed")
+        F.when(~well_formed, "malformed")
         .when(F.col("response_code") != OK, "error_response")
         .when(~well_shaped, "bad_shape")
         .when(F.isnull("open_date"), "bad_date")
@@ -62,7 +66,7 @@ def _typed_payloads(payloads: DataFrame) -> DataFrame:
         *payloads.drop("value").columns,
         "reason",
         F.expr("if(reason <=> 'malformed', null, response_code) AS response_code"),
-        F.when(F.col("reason") == "error_response", _text("status.errorMessage")).alias("error_message"),
+        F.when(F.col("reason") == "error_response", _text("message.errorMessage")).alias("error_message"),
         "value",
         *DOOR_DAY,
         "datas",

@@ -11,9 +11,10 @@ from doortally.operators.faults import DEFAULT_SEED
 from doortally.operators.responses import day_documents
 from doortally.operators.series import sensor_readings
 from doortally.schedule import STORE_HOURS, Schedule
+from doortally.sources.json_lines import ORIGIN, read_json_lines
 from doortally.sources.scratch import cached
 from doortally.sources.sinks import Output
-from doortally.sources.tables import Tables, read_json_lines
+from doortally.sources.tables import Tables
 
 
 def publish_day_feed(
@@ -41,13 +42,13 @@ def read_feed(
 ) -> DataFrame:
     """Flatten stored responses to one row per reading, setting error and damaged documents aside.
 
-    With ``json_lines``, ``data_dir`` is a folder of JSON-lines files instead of a folder of tables.
-    Writes ``feed_readings`` and ``feed_quarantine``.
+    With ``json_lines``, ``data_dir`` is a folder of JSON-lines files instead of a folder of tables,
+    and the quarantine names each document's file and line. Writes ``feed_readings`` and ``feed_quarantine``.
     """
     payloads = read_json_lines(spark, data_dir) if json_lines else Tables(spark, data_dir).payloads
     output = Output(spark, output_dir)
     with cached(feed.parse_payloads(payloads)) as parsed:
-        output.table("feed_quarantine", feed.quarantined(parsed))
+        output.table("feed_quarantine", feed.quarantined(parsed, *(ORIGIN if json_lines else ())))
         entries = feed.feed_entries(feed.usable_documents(parsed))
         return output.table("feed_readings", entries.select("payload_id", "entry_no", *SLOT, "visits_nb"))
 

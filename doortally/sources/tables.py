@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doortally.sources.schemas import SCHEMAS
 
@@ -34,17 +33,3 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
-
-def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the JSON-lines files under a folder in the shape of the payloads table.
-
-    Lines stay raw text, so that damaged ones can be quarantined. They are numbered in file order,
-    and count as fetched when their file was last written.
-    """
-    lines = spark.read.option("recursiveFileLookup", True).text(str(folder))
-    return lines.select(
-        F.monotonically_increasing_id().alias("payload_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        "value",
-    )

@@ -96,12 +96,15 @@ GOOD = success_text("north", "2024-W01", [{"hour": 8, "visits_nb": 1.5}, {"hour"
 
 # Deliberately damaged documents, made up for the test.
 REASONS = {
-    None: [GOOD, f"\n {GOOD}\t", GOOD.replace("north", "\\u006eorth"), success_text("", "20240107", [])],
+    None: [GOOD, f"\n {GOOD}\t", GOOD.replace("north", "\\u006eorth"), success_text("", "20240107", [])]
+    + ['{"errorMessage":{"a":1,"a":2},' + GOOD[1:], '{"responseCode":400,' + GOOD[1:]],
     "malformed": [None, "", "[-1]", "7", GOOD[:-1], GOOD + "x", GOOD + GOOD, GOOD + ",1]", GOOD + "]"]
     + [GOOD.replace('"', "'"), GOOD.replace("1.5", "NaN"), GOOD.replace("1.5", "01"), json.dumps(GOOD)],
-    "error_response": ['{"responseCode":400,"errorMessage":"no"}', '{"responseCode":-1,"sensor_visits":3}'],
+    "error_response": ['{"responseCode":400,"errorMessage":"no"}', '{"responseCode":-1,"sensor_visits":3}']
+    + ['{"responseCode":400,"errorMessage":{"a":1,"a":2}}'],
     "bad_shape": ["{}", GOOD.replace("200", "200.0"), GOOD.replace("200", '"200"'), GOOD.replace("1.5", '"1.5"')]
     + [GOOD.replace("9", "9.0"), GOOD.replace("9", str(2**31)), success_text(1, "2024-01-01", [])]
+    + ['{"responseCode":{"a":1,"a":2}}']
     + [success_text("north", 20240101, []), success_text("north", "never", [-1]), success_text("north", "", "[]")],
     "bad_date": [success_text("north", "2024-1-1", [])],
 }
