@@ -8,6 +8,8 @@ from doortally.models.shapes import cluster_door_shapes
 from doortally.models.similarity import similar_stores
 from doortally.models.traffic_index import territory_traffic_index
 from doortally.plans.catalog import door_catalog, door_catalog_history, door_lookup, merge_door_changes
+from doortally.plans.consolidation import consolidate_sources
+from doortally.plans.extracts import export_monthly_extracts
 from doortally.plans.faults import (
     apply_breakdown,
     apply_dysfunction,
@@ -51,6 +53,7 @@ from doortally.quality.feed import feed_availability, feed_contract_audit, feed_
 from doortally.quality.inspections import inspection_agreement, inspection_sample
 from doortally.quality.repair import repair_readings
 from doortally.quality.runs import outage_runs, stuck_sensor_runs
+from doortally.quality.schema_drift import feed_schema_drift
 from doortally.reports.callers import (
     answer_completeness,
     distinct_callers,
@@ -88,6 +91,8 @@ JOBS = {
         daypart_weight,
         slot_grid,
         nest_day,
+        consolidate_sources,
+        export_monthly_extracts,
         sensor_readings_with_faults,
         fault_days,
         fault_hour,
@@ -109,6 +114,7 @@ JOBS = {
         feed_contract_audit,
         feed_restatements,
         feed_availability,
+        feed_schema_drift,
         backfill_requests,
         reconcile_readings_passages,
         restated_store_days,
