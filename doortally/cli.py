@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from doortally.jobs import JOBS
+from doortally.plans.service import ask
 from doortally.schedule import STORE_HOURS, DayPart, Schedule
 from doortally.session import build_session
 from doortally.sources.sinks import Output
@@ -16,9 +17,10 @@ from doortally.streaming.runner import CATCH_UP, Pace
 _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 _OPTION_HELP = {
     "batches": "runs into which the backlog is split",
+    "buckets": "parts by door into which a new table's dates are cut; 0 follows the size of the input",
+    "built_in_doors": "use the doors north, south, east and west instead of a catalog",
     "clusters": "number of door types",
     "coverage": "share of days that a range should hold",
-    "horizon": "drop passages received longer ago than this, such as '2 days', for faster short batches",
     "how": "'left' for all passages, 'semi' for those of known doors, 'anti' for the others",
     "json_lines": "the input folder holds JSON-lines files instead of tables",
     "min_score": "least score worth listing",
@@ -27,7 +29,7 @@ _OPTION_HELP = {
     "minutes": "length of the window",
     "picks": "readings per store and kind",
     "places": "length of each ranking",
-    "recall": "share of the true nearest stores to aim for",
+    "recall": "share of the choices that a pass must confirm for the search to end",
     "seed": "makes the random choices repeatable",
     "through": "last delivery date to load",
 }
@@ -36,12 +38,15 @@ _OPTION_HELP = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
-    job = JOBS[arguments.job]
+    job = ask if arguments.job == "ask" else JOBS[arguments.job]
     try:
         options = {option.name: _value(option.name, arguments) for option in _options(job)}
     except ValueError as error:
         parser.error(str(error))
     spark = build_session(arguments.master)
+    if job is ask:
+        print(ask(spark, arguments.input, arguments.door, arguments.date, **options))
+        return
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.input, arguments.output, **options)
     else:
@@ -54,13 +59,17 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring, with a flag for each keyword parameter."""
     parser = argparse.ArgumentParser(prog="doortally", description="Run a job on door-counter tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in {"ask": ask, **JOBS}.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder of the input tables")
-        command.add_argument("--output", required=True, help="folder in which the job keeps its tables")
         command.add_argument("--master", help="Spark master, if not the configured one")
-        command.add_argument("--show", type=int, metavar="ROWS", help="print some rows of the result")
+        if job is ask:
+            command.add_argument("door", help="name of the door")
+            command.add_argument("date", help="ISO date, such as 2024-01-05")
+        else:
+            command.add_argument("--output", required=True, help="folder in which the job keeps its tables")
+            command.add_argument("--show", type=int, metavar="ROWS", help="print some rows of the result")
         for option in _options(job):
             _add_flags(command, option)
     return parser

@@ -1,7 +1,9 @@
 """What the batch jobs leave in their output folder, also after a rerun, and the command line."""
 
+import csv
 import json
 from datetime import timedelta
+from operator import methodcaller
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +11,24 @@ import pytest
 
 from doortally.cli import build_parser, main
 from doortally.jobs import JOBS
+from doortally.plans.extracts import COLUMNS, check_extracts, control_totals, export_monthly_extracts
 from doortally.plans.feed import publish_day_feed, read_feed
 from doortally.plans.series import sensor_readings
 from doortally.plans.service import ask, serve_visit_requests
+from doortally.sources.json_lines import read_json_lines
 from doortally.sources.scratch import materialize, scratch_folder
-from tests.support import MONDAY, assert_matches_sql, assert_same_rows, at, door, query, rows_of, write_tables
+from tests.support import (
+    MONDAY,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    door,
+    query,
+    readings_of,
+    rows_of,
+    write_file,
+    write_tables,
+)
 
 
 def test_a_rerun_replaces_the_table_and_touches_nothing_else(spark, tmp_path):
@@ -54,6 +69,48 @@ def test_a_published_feed_reads_back_to_the_same_readings(spark, awkward, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/feed_quarantine").isEmpty()
 
 
+def test_a_line_keeps_its_id_when_files_are_added_or_split_otherwise(spark, tmp_path):
+    session, feed = spark.newSession(), tmp_path / "feed"
+    feed.mkdir()
+    (feed / "b.json").write_text("".join(f"line {number}\n" for number in range(1, 201)))
+    before = rows_of(read_json_lines(session, feed))
+    assert [(row[2], row[4]) for row in before] == [(f"line {number}", number) for number in range(1, 201)]
+    (feed / "a.json").write_text("first\n")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    read_feed(session, feed, tmp_path, json_lines=True)
+    quarantine = session.read.parquet(f"{tmp_path}/feed_quarantine").select("payload_id", "value", "file", "line_no")
+    assert rows_of(quarantine.where("file LIKE '%/b.json'")) == [(row[0], *row[2:]) for row in before]
+
+
+def test_extracts_are_plain_csv_that_keeps_every_character(spark, tmp_path):
+    names = ["", " a ", 'q"', "c,d", "b\\", '\\"', "l\nb", "c\rr", "w\r\nw", "入口", "#", '""', "\t", "null"]
+    days = [(name, day, [None, 0, -0.1 * 3]) for name in names for day in (MONDAY, MONDAY - timedelta(2))]
+    tables = {"readings": readings_of(days), "doors": list(map(door, names[:-1])), "stores": [(1, "", None, None, 1)]}
+    folder = write_tables(tmp_path, **tables)
+    for _ in range(2):
+        assert_matches_sql(export_monthly_extracts(spark, folder, tmp_path), "export_monthly_extracts", folder)
+
+    def records(pattern):
+        (path,) = tmp_path.glob(pattern)
+        with path.open(newline="", encoding="utf-8") as file:
+            return list(csv.reader(file, strict=True))
+
+    header, *rows = records("extracts/month=2024-01/*.csv")
+    assert header == COLUMNS and sorted(row[0] for row in rows) == sorted(names * 3)
+    assert {row[1] for row in rows} == {"2024-01-01"}
+    _, *months = records("extract_manifest/*.csv")
+    assert [row[:3] for row in months] == [["2023-12", "42", "14"], ["2024-01", "42", "14"]]
+
+
+@pytest.mark.parametrize("damage", [methodcaller("limit", 1), methodcaller("limit", 0), methodcaller("fillna", "")])
+def test_extracts_that_differ_from_their_manifest_fail(spark, damage):
+    schema = "door_name STRING, open_date DATE, hour INT, visits_nb DOUBLE, store_id LONG, store_name STRING"
+    values = [("north", MONDAY, hour, 1.0, 1, "store", None, "2024-01") for hour in (8, 9)]
+    rows = spark.createDataFrame(values, f"{schema}, territory STRING, month STRING")
+    with pytest.raises(RuntimeError, match="2024-01"):
+        check_extracts(damage(rows), control_totals(rows))
+
+
 UNUSABLE = "SELECT payload_id FROM {{ feed_quarantine }}"
 UNKNOWN = "SELECT payload_id FROM {{ feed_contract_audit }} WHERE violation = 'unknown_door'"
 INVALID_CHANGES = """SELECT DISTINCT change_id FROM door_changes
@@ -94,6 +151,19 @@ def test_the_command_line_passes_its_options_on(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/door_lookup")) == [row[:3] for row in passages]
 
 
+def test_the_command_line_answers_one_lookup(spark, tmp_path, capsys):
+    tables = write_tables(tmp_path, doors=[door("north")], readings=readings_of([("north", MONDAY, [4])]))
+    main(["ask", "--input", tables, "north", str(MONDAY)])
+    assert json.loads(capsys.readouterr().out)["sensor_visits"]["datas"] == [{"hour": 8, "visits_nb": 4}]
+
+
+def test_a_store_without_a_catalog_can_use_the_built_in_doors(spark, tmp_path):
+    write_file(tmp_path / "passages.parquet", "passages", [(1, "west", at(MONDAY, 19), at(MONDAY, 19))])
+    main(["sensor_readings", "--input", str(tmp_path), "--output", str(tmp_path), "--built-in-doors"])
+    stored = rows_of(spark.read.parquet(f"{tmp_path}/sensor_readings"))
+    assert len(stored) == 48 and stored[-1] == ("west", 19, 1, 2, MONDAY)
+
+
 def test_the_help_describes_every_job():
     text = build_parser().format_help()
     assert all(name in text for name in JOBS)
