@@ -24,13 +24,13 @@ class Capacity:
     is limited to that of one full piece. ``norm`` chooses the sequence that is left with the smallest
     weighted residual, and ``dot`` the one whose residual has the largest weighted dot product with
     the piece (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011). Both see each resource
-    as a share of its capacity. The default weights let padding decide and the others break ties.
+    as a share of its capacity. By default unused tokens weigh most, since they are padding.
     """
 
     tokens: int = 1024
     documents: int = 256
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-7, 1e-7)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
     rule: Literal["norm", "dot"] = "norm"
 
     def limits(self) -> np.ndarray:
