@@ -1,30 +1,26 @@
 """Join documents on the Jaccard similarity of their word shingles, and group those that are linked.
 
 Copies collapse into one set first. The chosen-path join then gathers the sets into candidate groups,
-within which similarities are computed exactly. A large group is cut into blocks that meet two at a
-time, and a meeting returns a count and one edge per set, so no step lists the pairs of a group.
+within which similarities are settled exactly. No step lists the pairs of a group.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.llm.arrays import batch_chunks, binary_column, flat_values, offsets_of, sorted_distinct, sorted_groups
+from doortally.llm.arrays import batch_chunks, binary_column, offsets_of, sorted_distinct
 from doortally.llm.chosen_path import candidate_edges
 from doortally.llm.corpus import identified_texts, screen, spread
-from doortally.llm.shingles import content_digests, least_connected, overlaps, shingle_hashes, sketches
+from doortally.llm.exact_links import exact_links
+from doortally.llm.shingles import content_digests, shingle_hashes, sketches
 from doortally.operators.graph import connected_components
 from doortally.operators.joins import lookup
 from doortally.sources.scratch import materialize
 
-_BLOCK_SHINGLES = 2**19
-_MEETINGS_PER_BATCH = 500
-
 
 def similarity_classes(
     docs: DataFrame,
@@ -55,10 +51,11 @@ def similarity_classes(
 
     stars = connected_components(candidate_edges(sets, threshold, recall, bucket_limit))
     groups = stars.toDF("id", "group").union(stars.select("root", "root").distinct())
-    meetings = materialize(_compare_exactly(texts, sets.join(groups, "id"), threshold, width, block_sets))
+    shingled = _with_shingles(materialize(sets.drop("sketch").join(groups, "id")), texts, width)
+    links = materialize(exact_links(materialize(shingled), threshold, block_sets))
 
-    linked = meetings.groupBy("id").agg(F.sum("linked").alias("linked"))
-    roots = connected_components(meetings.select("id", "other")).toDF("id", "root")
+    linked = links.groupBy("id").agg(F.sum("linked").alias("linked"))
+    roots = connected_components(links.select("id", "other")).toDF("id", "root")
     classes = (
         sets.join(linked, "id", "left")
         .join(roots, "id", "left")
@@ -94,43 +91,8 @@ def _shingle_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({"id": chunk["id"], "content": content, "shingles": cells})
 
 
-def _compare_exactly(texts: DataFrame, grouped: DataFrame, threshold: float, width: int, block_sets: int) -> DataFrame:
-    """Per set and meeting: the documents ``linked`` to it there, and the least ``other`` set that it reaches."""
-    grouped = materialize(grouped.drop("sketch"))
-    needed = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("size") / _BLOCK_SHINGLES))
-    sizes = grouped.groupBy("group").agg(F.least(needed, F.count("*")).alias("blocks"))
-    blocked = lookup(grouped, materialize(sizes.where("blocks > 1")), ["group"], "left").fillna(1, ["blocks"])
-
-    wanted = screen(texts.withColumnRenamed("doc_id", "id"), "id", grouped)
+def _with_shingles(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Read the texts again for the sorted, distinct ``shingles`` of some sets. Other texts are not shuffled."""
+    wanted = screen(texts.withColumnRenamed("doc_id", "id"), "id", sets)
     shingled = wanted.mapInArrow(partial(_shingle_sets, width), "id long, content binary, shingles binary")
-    meeting = ["group", "low", "high"]
-    return (
-        shingled.join(blocked, ["id", "content"])
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*meeting, "block", "id", "copies", "shingles")
-        .repartition(*meeting)
-        .sortWithinPartitions(*meeting, "id")
-        .mapInArrow(partial(_hold_meetings, threshold), "id long, linked long, other long")
-    )
-
-
-def _hold_meetings(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    outcomes = (_meet(sets, threshold) for sets in sorted_groups(batches, "group", "low", "high"))
-    while some := list(islice(outcomes, _MEETINGS_PER_BATCH)):
-        yield pa.record_batch([np.concatenate(column) for column in zip(*some)], ["id", "linked", "other"])
-
-
-def _meet(sets: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, once = np.unique(sets["id"].to_numpy(), return_index=True)
-    sets = sets if len(ids) == len(sets) else sets.take(once)
-    left, right = (np.flatnonzero(sets["block"].to_numpy() == sets[side].to_numpy()) for side in ("low", "high"))
-    shingles, offsets = flat_values(sets["shingles"], np.uint64)
-    shared, sizes = overlaps(shingles, offsets, left, right), np.diff(offsets)
-
-    linked = np.zeros((len(ids), len(ids)), bool)
-    linked[np.ix_(left, right)] = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-    return ids, np.einsum("ij,j", linked, sets["copies"].to_numpy()), ids[least_connected(linked)]
+    return shingled.dropDuplicates(["id", "content"]).join(sets, ["id", "content"]).drop("content")
