@@ -41,7 +41,7 @@ def build_index(embeddings: DataFrame, shard_rows: int = 8192, degree: int = 16,
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, count: int = 10, breadth: int = 128, block_rows: int = 8192
+    index: VectorIndex, queries: DataFrame, count: int = 10, breadth: int = 256, block_rows: int = 8192
 ) -> DataFrame:
     """Each usable query's ``count`` nearest rows found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

@@ -63,10 +63,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, me
 def examples(spark):
     # Words that start with "grrr" stand in for insults; they are made up for the test.
     random = Random(0)
-    texts = [
-        " ".join(prose(random, 25) + [f"grrr{number}", "Boo"] * (number % 5 == 0) + prose(random, 25))
-        for number in range(300)
-    ]
+    words = (prose(random, 50) + [f"grrr{number}", "Boo"] * (number % 5 == 0) for number in range(300))
+    texts = [" ".join(random.sample(each, len(each))) for each in words]
     docs = corpus(spark, [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, "boo")])
     marks = [(number, int(number % 5 == 0 and number < 300)) for number in range(310)] + [(5, 0), (6, None), (None, 1)]
     return labelled_texts(docs, corpus(spark, marks, "doc_id long, toxic int"))
