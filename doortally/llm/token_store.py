@@ -2,7 +2,7 @@
 
 A store is a folder of two Parquet tables. ``shards`` has a row per run of consecutive documents: their
 ``doc_ids`` and ``doc_lengths``, and the bit-packed Re-Pair grammar of their ids. ``parts`` has a row per
-shard file, with the number of ids before it. A shard's ``offset`` counts from the start of its part.
+shard file, with the range of ids that it holds. A shard's ``offset`` counts from the start of its part.
 Ids leave the store as binary cells of little-endian unsigned 32-bit integers.
 """
 
@@ -48,19 +48,22 @@ def write_token_store(
     ordered.mapInArrow(build, from_arrow_schema(_SHARD)).write.parquet(f"{path}/shards", compression="zstd")
 
     sizes = _shards(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    sizes.select("part", before.alias("part_start")).write.parquet(f"{path}/parts")
+    ended = sizes.withColumn("part_stop", F.sum("size").over(Window.orderBy("part")))
+    ended.selectExpr("part", "part_stop - size AS part_start", "part_stop").write.parquet(f"{path}/parts")
 
 
 def read_token_store(spark: SparkSession, path: str, start: int = 0, stop: int | None = None) -> DataFrame:
     """The stored ids from position ``start`` to before ``stop``, as ``doc_id``, ``start`` and ``ids``.
 
-    There is a row per document in that range, cut to it. Only the symbols that overlap it are expanded.
+    There is a row per document in that range, cut to it. Only the files that overlap it are read, and
+    only the symbols that overlap it are expanded.
     """
     stop = np.iinfo(np.int64).max if stop is None else stop
-    parts = spark.read.schema("part long, part_start long").parquet(f"{path}/parts")
+    parts = spark.read.schema("part long, part_start long, part_stop long").parquet(f"{path}/parts")
+    parts = parts.where((F.col("part_start") < stop) & (F.col("part_stop") > start))
+    wanted = _shards(spark, path).where(F.col("part").between(*parts.agg(F.min("part"), F.max("part")).first()))
     first = F.col("part_start") + F.col("offset")
-    shards = lookup(_shards(spark, path), parts, ["part"]).withColumn("first", first)
+    shards = lookup(wanted, parts, ["part"]).withColumn("first", first)
     overlapping = shards.where(F.greatest(first, F.lit(start)) < F.least(first + F.col("n_tokens"), F.lit(stop)))
     return overlapping.mapInArrow(partial(_expand_shards, start, stop), "doc_id long, start long, ids binary")
 
