@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortally.operators.joins import lookup
-from doortally.sources.scratch import materialize
+from doortally.sources.scratch import LoopState, materialize
 
 SPARE_NEIGHBOURS = 15
 TILE_ROWS = 256
@@ -42,15 +42,17 @@ def _descend(points: DataFrame, k: int, recall: float, seed: int, tile_rows: int
     # Two deals, so that the groups of one connect those of the other.
     deals = [F.pmod(F.xxhash64("id", F.lit(seed), F.lit(deal)), F.lit(tiles)) + deal * tiles for deal in (0, 1)]
     groups = points.withColumn("reach", F.lit(np.inf)).withColumn("group", F.explode(F.array(*deals)))
-    graph = materialize(_best(compare_groups(groups, kept).distinct(), kept))
+    graphs, reaches = LoopState(), LoopState()
+    graph = graphs.replace(_best(compare_groups(groups, kept).distinct(), kept))
     if tiles == 1:
         return graph
     for number in count():
         reach = F.when(F.count("*") == kept, F.max("distance")).otherwise(np.inf)
-        reaching = materialize(points.join(graph.groupBy("id").agg(reach.alias("reach")), "id"))
+        reaching = reaches.replace(points.join(graph.groupBy("id").agg(reach.alias("reach")), "id"))
         found = compare_groups(lookup(_introductions(graph, kept, seed + number), reaching, ["id"]), kept)
         edges = graph.unionByName(found, allowMissingColumns=True).groupBy("id", "neighbour")
-        graph = materialize(_best(edges.agg(F.min("distance").alias("distance"), F.count("place").alias("old")), kept))
+        merged = edges.agg(F.min("distance").alias("distance"), F.count("place").alias("old"))
+        graph = graphs.replace(_best(merged, kept))
         if graph.where(F.col("place") <= k).agg(F.avg("old")).first()[0] >= recall:
             return graph
         graph = graph.drop("old")

@@ -25,7 +25,7 @@ from doortally.operators.doors import with_store
 from doortally.operators.joins import lookup
 from doortally.operators.readings import healthy_days
 from doortally.schedule import STORE_HOURS, Schedule
-from doortally.sources.scratch import cached, materialize
+from doortally.sources.scratch import LoopState, cached, materialize
 from doortally.sources.tables import Tables
 
 MAX_PASSES = 1000
@@ -51,7 +51,8 @@ def fit_traffic_index(days: DataFrame, schedule: Schedule = STORE_HOURS) -> Data
     """
     days = days.withColumn("day", F.unix_date("open_date"))
     bundles = materialize(_bundles(materialize(_panels(days, schedule))))
-    estimate = materialize(
+    state = LoopState()
+    estimate = state.replace(
         unfold_days(days, schedule)
         .where(F.isnotnull("visits_nb"))
         .groupBy("territory", "day")
@@ -62,7 +63,7 @@ def fit_traffic_index(days: DataFrame, schedule: Schedule = STORE_HOURS) -> Data
         .withColumn("directions", F.array().cast("array<double>"))
     )
     for _ in range(MAX_PASSES):
-        estimate = materialize(_improve(estimate, bundles))
+        estimate = state.replace(_improve(estimate, bundles))
         if estimate.where("NOT settled").isEmpty():
             return estimate.select("territory", F.inline(F.arrays_zip("day", "slots", "visits", "index"))).select(
                 "territory",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.operators.joins import lookup
-from doortally.sources.scratch import materialize
+from doortally.sources.scratch import LoopState, materialize
 
 BLOCK_SIZE = 1024
 
@@ -20,19 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond", 2014) alternate until only stars are left, which takes a
     logarithmic number of steps even on long chains and never adds edges.
     """
-    links = _stored_links(edges)
+    state = LoopState()
+    links = state.replace(_links(edges))
     while not _only_stars(links):
         least_above = _least_roots(links).withColumnRenamed("node", "root")
         large = lookup(links, least_above, ["root"], "left")
-        links = _stored_links(large.select("node", F.coalesce("least", "root")))
+        links = state.replace(_links(large.select("node", F.coalesce("least", "root"))))
         small = lookup(links, _least_roots(links), ["node"])
-        links = _stored_links(small.selectExpr("if(root = least, node, root)", "least"))
+        links = state.replace(_links(small.selectExpr("if(root = least, node, root)", "least")))
     return links
 
 
-def _stored_links(edges: DataFrame) -> DataFrame:
+def _links(edges: DataFrame) -> DataFrame:
     oriented = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    return materialize(oriented.where("node != root").distinct())
+    return oriented.where("node != root").distinct()
 
 
 def _least_roots(links: DataFrame) -> DataFrame:

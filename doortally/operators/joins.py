@@ -46,7 +46,9 @@ def shards_needed(rows: DataFrame, keys: Sequence[str], min_rows: int = 100) ->
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = SLOTS_PER_PARTITION * partitions
-    slot = F.pmod(F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(slots))
+    # The result may be used on other rows, where an equal key of another type would hash differently.
+    types = dict(rows.dtypes)
+    slot = F.pmod(F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)), F.lit(slots))
     counts = dict(rows.groupBy(slot).count().collect())
     shard_rows = max(sum(counts.values()) // (2 * partitions), min_rows)
     if max(counts.values(), default=0) <= shard_rows:

@@ -49,3 +49,8 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove early a folder that this application made as temporary. Any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)

@@ -28,9 +28,27 @@ def _shared_root(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, which cuts their lineage and measures their size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class LoopState:
+    """The table that a loop carries from pass to pass. Only its latest version stays on disk."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and then remove the scratch folder made for the version before."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        stored = _store(rows, self._folder)
+        if previous:
+            Location(rows.sparkSession, previous).remove_temporary_folder()
+        return stored
 
 
 @contextmanager
