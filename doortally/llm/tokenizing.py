@@ -5,6 +5,8 @@ ids are remembered from task to task. The ids are exactly those of encoding each
 """
 
 import os
+import sys
+from array import array
 from itertools import chain
 from pathlib import Path
 
@@ -17,8 +19,9 @@ from tokenizers import Tokenizer
 from doortally.llm.arrays import binary_column, flat_values, offsets_of, ranges
 
 END_ID = 2
-BATCH_BYTES = 3 * 2**20
-_REMEMBERED_BYTES = 64 * 2**20
+BATCH_BYTES = 2 * 2**20
+_REMEMBERED_BYTES = 40 * 2**20
+_TEXTS_PER_CALL = 256
 
 # First bytes of the UTF-8 forms of all non-ASCII white space.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -48,7 +51,7 @@ class Encoder:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["memory"] = _FragmentMemory(Tokenizer.from_str(state["definition"]))
         ids, offsets = state["memory"].encode(texts)
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids.astype(np.uint32), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
 class _FragmentMemory:
@@ -56,6 +59,7 @@ class _FragmentMemory:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
+        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values())).char
         self._forget()
         probe = pa.array([_PROBE])
         self._may_cut = np.array_equal(self._encode_fragments(probe)[0], self._encode_each(probe)[0])
@@ -65,30 +69,31 @@ class _FragmentMemory:
         return self._encode_fragments(texts) if self._may_cut else self._encode_each(texts.fill_null(""))
 
     def _forget(self) -> None:
-        self._fragments = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """All three grow in place, so that adding fragments never holds two copies of them."""
+        self._fragments = pa.chunked_array([], pa.binary())
+        self._ids, self._offsets = array(self._id_type), array("i", [0])
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, np.uint32)], []
-        for first in range(0, len(texts), 1024):
-            some = texts[first : first + 1024].to_numpy(zero_copy_only=False).tolist()
+        ids, lengths = array(self._id_type), []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            ids.extend(chain.from_iterable(encoded))
             lengths += map(len, encoded)
-        return np.concatenate(ids), offsets_of(lengths)
+        return np.asarray(ids), offsets_of(lengths)
 
     def _encode_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_values(texts)
         cuts = _cuts(data, text_offsets)
         fragments = binary_column(data, cuts).dictionary_encode()
         entry, uses = self._entries(fragments.dictionary), fragments.indices.to_numpy()
-        starts = self._offsets[entry]
-        lengths = (self._offsets[entry + 1] - starts)[uses]
-        return self._ids[ranges(starts[uses], lengths)], offsets_of(lengths)[cuts.searchsorted(text_offsets)]
+        ids, offsets = np.asarray(self._ids), np.asarray(self._offsets)
+        starts, lengths = offsets[entry][uses], (offsets[entry + 1] - offsets[entry])[uses]
+        return ids[ranges(starts, lengths)], offsets_of(lengths)[cuts.searchsorted(text_offsets)]
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where each fragment is remembered, after encoding the new ones."""
-        if self._fragments.nbytes + self._ids.nbytes + self._offsets.nbytes > _REMEMBERED_BYTES:
+        if self._fragments.nbytes + sys.getsizeof(self._ids) + sys.getsizeof(self._offsets) > _REMEMBERED_BYTES:
             self._forget()
         asked_as = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
@@ -98,9 +103,9 @@ class _FragmentMemory:
         entry[new] = len(self._fragments) + np.arange(len(new))
         fragments = distinct.take(new)
         ids, offsets = self._encode_each(fragments.cast(pa.string()))
-        self._fragments = pa.concat_arrays([self._fragments, fragments])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        self._fragments = pa.chunked_array([*filter(len, self._fragments.chunks), fragments])
+        self._offsets.fromlist((len(self._ids) + offsets[1:]).tolist())
+        self._ids.frombytes(ids.tobytes())
         return entry
 
 

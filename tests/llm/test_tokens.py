@@ -58,6 +58,11 @@ def test_encoding_by_fragments_changes_no_id(spark, name):
     assert_encodes_like_whole_texts(spark, tokenizer_file(name))
 
 
+def test_a_full_memory_of_fragments_starts_afresh(spark, monkeypatch):
+    monkeypatch.setattr("doortally.llm.tokenizing._REMEMBERED_BYTES", 1000)
+    assert_encodes_like_whole_texts(spark, tokenizer_file(PACKING_TOKENIZER))
+
+
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts(spark, tmp_path):
     marking = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     marking.normalizer = normalizers.Prepend("^")
