@@ -1,10 +1,12 @@
 """Toxicity from two interpolated Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-Each class discounts its own bigram counts, and both back off to continuation counts that they share,
-so an expression that is rare in one class borrows from the whole corpus. A word is a symbol of its own
-if the classes use it in significantly different shares of their documents. Otherwise it falls back to
-its longest stem of which that is true, and last to one shared symbol, within which both classes
-choose words alike. That keeps topic, language and chance out of the likelihood ratio.
+Each class discounts its own bigram counts and backs off to its own continuation counts, the numbers of
+different word pairs that a symbol ends. Those back off in turn to the counts of both classes, so an
+expression that is rare in one class borrows from the whole corpus.
+
+A word is a symbol of its own if the classes use it in significantly different shares of their
+documents. Otherwise it falls back to its longest stem of which that is true, and last to one shared
+symbol, within which both classes choose words alike. That keeps chance out of the likelihood ratio.
 
 A document counts each distinct pair of words once, so that repeating a phrase adds no evidence.
 """
@@ -44,8 +46,8 @@ _COUNTING_BYTES = 4 * 2**20
 class ToxicityModel:
     """Symbol ``i + 1`` is the word or stem hash ``units[i]``; a bigram is ``context << 32 | symbol``.
 
-    ``direct`` (per bigram) and ``backoff`` (per context) have a column for each class, ordinary first.
-    ``slope`` and ``intercept`` turn the log-likelihood ratio per word into log odds.
+    ``direct`` (per bigram), ``backoff`` (per context) and ``continuation`` (per symbol) have a column for
+    each class, ordinary first. ``slope`` and ``intercept`` turn the log ratio per word into log odds.
     """
 
     units: np.ndarray
@@ -58,7 +60,7 @@ class ToxicityModel:
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """The probability of each symbol after its context, in both classes."""
-        chances = self.backoff[bigrams >> 32] * self.continuation[bigrams & 0xFFFFFFFF, None]
+        chances = self.backoff[bigrams >> 32] * self.continuation[bigrams & 0xFFFFFFFF]
         seen, entries = _find(self.bigrams, bigrams)
         chances[seen] += self.direct[entries]
         return chances
@@ -66,7 +68,7 @@ class ToxicityModel:
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Toxic minus ordinary log-likelihood per word. ``PRIOR_WORDS`` neutral words steady short texts."""
         words = Words.of(texts)
-        owners, bigrams = _bigrams(words, self.units)
+        owners, bigrams, _ = _bigrams(words, self.units)
         ordinary, toxic = self.probabilities(bigrams).T
         return np.bincount(owners, np.log(toxic / ordinary), len(texts)) / (np.diff(words.offsets) + PRIOR_WORDS)
 
@@ -97,7 +99,8 @@ def fit_toxicity_model(
     stored = materialize(marked)
     units = _telling_units(stored, min_evidence, max_symbols)
     counts = stored.mapInArrow(partial(_count_bigrams, units), "key long, ordinary long, toxic long")
-    model = _kneser_ney(units, materialize(_summed(counts)), discount, max_bigrams)
+    top_order = _discounted_bigrams(materialize(_summed(counts)), len(units) + 1, discount, max_bigrams)
+    model = ToxicityModel(units, *top_order, _continuation(stored, units, discount))
     ratios = stored.select(F.round(_log_ratio(stored, model), 3).alias("ratio"), "toxic")
     histogram = ratios.groupBy("ratio").agg(F.count_if("toxic"), F.count("*")).orderBy("ratio").collect()
     slope, intercept = _platt_scaling(*np.array(histogram, float).reshape(-1, 3).T)
@@ -139,8 +142,8 @@ def _units(words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
     yield (hashes >> (_ROW_BITS + 1)).view(np.int64)
 
 
-def _bigrams(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the symbols of each pair of words that is new in its text. A text starts from ``_SHARED``."""
+def _bigrams(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, symbols and hash of each pair of words that is new in its text. A text starts from ``_SHARED``."""
     hashes, owners = words.hashes(), rows_of(words.offsets)
     symbols = np.full(len(hashes), _SHARED)
     possible = np.zeros(2**22, bool)
@@ -153,10 +156,11 @@ def _bigrams(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     contexts, previous = np.roll(symbols, 1), np.roll(hashes, 1)
     firsts = run_offsets(owners)[:-1]
     contexts[firsts], previous[firsts] = _SHARED, 0
-    pairs = mix(previous * ODD_MULTIPLIER + hashes) + owners.view(np.uint64)
+    hashes = mix(previous * ODD_MULTIPLIER + hashes)
+    pairs = hashes + owners.view(np.uint64)
     order = pairs.argsort()
     fresh = np.sort(np.minimum.reduceat(order, run_offsets(pairs[order])[:-1]))
-    return owners[fresh], contexts[fresh] << 32 | symbols[fresh]
+    return owners[fresh], contexts[fresh] << 32 | symbols[fresh], hashes[fresh].view(np.int64)
 
 
 def _class_counts(sorted_keys: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
@@ -178,11 +182,17 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _count_bigrams(units: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batch_chunks(batches):
-        owners, bigrams = _bigrams(Words.of(chunk["text"]), units)
+        owners, bigrams, _ = _bigrams(Words.of(chunk["text"]), units)
         marked = np.sort(bigrams << 1 | chunk["toxic"].to_numpy(zero_copy_only=False)[owners])
         yield _class_counts(marked >> 1, marked & 1)
 
 
+def _list_pairs(units: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in batch_chunks(batches):
+        owners, bigrams, pairs = _bigrams(Words.of(chunk["text"]), units)
+        yield pa.record_batch({"key": bigrams & 0xFFFFFFFF, "toxic": chunk["toxic"].take(owners), "pair": pairs})
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CLASSES))
 
@@ -203,25 +213,33 @@ def _telling_units(examples: DataFrame, min_evidence: float, max_symbols: int) -
     return np.sort(best.select("key").toArrow()["key"].to_numpy())
 
 
-def _kneser_ney(units: np.ndarray, counts: DataFrame, discount: float, max_bigrams: int) -> ToxicityModel:
-    def by_class(table: pa.Table) -> np.ndarray:
-        return np.stack([table[name].to_numpy() for name in _CLASSES], axis=1)
+def _by_class(table: pa.Table) -> np.ndarray:
+    return np.stack([table[name].to_numpy() for name in _CLASSES], axis=1)
 
-    size = len(units) + 1
-    contexts = _summed(counts.withColumn("key", F.shiftright("key", 32))).toArrow()
-    totals = np.ones((size, 2))
-    totals[contexts["key"].to_numpy()] = by_class(contexts).clip(1)
 
-    followers = counts.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF).alias("symbol")).count().toArrow()
-    continuation = np.ones(size)
-    continuation[followers["symbol"].to_numpy()] += followers["count"].to_numpy()
+def _discounted_bigrams(counts: DataFrame, symbols: int, discount: float, max_bigrams: int) -> tuple[np.ndarray, ...]:
+    """The bigrams kept, their discounted probabilities, and what that leaves of each context for backing off."""
+    contexts = _summed(counts.withColumn("key", F.shiftright("key", 32))).toArrow()
+    totals = np.ones((symbols, 2))
+    totals[contexts["key"].to_numpy()] = _by_class(contexts).clip(1)
 
     kept = counts.orderBy(F.expr("ordinary + toxic").desc(), "key").limit(max_bigrams).toArrow().sort_by("key")
     bigrams = kept["key"].to_numpy()
-    direct = (by_class(kept) - discount).clip(0) / totals[bigrams >> 32]
-    backoff = np.ones((size, 2))
+    direct = (_by_class(kept) - discount).clip(0) / totals[bigrams >> 32]
+    backoff = np.ones((symbols, 2))
     np.subtract.at(backoff, bigrams >> 32, direct)
-    return ToxicityModel(units, bigrams, direct, backoff, continuation / continuation.sum())
+    return bigrams, direct, backoff
+
+
+def _continuation(examples: DataFrame, units: np.ndarray, discount: float) -> np.ndarray:
+    """Each class's lower-order distribution. Distinct pairs are counted by HyperLogLog, so they are not shuffled."""
+    pairs = examples.mapInArrow(partial(_list_pairs, units), "key long, toxic boolean, pair long")
+    counted = pairs.groupBy("key", F.col("toxic").cast("int")).agg(F.approx_count_distinct("pair")).toArrow()
+    symbols, classes, counts = (column.to_numpy() for column in counted.columns)
+    ends = np.zeros((len(units) + 1, 2))
+    ends[symbols, classes] = counts
+    own, shared = (ends - discount).clip(0) / ends.sum(axis=0).clip(1), ends.sum(axis=1) + 1
+    return own + np.outer(shared / shared.sum(), 1 - own.sum(axis=0))
 
 
 def _platt_scaling(ratios: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> tuple[float, float]:
