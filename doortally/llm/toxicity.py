@@ -66,11 +66,11 @@ class ToxicityModel:
         return chances
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word. ``PRIOR_WORDS`` neutral words steady short texts."""
-        words = Words.of(texts)
-        owners, bigrams, _ = _bigrams(words, self.units)
+        """Toxic minus ordinary log-likelihood per word scored. ``PRIOR_WORDS`` neutral ones steady short texts."""
+        owners, bigrams, _ = _bigrams(Words.of(texts), self.units)
         ordinary, toxic = self.probabilities(bigrams).T
-        return np.bincount(owners, np.log(toxic / ordinary), len(texts)) / (np.diff(words.offsets) + PRIOR_WORDS)
+        lengths = np.bincount(owners, minlength=len(texts))
+        return np.bincount(owners, np.log(toxic / ordinary), len(texts)) / (lengths + PRIOR_WORDS)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
