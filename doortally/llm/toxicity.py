@@ -4,7 +4,7 @@ Each class discounts its own bigram counts and backs off to its own continuation
 different word pairs that a symbol ends. Those back off in turn to the counts of both classes, so an
 expression that is rare in one class borrows from the whole corpus.
 
-A word is a symbol of its own if the classes use it in significantly different shares of their
+A word is a symbol of its own if the classes use it in clearly different shares of their
 documents. Otherwise it falls back to its longest stem of which that is true, and last to one shared
 symbol, within which both classes choose words alike. That keeps chance out of the likelihood ratio.
 
@@ -84,23 +84,26 @@ def fit_toxicity_model(
     examples: DataFrame,
     discount: float = 0.75,
     min_evidence: float = 15.0,
+    min_contrast: float = 3.0,
     max_symbols: int = 2**18,
     max_bigrams: int = 2**20,
 ) -> ToxicityModel:
     """Count in Spark over all rows of ``examples`` (``text``, ``toxic``), and calibrate on them.
 
-    A word or stem is a symbol if its G statistic reaches ``min_evidence`` (15 is a chance of 1 in
-    10,000). The model's size is bounded by the ``max_symbols`` best attested symbols and the
-    ``max_bigrams`` most frequent bigrams; what the others hold goes to the shared symbol and to the
-    backoff, so every distribution still sums to 1. Rows with a null label are ignored. Without
-    toxic rows every score is near 0, and with only toxic rows near 1.
+    A word or stem is a symbol if its odds of being in a document differ by the factor ``min_contrast``
+    between the classes, with a G statistic of ``min_evidence`` (15 is a chance of 1 in 10,000). The
+    model's size is bounded by the ``max_symbols`` best attested symbols and the ``max_bigrams`` most
+    frequent bigrams; what the others hold goes to the shared symbol and to the backoff, so every
+    distribution still sums to 1. Rows with a null label are ignored. Without toxic rows every score is
+    near 0, and with only toxic rows near 1.
     """
     marked = examples.select("text", F.col("toxic").cast("boolean")).where(F.col("toxic").isNotNull())
     stored = materialize(marked)
-    units = _telling_units(stored, min_evidence, max_symbols)
-    counts = stored.mapInArrow(partial(_count_bigrams, units), "key long, ordinary long, toxic long")
-    top_order = _discounted_bigrams(materialize(_summed(counts)), len(units) + 1, discount, max_bigrams)
-    model = ToxicityModel(units, *top_order, _continuation(stored, units, discount))
+    units = _telling_units(stored, min_evidence, min_contrast, max_symbols)
+    pairs = stored.mapInArrow(partial(_list_pairs, units), "key long, toxic boolean, pair long")
+    counts = pairs.groupBy("key").agg(F.count_if(~F.col("toxic")).alias("ordinary"), F.count_if("toxic").alias("toxic"))
+    top_order = _discounted_bigrams(materialize(counts), len(units) + 1, discount, max_bigrams)
+    model = ToxicityModel(units, *top_order, _continuation(pairs, len(units) + 1, discount))
     ratios = stored.select(F.round(_log_ratio(stored, model), 3).alias("ratio"), "toxic")
     histogram = ratios.groupBy("ratio").agg(F.count_if("toxic"), F.count("*")).orderBy("ratio").collect()
     slope, intercept = _platt_scaling(*np.array(histogram, float).reshape(-1, 3).T)
@@ -163,12 +166,6 @@ def _bigrams(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return owners[fresh], contexts[fresh] << 32 | symbols[fresh], hashes[fresh].view(np.int64)
 
 
-def _class_counts(sorted_keys: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
-    runs = run_offsets(sorted_keys)
-    in_toxic = np.add.reduceat(toxic, runs[:-1], dtype=np.int64)
-    return pa.record_batch({"key": sorted_keys[runs[:-1]], "ordinary": np.diff(runs) - in_toxic, "toxic": in_toxic})
-
-
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     most = 2**_ROW_BITS
     short_batches = (batch.slice(first, most) for batch in batches for first in range(0, len(batch), most))
@@ -177,27 +174,22 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         owners = rows_of(words.offsets)
         uses = [sorted_distinct(unit << _ROW_BITS | owners) for unit in _units(words, words.hashes())]
         uses = sorted_distinct(np.concatenate(uses))
-        yield _class_counts(uses >> _ROW_BITS, toxic[uses & (most - 1)])
-
-
-def _count_bigrams(units: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batch_chunks(batches):
-        owners, bigrams, _ = _bigrams(Words.of(chunk["text"]), units)
-        marked = np.sort(bigrams << 1 | chunk["toxic"].to_numpy(zero_copy_only=False)[owners])
-        yield _class_counts(marked >> 1, marked & 1)
+        runs = run_offsets(uses >> _ROW_BITS)
+        in_toxic = np.add.reduceat(toxic[uses & (most - 1)], runs[:-1], dtype=np.int64)
+        yield pa.record_batch([uses[runs[:-1]] >> _ROW_BITS, np.diff(runs) - in_toxic, in_toxic], ["key", *_CLASSES])
 
 
 def _list_pairs(units: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batch_chunks(batches):
         owners, bigrams, pairs = _bigrams(Words.of(chunk["text"]), units)
-        yield pa.record_batch({"key": bigrams & 0xFFFFFFFF, "toxic": chunk["toxic"].take(owners), "pair": pairs})
+        yield pa.record_batch({"key": bigrams, "toxic": chunk["toxic"].take(owners), "pair": pairs})
 
 
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CLASSES))
 
 
-def _telling_units(examples: DataFrame, min_evidence: float, max_symbols: int) -> np.ndarray:
+def _telling_units(examples: DataFrame, min_evidence: float, min_contrast: float, max_symbols: int) -> np.ndarray:
     """The sorted hashes of the words and stems whose presence in a document depends on its class."""
     sizes = examples.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
     using = [F.col(name) for name in _CLASSES]
@@ -209,7 +201,10 @@ def _telling_units(examples: DataFrame, min_evidence: float, max_symbols: int) -
 
     evidence = 2 * (log_likelihood(*using) + log_likelihood(*lacking) - log_likelihood(*map(F.lit, sizes)))
     counts = _summed(examples.mapInArrow(_count_documents, "key long, ordinary long, toxic long"))
-    best = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "key").limit(max_symbols)
+    # In a large corpus even a slight difference is significant, such as one that a group of copies makes.
+    odds_ratio = (using[1] + 0.5) / (lacking[1] + 0.5) * (lacking[0] + 0.5) / (using[0] + 0.5)
+    telling = (evidence >= min_evidence) & (F.greatest(odds_ratio, 1 / odds_ratio) >= min_contrast)
+    best = counts.where(telling).orderBy(evidence.desc(), "key").limit(max_symbols)
     return np.sort(best.select("key").toArrow()["key"].to_numpy())
 
 
@@ -231,13 +226,12 @@ def _discounted_bigrams(counts: DataFrame, symbols: int, discount: float, max_bi
     return bigrams, direct, backoff
 
 
-def _continuation(examples: DataFrame, units: np.ndarray, discount: float) -> np.ndarray:
+def _continuation(pairs: DataFrame, symbols: int, discount: float) -> np.ndarray:
     """Each class's lower-order distribution. Distinct pairs are counted by HyperLogLog, so they are not shuffled."""
-    pairs = examples.mapInArrow(partial(_list_pairs, units), "key long, toxic boolean, pair long")
-    counted = pairs.groupBy("key", F.col("toxic").cast("int")).agg(F.approx_count_distinct("pair")).toArrow()
-    symbols, classes, counts = (column.to_numpy() for column in counted.columns)
-    ends = np.zeros((len(units) + 1, 2))
-    ends[symbols, classes] = counts
+    endings = pairs.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF), F.col("toxic").cast("int"))
+    symbol, label, count = (each.to_numpy() for each in endings.agg(F.approx_count_distinct("pair")).toArrow().columns)
+    ends = np.zeros((symbols, 2))
+    ends[symbol, label] = count
     own, shared = (ends - discount).clip(0) / ends.sum(axis=0).clip(1), ends.sum(axis=1) + 1
     return own + np.outer(shared / shared.sum(), 1 - own.sum(axis=0))
 
