@@ -6,7 +6,6 @@ from datetime import date
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doortally.sources.files import Location
