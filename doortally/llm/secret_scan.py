@@ -1,21 +1,22 @@
 """Find and redact credentials, running each rule only on the texts that a trigram index leaves for it.
 
-The index is partitioned by document: every task indexes the shards that it reads, so neither postings
-nor texts are shuffled, and a trigram that all documents hold makes no hot key.
+A rule without mandatory trigrams runs on every text. Only the texts that are candidates for some
+other rule are shuffled, to meet their list of rules.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.llm.arrays import text_chunks
-from doortally.llm.trigrams import TrigramIndex, trigram_query
+from doortally.llm.corpus import screen, spread
+from doortally.llm.trigrams import FULL_SCAN, candidates, trigram_index, trigram_query
+from doortally.sources.scratch import materialize
 
-_SHARD_ROWS = 256
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -31,6 +32,12 @@ class Rule:
     group: int = 0
     min_length: int = 1
 
+    def spans(self, text: str) -> Iterator[tuple[str, int, int]]:
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield self.kind, start, end
+
 
 # Values assigned to telling names, cloud access key ids, and long runs of hexadecimal digits.
 BASE_RULES = (
@@ -54,34 +61,61 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
     """Set ``secrets``: the (kind, start, end) of every secret in ``text``, by start and then by rule.
 
-    Places are code points from 0, end exclusive. Spans of different rules may overlap. Every row is
-    kept, repeated or without an id; null and empty texts have no secrets. Other columns pass through.
+    Places are code points from 0, end exclusive. Spans of different rules may overlap. Pass a stored
+    :func:`~doortally.llm.trigrams.trigram_index` of the documents to reuse it; without one, just the
+    trigrams of the rules are indexed.
+
+    Every row is kept, also a repeated one, and a row without an id is scanned with all rules. Null
+    and empty texts have no secrets. Other columns pass through.
     """
-    scanner = _Scanner(rules)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
-    def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([spans for _, spans in scanner.scan(texts)], _SPANS)
+    def secrets(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array([spans for _, spans in _verify(texts, numbers, rules)], _SPANS)
 
-    return docs.withColumn("secrets", secrets("text"))
+    scanned = _with_rules(docs, rules, index)
+    return scanned.select(F.col("row").withField("secrets", secrets("row.text", "rules")).alias("row")).select("row.*")
 
 
-def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[REDACTED]") -> DataFrame:
-    """Replace each secret in ``text`` by ``mark``, overlapping ones by a single mark.
+def redact_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None, mark: str = "[REDACTED]"
+) -> DataFrame:
+    """Replace each secret that :func:`find_secrets` finds by ``mark``, overlapping ones by a single mark.
 
     Every row is kept. Texts without secrets, null and empty ones included, and other columns are unchanged.
     """
-    scanner = _Scanner(rules)
 
     @F.arrow_udf("string")
-    def redacted(texts: pa.Array) -> pa.Array:
-        changed = [mark.join(_between(text, spans)) if spans else None for text, spans in scanner.scan(texts)]
-        return pa.array(changed, pa.string())
+    def redacted(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        found = _verify(texts, numbers, rules)
+        return pa.array([mark.join(_between(text, spans)) if spans else None for text, spans in found], pa.string())
+
+    text = F.coalesce(redacted("row.text", "rules"), "row.text")
+    return _with_rules(docs, rules, index).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
 
-    return docs.withColumn("text", F.coalesce(redacted("text"), "text"))
+def _with_rules(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+    """Each document as ``row``, with the sorted numbers of the ``rules`` that may match it."""
+    queries = [trigram_query(rule.pattern) for rule in rules]
+    if index is None:
+        index = trigram_index(docs, {trigram for query in queries for trigram in query.trigrams()})
+    suspects = materialize(candidates(index, queries))
+    rows = spread(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    listed = screen(rows, "doc_id", suspects).join(suspects, "doc_id", "left")
+    always = [number for number, query in enumerate(queries) if query == FULL_SCAN]
+    chosen = F.sort_array(F.concat(F.lit(always), F.coalesce("queries", F.array())))
+    numbers = F.when(F.isnull("doc_id"), F.lit(list(range(len(rules))))).otherwise(chosen)
+    cleared = screen(rows, "doc_id", suspects, "left_anti")
+    return cleared.unionByName(listed, allowMissingColumns=True).select("row", numbers.alias("rules"))
+
+
+def _verify(texts: pa.Array, numbers: pa.Array, rules: Sequence[Rule]) -> Iterator[tuple[str, list[tuple]]]:
+    for cell, chosen in zip(texts, numbers.to_pylist()):
+        text = cell.as_py() or ""
+        yield text, sorted((span for number in chosen for span in rules[number].spans(text)), key=itemgetter(1))
 
 
 def _between(text: str, spans: list[tuple[str, int, int]]) -> Iterator[str]:
@@ -91,23 +125,3 @@ def _between(text: str, spans: list[tuple[str, int, int]]) -> Iterator[str]:
             yield text[done:start]
         done = max(done, end)
     yield text[done:]
-
-
-class _Scanner:
-    def __init__(self, rules: Sequence[Rule]) -> None:
-        self._plans = [(rule, trigram_query(rule.pattern), re.compile(rule.pattern, re.ASCII)) for rule in rules]
-
-    def scan(self, texts: pa.Array) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
-        """Each text with its ordered spans."""
-        for first in range(0, len(texts), _SHARD_ROWS):
-            for shard in text_chunks(texts[first : first + _SHARD_ROWS]):
-                yield from self._scan_shard(shard)
-
-    def _scan_shard(self, shard: pa.Array) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
-        index, texts = TrigramIndex(shard), shard.fill_null("").to_pylist()
-        found = [[] for _ in texts]
-        for rule, query, expression in self._plans:
-            for row in index.candidates(query).tolist():
-                spans = (match.span(rule.group) for match in expression.finditer(texts[row]))
-                found[row] += [(rule.kind, start, end) for start, end in spans if end - start >= rule.min_length]
-        return ((text, sorted(spans, key=lambda span: span[1])) for text, spans in zip(texts, found))

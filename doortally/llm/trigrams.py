@@ -1,19 +1,22 @@
-"""Boolean trigram queries that every match of a regular expression satisfies, and postings to answer them.
+"""Boolean trigram queries that every match of a regular expression satisfies, and an index that answers them.
 
 The idea is that of Cox, "Regular Expression Matching with a Trigram Index" (2012). Trigrams are three
 bytes of UTF-8 with A-Z lower-cased, so one index serves patterns that ignore ASCII case as well.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from re import _parser
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from doortally.llm.arrays import flat_values, sorted_distinct
+from doortally.llm.arrays import batch_chunks, flat_values, rows_of, run_offsets, sorted_distinct
+from doortally.llm.corpus import identified_texts, spread
 
 _MOST_SPELLINGS = 32
 _WIDEST_CLASS = 8
@@ -97,34 +100,58 @@ def _either(options: Iterable[set[bytes] | Query]) -> set[bytes] | Query:
     return set().union(*options)
 
 
-class TrigramIndex:
-    """For one shard of texts, the sorted rows that hold each trigram."""
+def trigram_index(docs: DataFrame, only: Collection[bytes] | None = None) -> DataFrame:
+    """The postings of every trigram, or ``only`` of some, as rows of ``trigram``, ``block`` and ``bits``.
 
-    def __init__(self, texts: pa.Array) -> None:
-        data, offsets = flat_values(texts)
-        self._rows = np.arange(len(texts))
-        self._row_bits = max(len(texts) - 1, 1).bit_length()
-        self._entry = np.uint32 if self._row_bits <= 8 else np.uint64
-        trigrams = np.ndarray(len(data), "<u4", data.tobytes().lower() + bytes(4), strides=(1,)) & 0xFFFFFF
-        entries = trigrams.astype(self._entry, copy=False) << self._row_bits
-        entries |= np.repeat(self._rows.astype(self._entry), np.diff(offsets))
-        # The two trigrams that run from a text into the next are indexed too; they can only add candidates.
-        self._entries = sorted_distinct(entries)
+    Bit ``b`` stands for the document ``64 * block + b``, and a block may have several rows. Postings
+    are never gathered by trigram, so one that all documents hold makes no hot key.
+    """
+    codes = slice(None) if only is None else sorted(map(_code, only))
+    return spread(identified_texts(docs)).mapInArrow(partial(_postings, codes), "trigram long, block long, bits long")
 
-    def postings(self, trigram: bytes) -> np.ndarray:
-        first = int.from_bytes(trigram, "little") << self._row_bits
-        low, high = self._entries.searchsorted(np.array([first, first + len(self._rows)], self._entry))
-        return self._entries[low:high].astype(np.int64) - first
 
-    def candidates(self, query: Query | bytes) -> np.ndarray:
-        """The rows that satisfy the query."""
+def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
+    """Each ``doc_id`` that satisfies any query other than ``FULL_SCAN``, with the numbers of those ``queries``.
+
+    Postings are intersected and united 64 documents at a time, as bitwise operations.
+    """
+
+    def formula(query: Query | bytes) -> str:
         if isinstance(query, bytes):
-            return self.postings(query)
-        if not query.needs_all:
-            return reduce(np.union1d, map(self.candidates, query.terms))
-        rows = self._rows
-        for term in query.terms:
-            rows = np.intersect1d(rows, self.candidates(term), assume_unique=True)
-            if not len(rows):
-                break
-        return rows
+            return f"coalesce(try_element_at(held, {_code(query)}L), 0L)"
+        return f"({(' & ' if query.needs_all else ' | ').join(sorted(map(formula, query.terms))) or '0L'})"
+
+    asked = sorted({_code(trigram) for query in queries for trigram in query.trigrams()})
+    return (
+        index.where(F.col("trigram").isin(asked))
+        .repartition("block")
+        .groupBy("block", "trigram")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("trigram", "bits"))).alias("held"))
+        .selectExpr("block", f"posexplode(array({', '.join(map(formula, queries)) or '0L'})) AS (query, bits)")
+        .where("bits != 0")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(bits, bit) = 1")
+        .groupBy(F.expr("64 * block + bit AS doc_id"))
+        .agg(F.collect_list("query").alias("queries"))
+    )
+
+
+def _code(trigram: bytes) -> int:
+    return int.from_bytes(trigram, "little")
+
+
+def _postings(codes: list[int] | slice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    indexed = np.zeros(2**24, bool)
+    indexed[codes] = True
+    for chunk in batch_chunks(batches):
+        data, offsets = flat_values(chunk["text"])
+        found = np.ndarray(len(data), "<u4", data.tobytes().lower() + bytes(4), strides=(1,)) & 0xFFFFFF
+        places = np.flatnonzero(indexed[found])
+        rows = rows_of(places.searchsorted(offsets))
+        entries = sorted_distinct((found[places].astype(np.int64) << 32 | rows)[places + 3 <= offsets[rows + 1]])
+        trigrams, doc_ids = entries >> 32, chunk["doc_id"].to_numpy()[entries & 0xFFFFFFFF]
+        heads = run_offsets(trigrams, doc_ids >> 6)[:-1]
+        bits = np.bitwise_or.reduceat(1 << (doc_ids & 63), heads)
+        yield pa.record_batch({"trigram": trigrams[heads], "block": doc_ids[heads] >> 6, "bits": bits})

@@ -1,7 +1,6 @@
 import re
 from hashlib import sha256
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -9,7 +8,7 @@ from hypothesis import strategies as st
 
 from doortally.llm.jobs import secret_findings
 from doortally.llm.secret_scan import RULES, find_secrets, redact_secrets
-from doortally.llm.trigrams import FULL_SCAN, TrigramIndex, trigram_query
+from doortally.llm.trigrams import FULL_SCAN, candidates, trigram_index, trigram_query
 from tests.llm.corpora import CLASHING, ODD_TEXTS, corpus
 from tests.support import rows_of
 
@@ -41,12 +40,15 @@ def scan_fully(text, rules):
     return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(spans)]
 
 
-def test_the_index_loses_nothing_that_a_full_scan_finds(spark):
-    docs = [*enumerate(ODD_TEXTS * 70 + LEAKS), (None, LEAKS[0]), (None, LEAKS[0])]
+@pytest.mark.parametrize("whole_index", [False, True])
+def test_the_index_loses_nothing_that_a_full_scan_finds(spark, whole_index):
+    docs = [*enumerate((LEAKS[:-1] + ODD_TEXTS) * 20, -100), (2**63 - 1, LEAKS[-1]), (7, LEAKS[1]), (7, LEAKS[1])]
+    docs.append((None, LEAKS[0]))
     rules = {rule.kind: (rule.pattern, rule.group, rule.min_length) for rule in RULES} | PLAIN_RULES
-    found = find_secrets(corpus(spark, docs)).select("doc_id", "secrets").toArrow().to_pylist()
-    assert [tuple(row.values()) for row in found] == [(doc_id, scan_fully(text, rules)) for doc_id, text in docs]
-    spans = [tuple(span.values()) for span in found[-1]["secrets"]]
+    rows = corpus(spark, [(number, *doc) for number, doc in enumerate(docs)], "number int, doc_id long, text string")
+    found = rows_of(find_secrets(rows, index=trigram_index(rows) if whole_index else None).select("number", "secrets"))
+    assert [secrets for _, secrets in found] == [scan_fully(text, rules) for _, text in docs]
+    spans = [tuple(span.values()) for span in found[0][1]]
     assert spans == [("assign", 12, 44), ("hex", 12, 44), ("access", 50, 70)]
 
 
@@ -59,11 +61,12 @@ def test_redaction_leaves_nothing_to_find_and_clean_rows_alone(spark):
     assert redact_secrets(corpus(spark, [])).collect() == find_secrets(corpus(spark, [])).collect() == []
 
 
-def test_only_rules_without_mandatory_trigrams_scan_fully():
+def test_only_rules_without_mandatory_trigrams_scan_fully(spark):
     queries = {rule.kind: trigram_query(rule.pattern) for rule in RULES}
     assert [kind for kind, query in queries.items() if query == FULL_SCAN] == ["hex"]
-    index = TrigramIndex(pa.array(["a passage", "my PassWord", None, "tok and ken", "api_key", "apikey"]))
-    assert index.candidates(queries["assign"]).tolist() == [1, 4, 5]
+    texts = ["a passage", "my PassWord", None, "tok and ken", "api_key", "apikey AKIA", "tok", "en"]
+    found = candidates(trigram_index(corpus(spark, enumerate(texts))), list(queries.values()))
+    assert {doc_id: sorted(numbers) for doc_id, numbers in rows_of(found)} == {1: [0], 4: [0], 5: [0, 1]}
 
 
 PATTERNS = st.recursive(
@@ -79,14 +82,13 @@ PATTERNS = st.recursive(
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(PATTERNS, st.lists(st.text("abABé ", max_size=12), min_size=1, max_size=20))
-def test_every_matching_text_is_a_candidate(pattern, texts):
-    matching = {row for row, text in enumerate(texts) if re.search(pattern, text, re.ASCII)}
-    assert matching <= set(TrigramIndex(pa.array(texts)).candidates(trigram_query(pattern)).tolist())
+def test_every_matching_text_satisfies_the_query(pattern, texts):
+    def satisfies(text, query):
+        if isinstance(query, bytes):
+            return query in text.encode().lower()
+        return (all if query.needs_all else any)(satisfies(text, term) for term in query.terms)
 
-
-@pytest.mark.parametrize("rows", [256, 257])
-def test_postings_of_a_full_shard(rows):
-    assert TrigramIndex(pa.array(["abc"] * rows)).postings(b"abc").tolist() == list(range(rows))
+    assert all(satisfies(text, trigram_query(pattern)) for text in texts if re.search(pattern, text, re.ASCII))
 
 
 def test_the_job_reports_the_base_rules(spark, small):
