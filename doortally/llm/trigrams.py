@@ -101,13 +101,13 @@ def _either(options: Iterable[set[bytes] | Query]) -> set[bytes] | Query:
 
 
 def trigram_index(docs: DataFrame, only: Collection[bytes] | None = None) -> DataFrame:
-    """The postings of every trigram, or ``only`` of some, as rows of ``trigram``, ``block`` and ``bits``.
+    """The postings of every trigram, or ``only`` of some, as rows of ``trigram`` and ``doc_ids``.
 
-    Bit ``b`` stands for the document ``64 * block + b``, and a block may have several rows. Postings
-    are never gathered by trigram, so one that all documents hold makes no hot key.
+    A trigram has a row for each megabyte of text that holds it. Its postings are never gathered, so
+    one that all documents hold makes no hot key.
     """
     codes = slice(None) if only is None else sorted(map(_code, only))
-    return spread(identified_texts(docs)).mapInArrow(partial(_postings, codes), "trigram long, block long, bits long")
+    return spread(identified_texts(docs)).mapInArrow(partial(_postings, codes), "trigram long, doc_ids array<long>")
 
 
 def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
@@ -124,9 +124,9 @@ def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     asked = sorted({_code(trigram) for query in queries for trigram in query.trigrams()})
     return (
         index.where(F.col("trigram").isin(asked))
-        .repartition("block")
-        .groupBy("block", "trigram")
-        .agg(F.bit_or("bits").alias("bits"))
+        .select("trigram", F.explode("doc_ids").alias("doc_id"))
+        .groupBy(F.shiftright("doc_id", 6).alias("block"), "trigram")
+        .agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS bits"))
         .groupBy("block")
         .agg(F.map_from_entries(F.collect_list(F.struct("trigram", "bits"))).alias("held"))
         .selectExpr("block", f"posexplode(array({', '.join(map(formula, queries)) or '0L'})) AS (query, bits)")
@@ -152,6 +152,5 @@ def _postings(codes: list[int] | slice, batches: Iterator[pa.RecordBatch]) -> It
         rows = rows_of(places.searchsorted(offsets))
         entries = sorted_distinct((found[places].astype(np.int64) << 32 | rows)[places + 3 <= offsets[rows + 1]])
         trigrams, doc_ids = entries >> 32, chunk["doc_id"].to_numpy()[entries & 0xFFFFFFFF]
-        heads = run_offsets(trigrams, doc_ids >> 6)[:-1]
-        bits = np.bitwise_or.reduceat(1 << (doc_ids & 63), heads)
-        yield pa.record_batch({"trigram": trigrams[heads], "block": doc_ids[heads] >> 6, "bits": bits})
+        runs = run_offsets(trigrams).astype(np.int32)
+        yield pa.record_batch({"trigram": trigrams[runs[:-1]], "doc_ids": pa.ListArray.from_arrays(runs, doc_ids)})
