@@ -8,12 +8,22 @@ from doortally.sources.sizes import estimated_bytes
 
 FILTER_SLOTS = 2**20
 _BYTES_PER_CORE = 4 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session chose a size of its own.
+
+    Texts fill the default batch, which is then held several times over outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Deal out a corpus that is too small for its files to occupy every core. Larger ones are not shuffled."""
     cores = docs.sparkSession.sparkContext.defaultParallelism

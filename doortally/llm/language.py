@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.llm.arrays import ODD_MULTIPLIER, eight_bytes_at, flat_values, rows_of, run_offsets, text_chunks
+from doortally.llm.corpus import prefer_small_batches
 
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4, 5)
@@ -95,6 +96,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_score: float =
     or has no letter is ``und`` with score 0. A tie goes to the first language in alphabetical order.
     Every row is kept, repeated or without an id, and other columns pass through.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("struct<best: int, score: double>")

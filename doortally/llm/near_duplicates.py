@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doortally.llm.arrays import batch_chunks, binary_column, offsets_of, sorted_distinct
 from doortally.llm.chosen_path import candidate_edges
-from doortally.llm.corpus import identified_texts, screen, spread
+from doortally.llm.corpus import identified_texts, prefer_small_batches, screen, spread
 from doortally.llm.exact_links import exact_links
 from doortally.llm.shingles import content_digests, shingle_hashes, sketches
 from doortally.operators.graph import connected_components
@@ -41,6 +41,7 @@ def similarity_classes(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
+    prefer_small_batches(docs.sparkSession)
     texts = spread(identified_texts(docs))
     sketched = texts.mapInArrow(partial(_sketch, width), "doc_id long, content binary, size long, sketch binary")
     traits = F.struct("content", "size", "sketch")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.llm.corpus import screen, spread
+from doortally.llm.corpus import prefer_small_batches, screen, spread
 from doortally.llm.trigrams import FULL_SCAN, candidates, trigram_index, trigram_query
 from doortally.sources.scratch import materialize
 
@@ -99,6 +99,7 @@ def redact_secrets(
 
 def _with_rules(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
     """Each document as ``row``, with the sorted numbers of the ``rules`` that may match it."""
+    prefer_small_batches(docs.sparkSession)
     queries = [trigram_query(rule.pattern) for rule in rules]
     if index is None:
         index = trigram_index(docs, {trigram for query in queries for trigram in query.trigrams()})

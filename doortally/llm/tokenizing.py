@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from doortally.llm.arrays import binary_column, flat_values, offsets_of, ranges
+from doortally.llm.corpus import prefer_small_batches
 
 END_ID = 2
 BATCH_BYTES = 2 * 2**20
@@ -40,6 +41,7 @@ class Encoder:
     """Made where the application starts, which alone needs the file, and used inside tasks."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int = END_ID) -> None:
+        prefer_small_batches(spark)
         self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
         self._end_id = end_id
 

@@ -29,7 +29,7 @@ from doortally.llm.arrays import (
     sorted_distinct,
     text_chunks,
 )
-from doortally.llm.corpus import identified_texts, screen, spread
+from doortally.llm.corpus import identified_texts, prefer_small_batches, screen, spread
 from doortally.llm.words import Words
 from doortally.sources.scratch import materialize
 
@@ -97,6 +97,7 @@ def fit_toxicity_model(
     distribution still sums to 1. Rows with a null label are ignored. Without toxic rows every score is
     near 0, and with only toxic rows near 1.
     """
+    prefer_small_batches(examples.sparkSession)
     marked = examples.select("text", F.col("toxic").cast("boolean")).where(F.col("toxic").isNotNull())
     stored = materialize(marked)
     units = _telling_units(stored, min_evidence, min_contrast, max_symbols)
@@ -116,6 +117,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without words, null included, has the ratio 0. Every row is kept, repeated or without an
     id, and other columns pass through.
     """
+    prefer_small_batches(docs.sparkSession)
     rated = docs.withColumn("log_ratio", _log_ratio(docs, model))
     return rated.withColumn("score", 1 / (1 + F.exp(-model.intercept - model.slope * F.col("log_ratio"))))
 
