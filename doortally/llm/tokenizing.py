@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from doortally.llm.arrays import binary_column, flat_values, offsets_of, ranges
 from doortally.llm.corpus import prefer_small_batches
@@ -29,6 +30,9 @@ _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _STARTS_WORD = bytes(byte > 32 and byte not in _SPACE_LEADS for byte in range(256))
 _ENDS_WORD = bytes(bytes([byte]).isalnum() for byte in range(256))
 _FOLLOWS_WORD = bytes(byte in b".,;:!?\n" for byte in range(256))
+_TWO_BYTE_LETTERS = np.array([chr(code).lower().isalpha() for code in range(0x800)])
+_SPACED_WORD = r"^ \pL+$"
+_BYTE_LEVEL_SPACE = "Ġ"
 _PROBE = "It's 12,345.6!\nNext  line,\n\nété:\u00a0 naïve; x\u0301?\t'll end.\nof 7\nall. "
 
 
@@ -61,7 +65,10 @@ class _FragmentMemory:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values())).char
+        vocabulary = tokenizer.get_vocab()
+        self._id_type = np.min_scalar_type(max(vocabulary.values())).char
+        self._opens, self._closes = _word_edges(tokenizer, vocabulary)
+        self._may_join = vocabulary.keys() >= set(ByteLevel.alphabet())
         self._forget()
         probe = pa.array([_PROBE])
         self._may_cut = np.array_equal(self._encode_fragments(probe)[0], self._encode_each(probe)[0])
@@ -84,6 +91,22 @@ class _FragmentMemory:
             lengths += map(len, encoded)
         return np.asarray(ids), offsets_of(lengths)
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words with a leading space cost half as much when joined into a line, and parted again by their tokens.
+
+        A byte-level vocabulary gives every word an edge. If some word has more, its line is encoded word by word.
+        """
+        ids, lengths = [np.zeros(0, self._id_type)], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), _TEXTS_PER_CALL):
+            some = words[first : first + _TEXTS_PER_CALL]
+            line, _ = self._encode_each(pa.array([flat_values(some)[0].tobytes()], pa.string()))
+            edges = np.flatnonzero(np.append(self._opens[line], True) | np.append(True, self._closes[line]))
+            if len(edges) != len(some) + 1:
+                line, edges = self._encode_each(some)
+            ids.append(line)
+            lengths.append(np.diff(edges))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
     def _encode_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_values(texts)
         cuts = _cuts(data, text_offsets)
@@ -102,13 +125,29 @@ class _FragmentMemory:
         entry = np.full(len(distinct), -1)
         entry[asked_as[known]] = known
         new = np.flatnonzero(entry < 0)
-        entry[new] = len(self._fragments) + np.arange(len(new))
-        fragments = distinct.take(new)
-        ids, offsets = self._encode_each(fragments.cast(pa.string()))
+        fragments = distinct.take(new).cast(pa.string())
+        joinable = pc.match_substring_regex(fragments, _SPACED_WORD).to_numpy(zero_copy_only=False) & self._may_join
+        for chosen, encode in ((joinable, self._encode_words), (~joinable, self._encode_each)):
+            some = fragments.filter(chosen)
+            entry[new[chosen]] = len(self._fragments) + np.arange(len(some))
+            self._remember(some.cast(pa.binary()), *encode(some))
+        return entry
+
+    def _remember(self, fragments: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
         self._fragments = pa.chunked_array([*filter(len, self._fragments.chunks), fragments])
         self._offsets.fromlist((len(self._ids) + offsets[1:]).tolist())
         self._ids.frombytes(ids.tobytes())
-        return entry
+
+
+def _word_edges(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """By id, whether a token opens a word with its space, and whether it closes one. Added tokens do both."""
+    opens, closes = np.zeros((2, max(vocabulary.values()) + 1), bool)
+    ids, added = list(vocabulary.values()), list(tokenizer.get_added_tokens_decoder())
+    opens[ids] = [token.startswith(_BYTE_LEVEL_SPACE) for token in vocabulary]
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        closes[ids] = [token.endswith(suffix) for token in vocabulary]
+    opens[added] = closes[added] = True
+    return opens, closes
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -122,5 +161,7 @@ def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     word_in_same_text = starts_word & ~cut[:-1]
     cut[:-2] |= (data[:-1] == ord(" ")) & word_in_same_text[1:]
     cut[1:-1] |= ends_word[:-1] & follows_word[1:]
+    leads = np.flatnonzero((data[:-2] & 0xE0 == 0xC0) & follows_word[2:])
+    cut[leads[_TWO_BYTE_LETTERS[(data[leads] & 0x1F).astype(int) << 6 | data[leads + 1] & 0x3F]] + 2] = True
     cut[2:-1] |= (data[:-2] > 32) & (data[:-2] < 127) & (data[1:-1] == ord("\n")) & starts_word[2:]
     return np.flatnonzero(cut)

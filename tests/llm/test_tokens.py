@@ -58,6 +58,14 @@ def test_encoding_by_fragments_changes_no_id(spark, name):
     assert_encodes_like_whole_texts(spark, tokenizer_file(name))
 
 
+@pytest.mark.parametrize("name", [STORE_TOKENIZER, PACKING_TOKENIZER])
+def test_words_of_any_script_keep_their_ids_when_joined_or_cut_from_punctuation(spark, name):
+    path, codes = tokenizer_file(name), [*range(0x80, 0x1000), *range(0x1000, 0xD800, 37)]
+    texts = [f"a {chr(code)}b c{chr(code)}. d{chr(code)}\n{chr(code)}?!" for code in codes]
+    ids, offsets = Encoder(spark, path).encode(pa.array(texts))
+    assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == [ids_of(text, path) for text in texts]
+
+
 def test_a_full_memory_of_fragments_starts_afresh(spark, monkeypatch):
     monkeypatch.setattr("doortally.llm.tokenizing._REMEMBERED_BYTES", 1000)
     assert_encodes_like_whole_texts(spark, tokenizer_file(PACKING_TOKENIZER))
