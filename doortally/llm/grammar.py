@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from doortally.llm.arrays import ODD_MULTIPLIER, offsets_of, run_offsets
+from doortally.llm.arrays import offsets_of, run_offsets
+
+_KEY_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,16 @@ def compress(ids: np.ndarray, min_uses: int = 4, min_gain: float = 0.01) -> Gram
 
 
 def _choose_pairs(sequence: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of a pass (left symbol in the low half), their non-overlapping places, and the pair at each."""
-    pairs = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=(4,)).copy()
-    ordered = np.sort(pairs)
+    """The pairs of a pass (left symbol in the low half), their non-overlapping places, and the pair at each.
+
+    Pairs are counted by 32-bit keys, which sort twice as fast. Of pairs that share a key, only one is replaced.
+    """
+    keys = (sequence[:-1] * _KEY_MULTIPLIER + sequence[1:]) * _KEY_MULTIPLIER
+    ordered = np.sort(keys)
     surplus = ordered[min_uses - 1 :][ordered[min_uses - 1 :] == ordered[: len(ordered) - min_uses + 1]]
     runs = run_offsets(surplus)
     frequent = surplus[runs[:-1]][np.argsort(-np.diff(runs), kind="stable")]
-    rank = _ranks(pairs, frequent)
+    rank = _ranks(keys, frequent)
 
     wins = rank < len(frequent)
     wins[1:] &= rank[1:] <= rank[:-1]
@@ -77,20 +82,23 @@ def _choose_pairs(sequence: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.n
     wins[crowded[(crowded - np.repeat(crowded[runs[:-1]], np.diff(runs))) % 2 == 0]] = False
 
     places = np.flatnonzero(wins)
-    chosen = rank[places]
-    worthwhile = np.bincount(chosen, minlength=len(frequent)) >= min_uses
-    kept = worthwhile[chosen]
-    return frequent[worthwhile], places[kept], (np.cumsum(worthwhile) - 1)[chosen[kept]]
+    chosen, found = rank[places], np.ndarray(len(keys), "<u8", sequence, strides=(4,))[places]
+    pairs = np.zeros(len(frequent), np.uint64)
+    pairs[chosen] = found
+    genuine = pairs[chosen] == found
+    worthwhile = np.bincount(chosen[genuine], minlength=len(frequent)) >= min_uses
+    kept = genuine & worthwhile[chosen]
+    return pairs[worthwhile], places[kept], (np.cumsum(worthwhile) - 1)[chosen[kept]]
 
 
-def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each pair's place in ``frequent``, else its length. A pair that loses its hash slot waits for a later pass."""
+def _ranks(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Each key's place in ``frequent``, else its length. A key that loses its hash slot waits for a later pass."""
     count = len(frequent)
-    shift = 64 - (count.bit_length() + 3)
-    slots = np.full(2 ** (64 - shift), count, np.int32)
-    np.minimum.at(slots, frequent * ODD_MULTIPLIER >> shift, np.arange(count, dtype=np.int32))
-    rank = slots.take((pairs * ODD_MULTIPLIER >> shift).view(np.int64))
-    return np.where(np.append(frequent, np.uint64(0)).take(rank) == pairs, rank, count)
+    shift = 32 - (count.bit_length() + 3)
+    slots = np.full(2 ** (32 - shift), count, np.int32)
+    np.minimum.at(slots, frequent >> shift, np.arange(count, dtype=np.int32))
+    rank = slots.take(keys >> shift)
+    return np.where(np.append(frequent, np.uint32(0)).take(rank) == keys, rank, count)
 
 
 def pack_bits(values: np.ndarray) -> bytes:

@@ -89,6 +89,13 @@ def test_a_grammar_expands_to_any_range_of_its_input(phrases, data):
     assert all(np.array_equal(unpack_bits(pack_bits(part)), part) for part in (grammar.sequence, grammar.lengths))
 
 
+def test_pairs_that_share_a_key_are_not_confused(monkeypatch):
+    monkeypatch.setattr("doortally.llm.grammar._KEY_MULTIPLIER", np.uint32(1))
+    ids = np.random.default_rng(0).integers(5, size=5000)
+    grammar = compress(ids)
+    assert len(grammar.left) and grammar.expand(0, len(ids)).tolist() == ids.tolist()
+
+
 def test_repeated_passages_compress_to_a_few_symbols():
     grammar = compress(np.tile(np.random.default_rng(0).integers(50_000, size=200), 500))
     assert len(grammar.sequence) + 2 * len(grammar.left) < 1000
