@@ -26,9 +26,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each class of copies and near copies, once. Rows without an id go."""
-    later = similarity_classes(docs).where("doc_id != class_id").select("doc_id")
-    return without_documents(one_row_per_id(docs), materialize(later))
+    """Keep the least ``doc_id`` of each class of copies and near copies, once.
+
+    Rows without an id go. Of rows that share one, only that with the least text takes part.
+    """
+    unique = one_row_per_id(docs)
+    later = similarity_classes(unique).where("doc_id != class_id").select("doc_id")
+    return without_documents(unique, materialize(later))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

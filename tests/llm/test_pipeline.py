@@ -51,6 +51,15 @@ def test_each_stage_takes_out_only_what_is_planted_for_it(spark, folder):
     assert ids(corpus_pipeline.pack(spark, docs, folder)) == set(texts)
 
 
+def test_of_rows_that_share_an_id_the_one_that_is_kept_is_the_one_that_is_compared(spark, folder):
+    random = Random(0)
+    originals = [(number, " ".join(["z", *prose(random, 40)])) for number in range(20)]
+    clean = [(100 + number, " ".join(["a", *prose(random, 40)])) for number in range(20)]
+    copies = [(100 + number, text) for number, text in originals]
+    kept = corpus_pipeline.drop_near_duplicates(spark, corpus(spark, originals + clean + copies), folder)
+    assert rows_of(kept.select("doc_id", "text")) == originals + clean
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
