@@ -1,4 +1,7 @@
-"""The command line: ``python -m doortally.llm JOB --input FOLDER --output FOLDER``."""
+"""The command line: ``python -m doortally.llm JOB --input FOLDER --output FOLDER``.
+
+A job's table is named after it. ``stored_token_ids`` also leaves its store there, as ``token_store``.
+"""
 
 import argparse
 from collections.abc import Sequence
@@ -31,7 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
     arguments = parser.parse_args(argv)
     spark = build_session(arguments.master)
-    Output(spark, arguments.output).table(arguments.name, arguments.job(spark, arguments.input))
+    options = {"store": f"{arguments.output}/token_store"} if arguments.job is jobs.stored_token_ids else {}
+    Output(spark, arguments.output).table(arguments.name, arguments.job(spark, arguments.input, **options))
 
 
 if __name__ == "__main__":

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, normalizers
 
+from doortally.llm.__main__ import main
 from doortally.llm.grammar import compress, pack_bits, unpack_bits
 from doortally.llm.jobs import PACKING_TOKENIZER, STORE_TOKENIZER, packed_pieces, stored_token_ids
 from doortally.llm.packing import Capacity, best_fit, cut_pieces, pack_sequences, place_pieces
@@ -125,6 +126,14 @@ def test_no_documents_make_an_empty_store_and_no_sequences(spark, tmp_path):
     assert pack_sequences(corpus(spark, []), tokenizer_file(PACKING_TOKENIZER)).collect() == []
 
 
+def test_the_command_line_keeps_the_store_beside_its_report(spark, tmp_path):
+    corpus(spark, [(7, "one door")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["stored_token_ids", "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
+    ids = as_bytes(ids_of("one door", tokenizer_file(STORE_TOKENIZER)))
+    assert rows_of(read_token_store(spark, f"{tmp_path}/out/token_store")) == [(7, 0, ids)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/stored_token_ids")) == [(7, 0, len(ids) // 4, zlib.crc32(ids))]
+
+
 def test_the_store_job_reports_every_document(spark, data_root):
     folder, start, expected = str(data_root / "sf0.001"), 0, []
     for doc_id, text in sample_documents(folder):
