@@ -4,13 +4,16 @@ Rows first meet in random groups. From then on each row introduces its neighbour
 neighbour's neighbour is likely to be a neighbour (Dong, Charikar and Li, "Efficient k-nearest neighbor
 graph construction for generic similarity measures", 2011). Nothing is fitted, every group is small,
 and a pass compares a fixed number of pairs per row.
+
+Each pass is measured against an exact search for some probe rows. Where rows differ mostly by noise,
+the introductions stall short of the true neighbours, and all rows are searched exactly, block by block.
 """
 
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from doortally.operators.joins import lookup
@@ -18,6 +21,8 @@ from doortally.sources.scratch import LoopState, materialize
 
 SPARE_NEIGHBOURS = 15
 TILE_ROWS = 256
+PROBE_ROWS = 1000
+BLOCK_ROWS = 8192
 
 _EDGES = "id BIGINT, neighbour BIGINT, distance DOUBLE"
 
@@ -25,7 +30,8 @@ _EDGES = "id BIGINT, neighbour BIGINT, distance DOUBLE"
 def nearest_neighbours(points: DataFrame, k: int, recall: float, seed: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For each ``id``, ``k`` other rows as ``place``, ``neighbour`` and their true Euclidean ``distance``.
 
-    The search goes on until a pass leaves the share ``recall`` of them in place. Ties go to the smaller id.
+    The search ends when the probes show, by three standard errors, that the share ``recall`` of them is
+    truly nearest. If it stalls before, or ``recall`` is 1, the result is exact. Ties go to the smaller id.
     """
     # Among equal vectors only the first k + 1 can ever be chosen, and they are all that the others need.
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
@@ -38,6 +44,8 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float, seed: int, tile
 
 
 def _descend(points: DataFrame, k: int, recall: float, seed: int, tile_rows: int) -> DataFrame:
+    if recall >= 1:
+        return search_exactly(points, points, k)
     kept, tiles = k + SPARE_NEIGHBOURS, points.count() // tile_rows + 1
     # Two deals, so that the groups of one connect those of the other.
     deals = [F.pmod(F.xxhash64("id", F.lit(seed), F.lit(deal)), F.lit(tiles)) + deal * tiles for deal in (0, 1)]
@@ -46,6 +54,8 @@ def _descend(points: DataFrame, k: int, recall: float, seed: int, tile_rows: int
     graph = graphs.replace(_best(compare_groups(groups, kept).distinct(), kept))
     if tiles == 1:
         return graph
+    probes = materialize(points.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(PROBE_ROWS))
+    radii = materialize(search_exactly(probes, points, k).groupBy("id").agg(F.max("distance").alias("radius")))
     for number in count():
         reach = F.when(F.count("*") == kept, F.max("distance")).otherwise(np.inf)
         reaching = reaches.replace(points.join(graph.groupBy("id").agg(reach.alias("reach")), "id"))
@@ -53,11 +63,48 @@ def _descend(points: DataFrame, k: int, recall: float, seed: int, tile_rows: int
         edges = graph.unionByName(found, allowMissingColumns=True).groupBy("id", "neighbour")
         merged = edges.agg(F.min("distance").alias("distance"), F.count("place").alias("old"))
         graph = graphs.replace(_best(merged, kept))
-        if graph.where(F.col("place") <= k).agg(F.avg("old")).first()[0] >= recall:
+        chosen = graph.where(F.col("place") <= k)
+        if _least_recall(chosen, radii) >= recall:
             return graph
+        stalled = chosen.agg(F.avg("old")).first()[0] >= recall
+        if stalled:
+            return search_exactly(points, points, k)
         graph = graph.drop("old")
 
 
+def _least_recall(chosen: DataFrame, radii: DataFrame) -> float:
+    """The share of the probes' neighbours that lie within their true ``radius``, less three standard errors."""
+    hit = (F.col("distance") <= F.col("radius")).cast("int")
+    shares = lookup(chosen, radii, ["id"]).groupBy("id").agg(F.avg(hit).alias("share"))
+    return shares.selectExpr("avg(share) - 3 * sqrt(var_pop(share) / count(*))").first()[0]
+
+
+def search_exactly(queries: DataFrame, points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each query's true ``k`` nearest other points. A task meets one block of queries with one of points."""
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.select("id", "vector", F.pmod(F.hash("id"), F.lit(blocks[own])).alias(own))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        return copied.withColumn("asks", F.lit(own == "query_block"))
+
+    def search(meeting: pa.Table) -> pa.Table:
+        asks, ids, vectors = meeting["asks"].to_numpy(), meeting["id"].to_numpy(), _vectors(meeting)
+        centred, others = vectors - vectors.mean(axis=0), np.flatnonzero(~asks)
+        squares, targets = np.square(centred).sum(axis=1), centred[others].T
+        found = [(ids[:0], ids[:0], squares[:0])]
+        for tile in np.array_split(np.flatnonzero(asks), asks.sum() // TILE_ROWS + 1) if len(others) else []:
+            # Products rank quickly but round, so all that may reach the last place have their distance taken.
+            rough, last = squares[others] - 2 * centred[tile] @ targets, min(k, len(others) - 1)
+            own, other = np.nonzero(rough <= np.partition(rough, last)[:, [last]] + 1e-10 * squares.max())
+            own, other = tile[own], others[other]
+            found.append((ids[own], ids[other], np.linalg.norm(vectors[other] - vectors[own], axis=1)))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["id", "neighbour", "distance"])
+
+    blocks = {"query_block": queries.count() // block_rows + 1, "point_block": points.count() // block_rows + 1}
+    members = dealt(queries, "query_block", "point_block").unionByName(dealt(points, "point_block", "query_block"))
+    return _best(_spread_groups(members, *blocks).applyInArrow(search, _EDGES).where("id != neighbour"), k)
+
+
 def _introductions(graph: DataFrame, kept: int, seed: int) -> DataFrame:
     """A row's ``group``: itself, its neighbours, and as many of those that list it, drawn anew each pass."""
     lot = F.row_number().over(Window.partitionBy("neighbour").orderBy(F.xxhash64("id", "neighbour", F.lit(seed))))
@@ -71,17 +118,25 @@ def compare_groups(members: DataFrame, kept: int) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
         ids, reach = group["id"].to_numpy(), group["reach"].to_numpy()
-        vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        vectors = _vectors(group)
         distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
         np.fill_diagonal(distances, np.inf)
         places = distances.argsort(axis=1, kind="stable").argsort(axis=1)
         own, other = np.nonzero((places < kept) & (distances < reach[:, None]))
         return pa.table({"id": ids[own], "neighbour": ids[other], "distance": distances[own, other]})
 
+    return _spread_groups(members, "group").applyInArrow(compare, _EDGES)
+
+
+def _vectors(rows: pa.Table) -> np.ndarray:
+    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _spread_groups(members: DataFrame, *keys: str) -> GroupedData:
     # The groups are small in bytes but not in work, so adaptive execution must not fold them into one task.
     spark = members.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return members.repartition(tasks, "group").groupBy("group").applyInArrow(compare, _EDGES)
+    return members.repartition(tasks, *keys).groupBy(*keys)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

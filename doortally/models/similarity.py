@@ -23,7 +23,8 @@ def similar_stores(
 ) -> DataFrame:
     """Find for each store the others with the most similar weekly traffic pattern.
 
-    Distances are exact. The choice is approximate, and is improved until the share ``recall`` of it holds.
+    Distances are exact. The choice is improved until exact searches for probe stores show that the share
+    ``recall`` of it is right; if it stalls before that, every store is searched exactly.
     """
     tables = Tables(spark, data_dir)
     patterns = weekly_patterns(with_store(healthy_days(tables.readings, schedule), tables.doors), schedule)

@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from doortally.models import kmeans, neighbours
@@ -171,6 +172,28 @@ def test_neighbours_in_pure_noise_where_a_third_of_the_rows_are_equal(spark, cou
     assert_mostly_nearest(nearest_neighbours(points, 5, 0.97, seed=0, tile_rows=100), dict(enumerate(matrix)))
 
 
+def test_recall_holds_when_thousands_of_stores_share_a_shape_and_differ_by_counting_noise(spark):
+    counts = np.random.default_rng(0).poisson(50, (16_000, 72))
+    matrix = counts / counts.sum(axis=1, keepdims=True)
+    points = materialize(spark.createDataFrame(pa.table({"id": np.arange(len(matrix)), "vector": list(matrix)})))
+    found = np.array(rows_of(nearest_neighbours(points, 5, 0.97, seed=0).select("id", "neighbour")))
+    assert (np.bincount(found[:, 0], minlength=len(matrix)) == 5).all()
+    true = {own: np.linalg.norm(matrix - matrix[own], axis=1).argsort()[1:6] for own in range(0, len(matrix), 32)}
+    assert np.mean([np.isin(found[found[:, 0] == own, 1], nearest) for own, nearest in true.items()]) >= 0.97
+
+
+@pytest.mark.parametrize("count, block_rows", [(1, 2), (4, 1), (300, 70)])
+def test_the_search_in_blocks_is_exact_and_gives_ties_to_the_smaller_id(spark, count, block_rows):
+    matrix = np.random.default_rng(0).integers(0, 4, (count, 4)).astype(float)
+    points = spark.createDataFrame(pa.table({"id": np.arange(count), "vector": list(matrix)}))
+    expected = []
+    for own, vector in enumerate(matrix):
+        ranked = np.linalg.norm(matrix - vector, axis=1).argsort(kind="stable")
+        expected += [(own, place, other) for place, other in enumerate(ranked[ranked != own][:5], 1)]
+    found = neighbours.search_exactly(points, points, 5, block_rows)
+    assert rows_of(found.select("id", "place", "neighbour")) == expected
+
+
 def test_ten_times_the_rows_cost_far_less_than_a_hundred_times_the_pairs(spark, monkeypatch):
     def counting(members, kept):
         pairs[-1] += members.groupBy("group").count().selectExpr("sum(count * count)").first()[0]
