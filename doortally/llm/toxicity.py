@@ -6,7 +6,8 @@ expression that is rare in one class borrows from the whole corpus.
 
 A word is a symbol of its own if the classes use it in clearly different shares of their
 documents. Otherwise it falls back to its longest stem of which that is true, and last to one shared
-symbol, within which both classes choose words alike. That keeps chance out of the likelihood ratio.
+symbol. Within a symbol each class chooses words by its own discounted counts, backing off to those of
+both classes the more, the likelier the difference is chance. So rare words count too, but cautiously.
 
 A document counts each distinct pair of words once, so that repeating a phrase adds no evidence.
 """
@@ -17,13 +18,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from doortally.llm.arrays import (
     ODD_MULTIPLIER,
     batch_chunks,
     mix,
+    offsets_of,
     rows_of,
     run_offsets,
     sorted_distinct,
@@ -31,46 +33,49 @@ from doortally.llm.arrays import (
 )
 from doortally.llm.corpus import identified_texts, prefer_small_batches, screen, spread
 from doortally.llm.words import Words
+from doortally.operators.joins import lookup
 from doortally.sources.scratch import materialize
 
 STEM_BYTES = (4, 5, 7)
 PRIOR_WORDS = 50
 
 _SHARED = 0
+_ANY = 2**31 - 1
 _CLASSES = ("ordinary", "toxic")
 _ROW_BITS = 16
 _COUNTING_BYTES = 4 * 2**20
+_LOG_FACTOR = "ln(toxic / ordinary) AS total"
+_DIGEST = "unhex(md5(coalesce(text, '')))"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Symbol ``i + 1`` is the word or stem hash ``units[i]``; a bigram is ``context << 32 | symbol``.
+    """Symbol ``i + 1`` is the word or stem hash ``units[i]``; the table ``further_units`` numbers any others.
 
-    ``direct`` (per bigram), ``backoff`` (per context) and ``continuation`` (per symbol) have a column for
-    each class, ordinary first. ``slope`` and ``intercept`` turn the log ratio per word into log odds.
+    A probability is a product of ``factors``, a table with a ``key`` and a column for each class, in which
+    a missing key means 1. A bigram, ``context << 32 | symbol``, has the keys that :func:`_factor_keys` gives.
+    A word's inverted hash has its chance within its symbol, relative to that in both classes together.
+    ``head`` is the most used part of the table, and ``whole`` says that it is all of it.
+    ``slope`` and ``intercept`` turn the log ratio per word into log odds.
     """
 
     units: np.ndarray
-    bigrams: np.ndarray
-    direct: np.ndarray
-    backoff: np.ndarray
-    continuation: np.ndarray
+    further_units: DataFrame | None
+    factors: DataFrame
+    head: pa.Table
+    whole: bool
     slope: float = 1.0
     intercept: float = 0.0
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """The probability of each symbol after its context, in both classes."""
-        chances = self.backoff[bigrams >> 32] * self.continuation[bigrams & 0xFFFFFFFF]
-        seen, entries = _find(self.bigrams, bigrams)
-        chances[seen] += self.direct[entries]
-        return chances
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word scored. ``PRIOR_WORDS`` neutral ones steady short texts."""
-        owners, bigrams, _ = _bigrams(Words.of(texts), self.units)
-        ordinary, toxic = self.probabilities(bigrams).T
-        lengths = np.bincount(owners, minlength=len(texts))
-        return np.bincount(owners, np.log(toxic / ordinary), len(texts)) / (lengths + PRIOR_WORDS)
+        keys = _factor_keys(bigrams)
+        asked = self.factors.sparkSession.createDataFrame(pa.table({"key": keys}))
+        known = self.factors.join(asked, "key", "left_semi").toArrow().sort_by("key")
+        factors = np.ones((len(keys), 2))
+        seen, entries = _find(known["key"].to_numpy(), keys)
+        factors[seen] = np.stack([known[name].to_numpy() for name in _CLASSES], axis=1)[entries]
+        return factors.reshape(3, -1, 2).prod(axis=0)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -91,21 +96,26 @@ def fit_toxicity_model(
     """Count in Spark over all rows of ``examples`` (``text``, ``toxic``), and calibrate on them.
 
     A word or stem is a symbol if its odds of being in a document differ by the factor ``min_contrast``
-    between the classes, with a G statistic of ``min_evidence`` (15 is a chance of 1 in 10,000). The
-    model's size is bounded by the ``max_symbols`` best attested symbols and the ``max_bigrams`` most
-    frequent bigrams; what the others hold goes to the shared symbol and to the backoff, so every
-    distribution still sums to 1. Rows with a null label are ignored. Without toxic rows every score is
-    near 0, and with only toxic rows near 1.
+    between the classes, with a G statistic of ``min_evidence`` (15 is a chance of 1 in 10,000); words
+    that fall short of either are smoothed by how far they do. All counts stay in Spark tables. At most
+    ``max_symbols`` symbols and the factors of ``max_bigrams`` bigrams and words are broadcast, and the
+    rest is joined, so neither number changes a score. Rows with a null label are ignored. Without toxic
+    rows every score is near 0, and with only toxic rows near 1.
     """
     prefer_small_batches(examples.sparkSession)
     marked = examples.select("text", F.col("toxic").cast("boolean")).where(F.col("toxic").isNotNull())
     stored = materialize(marked)
-    units = _telling_units(stored, min_evidence, min_contrast, max_symbols)
-    pairs = stored.mapInArrow(partial(_list_pairs, units), "key long, toxic boolean, pair long")
-    counts = pairs.groupBy("key").agg(F.count_if(~F.col("toxic")).alias("ordinary"), F.count_if("toxic").alias("toxic"))
-    top_order = _discounted_bigrams(materialize(counts), len(units) + 1, discount, max_bigrams)
-    model = ToxicityModel(units, *top_order, _continuation(pairs, len(units) + 1, discount))
-    ratios = stored.select(F.round(_log_ratio(stored, model), 3).alias("ratio"), "toxic")
+    sizes = stored.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
+    units, further = _telling_units(stored, sizes, min_evidence, min_contrast, max_symbols)
+    rows, symbols = _with_further_units(stored, further), len(units) + 1
+    if further is not None:
+        rows, symbols = materialize(rows), symbols + further.count()
+    pairs = rows.mapInArrow(partial(_list_pairs, units), "key long, toxic boolean, pair long")
+    words = _word_factors(rows, units, sizes, discount, min_evidence, min_contrast)
+    factors = materialize(_bigram_factors(pairs, symbols, discount).unionByName(words))
+    head = factors.orderBy(F.desc("uses"), "key").limit(max_bigrams).selectExpr("key", _LOG_FACTOR).toArrow()
+    model = ToxicityModel(units, further, factors, head.sort_by("key"), len(head) == factors.count())
+    ratios = _with_log_ratio(rows, model).select(F.round("log_ratio", 3).alias("ratio"), "toxic")
     histogram = ratios.groupBy("ratio").agg(F.count_if("toxic"), F.count("*")).orderBy("ratio").collect()
     slope, intercept = _platt_scaling(*np.array(histogram, float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
@@ -118,25 +128,77 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     id, and other columns pass through.
     """
     prefer_small_batches(docs.sparkSession)
-    rated = docs.withColumn("log_ratio", _log_ratio(docs, model))
+    rated = _with_log_ratio(_with_further_units(docs, model.further_units), model)
     return rated.withColumn("score", 1 / (1 + F.exp(-model.intercept - model.slope * F.col("log_ratio"))))
 
 
-def _log_ratio(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-
-    @F.arrow_udf("double")
-    def log_ratio(texts: pa.Array) -> pa.Array:
-        local = ToxicityModel(**shared.value)
-        return pa.array(np.concatenate([local.log_ratios(chunk) for chunk in text_chunks(texts)]))
-
-    return log_ratio("text")
+def _with_log_ratio(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Toxic minus ordinary log-likelihood per word scored. ``PRIOR_WORDS`` neutral ones steady short texts."""
+    head = (model.units, model.head["key"].to_numpy(), model.head["total"].to_numpy(), model.whole)
+    shared = docs.sparkSession.sparkContext.broadcast(head)
+
+    @F.arrow_udf("total double, length long, rest array<long>")
+    def sum_head(texts: pa.Array, further: pa.Array) -> pa.Array:
+        chunks = batch_chunks([pa.record_batch({"text": texts, "_further": further})])
+        return pa.concat_arrays([_sum_head(chunk, *shared.value) for chunk in chunks])
+
+    part = sum_head("text", "_further")
+    if model.whole:
+        return docs.withColumn("log_ratio", part["total"] / (part["length"] + PRIOR_WORDS)).drop("_further")
+    keyed = docs.withColumn("_digest", F.expr(_DIGEST))
+    parts = materialize(keyed.select("_digest", part.alias("it")).select("_digest", "it.*").dropDuplicates(["_digest"]))
+    rest = lookup(parts.select("_digest", F.explode("rest").alias("key")), model.factors, ["key"])
+    terms = parts.drop("rest").unionByName(rest.selectExpr("_digest", _LOG_FACTOR), allowMissingColumns=True)
+    ratios = terms.groupBy("_digest").agg((F.sum("total") / (F.sum("length") + PRIOR_WORDS)).alias("log_ratio"))
+    return keyed.drop("log_ratio", "_further").join(ratios, "_digest").drop("_digest")
+
+
+def _sum_head(chunk: pa.RecordBatch, units: np.ndarray, head: np.ndarray, logs: np.ndarray, whole: bool) -> pa.Array:
+    """Per text, the sum of its log factors in the head, its number of pairs, and the keys left to look up."""
+    owners, bigrams, _, words = _bigrams(chunk, units)
+    keys, users = np.concatenate([_factor_keys(bigrams), ~words]).reshape(4, -1).T.ravel(), owners.repeat(4)
+    coded = pa.array(keys).dictionary_encode()
+    found, entries = _find(head, coded.dictionary.to_numpy())
+    terms = np.full(len(coded.dictionary), 0.0 if whole else np.nan)
+    terms[found] = logs[entries]
+    terms = terms[coded.indices.to_numpy()]
+    left = np.flatnonzero(np.isnan(terms))
+    terms[left] = 0
+    rest = pa.ListArray.from_arrays(offsets_of(np.bincount(users[left], minlength=len(chunk))), keys[left])
+    totals, lengths = np.bincount(users, terms, len(chunk)).astype(float), np.bincount(owners, minlength=len(chunk))
+    return pa.StructArray.from_arrays([totals, lengths, rest], ["total", "length", "rest"])
+
+
+def _with_further_units(docs: DataFrame, further: DataFrame | None) -> DataFrame:
+    """Set ``_further``: in turn the hash and the symbol of each unit of the text that is not broadcast."""
+    if further is None:
+        return docs.withColumn("_further", F.lit(None).cast("array<long>"))
+
+    @F.arrow_udf("array<long>")
+    def units_of(texts: pa.Array) -> pa.Array:
+        lists = []
+        for words in map(Words.of, text_chunks(texts)):
+            units = np.stack(list(_units(words, words.hashes())), axis=1)
+            lists.append(pa.ListArray.from_arrays(words.offsets * units.shape[1], units.ravel()))
+        return pa.concat_arrays(lists)
+
+    keyed = docs.withColumn("_digest", F.expr(_DIGEST))
+    used = keyed.select("_digest", F.explode(F.array_distinct(units_of("text"))).alias("key"))
+    found = lookup(screen(used, "key", further), further, ["key"]).groupBy("_digest")
+    listed = found.agg(F.flatten(F.collect_set(F.array("key", "symbol"))).alias("_further"))
+    return keyed.join(listed, "_digest", "left").drop("_digest")
+
+
+def _factor_keys(bigrams: np.ndarray) -> np.ndarray:
+    """The keys of the bigrams' own factors, then of their contexts' backoff, then of their symbols' continuation."""
+    return np.concatenate([bigrams, bigrams | _ANY, bigrams | _ANY << 32])
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys a sorted table holds, and where."""
     entries = table.searchsorted(keys)
-    found = np.flatnonzero(np.append(table, -1)[entries] == keys)
+    within = np.flatnonzero(entries < len(table))
+    found = within[table[entries[within]] == keys[within]]
     return found, entries[found]
 
 
@@ -147,8 +209,11 @@ def _units(words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
     yield (hashes >> (_ROW_BITS + 1)).view(np.int64)
 
 
-def _bigrams(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, symbols and hash of each pair of words that is new in its text. A text starts from ``_SHARED``."""
+def _bigrams(chunk: pa.RecordBatch, units: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, symbols, hash and last word of each pair that is new in its text. A text starts from ``_SHARED``."""
+    further = np.unique(chunk["_further"].flatten().to_numpy().reshape(-1, 2), axis=0)
+    units, numbers = np.append(units, further[:, 0]), np.append(np.arange(len(units)) + 1, further[:, 1])
+    words = Words.of(chunk["text"])
     hashes, owners = words.hashes(), rows_of(words.offsets)
     symbols = np.full(len(hashes), _SHARED)
     possible = np.zeros(2**22, bool)
@@ -156,7 +221,7 @@ def _bigrams(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     for unit in _units(words, hashes):
         asked = np.flatnonzero(possible[unit & (len(possible) - 1)])
         found, entries = _find(units, unit[asked])
-        symbols[asked[found]] = entries + 1
+        symbols[asked[found]] = numbers[entries]
 
     contexts, previous = np.roll(symbols, 1), np.roll(hashes, 1)
     firsts = run_offsets(owners)[:-1]
@@ -165,7 +230,7 @@ def _bigrams(words: Words, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     pairs = hashes + owners.view(np.uint64)
     order = pairs.argsort()
     fresh = np.sort(np.minimum.reduceat(order, run_offsets(pairs[order])[:-1]))
-    return owners[fresh], contexts[fresh] << 32 | symbols[fresh], hashes[fresh].view(np.int64)
+    return owners[fresh], contexts[fresh] << 32 | symbols[fresh], hashes[fresh].view(np.int64), unit[fresh]
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,18 +248,30 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _list_pairs(units: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batch_chunks(batches):
-        owners, bigrams, pairs = _bigrams(Words.of(chunk["text"]), units)
+        owners, bigrams, pairs, _ = _bigrams(chunk, units)
         yield pa.record_batch({"key": bigrams, "toxic": chunk["toxic"].take(owners), "pair": pairs})
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+def _count_words(units: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in batch_chunks(batches, _COUNTING_BYTES):
+        owners, bigrams, _, words = _bigrams(chunk, units)
+        keys, word = np.unique(words, return_inverse=True)
+        symbols, toxic = np.empty_like(keys), chunk["toxic"].to_numpy(zero_copy_only=False)
+        symbols[word] = bigrams & _ANY
+        uses, columns = word << 32 | owners, {"key": ~keys, "symbol": symbols}
+        for suffix, counted in (("", uses), ("_texts", sorted_distinct(uses))):
+            for label, name in enumerate(_CLASSES):
+                columns[name + suffix] = np.bincount(counted[toxic[counted & _ANY] == label] >> 32, minlength=len(keys))
+        yield pa.record_batch(columns)
+
 
+def _each(*templates: str) -> list[Column]:
+    """SQL expressions for both classes, whose name stands for ``{c}``."""
+    return [F.expr(template.format(c=name)) for template in templates for name in _CLASSES]
 
-def _telling_units(examples: DataFrame, min_evidence: float, min_contrast: float, max_symbols: int) -> np.ndarray:
-    """The sorted hashes of the words and stems whose presence in a document depends on its class."""
-    sizes = examples.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
-    using = [F.col(name) for name in _CLASSES]
+
+def _contrast(using: list[Column], sizes: Row) -> tuple[Column, Column]:
+    """The G statistic and the absolute log odds ratio of being in ``using`` of each class's ``sizes`` documents."""
     lacking = [size - count for size, count in zip(sizes, using)]
 
     def log_likelihood(ordinary: Column, toxic: Column) -> Column:
@@ -202,40 +279,84 @@ def _telling_units(examples: DataFrame, min_evidence: float, min_contrast: float
         return sum(terms)
 
     evidence = 2 * (log_likelihood(*using) + log_likelihood(*lacking) - log_likelihood(*map(F.lit, sizes)))
-    counts = _summed(examples.mapInArrow(_count_documents, "key long, ordinary long, toxic long"))
-    # In a large corpus even a slight difference is significant, such as one that a group of copies makes.
     odds_ratio = (using[1] + 0.5) / (lacking[1] + 0.5) * (lacking[0] + 0.5) / (using[0] + 0.5)
-    telling = (evidence >= min_evidence) & (F.greatest(odds_ratio, 1 / odds_ratio) >= min_contrast)
-    best = counts.where(telling).orderBy(evidence.desc(), "key").limit(max_symbols)
-    return np.sort(best.select("key").toArrow()["key"].to_numpy())
-
+    return evidence, F.abs(F.log(odds_ratio))
 
-def _by_class(table: pa.Table) -> np.ndarray:
-    return np.stack([table[name].to_numpy() for name in _CLASSES], axis=1)
 
+def _telling_units(
+    examples: DataFrame, sizes: Row, min_evidence: float, min_contrast: float, max_symbols: int
+) -> tuple[np.ndarray, DataFrame | None]:
+    """The words and stems whose presence depends on the class: the least hashes, sorted, and a table of any others."""
+    counts = examples.mapInArrow(_count_documents, "key long, ordinary long, toxic long")
+    evidence, contrast = _contrast(_each("{c}"), sizes)
+    # In a large corpus even a slight difference is significant, such as one that a group of copies makes.
+    telling = (evidence >= min_evidence) & (contrast >= F.log(F.lit(min_contrast)))
+    keys = materialize(counts.groupBy("key").agg(*_each("sum({c}) AS {c}")).where(telling).select("key"))
+    units = np.sort(keys.orderBy("key").limit(max_symbols).toArrow()["key"].to_numpy())
+    if len(units) == keys.count():
+        return units, None
+    others = keys.where(F.col("key") > int(units.max(initial=-1))).orderBy("key").rdd.zipWithIndex()
+    numbered = others.toDF("unit struct<key: long>, number long")
+    return units, materialize(numbered.select("unit.key", (F.col("number") + len(units) + 1).alias("symbol")))
+
+
+def _word_factors(
+    examples: DataFrame, units: np.ndarray, sizes: Row, discount: float, min_evidence: float, min_contrast: float
+) -> DataFrame:
+    """A class keeps a word's discounted count as far as it is trusted; the rest is shared as the word's symbol is."""
+    schema = "key long, symbol long, ordinary long, toxic long, ordinary_texts long, toxic_texts long"
+    counted = examples.mapInArrow(partial(_count_words, units), schema).groupBy("key", "symbol")
+    counts = materialize(counted.agg(*_each("sum({c}) AS {c}", "sum({c}_texts) AS {c}_texts")))
+    shares = counts.groupBy("symbol").agg(*_each("(sum({c}) + 0.5D) / (sum(ordinary + toxic) + 1) AS {c}_share"))
+    evidence, contrast = _contrast(_each("{c}_texts"), sizes)
+    strength = F.least(F.lit(1.0), F.try_divide(contrast, F.log(F.lit(max(min_contrast, 1.0)))))
+    trust = strength / (1 + F.exp((min_evidence - evidence) / 2))
+    kept = {name: trust * F.greatest(F.col(name) - discount, F.lit(0)) for name in _CLASSES}
+    smoothed = (
+        lookup(counts, materialize(shares), ["symbol"])
+        .withColumns(kept | {"uses": F.expr("ordinary + toxic")})
+        .select("key", "symbol", "uses", *_each("{c} + (uses - ordinary - toxic) * {c}_share AS {c}"))
+    )
+    totals = materialize(smoothed.groupBy("symbol").agg(*_each("sum({c}) / sum(uses) AS {c}_share")))
+    return lookup(smoothed, totals, ["symbol"]).select("key", "uses", *_each("{c} / uses / {c}_share AS {c}"))
+
+
+def _bigram_factors(pairs: DataFrame, symbols: int, discount: float) -> DataFrame:
+    """Every context's backoff, every symbol's continuation, and by what a bigram's own count raises their product."""
+    counts = pairs.groupBy("key").agg(F.count_if(~F.col("toxic")).alias("ordinary"), F.count_if("toxic").alias("toxic"))
+    sides = {"context": F.col("key").bitwiseOR(_ANY), "ending": F.col("key").bitwiseOR(_ANY << 32)}
+    counts = _discounted(materialize(counts), discount).withColumns(sides)
+    sums = _each("greatest(sum({c}), 1) AS {c}_total", "1 - sum({c}_kept) / greatest(sum({c}), 1) AS {c}_backoff")
+    contexts = materialize(counts.groupBy("context").agg(F.sum("uses").alias("uses"), *sums))
+    endings = materialize(_continuation(pairs, symbols, discount))
+    bigrams = lookup(lookup(counts, contexts.drop("uses"), ["context"]), endings.drop("uses"), ["ending"], like=counts)
+    return (
+        bigrams.select("key", "uses", *_each("1 + {c}_kept / {c}_total / ({c}_backoff * {c}_lower) AS {c}"))
+        .union(contexts.select("context", "uses", *_each("{c}_backoff")))
+        .union(endings.select("ending", "uses", *_each("{c}_lower")))
+    )
 
-def _discounted_bigrams(counts: DataFrame, symbols: int, discount: float, max_bigrams: int) -> tuple[np.ndarray, ...]:
-    """The bigrams kept, their discounted probabilities, and what that leaves of each context for backing off."""
-    contexts = _summed(counts.withColumn("key", F.shiftright("key", 32))).toArrow()
-    totals = np.ones((symbols, 2))
-    totals[contexts["key"].to_numpy()] = _by_class(contexts).clip(1)
 
-    kept = counts.orderBy(F.expr("ordinary + toxic").desc(), "key").limit(max_bigrams).toArrow().sort_by("key")
-    bigrams = kept["key"].to_numpy()
-    direct = (_by_class(kept) - discount).clip(0) / totals[bigrams >> 32]
-    backoff = np.ones((symbols, 2))
-    np.subtract.at(backoff, bigrams >> 32, direct)
-    return bigrams, direct, backoff
+def _discounted(counts: DataFrame, discount: float) -> DataFrame:
+    kept = {f"{name}_kept": F.greatest(F.col(name) - discount, F.lit(0)) for name in _CLASSES}
+    return counts.withColumns(kept | {"uses": F.expr("ordinary + toxic")})
 
 
-def _continuation(pairs: DataFrame, symbols: int, discount: float) -> np.ndarray:
+def _continuation(pairs: DataFrame, symbols: int, discount: float) -> DataFrame:
     """Each class's lower-order distribution. Distinct pairs are counted by HyperLogLog, so they are not shuffled."""
-    endings = pairs.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF), F.col("toxic").cast("int"))
-    symbol, label, count = (each.to_numpy() for each in endings.agg(F.approx_count_distinct("pair")).toArrow().columns)
-    ends = np.zeros((symbols, 2))
-    ends[symbol, label] = count
-    own, shared = (ends - discount).clip(0) / ends.sum(axis=0).clip(1), ends.sum(axis=1) + 1
-    return own + np.outer(shared / shared.sum(), 1 - own.sum(axis=0))
+    endings = pairs.groupBy(F.col("key").bitwiseAND(_ANY).alias("id"), "toxic")
+    seen = endings.agg(F.approx_count_distinct("pair").alias("ends"))
+    every = seen.unionByName(pairs.sparkSession.range(symbols), allowMissingColumns=True).groupBy("id")
+    ends = every.agg(F.expr("sum(if(NOT toxic, ends, 0)) AS ordinary"), F.expr("sum(if(toxic, ends, 0)) AS toxic"))
+    ends = _discounted(materialize(ends), discount)
+    sums = ends.agg(F.sum("uses").alias("uses"), *_each("greatest(sum({c}), 1) AS {c}", "sum({c}_kept) AS {c}_kept"))
+    total = sums.first()
+    shared = (F.col("uses") + 1) / (total["uses"] + symbols)
+    lower = {
+        f"{name}_lower": (F.col(f"{name}_kept") + shared * (total[name] - total[f"{name}_kept"])) / total[name]
+        for name in _CLASSES
+    }
+    return ends.withColumns(lower | {"ending": F.col("id").bitwiseOR(_ANY << 32)}).select("ending", "uses", *lower)
 
 
 def _platt_scaling(ratios: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> tuple[float, float]:

@@ -86,6 +86,25 @@ def test_unseen_words_back_off_to_their_stem_and_odd_texts_get_a_score(spark, ex
     assert all(0.3 <= score <= 1 for score in scores[:2]) and all(0 <= score < 0.3 for score in scores[2:])
 
 
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, examples):
+    docs = corpus(spark, enumerate([row.text for row in examples.collect()] + ODD_TEXTS))
+    models = fit_toxicity_model(examples), fit_toxicity_model(examples, max_symbols=1, max_bigrams=3)
+    whole, joined = (score_toxicity(docs, model) for model in models)
+    assert set(joined.columns) == set(whole.columns) == set(docs.columns)
+    expected, found = (np.array(rows_of(each.select("doc_id", "log_ratio", "score"))) for each in (whole, joined))
+    assert len(found) == docs.count() and found == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_rare_word_is_evidence_that_grows_with_its_count(spark):
+    # These words stand in for rare insults; they are made up for the test.
+    rare = ["once"] + ["twice"] * 2 + ["thrice"] * 3
+    rows = [(f"ba de {word}", 1) for word in rare + [""] * 54] + [("ba de", 0)] * 237 + [("ba de mild", 0)] * 3
+    model = fit_toxicity_model(corpus(spark, rows, "text string, toxic int"))
+    docs = corpus(spark, enumerate(["mild", "unseen", "once", "twice", "thrice"]))
+    mild, unseen, once, twice, thrice = (row.log_ratio for row in score_toxicity(docs, model).sort("doc_id").collect())
+    assert mild < once < twice < thrice and mild < unseen < thrice
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity_model(corpus(spark, [], "text string, toxic int"))
     assert score_toxicity(corpus(spark, [(None, "boo")]), model).first().score < 1e-6
