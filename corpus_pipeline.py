@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from doortally.llm.corpus import one_row_per_id, read_table, spread, without_documents
 from doortally.llm.decontamination import find_contamination
-from doortally.llm.jobs import packing_plan
+from doortally.llm.jobs import PACKING_TOKENIZER
 from doortally.llm.language import fit_language_model, identify_language
 from doortally.llm.near_duplicates import similarity_classes
+from doortally.llm.packing import cut_pieces, place_pieces
 from doortally.llm.secret_scan import redact_secrets
+from doortally.llm.tokenizing import tokenizer_file
 from doortally.sources.scratch import materialize
 
 
@@ -48,8 +50,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1,024 tokens."""
-    return packing_plan(docs)
+    """Pack the token ``ids`` of every piece of every document into sequences of 1,024 tokens.
+
+    A sequence is the ``ids`` of the rows of one ``sequence_id``, in the order of their ``offset``.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,9 +1,14 @@
+from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from doortally.llm.corpus import screen, without_documents
+from doortally.llm.jobs import PACKING_TOKENIZER, packing_plan
+from doortally.llm.tokenizing import END_ID, tokenizer_file
 from doortally.sources.scratch import materialize
 from tests.llm.corpora import corpus, edited, prose
 from tests.support import rows_of
@@ -60,9 +65,25 @@ def test_of_rows_that_share_an_id_the_one_that_is_kept_is_the_one_that_is_compar
     assert rows_of(kept.select("doc_id", "text")) == originals + clean
 
 
+def test_the_packed_sequences_hold_every_token_of_every_document(spark, folder):
+    texts = [" ".join(prose(Random(count), count)) for count in (0, 5, 40, 200, 3000)]
+    docs = corpus(spark, enumerate(texts))
+    packed = materialize(corpus_pipeline.pack(spark, docs, folder))
+    sequences, tokens = defaultdict(list), defaultdict(list)
+    for row in packed.sort("offset").collect():
+        assert row.offset == len(sequences[row.sequence_id]) <= 1024 - row.length
+        sequences[row.sequence_id] += np.frombuffer(row.ids, "<u4").tolist()
+    for row in packed.sort("piece").collect():
+        tokens[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length]
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert tokens == {number: [*text.ids, END_ID] for number, text in enumerate(encoded)}
+    assert rows_of(packed.drop("ids")) == rows_of(packing_plan(docs))
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert result.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert result.collect() == []
 
 
