@@ -24,6 +24,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 class Rule:
     """A secret is ``group`` of a leftmost, non-overlapping match, if it has ``min_length`` characters.
 
+    With ``whole_match`` its span is the whole match, and ``group`` only decides whether it counts.
     Classes such as ``\\w`` and case-insensitive matching are ASCII only.
     """
 
@@ -31,12 +32,13 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[str, int, int]]:
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield self.kind, start, end
+                yield self.kind, *match.span(0 if self.whole_match else self.group)
 
 
 # Values assigned to telling names, cloud access key ids, and long runs of hexadecimal digits.

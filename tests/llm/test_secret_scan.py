@@ -30,9 +30,9 @@ PLAIN_RULES = {
 }
 
 
-def scan_fully(text, rules):
+def scan_fully(text, rules, whole_match=False):
     spans = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_match else group), order, kind, match.end(0 if whole_match else group))
         for order, (kind, (pattern, group, least)) in enumerate(rules.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -94,9 +94,16 @@ def test_every_matching_text_satisfies_the_query(pattern, texts):
 def test_the_job_reports_the_base_rules(spark, small):
     expected = []
     for row in pq.read_table(f"{small}/documents.parquet").to_pylist():
-        spans = scan_fully(row["text"], PLAIN_RULES)
+        spans = scan_fully(row["text"], PLAIN_RULES, whole_match=True)
         listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         counts = [sum(span["kind"] == kind for span in spans) for kind in PLAIN_RULES]
         expected.append((row["doc_id"], *counts, sha256(listed.encode()).hexdigest()))
     assert any(row[1] for row in expected)
     assert rows_of(secret_findings(spark, small).drop("spans")) == sorted(expected)
+
+
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    corpus(spark, enumerate([LEAKS[0], "password = short", None])).write.parquet(f"{tmp_path}/documents.parquet")
+    listed, nothing = "assign:3:44,hex:12:44,access:50:70", (0, 0, 0, sha256(b"").hexdigest(), "")
+    expected = [(0, 1, 1, 1, sha256(listed.encode()).hexdigest(), listed), (1, *nothing), (2, *nothing)]
+    assert rows_of(secret_findings(spark, str(tmp_path))) == expected
