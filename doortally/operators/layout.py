@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doortally.sources.sizes import estimated_bytes
 
+ROWS_PER_TASK = 400_000
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -25,3 +26,19 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     if estimated_bytes(rows) >= cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores, key)
+
+
+def tasks_needed(row_count: int) -> int:
+    """How many tasks it takes to sort or group that many rows in little memory each."""
+    return row_count // ROWS_PER_TASK + 1
+
+
+def deal_out(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle rows by their keys into that many ``tasks``. Too few to occupy the cluster are left to Spark.
+
+    Spark itself stops at the session's number of partitions and merges them by their compressed size,
+    which says little about the memory that sorting and grouping their rows takes.
+    """
+    spark = rows.sparkSession
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)

@@ -6,7 +6,8 @@ occurs in any match, at nearly the same place. That takes work linear in the len
 Where even the rarest chunks are common, as among many short names of one pattern, names are joined
 on their shortened forms instead: two texts within two edits become equal when at most two characters
 are deleted from each (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007).
-Both ways are exact, and each length of name takes the one that makes fewer rows.
+Both ways are exact, and each length of name takes the one that makes fewer rows. A name that is in
+the catalog but for case and surrounding space needs neither.
 """
 
 import string
@@ -15,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.operators.joins import lookup, salted_join
+from doortally.operators.layout import deal_out, tasks_needed
 from doortally.sources.scratch import materialize
 
 MAX_EDITS = 2
 CHUNK = 3
+_PLACED_CHUNK = ["chunk", "place"]
+_FORM = ["form", "check"]
 
 
 def closest_names(typed: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
@@ -28,11 +32,13 @@ def closest_names(typed: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
     code point order. Both columns are null if no name lies within two edits.
     """
     queries, targets = _numbered(typed, name), _numbered(catalog.select(name).orderBy(name), name)
-    planned = materialize(_plan_searches(queries, targets))
-    distinctive, crowded = planned.where("by_chunks"), planned.where("NOT by_chunks")
-    candidates = _by_chunks(distinctive, targets).union(_by_forms(crowded, targets))
     spelt = targets.selectExpr("id AS target", f"{name} AS suggestion", "text AS target_text")
-    pairs = lookup(materialize(candidates.distinct()), spelt, ["target"]).join(queries.select("id", "text"), "id")
+    firsts = targets.groupBy("text").agg(F.min("id").alias("target"))
+    planned = materialize(_plan_searches(queries.join(targets, "text", "anti"), targets))
+    distinctive, crowded = planned.where("by_chunks"), planned.where("NOT by_chunks")
+    matched = queries.join(firsts, "text").select("id", "target").union(_by_forms(crowded, targets))
+    pairs = lookup(materialize(matched), spelt, ["target"]).join(queries.select("id", "text"), "id")
+    pairs = pairs.unionByName(_by_chunks(distinctive, targets, spelt))
     best = (
         pairs.withColumn("distance", F.levenshtein("text", "target_text", MAX_EDITS))
         .where(F.col("distance") >= 0)
@@ -79,19 +85,25 @@ def _plan_searches(queries: DataFrame, targets: DataFrame) -> DataFrame:
     return lookup(probed, materialize(lengths.join(in_reach, "length").selectExpr("length", cheaper)), ["length"])
 
 
-def _by_chunks(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    probes = _nearby(queries.select("id", "length", F.inline("rarest")).where("holders > 0"), "place")
+def _by_chunks(queries: DataFrame, targets: DataFrame, spelt: DataFrame) -> DataFrame:
+    """The pairs that share a rare chunk. They come with both texts, to be compared without being held or moved."""
+    probes = _nearby(queries.select("id", "text", "length", F.inline("rarest")).where("holders > 0"), "place")
     postings = _chunks(targets, 1).toDF("target", "target_length", "place", "chunk")
-    met = salted_join(postings, probes, ["chunk", "place"])
-    return met.where(F.abs(F.col("length") - F.col("target_length")) <= MAX_EDITS).select("id", "target")
+    probed = lookup(postings, probes.select(_PLACED_CHUNK).distinct(), _PLACED_CHUNK, "semi")
+    met = salted_join(materialize(probed.join(spelt, "target")), probes, _PLACED_CHUNK)
+    return met.where(F.abs(F.col("length") - F.col("target_length")) <= MAX_EDITS).select("id", "text", *spelt.columns)
 
 
 def _by_forms(queries: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct pairs of ids that share a form. The number of tasks follows the number of forms."""
     in_reach = targets.join(_nearby(queries.select("length").distinct(), "length"), "length", "semi")
+    lengths = queries.select("length").union(in_reach.select("length"))
+    tasks = tasks_needed(lengths.selectExpr("sum(length * (length + 1L) div 2 + 1)").first()[0] or 0)
+    asked, listed = (deal_out(_forms(names), tasks, *_FORM) for names in (queries, in_reach))
     # Names that give one form by deletions at the same places are equally near to whatever matches
     # through it. Only the first can win, so a form's partners do not grow with the catalog.
-    index = _forms(in_reach).groupBy("form", "check", "i", "j").agg(F.min("id").alias("target"))
-    return _forms(queries).join(index.hint("merge"), ["form", "check"]).select("id", "target")
+    index = listed.groupBy(*_FORM, "i", "j").agg(F.min("id").alias("target"))
+    return asked.join(index.hint("merge"), _FORM).select("id", "target").distinct()
 
 
 def _forms(names: DataFrame) -> DataFrame:
