@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doortally.operators.bloom import bloom_join
 from doortally.sources.scratch import materialize
 from doortally.sources.sizes import estimated_bytes
 
@@ -50,16 +51,7 @@ def screen(rows: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -
     has at most ``FILTER_SLOTS`` rows of two numbers however many keys there are. Beyond some ten
     million keys it lets more rows through to the exact join that must follow.
     """
-    digest = F.xxhash64(key)
-    slot = F.shiftrightunsigned(digest, 18) % FILTER_SLOTS
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, shift).bitwiseAND(63).cast("int"))
-        for shift in (0, 6, 12)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = keys.groupBy(slot.alias("filter_slot")).agg(F.bit_or(bits).alias("filter_bits"))
-    passes = (slot == bloom["filter_slot"]) & (bloom["filter_bits"].bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), passes, how)
+    return bloom_join(rows, key, keys, how, FILTER_SLOTS)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doortally.operators.bloom import bloom_join
 from doortally.operators.passages import with_id_bits
 from doortally.sources.merging import MergeTable
 from doortally.sources.scratch import cached
@@ -16,7 +17,8 @@ def run_without_copies(job: StreamJob, passages: DataFrame, handle_batch: BatchH
     """Run a stream of passages, handing on only those that no batch has held before.
 
     No passage is ever too late: the ids seen are kept on disk, one bit each, by delivery date.
-    Copies share that date, so a batch reads only the dates that it brings.
+    Copies share that date, so a batch reads only the dates that it brings. The bits tell which ids
+    may come again, and a Bloom filter of those spares the other passages a shuffle.
     """
     name = f"streams/{job.name}/seen_ids"
     seen = MergeTable(job.output, name, SEEN_IDS, ["delivery_date"], _unite_bits, owner="word")
@@ -25,16 +27,44 @@ def run_without_copies(job: StreamJob, passages: DataFrame, handle_batch: BatchH
         if seen.has_batch(batch_id):
             return
         marked = with_id_bits(batch).withColumn("delivery_date", F.to_date("received_at"))
-        with cached(_unite_bits(marked)) as words:
+        with cached(_tally_bits(marked)) as words:
             dates = seen.touched_by(words)
-            earlier = seen.read_partitions(dates).withColumnRenamed("bits", "seen")
-            new = marked.distinct().join(earlier, _WORD, "left").where("bits & coalesce(seen, 0) = 0")
-            # The ids are recorded last, so a replay finds the same passages new.
-            handle_batch(new.select(batch.columns), batch_id)
-            seen.merge_batch(words, batch_id, dates)
+            with cached(_suspect_ids(words, seen.read_partitions(dates))) as suspects:
+                # The ids are recorded last, so a replay finds the same passages new.
+                handle_batch(_new_passages(marked.drop("word", "bits"), suspects).select(batch.columns), batch_id)
+            seen.merge_batch(words.drop("repeated"), batch_id, dates)
 
     job.run(passages, handle_new)
 
 
 def _unite_bits(words: DataFrame) -> DataFrame:
     return words.groupBy(_WORD).agg(F.bit_or("bits").alias("bits"))
+
+
+def _tally_bits(marked: DataFrame) -> DataFrame:
+    """Each word's ``bits``, and as ``repeated`` at least those that several rows have.
+
+    If the ids that come an even number of times explain all the surplus rows, no other is repeated.
+    Otherwise any id of the word may be.
+    """
+    even = "bit_or(bits) ^ bit_xor(bits)"
+    repeated = f"if(count(*) = bit_count(bit_or(bits)) + bit_count({even}), {even}, bit_or(bits))"
+    return marked.groupBy(_WORD).agg(F.expr(repeated).alias("repeated"), F.bit_or("bits").alias("bits"))
+
+
+def _suspect_ids(words: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ids that may be repeated within the batch, or are ``known`` from an earlier one."""
+    return (
+        words.join(earlier.withColumnRenamed("bits", "seen"), _WORD, "left")
+        .withColumn("suspect", F.expr("repeated | (bits & coalesce(seen, 0))"))
+        .where("suspect != 0")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(suspect, bit) = 1")
+        .selectExpr("delivery_date", "64 * word + bit AS passage_id", "getbit(seen, bit) <=> 1 AS known")
+    )
+
+
+def _new_passages(passages: DataFrame, suspects: DataFrame) -> DataFrame:
+    cleared, doubted = (bloom_join(passages, "passage_id", suspects, how) for how in ("anti", "semi"))
+    unknown = doubted.distinct().join(suspects.where("known"), ["delivery_date", "passage_id"], "anti")
+    return cleared.unionByName(unknown)
