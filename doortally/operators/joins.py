@@ -38,13 +38,14 @@ def salted_join(
     return salted.join(replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def shards_needed(rows: DataFrame, keys: Sequence[str], min_rows: int = 100) -> Column | None:
+def shards_needed(rows: DataFrame, keys: Sequence[str], min_rows: int = 100, tasks: int = 1) -> Column | None:
     """Into how many shards a row's key must be cut so that none exceeds half a partition's fair share.
 
     Keys are counted by hash slot, so the pass and its result depend on the number of shuffle partitions
-    alone. A slot within ``min_rows`` is never cut. Returns None if no key is hot.
+    alone, or on that of ``tasks`` if it is greater. A slot within ``min_rows`` is never cut. Returns None
+    if no key is hot.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks)
     slots = SLOTS_PER_PARTITION * partitions
     # The result may be used on other rows, where an equal key of another type would hash differently.
     types = dict(rows.dtypes)

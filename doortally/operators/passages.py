@@ -14,6 +14,7 @@ from doortally.functions.clock import DAY, at_hour, floor_to, to_micros
 from doortally.functions.dates import date_value
 from doortally.operators.days import SLOT
 from doortally.operators.joins import shards_needed
+from doortally.operators.layout import deal_out, tasks_needed
 
 BUSY_DAY_ROWS = 200_000
 
@@ -54,15 +55,17 @@ def sliced_passages(passages: DataFrame, fine_slice: Column, busy_rows: int = BU
     Times are in microseconds, and a door's slice is normally the start of its ``day``. Copies are
     removed after the one shuffle, so that windows over a slice need no other. A door-day with more
     than ``busy_rows`` that would also overfill a partition is ``busy``. It is cut by ``fine_slice``
-    and counted per instant beforehand, so even a stuck clock makes no large slice.
+    and counted per instant beforehand, so even a stuck clock makes no large slice. More passages make
+    more partitions, not larger ones.
     """
     timed = placed_passages(passages).select("door_name", "passage_id", to_micros("ts").alias("instant"))
     timed = timed.withColumn("day", floor_to("instant", DAY))
     rows = timed.withColumns({"slice": F.col("day"), "busy": F.lit(False), "passages_nb": F.lit(1)})
-    shards = shards_needed(timed, ["door_name", "day"], busy_rows)
+    tasks = tasks_needed(passages.count())
+    shards = shards_needed(timed, ["door_name", "day"], busy_rows, tasks)
     if shards is not None:
         instants = partial_counts(timed.where(shards > 1), ["door_name", "day", "instant"])
         counted = instants.groupBy("door_name", "day", "instant").agg(F.sum("passages_nb").alias("passages_nb"))
         busy = counted.withColumns({"slice": fine_slice, "busy": F.lit(True)})
         rows = rows.where(shards == 1).unionByName(busy, allowMissingColumns=True)
-    return rows.repartition("slice", "door_name").distinct().drop("passage_id")
+    return deal_out(rows, tasks, "slice", "door_name").distinct().drop("passage_id")
