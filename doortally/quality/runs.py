@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doortally.operators.days import unfold_days
+from doortally.operators.layout import deal_out, tasks_needed
 from doortally.operators.readings import current_days, current_readings
 from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.tables import Tables
@@ -27,7 +28,9 @@ def stuck_sensor_runs(
     spark: SparkSession, data_dir: str, *, min_slots: int = 8, schedule: Schedule = STORE_HOURS
 ) -> DataFrame:
     """Find sensors that report the same non-zero count for at least ``min_slots`` trading hours in a row."""
-    days = current_days(Tables(spark, data_dir).readings, schedule).repartition("door_name")
+    readings = Tables(spark, data_dir).readings
+    # Days are shuffled folded but sorted hour by hour, so the hours decide the number of tasks.
+    days = deal_out(current_days(readings, schedule), tasks_needed(readings.count()), "door_name")
     runs = equal_runs(unfold_days(days, schedule).where(F.col("visits_nb") != 0), schedule)
     return runs.where(F.col("slots") >= min_slots).select(*_RUN, "visits_nb")
 
