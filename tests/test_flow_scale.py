@@ -1,11 +1,13 @@
 """More passages make more tasks, not larger ones. The passages are made up for the tests."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import floor_to, from_micros
+from doortally.functions.clock import MINUTE, floor_to, from_micros
 from doortally.operators.passages import sliced_passages
-from doortally.reports.flow import BUSY_SLICE, count_groups
-from tests.support import rows_of
+from doortally.reports.flow import BUSY_SLICE, count_groups, find_peak_flow
+from tests.support import plan_of, rows_of
 
 PASSAGES, TASK_ROWS = 20_000, 500
 
@@ -29,3 +31,13 @@ def test_groups_are_the_same_in_tasks_of_bounded_size(spark, monkeypatch):
     sizes = [size for _, size in sliced.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == PASSAGES and max(sizes) < 2 * TASK_ROWS
     assert rows_of(count_groups(passages, TASK_ROWS // 2)) == expected
+
+
+def test_peaks_are_the_same_in_tasks_of_bounded_size(spark, monkeypatch):
+    passages = chain_passages(spark)
+    expected = rows_of(find_peak_flow(passages, 15 * MINUTE))
+    use_small_tasks(monkeypatch)
+    peaks = find_peak_flow(passages, 15 * MINUTE, TASK_ROWS // 2)
+    (tasks,) = re.findall(r"hashpartitioning\(slice#\w+, door_name#\w+, (\d+)\)", plan_of(peaks))
+    assert int(tasks) * TASK_ROWS >= PASSAGES
+    assert rows_of(peaks) == expected
