@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import DAY, at_hour, floor_to, to_micros
 from doortally.functions.dates import date_value
 from doortally.operators.days import SLOT
-from doortally.operators.joins import shards_needed
+from doortally.operators.joins import SLOTS_PER_PARTITION, shards_needed
 from doortally.operators.layout import deal_out, tasks_needed
 
 BUSY_DAY_ROWS = 200_000
@@ -49,23 +49,40 @@ def hourly_counts(passages: DataFrame) -> DataFrame:
     return partial_counts(placed_passages(passages), SLOT).groupBy(SLOT).agg(F.sum("passages_nb").alias("visits_nb"))
 
 
-def sliced_passages(passages: DataFrame, fine_slice: Column, busy_rows: int = BUSY_DAY_ROWS) -> DataFrame:
+def sliced_passages(
+    passages: DataFrame, fine_slice: Column, busy_rows: int = BUSY_DAY_ROWS, tasks: int | None = None
+) -> DataFrame:
     """Rows of ``passages_nb`` distinct passages at an ``instant``, partitioned by ``slice`` and door.
 
     Times are in microseconds, and a door's slice is normally the start of its ``day``. Copies are
     removed after the one shuffle, so that windows over a slice need no other. A door-day with more
-    than ``busy_rows`` that would also overfill a partition is ``busy``. It is cut by ``fine_slice``
-    and counted per instant beforehand, so even a stuck clock makes no large slice. More passages make
-    more partitions, not larger ones.
+    than ``busy_rows`` that would also overfill a partition is ``busy``, and is cut by ``fine_slice``.
+    A slice that is still too large, as with a stuck clock, is counted per instant beforehand; elsewhere
+    an instant may have several rows. More passages make more ``tasks``, not larger ones.
     """
-    timed = placed_passages(passages).select("door_name", "passage_id", to_micros("ts").alias("instant"))
-    timed = timed.withColumn("day", floor_to("instant", DAY))
-    rows = timed.withColumns({"slice": F.col("day"), "busy": F.lit(False), "passages_nb": F.lit(1)})
-    tasks = tasks_needed(passages.count())
-    shards = shards_needed(timed, ["door_name", "day"], busy_rows, tasks)
+    tasks = tasks or tasks_needed(passages.count())
+    timed = placed_passages(passages).select("door_name", "open_date", "passage_id", to_micros("ts").alias("instant"))
+    day_shards = shards_needed(timed, ["door_name", "open_date"], busy_rows, tasks)
+    busy = F.lit(False) if day_shards is None else day_shards > 1
+    rows = (
+        timed.withColumns({"day": floor_to("instant", DAY), "busy": busy, "passages_nb": F.lit(1)})
+        .withColumn("slice", F.when(F.col("busy"), fine_slice).otherwise(F.col("day")))
+        .drop("open_date")
+    )
+    shards = None if day_shards is None else shards_needed(rows.where("busy"), ["door_name", "slice"], busy_rows, tasks)
     if shards is not None:
-        instants = partial_counts(timed.where(shards > 1), ["door_name", "day", "instant"])
-        counted = instants.groupBy("door_name", "day", "instant").agg(F.sum("passages_nb").alias("passages_nb"))
-        busy = counted.withColumns({"slice": fine_slice, "busy": F.lit(True)})
-        rows = rows.where(shards == 1).unionByName(busy, allowMissingColumns=True)
+        crowded = F.col("busy") & (shards > 1)
+        rows = rows.where(~crowded).unionByName(_per_instant(rows.where(crowded), tasks), allowMissingColumns=True)
     return deal_out(rows, tasks, "slice", "door_name").distinct().drop("passage_id")
+
+
+def _per_instant(rows: DataFrame, tasks: int) -> DataFrame:
+    """One row per door and instant. Its passages are counted in lots, so any number of them may share it."""
+    keys = rows.drop("passage_id", "passages_nb").columns
+    lots = rows.withColumn("lot", F.pmod(F.xxhash64("passage_id"), F.lit(SLOTS_PER_PARTITION * tasks)))
+    counts = (
+        deal_out(lots, tasks, "door_name", "instant", "lot")
+        .groupBy(*keys, "lot")
+        .agg(F.count_distinct("passage_id").alias("passages_nb"))
+    )
+    return deal_out(counts, tasks, "door_name", "instant").groupBy(keys).agg(F.sum("passages_nb").alias("passages_nb"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import DAY, MILLISECOND, MINUTE, SECOND, date_of, floor_to, from_micros
 from doortally.functions.dates import WEEKDAYS, weekday_name
 from doortally.operators.doors import known_doors, with_store
+from doortally.operators.layout import deal_out, tasks_needed
 from doortally.operators.passages import BUSY_DAY_ROWS, placed_passages, sliced_passages
 from doortally.operators.sequences import fuse_spans, session_pieces
 from doortally.schedule import STORE_HOURS, Schedule
@@ -30,13 +31,20 @@ def find_peak_flow(passages: DataFrame, width: int, busy_rows: int = BUSY_DAY_RO
     cells one window apart share a slice. A window then starts and ends in the same slice, and the
     cells in between count whole, so they are added once each cell is down to its best start.
     """
-    instant, step = F.col("instant"), width // CELLS_PER_WINDOW
-    sliced = sliced_passages(passages, F.col("day") + floor_to((instant - F.col("day")) % width, step), busy_rows)
-    in_slice = _passages_within(Window.partitionBy("slice", "door_name").orderBy("instant"), 0, width - 1)
-    cell = F.when(F.col("busy"), floor_to(instant - F.col("day"), step)).otherwise(0).alias("cell")
-    cells = _fullest_then_earliest(sliced.withColumn("size", in_slice).groupBy("slice", "door_name", "day", cell))
+    tasks = tasks_needed(passages.count())
+    time_of_day, step = F.col("instant") - F.col("day"), width // CELLS_PER_WINDOW
+    sliced = sliced_passages(passages, F.col("day") + floor_to(time_of_day % width, step), busy_rows, tasks)
+    # All doors share the same few slices, so a leading hash spares the sort most comparisons of names.
+    by_slice = Window.partitionBy("slice_hash", "slice", "door_name").orderBy("instant")
+    cell_width = F.when(F.col("busy"), step).otherwise(DAY)
+    starts = sliced.withColumn("slice_hash", F.xxhash64("slice", "door_name")).withColumns(
+        {"size": _passages_within(by_slice, 0, width - 1), "cell": time_of_day - time_of_day % cell_width}
+    )
+    # A cell is either short or has few passages, so only the ranks of whole days can outgrow 64 bits.
+    cells = _fullest_then_earliest(starts.groupBy("slice", "door_name", "day", "cell"), cell_width)
     between = _passages_within(Window.partitionBy("door_name", "day").orderBy("cell"), 1, width - 1)
-    days = _fullest_then_earliest(cells.withColumn("size", F.col("size") + between).groupBy("door_name", "day"))
+    windows = deal_out(cells, tasks, "door_name", "day").withColumn("size", F.col("size") + between)
+    days = _fullest_then_earliest(windows.groupBy("door_name", "day"), F.lit(DAY).cast("decimal(11,0)"))
     return days.select(
         "door_name",
         date_of("day").alias("open_date"),
@@ -55,8 +63,9 @@ def _passages_within(order: WindowSpec, first: int, last: int) -> Column:
     return up_to(last) - F.coalesce(up_to(first - 1), F.lit(0))
 
 
-def _fullest_then_earliest(windows: GroupedData) -> DataFrame:
-    start = F.max_by("instant", F.col("size").cast("decimal(19,0)") * DAY - F.col("instant"))
+def _fullest_then_earliest(windows: GroupedData, span: Column) -> DataFrame:
+    """The best window of each group, whose starts are less than ``span`` apart."""
+    start = F.max_by("instant", F.col("size") * span - F.col("instant"))
     return windows.agg(F.sum("passages_nb").alias("passages_nb"), start.alias("instant"), F.max("size").alias("size"))
 
 

@@ -1,13 +1,16 @@
 """More passages make more tasks, not larger ones. The passages are made up for the tests."""
 
 import re
+from bisect import bisect_left
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import MINUTE, floor_to, from_micros
+from doortally.functions.clock import HOUR, MINUTE, SECOND, floor_to, from_micros
 from doortally.operators.passages import sliced_passages
 from doortally.reports.flow import BUSY_SLICE, count_groups, find_peak_flow
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 PASSAGES, TASK_ROWS = 20_000, 500
 
@@ -41,3 +44,25 @@ def test_peaks_are_the_same_in_tasks_of_bounded_size(spark, monkeypatch):
     (tasks,) = re.findall(r"hashpartitioning\(slice#\w+, door_name#\w+, (\d+)\)", plan_of(peaks))
     assert int(tasks) * TASK_ROWS >= PASSAGES
     assert rows_of(peaks) == expected
+
+
+@pytest.mark.parametrize("stuck", [0, 2000])
+def test_every_shuffle_of_a_busy_day_grows_with_its_passages(spark, monkeypatch, stuck):
+    instants = sorted([*range(0, HOUR, SECOND), *[HOUR // 2] * stuck])
+    times = [datetime(2024, 1, 1) + timedelta(microseconds=instant) for instant in instants]
+    rows = [(1000 * number, "main", ts, ts) for number, ts in enumerate(times)] * 2
+    use_small_tasks(monkeypatch)
+    peaks = find_peak_flow(frame(spark, "passages", rows), 15 * MINUTE, TASK_ROWS // 2)
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(peaks))
+    assert min(map(int, tasks)) * TASK_ROWS >= len(rows)
+    assert len(tasks) == (4 if stuck else 2)
+    sizes = [bisect_left(instants, start + 15 * MINUTE) - place for place, start in enumerate(instants)]
+    assert rows_of(peaks) == [("main", times[0].date(), len(times), times[sizes.index(max(sizes))], max(sizes))]
+
+
+def test_a_group_runs_on_through_a_stuck_clock_on_a_busy_day(spark, monkeypatch):
+    times = [datetime(2024, 1, 1) + timedelta(seconds=second) for second in [*range(600), 20, *[300] * 2000]]
+    rows = [(number, "main", ts, ts) for number, ts in enumerate(times)] * 2
+    use_small_tasks(monkeypatch)
+    groups = count_groups(frame(spark, "passages", rows), TASK_ROWS // 2)
+    assert rows_of(groups) == [("main", times[0].date(), 1, 600, 2001, 600)]
