upsert_feed_readings: read a new table once per batch

Symptom: The run that creates the readings table wrote and read nearly all of it twice in every batch, and counted each batch's payloads a second time.
Evidence: On 3.5 million readings the job read 21,680,373 rows; 7,173,589 were safety copies of a table that it had just built and could build again.
Fix: That run now merges in place and notes the files it replaces; a stop resumes as before, or recreates the table if it hit the file swap. Later runs keep the safety copy. Every run reuses the payload counts it already has.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1161 -> 942 s, shuffle 6.84 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.93 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4610 -> 4665 s, shuffle 45.64 -> 45.80 GB, spill 8.57 -> 8.67 GB, read 32.08 -> 21.95 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 790 -> 1028 s, shuffle 5.97 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 3.70 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -122,37 +122,49 @@ def upsert_feed_readings(
 
     The first run creates ``merged_readings`` from the readings table. Every run then merges the
     fetch dates that have gained payloads, in ``batches`` runs of :func:`merge_fetches`. Unusable
-    payloads go to ``upsert_quarantine``.
+    payloads go to ``upsert_quarantine``. The first run needs no staged copy of its merges: if a stop
+    damages the new table, the next run creates it again.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     target = _merged_readings(output)
-    if not target.resume():
+    first_run = not target.resume()
+    if first_run:
         bucket = door_bucket(output, target.name, buckets, tables.readings)
         target.create(_stored_values(tables.readings).withColumn("bucket", bucket), {"payloads": {}})
-    backlog = _changed(_rows_per_date(tables.payloads, "fetched_at"), target.resume()["payloads"])
-    for dates in _split(backlog, batches):
-        merge_fetches(tables, output, dates, schedule)
+    sizes = _rows_per_date(tables.payloads, "fetched_at")
+    for dates in _split(_changed(sizes, target.resume()["payloads"]), batches):
+        merge_fetches(tables, output, dates, schedule, sizes=_sizes_of(dates, sizes), rebuildable=first_run)
     return target.read().drop("payload_id", "entry_no", "bucket")
 
 
-def merge_fetches(tables: Tables, output: Output, dates: Sequence[date], schedule: Schedule = STORE_HOURS) -> None:
+def merge_fetches(
+    tables: Tables,
+    output: Output,
+    dates: Sequence[date],
+    schedule: Schedule = STORE_HOURS,
+    *,
+    sizes: dict[str, int] | None = None,
+    rebuildable: bool = False,
+) -> None:
     """Merge the payloads fetched on some dates into ``merged_readings``, and record how many each had.
 
     A slot keeps its latest value together with what ranks it, so neither order nor replays matter.
+    A caller that has counted the dates' ``sizes`` saves a pass. ``rebuildable`` is as for :class:`MergeTable`.
     """
-    target = _merged_readings(output)
+    target = _merged_readings(output, rebuildable)
     merged, bucket = target.resume()["payloads"], door_bucket(output, target.name, 0, tables.payloads)
     payloads = tables.payloads.where(_on_dates("fetched_at", dates)).withColumn("fetch_date", F.to_date("fetched_at"))
     with cached(feed.parse_payloads(payloads)) as parsed:
-        sizes = _rows_per_date(parsed, "fetched_at")
+        sizes = sizes or _rows_per_date(parsed, "fetched_at")
         output.replace_partitions("upsert_quarantine", feed.quarantined(parsed, "fetch_date"), "fetch_date")
         entries = feed.feed_entries(door_lookup(feed.usable_documents(parsed), tables.doors, "semi"))
         values = _fetched_values(entries.where(schedule.is_trading()))
         target.merge(values.withColumn("bucket", bucket), {"payloads": merged | sizes})
 
 
-def _merged_readings(output: Output) -> MergeTable:
-    return MergeTable(output, "merged_readings", MERGED_READINGS, ["open_date", "bucket"], _latest_values)
+def _merged_readings(output: Output, rebuildable: bool = False) -> MergeTable:
+    folders = ["open_date", "bucket"]
+    return MergeTable(output, "merged_readings", MERGED_READINGS, folders, _latest_values, rebuildable=rebuildable)
 
 
 def _stored_values(readings: DataFrame) -> DataFrame:
@@ -181,6 +193,10 @@ def _rows_per_date(rows: DataFrame, time_column: str) -> dict[str, int]:
     return {day.isoformat(): size for day, size in rows.groupBy(F.to_date(time_column)).count().collect()}
 
 
+def _sizes_of(dates: Sequence[date], sizes: dict[str, int]) -> dict[str, int]:
+    return {day.isoformat(): sizes[day.isoformat()] for day in dates}
+
+
 def _changed(sizes: dict[str, int], recorded: dict[str, int]) -> list[date]:
     return sorted(date.fromisoformat(day) for day, size in sizes.items() if recorded.get(day) != size)
 

@@ -4,10 +4,12 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doortally.sources.files import Location
 from doortally.sources.scratch import cached
 from doortally.sources.sinks import Output, partitions_of
 from doortally.sources.sizes import estimated_bytes, fits_broadcast
@@ -28,6 +30,10 @@ class MergeTable:
     the staged rows by the next run. So even counts that are added up enter the table exactly once.
 
     ``derived`` names further tables that are computed partition by partition from this one and kept in step.
+
+    A ``rebuildable`` table was created in this run from inputs that are still at hand, and merging the
+    same rows twice changes nothing in it. Unless derived tables need them, its merged rows are written
+    in place without a staged copy. A stop while Spark swaps the files makes it count as never created.
     """
 
     output: Output
@@ -37,6 +43,7 @@ class MergeTable:
     combine: Transform
     derived: Mapping[str, Transform] = field(default_factory=dict)
     owner: str = "door_name"
+    rebuildable: bool = False
 
     def read(self) -> DataFrame:
         return self.output.read(self.name, self.schema)
@@ -51,8 +58,10 @@ class MergeTable:
         """Finish an interrupted merge, if any, and return the progress that the last merge recorded."""
         staged, applied = self._read_note(self._staged_note), self._read_note(self._applied_note)
         if staged and staged != applied:
-            self._apply(staged)
-        return (staged or applied).get("progress", {})
+            self._apply(staged, self._staged_rows())
+        note = staged or applied
+        intact = all(Location(self.output.spark, file).exists() for file in note.get("replacing", []))
+        return note.get("progress", {}) if intact else {}
 
     def create(self, rows: DataFrame, progress: dict) -> None:
         """Start the table from rows that have one per key already. It exists once ``progress`` is recorded."""
@@ -67,11 +76,17 @@ class MergeTable:
         if partitions is None:
             with cached(changes):
                 return self.merge(changes, progress, self.touched_by(changes))
-        merged = self._combined(self.read_partitions(partitions), changes)
-        merged.write.mode("overwrite").parquet(self.output.path(self._staged))
+        stored = self.read_partitions(partitions)
+        merged = self._combined(stored, changes)
         note = {"merge": uuid.uuid4().hex, "partitions": partitions, "progress": progress}
-        self.output.location(self._staged_note).write_text(json.dumps(note))
-        self._apply(note)
+        if self.rebuildable and not self.derived:
+            so_far = {"progress": self.resume(), "replacing": [unquote(uri) for uri in stored.inputFiles()]}
+            self.output.location(self._applied_note).write_text(json.dumps(so_far))
+            self._apply(note, merged)
+        else:
+            merged.write.mode("overwrite").parquet(self.output.path(self._staged))
+            self.output.location(self._staged_note).write_text(json.dumps(note))
+            self._apply(note, self._staged_rows())
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id <= self.resume().get("batch_id", -1)
@@ -108,11 +123,13 @@ class MergeTable:
         touched, others = (stored.join(F.broadcast(owners), self.owner, how) for how in ("semi", "anti"))
         return self.combine(touched.unionByName(changes)).unionByName(others)
 
-    def _apply(self, note: dict) -> None:
-        staged = self.output.read(self._staged, self.schema)
-        self.output.replace_partitions(self.name, staged, self.partition_by)
+    def _staged_rows(self) -> DataFrame:
+        return self.output.read(self._staged, self.schema)
+
+    def _apply(self, note: dict, merged: DataFrame) -> None:
+        self.output.replace_partitions(self.name, merged, self.partition_by)
         for name, derive in self.derived.items():
-            self.output.restate_partitions(name, derive(staged), self.partition_by, note["partitions"])
+            self.output.restate_partitions(name, derive(merged), self.partition_by, note["partitions"])
         self.output.location(self._applied_note).write_text(json.dumps(note))
 
 

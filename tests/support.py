@@ -9,7 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doortally.sources.schemas import SCHEMAS
 from doortally.sql_checks import check_sql, expand_sql
@@ -116,5 +118,11 @@ def _order(row: tuple) -> list:
     return [(str(type(value)), repr(value) if value is None or isinstance(value, list) else value) for value in values]
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, adding one to ``reads`` whenever one of them is read."""
+    tick = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(tick())
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
