@@ -1,6 +1,6 @@
 """Letting each passage of a stream through once, whichever batches its copies arrive in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.operators.bloom import bloom_join
@@ -13,16 +13,39 @@ SEEN_IDS = "delivery_date DATE, word BIGINT, bits BIGINT"
 _WORD = ["delivery_date", "word"]
 
 
-def run_without_copies(job: StreamJob, passages: DataFrame, handle_batch: BatchHandler) -> None:
+def run_without_copies(
+    job: StreamJob, passages: DataFrame, handle_batch: BatchHandler, set_aside: tuple[str, Column] | None = None
+) -> None:
     """Run a stream of passages, handing on only those that no batch has held before.
 
     No passage is ever too late: the ids seen are kept on disk, one bit each, by delivery date.
     Copies share that date, so a batch reads only the dates that it brings. The bits tell which ids
     may come again, and a Bloom filter of those spares the other passages a shuffle.
+
+    ``set_aside`` is a table's name and a condition that is never null. New passages that meet it go
+    to that table instead of being handed on. They are picked out in the same scan as possible copies.
     """
     name = f"streams/{job.name}/seen_ids"
     seen = MergeTable(job.output, name, SEEN_IDS, ["delivery_date"], _unite_bits, owner="word")
 
+    def hand_on(dated: DataFrame, suspects: DataFrame, batch_id: int) -> None:
+        def new(cleared: DataFrame, doubted: DataFrame) -> DataFrame:
+            return _new_passages(cleared, doubted, suspects, passages.columns)
+
+        def sifted(how: str) -> DataFrame:
+            return bloom_join(dated, "passage_id", suspects, how)
+
+        if set_aside is None:
+            handle_batch(new(sifted("anti"), sifted("semi")), batch_id)
+            return
+        table, unwanted = set_aside
+        # A left join gives a slot of the filter to just the rows that a semi join would keep.
+        in_doubt = F.isnotnull("filter_slot")
+        with cached(sifted("left").where(in_doubt | unwanted).drop("filter_bits")) as picked:
+            # This fills the cache. The write has two readers of it, which would both scan the batch to do so.
+            handle_batch(new(sifted("anti").where(~unwanted), picked.where(~unwanted)), batch_id)
+            job.output.append(table, new(picked.where(~in_doubt), picked.where(in_doubt & unwanted)), batch_id)
+
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         if seen.has_batch(batch_id):
             return
@@ -31,7 +54,7 @@ def run_without_copies(job: StreamJob, passages: DataFrame, handle_batch: BatchH
             dates = seen.touched_by(words)
             with cached(_suspect_ids(words, seen.read_partitions(dates))) as suspects:
                 # The ids are recorded last, so a replay finds the same passages new.
-                handle_batch(_new_passages(marked.drop("word", "bits"), suspects).select(batch.columns), batch_id)
+                hand_on(marked.drop("word", "bits"), suspects, batch_id)
             seen.merge_batch(words.drop("repeated"), batch_id, dates)
 
     job.run(passages, handle_new)
@@ -64,7 +87,8 @@ def _suspect_ids(words: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _new_passages(passages: DataFrame, suspects: DataFrame) -> DataFrame:
-    cleared, doubted = (bloom_join(passages, "passage_id", suspects, how) for how in ("anti", "semi"))
-    unknown = doubted.distinct().join(suspects.where("known"), ["delivery_date", "passage_id"], "anti")
-    return cleared.unionByName(unknown)
+def _new_passages(cleared: DataFrame, doubted: DataFrame, suspects: DataFrame, columns: list[str]) -> DataFrame:
+    """All cleared passages, and one copy of each doubted one that no earlier batch has held."""
+    once = doubted.select(*columns, "delivery_date").distinct()
+    unknown = once.join(suspects.where("known"), ["delivery_date", "passage_id"], "anti")
+    return cleared.select(columns).unionByName(unknown.select(columns))
