@@ -17,6 +17,7 @@ from doortally.schedule import STORE_HOURS, Schedule
 from doortally.sources.merging import MergeTable, door_bucket
 from doortally.sources.scratch import cached
 from doortally.sources.sinks import Output
+from doortally.sources.sizes import fits_broadcast
 from doortally.sources.tables import Tables
 
 DELIVERY_COUNTS = "door_name STRING, open_date DATE, hour INT, delivery_date DATE, passages_nb BIGINT"
@@ -46,25 +47,37 @@ def incremental_passage_load(
     ``passage_counts``, each delivery's share of them in ``delivery_counts``, and ``passage_quarantine``.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir)
-    backlog = _changed(_rows_per_date(tables.passages, "received_at"), loaded_deliveries(output))
-    for deliveries in _split([day for day in backlog if day <= through], batches):
-        load_deliveries(tables, output, deliveries, schedule)
+    sizes = _rows_per_date(tables.passages, "received_at")
+    backlog = [day for day in _changed(sizes, loaded_deliveries(output)) if day <= through]
+    # A catalog too large to broadcast takes a shuffle of all passages, which is left to the batches.
+    at_once = fits_broadcast(tables.doors.select("door_name"))
+    if backlog and at_once:
+        _quarantine(_delivered_on(tables.passages, backlog), tables.doors, output)
+    for deliveries in _split(backlog, batches):
+        load_deliveries(tables, output, deliveries, schedule, sizes=_sizes_of(deliveries, sizes), quarantined=at_once)
     return output.read("passage_counts", PASSAGE_COUNTS)
 
 
 def load_deliveries(
-    tables: Tables, output: Output, deliveries: Sequence[date], schedule: Schedule = STORE_HOURS
+    tables: Tables,
+    output: Output,
+    deliveries: Sequence[date],
+    schedule: Schedule = STORE_HOURS,
+    *,
+    sizes: dict[str, int] | None = None,
+    quarantined: bool = False,
 ) -> None:
     """Load those of the deliveries that are new or have grown, and record their sizes in the same step.
 
-    Only the dates that their passages fall on are rewritten, however long ago these are.
+    Only the dates that their passages fall on are rewritten, however long ago these are. A caller saves
+    one scan if it has counted the deliveries' ``sizes``, and another if it has then ``quarantined`` their passages.
     """
     loaded, delivered = loaded_deliveries(output), tables.passages
-    sizes = _rows_per_date(delivered.where(_on_dates("received_at", deliveries)), "received_at")
+    sizes = sizes or _rows_per_date(delivered.where(_on_dates("received_at", deliveries)), "received_at")
     if new := _changed(sizes, loaded):
-        # Copies of a passage share its received_at, so they never span deliveries.
-        passages = delivered.where(_on_dates("received_at", new)).withColumn("delivery_date", F.to_date("received_at"))
-        output.replace_partitions("passage_quarantine", _unplaceable(passages, tables.doors), "delivery_date")
+        passages = _delivered_on(delivered, new)
+        if not quarantined:
+            _quarantine(passages, tables.doors, output)
         counts = known_doors(_count_delivered(passages, schedule), tables.doors)
         _delivery_counts(output).merge(counts, {"deliveries": loaded | sizes})
 
@@ -79,6 +92,15 @@ def _delivery_counts(output: Output) -> MergeTable:
     return MergeTable(output, "delivery_counts", DELIVERY_COUNTS, ["open_date"], _fullest_counts, derived)
 
 
+def _delivered_on(passages: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Copies of a passage share its received_at, so they never span deliveries."""
+    return passages.where(_on_dates("received_at", dates)).withColumn("delivery_date", F.to_date("received_at"))
+
+
+def _quarantine(passages: DataFrame, doors: DataFrame, output: Output) -> None:
+    output.replace_partitions("passage_quarantine", _unplaceable(passages, doors), "delivery_date")
+
+
 def _unplaceable(passages: DataFrame, doors: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("door_name"), "no_door")
